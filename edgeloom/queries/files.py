@@ -15,10 +15,32 @@ from edgeloom.queries.paths import CLOSING_EDGES_SQL
 from edgeloom.queries.sql import CLOSED_WALKS, DEGREES, LATER_FOLLOWS, id_in
 from edgeloom.queries.triangles import AS_WALKS, BY_SET_LOOKUP, NO_RETURN_TRIANGLES_SQL, WITHOUT_RETURNS
 from edgeloom.sources import tables
-from edgeloom.sources.edge_files import as_lines
+from edgeloom.sources.edge_files import as_lines, read_edges, read_edges_csv
 
 logger = logging.getLogger(__name__)
 
+TEXT_EDGES_SQL = f"WITH {LATER_FOLLOWS} SELECT * FROM edges"
+
+
+def edges_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges that the text reader finds in the raw edge files."""
+    return read_edges(spark, _edge_files(spark, data_dir), on_error="drop")
+
+
+CSV_EDGES_SQL = rf"""
+WITH fields AS (
+    SELECT regexp_replace(split_part(line_text, ',', 1), '^"(.*)"$', '\1') AS follower,
+           regexp_replace(split_part(line_text, ',', 2), '^"(.*)"$', '\1') AS followed
+    FROM edge_lines)
+SELECT {id_in("follower")} AS src, {id_in("followed")} AS dst
+FROM fields WHERE src IS NOT NULL AND dst IS NOT NULL"""
+
+
+def edges_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edges that the typed CSV reader finds in the raw edge files, quoted ones included."""
+    return read_edges_csv(spark, _edge_files(spark, data_dir))
+
+
 EVEN_TOKEN_COUNT_SQL = """
 SELECT id, count(*) AS followers
 FROM (SELECT unnest(tokens) AS id, generate_subscripts(tokens, 1) AS place
@@ -111,13 +133,8 @@ def triangles_no_return_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return triangles.triangles_no_return(spark, _edge_files(spark, data_dir), on_error="drop")
 
 
-CSV_WALK_TRIANGLES_SQL = rf"""
-WITH fields AS (
-    SELECT regexp_replace(split_part(line_text, ',', 1), '^"(.*)"$', '\1') AS follower,
-           regexp_replace(split_part(line_text, ',', 2), '^"(.*)"$', '\1') AS followed
-    FROM edge_lines),
-edges AS (SELECT {id_in("follower")} AS src, {id_in("followed")} AS dst FROM fields), {CLOSED_WALKS}
-SELECT {AS_WALKS} AS triangles FROM closed_walks"""
+CSV_WALK_TRIANGLES_SQL = f"""
+WITH edges AS ({CSV_EDGES_SQL}), {CLOSED_WALKS} SELECT {AS_WALKS} AS triangles FROM closed_walks"""
 
 
 def triangles_closed_walks_job(spark: SparkSession, data_dir: str) -> DataFrame:

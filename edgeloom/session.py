@@ -9,14 +9,24 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.edgeloom.hotKeyRows"
 BROADCAST_ROWS = "spark.edgeloom.broadcastRows"
 
+# Loops plan many similar queries. These settings let them share generated code, and spare them the
+# bookkeeping that only the web page and error call sites need.
+LOOP_FRIENDLY = {
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "edgeloom",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Start a session, or join the running one. Whatever ``spark-submit`` sets is kept."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    """Start a session, or join the running one. Cluster size and memory are left to ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map=LOOP_FRIENDLY)
     if master is not None:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -46,6 +46,8 @@ SQL = {
     triangles.triangles_per_account: triangles.TRIANGLES_PER_ACCOUNT_SQL,
     triangles.clustering_coefficients: triangles.CLUSTERING_COEFFICIENTS_SQL,
     triangles.closed_triad_census: triangles.CLOSED_TRIAD_CENSUS_SQL,
+    files.edges_from_text: files.TEXT_EDGES_SQL,
+    files.edges_from_csv: files.CSV_EDGES_SQL,
     files.follower_count_tsv_job: files.EVEN_TOKEN_COUNT_SQL,
     files.follower_count_tuple_job: files.LAST_FIELD_COUNT_SQL,
     files.follower_count_csv_job: files.LAST_FIELD_COUNT_SQL,
