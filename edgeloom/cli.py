@@ -16,7 +16,7 @@ from edgeloom.jobs.errors import ValidationError
 from edgeloom.jobs.ingest import EdgeLoader
 from edgeloom.jobs.maintenance import EdgeTable, FollowerCountTable
 from edgeloom.operators.events import EVENT_SCHEMA
-from edgeloom.operators.triangles import STRATEGIES
+from edgeloom.operators.triangle_search import STRATEGIES
 from edgeloom.queries.catalog import all_queries
 from edgeloom.session import build_session
 from edgeloom.sources.edge_files import ERROR_POLICIES, parse_edges, read_edges_csv, read_ranks

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.operators.degrees import follower_count
-from edgeloom.operators.events import pair_states
+from edgeloom.operators.events import PAIR_STATE_SCHEMA, pair_states
 from edgeloom.plans.workspace import Workspace
 from edgeloom.sources.stored_table import StoredTable
 
@@ -20,26 +20,25 @@ class EdgeTable:
     undoes a newer one, and the order and division of the batches do not matter.
     """
 
-    SCHEMA = "src bigint, dst bigint, in_crawl boolean, is_following boolean, changed_at timestamp, last_event_id bigint"
+    SCHEMA = f"{PAIR_STATE_SCHEMA}, in_crawl boolean"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.pairs = StoredTable(spark, folder, self.SCHEMA, key=["src", "dst"])
 
     def create(self, edges: DataFrame) -> None:
         """Write the starting table, unless that has been done."""
-        crawled = edges.select("src", "dst").distinct()
-        untouched = "true AS in_crawl", "true AS is_following", "timestamp(NULL) AS changed_at", "bigint(NULL) AS last_event_id"
-        self.pairs.merge(crawled.selectExpr("*", *untouched), CRAWL_BATCH)
+        crawled = edges.selectExpr("src", "dst", "true AS in_crawl", "true AS is_following").distinct()
+        self.pairs.merge(crawled.withColumns({"changed_at": F.lit(None), "last_event_id": F.lit(None)}), CRAWL_BATCH)
 
     def updates(self, events: DataFrame) -> DataFrame:
         """The rows that ``events`` would write, each with the earlier state as ``was_following``."""
         incoming = pair_states(events)
         stored = self.pairs.lookup(incoming).selectExpr(
-            "src", "dst", "in_crawl", "is_following AS was_following", "changed_at AS stored_at", "last_event_id AS stored_id"
+            "src", "dst", "in_crawl", "is_following AS was_following", "struct(changed_at, last_event_id) AS stored"
         )
-        newer = "stored_at IS NULL OR changed_at > stored_at OR (changed_at = stored_at AND last_event_id > stored_id)"
+        newer = "stored.changed_at IS NULL OR struct(changed_at, last_event_id) > stored"
         compared = incoming.join(stored, ["src", "dst"], "left").fillna(False, ["in_crawl", "was_following"])
-        return compared.where(newer).drop("stored_at", "stored_id")
+        return compared.where(newer).drop("stored")
 
     def merge_events(self, events: DataFrame, batch: str) -> None:
         """Insert, update and delete edges as one version. A replay under any label changes nothing."""
@@ -67,7 +66,8 @@ class FollowerCountTable:
         """Write the starting counts, unless that has been done."""
         self._edges.create(edges)
         counts = follower_count(self._edges.read())
-        self._counts.merge(counts.selectExpr("*", "followers AS followers_before", "0L AS gained", "0L AS lost"), CRAWL_BATCH)
+        unchanged = counts.selectExpr("*", "followers AS followers_before", "0L AS gained", "0L AS lost")
+        self._counts.merge(unchanged, CRAWL_BATCH)
 
     def merge_events(self, events: DataFrame, batch: str) -> None:
         """Apply a batch. After a stop, apply that batch again under its label before the next one."""
@@ -79,8 +79,13 @@ class FollowerCountTable:
                 .groupBy("id")
                 .agg(F.expr("sum(if(in_crawl, 0, step)) AS gains"), F.expr("sum(if(in_crawl, -step, 0)) AS losses"))
             )
-            counts = moves.join(self._counts.lookup(moves), "id", "left").fillna(0).selectExpr(
-                "id", "followers_before", "gained + gains AS gained", "lost + losses AS lost", "followers + gains - losses AS followers"
+            stored = moves.join(self._counts.lookup(moves), "id", "left").fillna(0)
+            counts = stored.selectExpr(
+                "id",
+                "followers_before",
+                "gained + gains AS gained",
+                "lost + losses AS lost",
+                "followers + gains - losses AS followers",
             )
             # Counts go first: until the edges follow, a replay finds the same flips and skips the counts.
             self._counts.merge(counts, batch)

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.jobs.errors import ValidationError
-from edgeloom.operators.pagerank import ITERATIONS, JUMP_PROBABILITY, RankGraph, pagerank, require_iterations, uniform_ranks
+from edgeloom.operators.pagerank import (
+    ITERATIONS,
+    JUMP_PROBABILITY,
+    RankGraph,
+    pagerank,
+    require_iterations,
+    uniform_ranks,
+    without_sink,
+)
 from edgeloom.operators.rank_reports import account_summary, first_ranks, top_ranks
 from edgeloom.operators.validation import audit_ranks
 from edgeloom.plans.workspace import Workspace
@@ -44,8 +52,8 @@ def rank_from_files(
         return read_ranks(spark, output.path)
 
     with Workspace(spark, "rank-files") as work:
-        graph = RankGraph(work.store(read_edges_csv(spark, f"{input_dir}/{LINK_FILE}")), work, alpha, SINK)
-        ranking = graph.start_from(work.store(graph.clean(read_ranks(spark, f"{input_dir}/{RANK_FILE}"))))
+        graph = RankGraph(read_edges_csv(spark, f"{input_dir}/{LINK_FILE}"), work, alpha, SINK)
+        ranking = graph.start_from(work.checkpoint(graph.clean(read_ranks(spark, f"{input_dir}/{RANK_FILE}"))))
         for output in outputs:
             ranking = graph.advance(ranking, partial(save, output))
     return ranking.ranks
@@ -56,7 +64,7 @@ def write_chain_files(spark: SparkSession, k: int, output_dir: str) -> None:
     Folder(spark, output_dir).require_absent()
     links = chain_graph(spark, k)
     write_edges(links, f"{output_dir}/{LINK_FILE}")
-    write_ranks(uniform_ranks(links, SINK).where(F.col("id") != SINK), f"{output_dir}/{RANK_FILE}")
+    write_ranks(without_sink(uniform_ranks(links, SINK), SINK), f"{output_dir}/{RANK_FILE}")
 
 
 def rank_chains(spark: SparkSession, k: int, iterations: int = ITERATIONS, alpha: float = JUMP_PROBABILITY) -> None:
@@ -75,7 +83,7 @@ def rank_strictly(links: DataFrame, ranks: DataFrame, report_dir: str, sink: int
     logger.info("Starting ranks: %s", summary)
     if problems:
         raise ValidationError(f"The ranking was not started: {summary}", report.read())
-    return pagerank(links, sink=sink, initial=ranks.where(F.col("id").isNotNull() & ~F.col("id").eqNullSafe(F.lit(sink))))
+    return pagerank(links, sink=sink, initial=without_sink(ranks.where("id IS NOT NULL"), sink))
 
 
 def rank_report(spark: SparkSession, report_dir: str) -> StoredTable:
@@ -140,9 +148,10 @@ class RankTable:
         """
         old = self.read().toDF("id", "old_rank")
         with Workspace(edges.sparkSession, "rank-refresh") as work:
-            graph = RankGraph(work.store(edges), work, alpha)
+            graph = RankGraph(edges, work, alpha)
             carried = F.coalesce("old_rank", F.lit(1 / max(graph.size, 1))).alias("rank")
-            start, sums = work.measure(graph.pages.join(old, "id", "left").select("id", carried), total=F.sum("rank"))
+            unscaled = graph.pages.join(old, "id", "left").select("id", carried)
+            start, sums = work.measure(unscaled, total=F.sum("rank"))
             ranking = graph.start_from(start.withColumn("rank", F.col("rank") / (sums["total"] or 1.0)))
             for _ in range(iterations):
                 ranking = graph.advance(ranking)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from edgeloom.operators.edges import cap_ids
 from edgeloom.operators.paths import closing_edges
 from edgeloom.operators.triangles import triangle_count
-from edgeloom.plans.workspace import Workspace, literal_rows
+from edgeloom.plans.workspace import Workspace
 from edgeloom.session import broadcast_rows
 from edgeloom.sources.count_files import write_total
 from edgeloom.sources.edge_files import as_lines, read_edges, read_edges_csv, read_lines, write_edges
 from edgeloom.sources.filesystem import Folder
+from edgeloom.sources.literals import literal_rows
 
 logger = logging.getLogger(__name__)
 
@@ -72,7 +73,7 @@ def _count(edges: DataFrame, max_id: int | None, mode: str, strategy: str, repor
 def _match(wanted: DataFrame, real: DataFrame) -> DataFrame:
     """Count the pairs of a wanted and a real edge. Both are canonical lines, so none is parsed."""
     with Workspace(real.sparkSession, "closing-match") as work:
-        copies, distinct = work.count(real.groupBy("line_text").agg(F.count("*").alias("edges")))
+        copies, distinct = work.store_counted(real.groupBy("line_text").agg(F.count("*").alias("edges")))
         if distinct <= broadcast_rows(work.spark):
             matched = wanted.withColumn("paths", F.lit(1)).join(F.broadcast(copies), "line_text", "left")
         else:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from edgeloom.learning.classifier import Scored, evaluate, fit_probability, split_by
 from edgeloom.learning.features import account_features
-from edgeloom.operators.components import attach_to_ends
 from edgeloom.operators.degrees import relation_counts
 from edgeloom.operators.edges import ties
 from edgeloom.plans.skew import find_hot_keys
@@ -19,12 +18,14 @@ def follow_back_scores(edges: DataFrame, events: DataFrame) -> Scored:
     The raw ``events`` only supply the outcome. Features describe both accounts in the crawl, and
     the split is by follower, so no follower is both learned from and tested on.
     """
-    one_way = ties(edges).where("up = 0 OR down = 0").selectExpr("if(up > 0, low, high) AS src", "if(up > 0, high, low) AS dst")
-    answers = events.where("event_kind = 'follow'").selectExpr("user_id AS src", "follower_id AS dst", "true AS followed_back")
-    outcomes = one_way.join(answers.distinct(), ["src", "dst"], "left").fillna(False, ["followed_back"])
+    one_way = ties(edges).where("up = 0 OR down = 0")
+    follows = one_way.selectExpr("if(up > 0, low, high) AS src", "if(up > 0, high, low) AS dst")
+    answers = events.where("event_kind = 'follow'")
+    answered = answers.selectExpr("user_id AS src", "follower_id AS dst", "true AS followed_back").distinct()
+    outcomes = follows.join(answered, ["src", "dst"], "left").fillna(False, ["followed_back"])
     with Workspace(edges.sparkSession, "follow-back") as work:
         counts = work.store(relation_counts(edges))
-        described = attach_to_ends(outcomes, counts, find_hot_keys(edges, "src", "dst"), "src", "dst")
+        described = find_hot_keys(edges, "src", "dst").attach(outcomes, counts, "src", "dst")
         described = materialize(described, "follow-back-features").withColumn("split", split_by("src"))
     features = [*account_features("src_").values(), *account_features("dst_").values()]
     probability = fit_probability(described.where("split = 'train'"), features, "followed_back")

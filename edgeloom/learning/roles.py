@@ -22,7 +22,7 @@ def role_clusters(edges: DataFrame, k: int = 8, starts: int = 2) -> DataFrame:
     """
     counts = materialize(relation_counts(edges), "relation-counts")
     with Workspace(edges.sparkSession, "roles") as work:
-        points, distinct = work.count(counts.groupBy(*COUNTS).count().sortWithinPartitions(*COUNTS))
+        points, distinct = work.store_counted(counts.groupBy(*COUNTS).count().sortWithinPartitions(*COUNTS))
         if distinct < 2:
             return counts.withColumn("cluster", F.lit(0))
         points = points.withColumn("features", array_to_vector(F.array(*map(F.log1p, COUNTS))))

@@ -10,7 +10,6 @@ from edgeloom.functions.vectors import summed, vector
 from edgeloom.operators.edges import accounts, reverse_edges, simple_edges
 from edgeloom.plans.ordering import top_rows
 from edgeloom.plans.routing import EdgeRouter
-from edgeloom.plans.skew import find_hot_keys
 from edgeloom.plans.workspace import Workspace, materialize
 
 # Which pivots have reached an account is kept in the bits of one bigint.
@@ -30,12 +29,13 @@ def approx_betweenness(edges: DataFrame, pivots: int = 24, seed: int = 0) -> Dat
     if not 1 <= pivots <= MAX_PIVOTS:
         raise ValueError(f"pivots must lie between 1 and {MAX_PIVOTS}, not {pivots}")
     with Workspace(edges.sparkSession, "betweenness") as work:
-        search = _Search(edges, pivots, work)
-        everyone = work.store(accounts(search.edges))
+        follows = work.store(simple_edges(edges))
+        everyone = work.store(accounts(follows))
+        search = _Search(follows, pivots, work)
         levels, connected_pairs = search.outward(top_rows(everyone, pivots, scramble("id", seed=seed)))
         credits = everyone.selectExpr("id", "0D AS credit")
         for credit in search.inward(levels):
-            credits = credits.union(credit)
+            credits = credits.unionByName(credit)
         share = F.least(F.sum("credit") * 2 / max(connected_pairs, 1), F.lit(1.0))
         return materialize(credits.groupBy("id").agg(share.alias("betweenness")), "betweenness")
 
@@ -44,10 +44,8 @@ class _Search:
     """Breadth-first searches from several pivots at once, along the edges and against them."""
 
     def __init__(self, edges: DataFrame, width: int, work: Workspace) -> None:
-        hot = find_hot_keys(edges, "src", "dst")
-        self._along = EdgeRouter(simple_edges(edges), hot, work)
-        self.edges = self._along.edges
-        self._against = EdgeRouter(reverse_edges(self.edges), hot, work)
+        self._along = EdgeRouter(edges, work)
+        self._against = EdgeRouter(reverse_edges(edges), work)
         self._width = width
         self._work = work
 
@@ -68,15 +66,13 @@ class _Search:
         while True:
             joined = state.select(*SEARCH_KEY, "seen").join(self._pass_on(level, "paths", True), SEARCH_KEY, "full")
             marked = joined.fillna(0, ["seen"]).withColumn("fresh", F.expr(f"{arrived} & ~seen"))
-            state, measured = self._work.measure(
-                marked.selectExpr(*SEARCH_KEY, "seen | fresh AS seen", "fresh", f"if(fresh = 0, NULL, {new_paths}) AS paths"),
-                reached=F.sum(F.bit_count("fresh")),
-            )
-            if not measured["reached"]:
+            kept = "seen | fresh AS seen", "fresh", f"if(fresh = 0, NULL, {new_paths}) AS paths"
+            state, measured = self._work.measure(marked.selectExpr(*SEARCH_KEY, *kept), new=F.sum(F.bit_count("fresh")))
+            if not measured["new"]:
                 return levels, reached
             level = state.where("fresh <> 0").select(*SEARCH_KEY, "paths")
             levels.append(level)
-            reached += measured["reached"]
+            reached += measured["new"]
 
     def inward(self, levels: list[DataFrame]) -> list[DataFrame]:
         """``(id, credit)`` for each level, from the farthest in.
@@ -84,6 +80,8 @@ class _Search:
         An account's ``worth`` is what one shortest path to it earns per hop from the pivot: a share
         of its own pair, plus the worth of its successors.
         """
+        worth = vector("if(paths[{i}] > 0, 1 / (paths[{i}] * hops) + coalesce(sums[{i}], 0), 0)", self._width)
+        credit = summed("hops * paths[{i}] * sums[{i}]", self._width)
         credits = []
         farther = None
         for distance, level in reversed(list(enumerate(levels, start=1))):
@@ -91,9 +89,8 @@ class _Search:
                 joined = level.withColumn("sums", F.lit(None).cast("array<double>"))
             else:
                 joined = level.join(self._pass_on(farther, "worth", False), SEARCH_KEY, "left")
-            worth = vector(f"if(paths[{{i}}] > 0, 1 / (paths[{{i}}] * {distance}) + coalesce(sums[{{i}}], 0), 0)", self._width)
-            credit = f"{distance} * {summed('paths[{i}] * sums[{i}]', self._width)}"
-            farther = self._work.store(joined.selectExpr(*SEARCH_KEY, f"{worth} AS worth", f"{credit} AS credit"))
+            joined = joined.withColumn("hops", F.lit(distance))
+            farther = self._work.checkpoint(joined.selectExpr(*SEARCH_KEY, f"{worth} AS worth", f"{credit} AS credit"))
             credits.append(farther.where("credit > 0").select("id", "credit"))
         return credits
 

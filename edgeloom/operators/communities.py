@@ -1,27 +1,17 @@
-"""Communities: label spreading among friends, and modularity optimisation over all ties."""
+"""Circles of friends, found by spreading labels along mutual follows."""
 
 from __future__ import annotations
 
-import logging
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.functions.hashing import scramble, uniform
-from edgeloom.operators.components import attach_to_ends, compose_labels, name_groups
-from edgeloom.operators.edges import both_ways, mutual_follows, ties
+from edgeloom.operators.edges import both_ways, mutual_follows
 from edgeloom.plans.routing import EdgeRouter
-from edgeloom.plans.skew import HotKeys, find_hot_keys, lookup
+from edgeloom.plans.skew import lookup
 from edgeloom.plans.workspace import Workspace
 
-logger = logging.getLogger(__name__)
-
-# Votes read the labels only once, so several iterations fit in one plan before it is cut.
-VOTES_PER_TABLE = 5
-# The share of nodes that may move in one sweep. If all did, neighbours would keep trading places.
-MOVING_SHARE = 0.7
+# A vote reads the labels only once, so several fit in one plan before its lineage is cut.
+VOTES_PER_CHECKPOINT = 2
 
 
 def label_communities(edges: DataFrame, iterations: int = 10) -> DataFrame:
@@ -32,147 +22,14 @@ def label_communities(edges: DataFrame, iterations: int = 10) -> DataFrame:
     """
     with Workspace(edges.sparkSession, "labels") as work:
         friends = work.store(both_ways(mutual_follows(edges).toDF("low", "high")))
-        members = friends.selectExpr("src AS id", "src AS community").distinct()
-        router = EdgeRouter(friends.union(members), find_hot_keys(friends, "src"), work)
-        stored = labels = members
+        members = work.store(friends.selectExpr("src AS id", "src AS community").distinct())
+        router = EdgeRouter(friends.unionByName(members.toDF("src", "dst")), work)
+        labels = members
         for done in range(iterations):
-            if done and done % VOTES_PER_TABLE == 0:
-                stored = labels = work.store(labels, replacing=stored)
+            if done and done % VOTES_PER_CHECKPOINT == 0:
+                labels = work.checkpoint(labels)
             votes = router.send(labels).groupBy(F.col("dst").alias("id"), "community").count()
             labels = votes.groupBy("id").agg(F.expr("min_by(community, struct(-count, community)) AS community"))
         labels = work.keep(work.store(labels))
     sizes = labels.groupBy("community").agg(F.count("*").alias("community_size"))
     return lookup(labels, sizes, "community").select("id", "community", "community_size")
-
-
-def modularity(edges: DataFrame, communities: DataFrame) -> DataFrame:
-    """One row, ``modularity``, of an ``(id, community)`` table on the undirected simple graph."""
-    hot = find_hot_keys(edges, "src", "dst")
-    ends = attach_to_ends(both_ways(ties(edges)), communities.select("id", "community"), hot, "src", "dst")
-    groups = ends.groupBy("src_community").agg(
-        F.expr("double(count(*)) AS volume"), F.expr("count_if(src_community = dst_community) AS inside")
-    )
-    return groups.selectExpr("sum(inside) / sum(volume) - sum(volume * volume) / pow(sum(volume), 2) AS modularity")
-
-
-def modularity_communities(
-    edges: DataFrame, max_levels: int = 8, max_sweeps: int = 6, min_gain: float = 0.004
-) -> DataFrame:
-    """``(id, community, community_size)`` with high modularity on the undirected simple graph.
-
-    This is the Louvain method (Blondel et al., 2008) with parallel moves. Nodes move to the
-    neighbouring community that suits them best, communities then become the nodes of a coarser
-    level, and so on while modularity rises by ``min_gain``. Last, single accounts may move again,
-    which repairs early choices. A community is named by its lowest id.
-    """
-    with Workspace(edges.sparkSession, "modularity") as work:
-        pairs = work.store(ties(edges).selectExpr("low", "high", "1L AS weight"))
-        volumes = both_ways(pairs).groupBy(F.col("src").alias("id")).agg(F.count("*").alias("volume"))
-        level = finest = _Level.build(pairs, volumes, work)
-        groupings: list[DataFrame] = []
-        reached = -math.inf
-        while True:
-            alone = level.nodes.selectExpr("id", "id AS label")
-            labels, quality = level.improve(alone, max_sweeps, min_gain, len(groupings), work)
-            groupings.append(labels)
-            if quality - reached < min_gain or len(groupings) >= max_levels:
-                break
-            level, reached = level.merged(labels, work), quality
-        start = work.store(compose_labels(groupings))
-        labels, quality = finest.improve(start, max_sweeps, min_gain / 2, len(groupings), work)
-        logger.info("Modularity %.4f after %d levels", quality, len(groupings))
-        return name_groups(labels, "community")
-
-
-@dataclass(frozen=True)
-class _Level:
-    """A weighted undirected graph whose nodes stand for groups of accounts.
-
-    A node's ``volume`` is the summed degree of its accounts, ties inside the node included.
-    """
-
-    pairs: DataFrame
-    nodes: DataFrame
-    total_volume: int
-    hot: HotKeys
-
-    @classmethod
-    def build(cls, pairs: DataFrame, nodes: DataFrame, work: Workspace) -> _Level:
-        nodes, measured = work.measure(nodes, volume=F.sum("volume"))
-        return cls(pairs, nodes, measured["volume"] or 1, find_hot_keys(pairs, "low", "high"))
-
-    def merged(self, labels: DataFrame, work: Workspace) -> _Level:
-        """The coarser level that has one node per label."""
-        ends = attach_to_ends(self.pairs, labels, self.hot, "low", "high")
-        between = ties(ends.selectExpr("low_label AS src", "high_label AS dst", "weight"), weight="weight")
-        nodes = self.nodes.join(labels, "id").groupBy("label").agg(F.sum("volume")).toDF("id", "volume")
-        return _Level.build(work.store(between.selectExpr("low", "high", "up + down AS weight")), nodes, work)
-
-    def improve(
-        self, labels: DataFrame, max_sweeps: int, min_gain: float, seed: int, outer: Workspace
-    ) -> tuple[DataFrame, float]:
-        """The best ``(id, label)`` that sweeps reach from ``labels``, and its modularity.
-
-        A sweep measures the labels it starts from, so moves that hurt are noticed and discarded.
-        """
-        with Workspace(outer.spark, "sweeps") as work:
-            # A weightless edge to itself keeps a node's own community among its options.
-            links = both_ways(self.pairs, "weight").union(self.nodes.selectExpr("id", "id", "0L"))
-            router = EdgeRouter(self.hot.lookup(links, self.nodes.toDF("dst", "volume"), "dst"), self.hot, work)
-            quality = F.expr(f"coalesce(sum(inside - expected), 0) / {self.total_volume}")
-            members = self.nodes.join(labels, "id")
-            best, best_quality = None, -math.inf
-            for sweep in range(max_sweeps + 1):
-                choices = self._choose(members, find_hot_keys(labels, "label"), router, seed * 1000 + sweep)
-                choices, measured = work.measure(choices, quality=quality, restless=F.count_if("restless"))
-                gain = measured["quality"] - best_quality
-                if gain > 0:
-                    work.release(best)
-                    best, best_quality = choices, measured["quality"]
-                if not measured["restless"] or 0 < gain < min_gain:
-                    break
-                labels = members = choices.selectExpr("id", "volume", "choice AS label")
-            return work.hand_over(best, outer).select("id", "label"), best_quality
-
-    def _choose(self, members: DataFrame, large: HotKeys, router: EdgeRouter, seed: int) -> DataFrame:
-        """Each node's current ``label``, its next ``choice`` and its part in the current modularity."""
-        totals = members.groupBy("label").agg(F.expr("double(sum(volume)) AS label_volume"))
-        offers = large.lookup(members, totals, "label").selectExpr(
-            "id", "label", "label_volume", "volume = label_volume AS alone"
-        )
-        options = (
-            router.send(offers)
-            .groupBy(F.col("dst").alias("id"), "label")
-            .agg(
-                F.expr("sum(weight) AS weight"),
-                F.expr("max(volume) AS volume"),
-                F.expr("max(label_volume) AS label_volume"),
-                F.expr("bool_or(src = dst) AS own"),
-                F.max(F.col("alone") & (uniform("src", seed=seed) < MOVING_SHARE)).alias("lone_mover"),
-            )
-        )
-        gain = F.expr(f"weight - volume * (label_volume - if(own, volume, 0)) / {self.total_volume}")
-        # Gains differ by multiples of 1 / total_volume, so a smaller nudge only breaks ties, in favour of staying.
-        nudge = F.when(F.col("own"), 1.0).otherwise(uniform("label", seed=-seed - 1)) / (2 * self.total_volume)
-        wishes = options.groupBy("id").agg(
-            F.expr("max(volume) AS volume"),
-            F.expr("max(if(own, label, NULL)) AS label"),
-            F.expr("sum(if(own, weight, 0)) AS inside"),
-            F.expr(f"sum(if(own, volume * label_volume, 0)) / {self.total_volume} AS expected"),
-            F.expr("sum(weight) AS outside"),
-            F.expr("bool_or(own AND lone_mover) AS lone_mover"),
-            F.max_by("label", gain + nudge).alias("wish"),
-            F.max_by("lone_mover", gain + nudge).alias("wish_may_leave"),
-        )
-        # Of two lone nodes that could swap labels, only one sets out.
-        waits = F.expr("lone_mover AND wish_may_leave") & (scramble("wish", seed=seed) < scramble("label", seed=seed))
-        moves = (uniform("id", seed=seed) < MOVING_SHARE) & ~waits
-        return wishes.select(
-            "id",
-            "volume",
-            "label",
-            F.when(moves, F.col("wish")).otherwise(F.col("label")).alias("choice"),
-            F.expr("wish <> label AS restless"),
-            F.expr("inside + volume - outside AS inside"),
-            "expected",
-        )

@@ -11,7 +11,7 @@ from edgeloom.functions.hashing import scramble
 from edgeloom.operators.degrees import degrees
 from edgeloom.operators.edges import accounts, both_ways, simple_edges
 from edgeloom.plans.routing import EdgeRouter
-from edgeloom.plans.skew import HotKeys, find_hot_keys, lookup
+from edgeloom.plans.skew import find_hot_keys, lookup
 from edgeloom.plans.workspace import Workspace, materialize
 
 LOWEST_LABEL = -(2**63)
@@ -41,8 +41,8 @@ def connected_groups(pairs: DataFrame, work: Workspace) -> DataFrame:
         first = F.when(scramble("choice", seed=seed) < scramble("onward", seed=seed), F.col("choice"))
         merged = work.store(chained.select(F.col("src").alias("id"), first.otherwise(F.col("onward")).alias("label")))
         merges.append(merged)
-        relabelled = attach_to_ends(pairs, merged, hot, "low", "high").where("low_label <> high_label")
-        pairs, remaining = work.count(_distinct_pairs(relabelled, "low_label", "high_label"), replacing=pairs)
+        relabelled = hot.attach(pairs, merged, "low", "high").where("low_label <> high_label")
+        pairs, remaining = work.store_counted(_distinct_pairs(relabelled, "low_label", "high_label"))
         if not remaining:
             return compose_labels(merges)
 
@@ -60,26 +60,18 @@ def strong_components(edges: DataFrame) -> DataFrame:
         decided = None
         for seed in itertools.count():
             hot = find_hot_keys(undecided, "src", "dst")
-            labels = _first_in_reach(undecided, hot, seed, work)
+            labels = _first_in_reach(undecided, seed, work)
             found = labels.where("ancestor = descendant").selectExpr("id", "ancestor AS label")
             found = lookup(found, found.groupBy("label").agg(F.min("id").alias("member")), "label").drop("label")
             decided = found if decided is None else decided.union(found)
-            ends = attach_to_ends(undecided, labels.where("ancestor <> descendant"), hot, "src", "dst")
+            ends = hot.attach(undecided, labels.where("ancestor <> descendant"), "src", "dst")
             inside = ends.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
-            undecided, remaining = work.count(inside.select("src", "dst"), replacing=undecided)
+            undecided, remaining = work.store_counted(inside.select("src", "dst"))
             if not remaining:
                 members = accounts(edges).join(decided, "id", "left")
                 return name_groups(members.selectExpr("id", "coalesce(member, id) AS label"), "component")
 
 
-def attach_to_ends(edges: DataFrame, table: DataFrame, hot: HotKeys, *ends: str) -> DataFrame:
-    """Join a table keyed by ``id`` to each end; its columns get the end's name as a prefix."""
-    for end in ends:
-        names = (end if name == "id" else f"{end}_{name}" for name in table.columns)
-        edges = hot.lookup(edges, table.toDF(*names), end)
-    return edges
-
-
 def compose_labels(levels: list[DataFrame]) -> DataFrame:
     """Follow stored ``(id, label)`` tables, each labelling the labels of the one before, to the end."""
     *finer, labels = levels
@@ -100,7 +92,7 @@ def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high")).distinct()
 
 
-def _first_in_reach(edges: DataFrame, hot: HotKeys, seed: int, outer: Workspace) -> DataFrame:
+def _first_in_reach(edges: DataFrame, seed: int, outer: Workspace) -> DataFrame:
     """``(id, ancestor, descendant)``: the lowest labels upstream and downstream of each account.
 
     Accounts that lack incoming or outgoing edges lie on no cycle and take no part. The best
@@ -109,20 +101,22 @@ def _first_in_reach(edges: DataFrame, hot: HotKeys, seed: int, outer: Workspace)
     with Workspace(outer.spark, "reach-labels") as work:
         candidates, found = work.measure(
             degrees(edges).where("in_degree > 0 AND out_degree > 0"),
+            count=F.count("*"),
             pivot=F.max_by("id", F.struct(F.least("in_degree", "out_degree"), scramble("id", seed=seed))),
         )
         own_label = F.when(F.col("id") == found["pivot"], LOWEST_LABEL).otherwise(scramble("id", seed=seed))
         both = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, downstream)")
-        router = EdgeRouter(both, hot, work)
+        router = EdgeRouter(both, work)
         labels = candidates.select("id", own_label.alias("ancestor"), own_label.alias("descendant"))
         labels = labels.withColumn("changed", F.lit(True))
         while True:
-            labels, changed = work.count(_lower_labels(labels, router, own_label), "changed", replacing=labels)
-            if not changed:
-                return work.hand_over(labels, outer).drop("changed")
+            lowered = _lower_labels(labels, found["count"], router, own_label)
+            labels, measured = work.advance(labels, lowered, changed=F.count_if("changed"))
+            if not measured["changed"]:
+                return outer.store(labels.drop("changed"))
 
 
-def _lower_labels(labels: DataFrame, router: EdgeRouter, own_label: Column) -> DataFrame:
+def _lower_labels(labels: DataFrame, count: int, router: EdgeRouter, own_label: Column) -> DataFrame:
     """One step: take lower labels from neighbours, and from the accounts that one's labels name.
 
     The second is a shortcut, as an ancestor's ancestor is an ancestor. It lets a label cross a
@@ -134,7 +128,8 @@ def _lower_labels(labels: DataFrame, router: EdgeRouter, own_label: Column) -> D
     for side in ("ancestor", "descendant"):
         askers = labels.where(F.col(side) != LOWEST_LABEL).selectExpr("id", f"{side} AS named")
         answers = labels.select(own_label.alias("named"), side).where(f"{side} < named")
-        offers = offers.unionByName(lookup(askers, answers, "named").drop("named"), allowMissingColumns=True)
+        answered = lookup(askers, answers, "named", at_most=count).drop("named")
+        offers = offers.unionByName(answered, allowMissingColumns=True)
     held = labels.selectExpr("id", "ancestor", "descendant", "ancestor AS was_ancestor", "descendant AS was_descendant")
     return (
         held.unionByName(offers, allowMissingColumns=True)

@@ -60,6 +60,11 @@ def both_ways(pairs: DataFrame, *carried: str) -> DataFrame:
     return pairs.selectExpr("stack(2, low, high, high, low) AS (src, dst)", *carried)
 
 
+def neighbour_counts(pairs: DataFrame) -> DataFrame:
+    """``(id, degree)``: the number of ``(low, high)`` pairs that each account is in."""
+    return pairs.selectExpr("explode(array(low, high)) AS id").groupBy("id").agg(F.count("*").alias("degree"))
+
+
 def mutual_follows(edges: DataFrame) -> DataFrame:
     """The pairs of different accounts that follow each other, as ``(low_id, high_id)``."""
     return ties(edges).where("up > 0 AND down > 0").selectExpr("low AS low_id", "high AS high_id")
@@ -102,7 +107,8 @@ def crawl_diff(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
     A crawl may be incomplete, so only followers with an edge in each crawl are compared.
     """
-    sightings = earlier.selectExpr("src", "dst", "1 AS crawls").union(later.selectExpr("src", "dst", "2"))
+    # Bit 1 marks the earlier crawl and bit 2 the later.
+    sightings = earlier.withColumn("crawls", F.lit(1)).unionByName(later.withColumn("crawls", F.lit(2)))
     seen_in = F.bit_or("crawls").alias("crawls")
     changed = sightings.groupBy("src", "dst").agg(seen_in).where("crawls <> 3")
     comparable = sightings.groupBy("src").agg(seen_in).where("crawls = 3").select("src")

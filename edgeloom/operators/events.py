@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.operators.triangles import cycles
+from edgeloom.operators.triangle_search import TriangleSearch
 from edgeloom.plans.skew import find_hot_keys
-from edgeloom.plans.workspace import materialize
+from edgeloom.plans.workspace import Workspace
 
 EVENT_SCHEMA = (
     "event_id bigint, follower_id bigint, user_id bigint, event_kind string, "
     "event_time timestamp, logged_at timestamp"
 )
+PAIR_STATE_SCHEMA = "src bigint, dst bigint, is_following boolean, changed_at timestamp, last_event_id bigint"
 
 
 def valid_events(events: DataFrame) -> DataFrame:
@@ -26,7 +27,12 @@ def valid_events(events: DataFrame) -> DataFrame:
     """
     complete = events.dropna(subset=["follower_id", "user_id", "event_time"])
     return complete.where("event_kind IN ('follow', 'unfollow')").selectExpr(
-        "event_id", "follower_id AS src", "user_id AS dst", "event_kind = 'follow' AS is_follow", "event_time", "logged_at"
+        "event_id",
+        "follower_id AS src",
+        "user_id AS dst",
+        "event_kind = 'follow' AS is_follow",
+        "event_time",
+        "logged_at",
     )
 
 
@@ -54,9 +60,9 @@ def pair_states(events: DataFrame) -> DataFrame:
 def edge_changes(edges: DataFrame, events: DataFrame) -> DataFrame:
     """``(src, dst, before, after)`` for each distinct edge that exists before or after the events."""
     old = edges.selectExpr("src", "dst", "true AS before", "boolean(NULL) AS is_following")
-    decided = pair_states(events).selectExpr("src", "dst", "false", "is_following")
+    decided = pair_states(events).selectExpr("src", "dst", "false AS before", "is_following")
     return (
-        old.union(decided)
+        old.unionByName(decided)
         .groupBy("src", "dst")
         .agg(F.expr("bool_or(before) AS before"), F.expr("coalesce(bool_or(is_following), true) AS after"))
         .where("before OR after")
@@ -74,9 +80,11 @@ def triangle_changes(changes: DataFrame, triangles_before: int | None = None) ->
     Both graphs are searched at once, so a triangle with several changed edges counts once. If
     the earlier total is known, only the edges next to a change are searched.
     """
-    changes = materialize(changes, "edge-changes") if triangles_before is None else _near_changes(changes)
+    with Workspace(changes.sparkSession, "edge-changes") as work:
+        searched = work.store(changes if triangles_before is None else _near_changes(changes))
+        search = TriangleSearch(searched, weight="int(before) + 2 * int(after)")
     # Bit 1 marks the old graph and bit 2 the new; a triangle is in those that hold all its edges.
-    graphs = cycles(changes, weight="int(before) + 2 * int(after)").selectExpr("ab & bc & ca AS graphs")
+    graphs = search.cycles().selectExpr("ab & bc & ca AS graphs")
     before = F.expr("count_if(graphs IN (1, 3))") if triangles_before is None else F.lit(triangles_before)
     counts = graphs.agg(
         before.cast("bigint").alias("triangles_before"),
@@ -92,4 +100,4 @@ def _near_changes(changes: DataFrame) -> DataFrame:
     hot = find_hot_keys(changes, "src", "dst")
     marked = hot.lookup(changes, changed.selectExpr("dst AS src", "true AS continues").distinct(), "src", "left")
     marked = hot.lookup(marked, changed.selectExpr("src AS dst", "true AS precedes").distinct(), "dst", "left")
-    return materialize(marked.where("before <> after OR continues OR precedes").select(*changes.columns), "near-changes")
+    return marked.where("before <> after OR continues OR precedes").select(*changes.columns)

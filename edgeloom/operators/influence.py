@@ -9,7 +9,6 @@ from edgeloom.operators.degrees import degrees
 from edgeloom.operators.edges import reverse_edges, simple_edges, weighted_edges
 from edgeloom.operators.pagerank import ITERATIONS, JUMP_PROBABILITY, require_iterations
 from edgeloom.plans.routing import EdgeRouter
-from edgeloom.plans.skew import find_hot_keys
 from edgeloom.plans.workspace import Workspace
 
 
@@ -29,19 +28,19 @@ def topic_pagerank(
         jumps = work.keep(work.store(present.join(shares, "topic")))
 
         # An account that follows nobody sends to a null id, where each topic's dangling mass adds up.
-        drains = senders.where("out_degree = 0").selectExpr("id", "bigint(NULL)", "1L")
-        router = EdgeRouter(weighted_edges(edges).union(drains), find_hot_keys(edges, "src"), work, senders)
+        drains = senders.where("out_degree = 0").selectExpr("id AS src", "bigint(NULL) AS dst", "1L AS weight")
+        router = EdgeRouter(work.store(weighted_edges(edges)).unionByName(drains), work, senders)
         passed_on = F.expr("sum(rank * weight / greatest(out_degree, 1))") * (1 - alpha)
 
         received = ranks = jumps.selectExpr("topic", "id", "share AS rank")
         for _ in range(iterations):
             sent = router.send(ranks).groupBy("topic", F.col("dst").alias("id"))
-            received = work.store(sent.agg(passed_on.alias("rank")), replacing=received)
+            received, _ = work.advance(received, sent.agg(passed_on.alias("rank")))
             dangling = received.where("id IS NULL").selectExpr("topic", "rank AS dangling")
-            returned = jumps.join(dangling, "topic", "left").select(
-                "topic", "id", F.col("share") * (F.expr("coalesce(dangling, 0D)") + alpha)
+            returned = jumps.join(dangling, "topic", "left").selectExpr(
+                "topic", "id", f"share * (coalesce(dangling, 0) + {alpha}D) AS rank"
             )
-            ranks = received.where("id IS NOT NULL").union(returned)
+            ranks = received.where("id IS NOT NULL").unionByName(returned)
         work.keep(received)
     return ranks.groupBy("topic", "id").agg(F.sum("rank").alias("rank"))
 
@@ -61,16 +60,15 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = ITERATIONS) -> Data
         return scores.withColumn("score", F.col("score") / (total or 1.0))
 
     with Workspace(edges.sparkSession, "hubs") as work:
-        hot = find_hot_keys(edges, "src", "dst")
-        to_followed = EdgeRouter(simple_edges(edges), hot, work)
-        to_followers = EdgeRouter(reverse_edges(to_followed.edges), hot, work)
-        stored = hubs = to_followed.edges.selectExpr("src AS id", "1D AS score").distinct()
+        follows = work.store(simple_edges(edges))
+        to_followed, to_followers = EdgeRouter(follows, work), EdgeRouter(reverse_edges(follows), work)
+        stored = hubs = follows.selectExpr("src AS id", "1D AS score").distinct()
         for remaining in reversed(range(iterations)):
             authorities = gather(to_followed, hubs)
             # Scaling the hubs also undoes any scale of the authorities, so only the last are stored.
             if not remaining:
                 authorities, authority_sums = work.measure(authorities, total=F.sum("score"))
-            stored, hub_sums = work.measure(gather(to_followers, authorities), stored, total=F.sum("score"))
+            stored, hub_sums = work.advance(stored, gather(to_followers, authorities), total=F.sum("score"))
             hubs = scaled(stored, hub_sums["total"])
         work.keep(stored)
         authorities = scaled(work.keep(authorities), authority_sums["total"])

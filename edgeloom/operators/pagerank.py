@@ -18,12 +18,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.operators.degrees import edge_ends
 from edgeloom.operators.edges import accounts, weighted_edges
 from edgeloom.plans.routing import EdgeRouter
-from edgeloom.plans.skew import find_hot_keys
-from edgeloom.plans.workspace import Workspace, literal_rows, materialize, observed
+from edgeloom.plans.workspace import Workspace, materialize, save_measured
+from edgeloom.session import shuffle_partitions
 from edgeloom.sources.edge_files import RANK_SCHEMA
+from edgeloom.sources.literals import literal_rows
 
 logger = logging.getLogger(__name__)
 
@@ -56,26 +56,17 @@ class RankGraph:
             raise ValueError(f"alpha is a probability, not {alpha}")
         self._work = work
         self._alpha = alpha
-        links = _not_at(edges, "src", sink)
-        outgoing = ~F.col("incoming")
-        to_sink = F.col("other").eqNullSafe(F.lit(sink))
-        # "leak" is the share of a page's rank that becomes dangling mass.
-        leak = F.coalesce(F.try_divide(F.count_if(outgoing & to_sink), F.count_if(outgoing)), F.lit(1.0))
-        pages = _not_at(edge_ends(links), "id", sink).groupBy("id")
-        pages = pages.agg(F.count_if(outgoing).alias("out_degree"), leak.alias("leak"))
-        self.pages = work.cache(pages.sortWithinPartitions("id"))
-        self.size, self._mean_leak = self.pages.agg(F.count("*"), F.avg("leak")).first()
-        self._router = EdgeRouter(
-            weighted_edges(_not_at(links, "dst", sink)),
-            find_hot_keys(links, "src"),
-            work,
-            sender_columns=self.pages.select("id", "out_degree"),
-        )
+        links = work.store(weighted_edges(without_sink(edges, sink, "src")))
+        pages, measured = work.measure(_describe_pages(links, sink), size=F.count("*"), leak=F.avg("leak"))
+        self.size: int = measured["size"]
+        self._mean_leak: float = measured["leak"] or 0.0
+        self.pages = work.cache(pages.repartition(shuffle_partitions(work.spark), "id").sortWithinPartitions("id"))
+        self._router = EdgeRouter(without_sink(links, sink, "dst"), work, pages.select("id", "out_degree"))
 
     def uniform_start(self) -> Ranking:
         """Every page at 1/N."""
         ranks = self.pages.select("id", F.lit(1 / max(self.size, 1)).alias("rank"))
-        return Ranking(ranks, 0, 1.0, self._mean_leak or 0.0)
+        return Ranking(ranks, 0, 1.0, self._mean_leak)
 
     def start_from(self, ranks: DataFrame, iteration: int = 0) -> Ranking:
         """Start from given ranks, which must be exactly one finite, non-negative rank per page."""
@@ -122,10 +113,9 @@ class RankGraph:
         if track_change:
             updated = updated.join(ranking.ranks.toDF("id", "previous").hint("merge"), "id")
             metrics["change"] = F.expr("coalesce(sum(abs(rank - previous)), 0D)")
-        watched, observation = observed(updated, **metrics)
-        ranks = (save or self._work.store)(watched.select("id", "rank"))
+        write = save or self._work.checkpoint
+        ranks, sums = save_measured(updated, lambda rows: write(rows.select("id", "rank")), **metrics)
         self._work.release(ranking.ranks)
-        sums = observation.get
         result = Ranking(
             ranks,
             iteration=ranking.iteration + 1,
@@ -203,14 +193,14 @@ def pagerank_step(
     """One update of a possibly dirty rank file: ``(id, start_rank, received, rank)``."""
     with Workspace(edges.sparkSession, "pagerank") as work:
         graph = RankGraph(edges, work, alpha, sink)
-        start = graph.start_from(work.store(graph.clean(ranks)))
+        start = graph.start_from(work.checkpoint(graph.clean(ranks)))
         step = start.ranks.toDF("id", "start_rank").join(graph.update(start), "id").drop("leak")
         return materialize(step, "pagerank-step")
 
 
 def page_ids(edges: DataFrame, sink: int | None = None) -> DataFrame:
     """The ids that get a rank: those at either end of a link, except the sink."""
-    return _not_at(accounts(_not_at(edges, "src", sink)), "id", sink)
+    return without_sink(accounts(without_sink(edges, sink, "src")), sink)
 
 
 def uniform_ranks(edges: DataFrame, sink: int | None = None) -> DataFrame:
@@ -227,5 +217,14 @@ def require_iterations(iterations: int) -> None:
         raise ValueError(f"At least one iteration is needed, not {iterations}")
 
 
-def _not_at(rows: DataFrame, column: str, sink: int | None) -> DataFrame:
+def without_sink(rows: DataFrame, sink: int | None, column: str = "id") -> DataFrame:
+    """The rows whose ``column`` is not the sink."""
     return rows if sink is None else rows.where(F.col(column) != sink)
+
+
+def _describe_pages(links: DataFrame, sink: int | None) -> DataFrame:
+    """``(id, out_degree, leak)``, where ``leak`` is the share of a page's rank that becomes dangling mass."""
+    ends = links.selectExpr("stack(2, src, weight, dst, 0L) AS (id, sent)", "dst")
+    lost = F.when(F.col("dst") == F.lit(sink), F.col("sent")).otherwise(0)
+    leak = F.coalesce(F.try_divide(F.sum(lost), F.sum("sent")), F.lit(1.0))
+    return without_sink(ends, sink).groupBy("id").agg(F.sum("sent").alias("out_degree"), leak.alias("leak"))

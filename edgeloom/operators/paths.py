@@ -1,4 +1,4 @@
-"""Two-hop paths and longer walks: counting them, listing them and what they suggest."""
+"""Two-hop paths and longer walks: counting them and listing them."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.degrees import degrees, degrees_with_returns
-from edgeloom.operators.edges import cap_ids, simple_edges, weighted_edges
-from edgeloom.plans.ordering import top_rows, top_rows_per_key
+from edgeloom.operators.edges import cap_ids, weighted_edges
+from edgeloom.plans.ordering import top_rows
 from edgeloom.plans.routing import EdgeRouter
-from edgeloom.plans.skew import fan_out_join, find_hot_keys
-from edgeloom.plans.workspace import Workspace, literal_rows, materialize
+from edgeloom.plans.skew import find_fan_out
+from edgeloom.plans.workspace import Workspace, materialize
+from edgeloom.sources.literals import literal_rows
 
 # When paths are listed, an edge with more copies than this is split into blocks of copies.
 COPIES_PER_BLOCK = 256
@@ -33,15 +34,16 @@ def path_hubs(edges: DataFrame, k: int = 100) -> DataFrame:
     return top_rows(through, k, F.desc("paths"), "id").withColumn("share", F.col("paths") / total)
 
 
-def join_hops(edges: DataFrame) -> DataFrame:
+def join_hops(edges: DataFrame, source: DataFrame) -> DataFrame:
     """Join edges without repeated rows to themselves: ``(src, mid, dst)``.
 
-    Any other column appears twice, prefixed with ``first_`` and ``second_``.
+    Any other column appears twice, prefixed with ``first_`` and ``second_``. Busy middle accounts are
+    looked for in ``source``, the table that ``edges`` is made from.
     """
     others = [name for name in edges.columns if name not in ("src", "dst")]
     first = edges.selectExpr("src", "dst AS mid", *(f"{name} AS first_{name}" for name in others))
     second = edges.selectExpr("src AS mid", "dst", *(f"{name} AS second_{name}" for name in others))
-    return fan_out_join(first, second, "mid")
+    return find_fan_out(source.select("dst"), source.select("src")).join(first, second, "mid")
 
 
 def two_hop_paths(edges: DataFrame, max_id: int | None = None, keep_returns: bool = True) -> DataFrame:
@@ -50,13 +52,14 @@ def two_hop_paths(edges: DataFrame, max_id: int | None = None, keep_returns: boo
     Copies of an edge travel through the join in blocks and are unfolded after it. An edge with
     w copies makes about sqrt(w) blocks, so even one that fills the table is spread over tasks.
     """
+    edges = cap_ids(edges, max_id)
     blocks = (
-        materialize(weighted_edges(cap_ids(edges, max_id)), "weighted-edges")
+        weighted_edges(edges)
         .withColumn("size", F.greatest(F.lit(COPIES_PER_BLOCK), F.ceil(F.sqrt("weight"))))
         .withColumn("start", F.expr("explode(sequence(0L, weight - 1, size))"))
         .selectExpr("src", "dst", "start", "int(least(size, weight - start)) AS copies")
     )
-    paths = join_hops(blocks)
+    paths = join_hops(blocks, edges)
     if not keep_returns:
         paths = paths.where("src <> dst")
     for copies in ("first_copies", "second_copies"):
@@ -71,37 +74,12 @@ def closing_edges(edges: DataFrame, max_id: int | None = None) -> DataFrame:
 
 def closing_edge_counts(edges: DataFrame) -> DataFrame:
     """Per ordered pair: its real ``edges`` and the two-hop ``paths`` that such an edge would close."""
-    weighted = materialize(weighted_edges(edges), "weighted-edges")
+    weighted = weighted_edges(edges)
     real = weighted.selectExpr("src", "dst", "weight AS edges", "0L AS paths")
-    wanted = join_hops(weighted).where("src <> dst").selectExpr("dst", "src", "0L", "first_weight * second_weight")
-    return real.union(wanted).groupBy("src", "dst").agg(F.sum("edges").alias("edges"), F.sum("paths").alias("paths"))
-
-
-def within_two_hops(edges: DataFrame) -> DataFrame:
-    """The pairs of different accounts at most two follows apart: ``(src, dst, direct, via_count)``.
-
-    ``via_count`` is the number of accounts between them. Repeats and self-follows are ignored.
-    """
-    simple = materialize(simple_edges(edges), "simple-edges")
-    indirect = join_hops(simple).where("src <> dst").selectExpr("src", "dst", "false AS direct")
-    return (
-        indirect.union(simple.selectExpr("src", "dst", "true"))
-        .groupBy("src", "dst")
-        .agg(F.expr("bool_or(direct) AS direct"), F.expr("count_if(NOT direct) AS via_count"))
-    )
-
-
-def follow_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
-    """For each account, the ``k`` unfollowed accounts that most of those it follows follow."""
-    candidates = within_two_hops(edges).where("NOT direct")
-    best = top_rows_per_key(candidates, "src", k, F.desc("via_count"), "dst")
-    return best.selectExpr("src AS id", "position", "dst AS suggested_id", "via_count")
-
-
-def two_hop_audience(edges: DataFrame) -> DataFrame:
-    """``(id, followers, audience)``: the distinct accounts among followers and their followers."""
-    reached = within_two_hops(edges).groupBy(F.col("dst").alias("id"))
-    return reached.agg(F.count_if("direct").alias("followers"), F.count("*").alias("audience"))
+    open_paths = join_hops(weighted, edges).where("src <> dst")
+    wanted = open_paths.selectExpr("dst AS src", "src AS dst", "0L AS edges", "first_weight * second_weight AS paths")
+    pairs = real.unionByName(wanted).groupBy("src", "dst")
+    return pairs.agg(F.sum("edges").alias("edges"), F.sum("paths").alias("paths"))
 
 
 def walk_counts(edges: DataFrame, max_hops: int = 6) -> DataFrame:
@@ -114,11 +92,12 @@ def walk_counts(edges: DataFrame, max_hops: int = 6) -> DataFrame:
     totals = []
     with Workspace(spark, "walks") as work:
         weighted = work.store(weighted_edges(edges))
-        router = EdgeRouter(weighted, find_hot_keys(weighted, "src"), work)
+        router = EdgeRouter(weighted, work)
         arriving = weighted.selectExpr("dst AS id", f"CAST(weight AS {WALK_COUNT_TYPE}) AS walks")
+        ending = None
         for hops in range(1, max_hops + 1):
             summed = arriving.groupBy("id").agg(F.sum("walks").alias("walks"))
-            ending, measured = work.measure(summed, walks=F.sum("walks"))
+            ending, measured = work.advance(ending, summed, walks=F.sum("walks"))
             totals.append((hops, measured["walks"] or 0))
             arriving = router.send(ending).selectExpr("dst AS id", "walks * weight AS walks")
     return literal_rows(spark, totals, f"hops int, walks {WALK_COUNT_TYPE}")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.degrees import follower_count, relation_counts
 from edgeloom.operators.edges import simple_edges
-from edgeloom.operators.pagerank import pagerank
+from edgeloom.operators.pagerank import pagerank, without_sink
 from edgeloom.operators.triangles import triangles_through
 from edgeloom.plans.ordering import top_rows, with_position
 from edgeloom.plans.workspace import materialize
@@ -18,8 +18,7 @@ SCORE_DECIMALS = 6
 
 def top_ranks(ranks: DataFrame, k: int = 100, sink: int | None = None) -> DataFrame:
     """``(position, id, rank)`` of the ``k`` highest ranks, without the sink. Lower ids win ties."""
-    pages = ranks if sink is None else ranks.where(F.col("id") != sink)
-    return top_rows(_with_score(pages), k, F.desc("score"), "id").drop("score")
+    return top_rows(_with_score(without_sink(ranks, sink)), k, F.desc("score"), "id").drop("score")
 
 
 def first_ranks(ranks: DataFrame, n: int) -> DataFrame:

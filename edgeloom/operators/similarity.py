@@ -1,141 +1,71 @@
-"""Accounts with overlapping followers, and accounts that follow nearly the same accounts.
-
-Repeats and self-follows are ignored. No account's set is ever gathered into one row.
-"""
+"""Accounts whose sets of followers overlap. Repeats and self-follows are ignored."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.plans.ordering import top_rows_per_key
-from edgeloom.plans.skew import fan_out_join, find_hot_keys, lookup
-from edgeloom.plans.workspace import materialize
+from edgeloom.operators.cohorts import form_cohorts, shared_hubs
 from edgeloom.operators.edges import simple_edges
-
-MAX_MASS_FOLLOWERS = 1000
+from edgeloom.plans.ordering import top_rows_per_key
+from edgeloom.plans.skew import HotKeys, fan_out_join, find_fan_out, find_hot_keys, lookup
+from edgeloom.plans.workspace import Workspace, materialize
 
 
-def similar_accounts(edges: DataFrame, k: int = 5, min_common: int = 2, mass_following: int = 1000) -> DataFrame:
+def similar_accounts(edges: DataFrame, k: int = 5, min_common: int = 2, mass_following: int = 1500) -> DataFrame:
     """For each account, the ``k`` whose followers overlap most with its own, exactly.
 
     The columns are ``(id, position, similar_id, common, jaccard)``; only pairs with at least
     ``min_common`` common followers qualify, and lower ids win ties.
 
-    Pairs are met through their common followers, which is cheap for ordinary followers. The
-    heaviest of those that follow more than ``mass_following`` accounts are never expanded into
-    pairs; ``_with_mass_followers`` accounts for them without loss.
+    Pairs are met through their common followers, which is cheap for ordinary followers. The heaviest
+    of those that follow more than ``mass_following`` accounts are not expanded into pairs; their part
+    is worked out between cohorts. No account's set of followers is gathered into one row.
     """
-    simple = simple_edges(edges)
-    sizes = simple.groupBy("dst").agg(F.count("*").alias("size")).where(f"size >= {min_common}")
-    followed = find_hot_keys(edges, "dst").lookup(simple, sizes, "dst")
-    followed = materialize(followed.selectExpr("src", "dst AS id", "size"), "followed")
-
-    heaviest = followed.groupBy("src").count().where(f"count > {mass_following}").orderBy(F.desc("count"), "src")
-    mass_followers = [row.src for row in heaviest.take(MAX_MASS_FOLLOWERS)]
-
+    with Workspace(edges.sparkSession, "similarity") as work:
+        follows = work.store(simple_edges(edges).toDF("src", "id"))
+        hot = find_hot_keys(follows, "id")
+        sizes = follows.groupBy("id").agg(F.count("*").alias("size")).where(f"size >= {min_common}")
+        followed = materialize(hot.lookup(follows, work.store(sizes), "id").select("src", "id", "size"), "followed")
+
+    fan_out = find_fan_out(followed.select("src"), followed.select("src"))
+    mass_followers = [account for account, rows in fan_out.smaller_sides.items() if rows > mass_following]
     ordinary = followed.where(~F.col("src").isin(mass_followers))
-    met = fan_out_join(ordinary, ordinary.toDF("src", "other", "other_size"), "src").where("id < other")
+    met = fan_out.join(ordinary, ordinary.toDF("src", "other", "other_size"), "src").where("id < other")
     pairs = met.groupBy("id", "other", F.expr("size + other_size AS sizes")).agg(F.count("*").alias("common"))
     pairs = pairs.selectExpr("stack(2, id, other, other, id) AS (id, other)", "sizes", "common")
     if mass_followers:
-        pairs = _with_mass_followers(pairs, followed, mass_followers, k, min_common)
+        cohorts = form_cohorts(followed.withColumnRenamed("src", "hub"), mass_followers)
+        candidates = _topped_up(pairs, cohorts, hot).unionByName(_best_in_cohorts(cohorts, k, min_common))
+        pairs = candidates.where(f"common >= {min_common}").groupBy("id", "other", "sizes")
+        pairs = pairs.agg(F.max("common").alias("common"))
 
     scored = pairs.where(f"common >= {min_common}").withColumn("jaccard", F.expr("common / (sizes - common)"))
     best = top_rows_per_key(scored, "id", k, F.desc("jaccard"), "other")
     return best.selectExpr("id", "position", "other AS similar_id", "common", "jaccard")
 
 
-def copycat_accounts(
-    edges: DataFrame, threshold: float = 0.8, min_followees: int = 10, bands: int = 18, bins: int = 5
-) -> DataFrame:
-    """``(low_id, high_id, jaccard)`` for pairs whose sets of followed accounts overlap by ``threshold``.
+def _topped_up(pairs: DataFrame, cohorts: DataFrame, hot: HotKeys) -> DataFrame:
+    """The pairs met through ordinary followers, with their common mass followers added."""
+    marked = hot.lookup(pairs, cohorts.select("id", "marks"), "id", "left")
+    marked = hot.lookup(marked, cohorts.selectExpr("id AS other", "marks AS other_marks"), "other", "left")
+    common = F.col("common") + shared_hubs("marks", "other_marks")
+    return marked.select("id", "other", "sizes", common.alias("common"))
 
-    Accounts with equal sets are merged by fingerprint first, so those pairs are never missed and a
-    large ring is searched once. Other candidates come from MinHash bands and are checked exactly:
-    nothing false is reported, and by default a pair right at 0.8 is missed less than 1% of the time.
-    """
-    follows = materialize(simple_edges(edges), "simple-edges")
-    sets = follows.groupBy(F.col("src").alias("id")).agg(
-        F.count("*").alias("size"),
-        F.expr("bit_xor(xxhash64(dst)) AS fingerprint"),
-        F.expr("bit_xor(xxhash64(dst, dst)) AS checksum"),
-    )
-    sets = materialize(sets.where(f"size >= {min_followees}"), "followed-sets")
-    leaders = sets.groupBy("fingerprint", F.col("checksum").alias("expected")).agg(F.min("id").alias("leader"))
-    members = lookup(sets, leaders, "fingerprint").where("checksum = expected").select("id", "leader", "size")
-    members = materialize(members, "equal-sets")
-
-    leading = members.where("id = leader").selectExpr("id AS src", "size")
-    led = materialize(lookup(follows, leading, "src"), "leading-sets")
-    alike = _overlaps(_band_candidates(led, threshold, bands, bins), led).where(F.col("jaccard") >= threshold)
-    rings = members.where("id <> leader").selectExpr("leader", "leader", "1D").distinct()
-    matches = materialize(alike.union(rings), "alike-sets")
-
-    halves = fan_out_join(matches, members.selectExpr("leader AS src", "id AS one_id"), "src")
-    pairs = fan_out_join(halves, members.selectExpr("leader AS other", "id AS other_id"), "other")
-    return pairs.where("src <> other OR one_id < other_id").selectExpr(
-        "least(one_id, other_id) AS low_id", "greatest(one_id, other_id) AS high_id", "jaccard"
-    )
 
+def _best_in_cohorts(cohorts: DataFrame, k: int, min_common: int) -> DataFrame:
+    """Each account's best partners by mass followers alone.
 
-def _with_mass_followers(
-    pairs: DataFrame, followed: DataFrame, mass_followers: list[int], k: int, min_common: int
-) -> DataFrame:
-    """Add the mass followers' part to ``pairs``, and the pairs that share only mass followers.
-
-    Accounts followed by the same mass followers form a cohort. Among accounts that share equally
-    many of them with a given account, those with the fewest followers are the most similar, and
-    any further common follower only helps. So beyond ``pairs``, only each cohort's ``k + 1``
-    smallest members can be among anybody's ``k`` best.
+    Among accounts that share equally many of them with a given account, those with the fewest
+    followers are the most similar, and any further common follower only helps. So only each cohort's
+    ``k + 1`` smallest members can be among anybody's ``k`` best on these grounds.
     """
-    # Places count from the heaviest follower, so each sorted list starts with its most common entries.
-    place = F.array_position(F.lit(mass_followers).cast("array<bigint>"), F.col("src"))
-    marked = followed.where(F.col("src").isin(mass_followers)).groupBy("id", "size")
-    marked = marked.agg(F.sort_array(F.collect_list(place)).alias("marks")).withColumn("cohort", F.xxhash64("marks"))
-    marked = materialize(marked, "mass-followed")
-    shared = F.expr("coalesce(array_size(array_intersect(marks, other_marks)), 0)")
-
-    hot = find_hot_keys(followed, "id")
-    topped_up = hot.lookup(pairs, marked.select("id", "marks"), "id", "left")
-    topped_up = hot.lookup(topped_up, marked.selectExpr("id AS other", "marks AS other_marks"), "other", "left")
-    topped_up = topped_up.select("id", "other", "sizes", (F.col("common") + shared).alias("common"))
-
-    # Lists that share min_common entries still share one after each drops its first min_common - 1.
+    # Lists that share min_common marks still share one after each drops its min_common - 1 heaviest.
     probe = F.expr(f"explode(slice(marks, {min_common}, size(marks))) AS probe")
-    cohorts = marked.select("cohort", "marks").distinct().select("*", probe)
-    smallest = top_rows_per_key(marked, "cohort", k + 1, "size", "id").select("id", "size", "marks", probe)
-    offers = fan_out_join(cohorts, smallest.toDF("other", "other_size", "other_marks", "probe"), "probe")
-    offers = offers.select("cohort", "other", "other_size", shared.alias("common")).distinct()
-    offers = top_rows_per_key(offers, ["cohort", "common"], k + 1, "other_size", "other")
-    offered = lookup(marked.drop("marks"), offers, "cohort").where("id <> other")
-
-    candidates = topped_up.union(offered.selectExpr("id", "other", "size + other_size", "common"))
-    return candidates.groupBy("id", "other", "sizes").agg(F.max("common").alias("common"))
-
-
-def _band_candidates(follows: DataFrame, threshold: float, bands: int, bins: int) -> DataFrame:
-    """``(src, other, sizes)`` for accounts of comparable size that agree in a whole band.
-
-    In each band one hash deals the followed accounts into bins, and the lowest hash of every bin
-    is kept (one-permutation hashing; Li, Owen and Zhang, 2012). An account can fill only one bin,
-    so following the same celebrity is not enough to land in the same bucket.
-    """
-    hashed = follows.selectExpr("src", "size", *(f"xxhash64({band}, dst) AS hash_{band}" for band in range(bands)))
-
-    def bucket(band: int) -> str:
-        lowest = (f"coalesce(min(if(pmod(hash_{band}, {bins}) = {slot}, hash_{band}, NULL)), 0)" for slot in range(bins))
-        return f"xxhash64({', '.join(lowest)})"
-
-    signatures = hashed.groupBy("src", "size").agg(F.expr(f"array({', '.join(map(bucket, range(bands)))}) AS buckets"))
-    buckets = materialize(signatures, "signatures").selectExpr("explode(buckets) AS bucket", "src", "size")
-    met = fan_out_join(buckets, buckets.toDF("bucket", "other", "other_size"), "bucket").where("src < other")
-    comparable = met.where(F.expr("least(size, other_size) / greatest(size, other_size)") >= threshold)
-    return materialize(comparable.selectExpr("src", "other", "size + other_size AS sizes").distinct(), "candidates")
-
-
-def _overlaps(candidates: DataFrame, follows: DataFrame) -> DataFrame:
-    """``(src, other, jaccard)``, by testing each account that ``src`` follows against ``other``."""
-    probes = fan_out_join(candidates, follows.select("src", "dst"), "src")
-    hits = probes.join(follows.selectExpr("src AS other", "dst"), ["other", "dst"], "left_semi")
-    return hits.groupBy("src", "other", "sizes").agg(F.expr("count(*) / (sizes - count(*)) AS jaccard")).drop("sizes")
+    askers = cohorts.where("id = cohort").select("cohort", "marks", probe)
+    smallest = top_rows_per_key(cohorts, "cohort", k + 1, "size", "id").select("id", "size", "marks", probe)
+    offers = fan_out_join(askers, smallest.toDF("other", "other_size", "other_marks", "probe"), "probe")
+    offers = offers.select("cohort", "other", "other_size", shared_hubs("marks", "other_marks").alias("common"))
+    offers = top_rows_per_key(offers.distinct(), ["cohort", "common"], k + 1, "other_size", "other")
+    offered = lookup(cohorts.drop("marks"), offers, "cohort").where("id <> other")
+    return offered.selectExpr("id", "other", "size + other_size AS sizes", "common")

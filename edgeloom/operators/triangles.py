@@ -1,9 +1,4 @@
-"""Triangles: directed cycles a->b->c->a, and fully connected triples in general.
-
-Everything rests on ``closed_triples``, which finds each connected triple once without forming
-the two-hop paths through popular accounts (Suri and Vassilvitskii, "Counting Triangles and the
-Curse of the Last Reducer", 2011).
-"""
+"""Triangles: directed cycles a->b->c->a, and fully connected triples in general."""
 
 from __future__ import annotations
 
@@ -13,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.degrees import edge_ends, relation_counts
-from edgeloom.operators.edges import cap_ids, ties
-from edgeloom.plans.skew import HotKeys, broadcast_if_small, find_hot_keys
-from edgeloom.plans.workspace import materialize
+from edgeloom.operators.edges import cap_ids, neighbour_counts, ties
+from edgeloom.operators.triangle_search import TriangleSearch
 
 # How repeats and self-follows count, with A(x,y) the number of edges x->y. Each sum runs over all
 # ordered triples and is then divided by 3, dropping the remainder. They agree on simple graphs.
@@ -24,90 +18,9 @@ from edgeloom.plans.workspace import materialize
 #   set_lookup  A(a,b), where A(b,c) and A(c,a) are positive
 MODES = ("walks", "no_return", "set_lookup")
 
-# How the joins run; the answer never depends on it.
-#   auto                 Spark chooses
-#   merge, shuffle_hash  every join shuffles, by that method
-#   broadcast            the degrees are broadcast, if they are counted to be few enough
-#   adjacency            the neighbour lists too, so that triangles close without a shuffle
-STRATEGIES = ("auto", "merge", "shuffle_hash", "broadcast", "adjacency")
-
-# Accounts with no more edges than this are ordered by id alone, which keeps the degree table small.
-QUIET_DEGREE = 32
-
 TRIAD_PATTERNS = ("cycle", "transitive", "follows_both", "followed_by_both", "relay", "two_mutual", "all_mutual")
 
 
-def neighbour_lists(edges: DataFrame, hot: HotKeys, weight: str = "1", strategy: str = "auto") -> DataFrame:
-    """Each account's neighbours that are busier than itself: ``(id, others, sent, received)``.
-
-    ``others`` is sorted from quiet to busy; ``sent`` and ``received`` hold the matching weights.
-    Listing a tie only at its quieter end bounds every list by about sqrt(2M) for M edges.
-    """
-    busy = edge_ends(edges).groupBy("id").agg(F.count("*").alias("degree")).where(f"degree > {QUIET_DEGREE}")
-    busy = materialize(busy, "busy-accounts")
-    if strategy in ("broadcast", "adjacency"):
-        busy = broadcast_if_small(busy, busy.count())
-    pairs = ties(edges, weight)
-    for end in ("low", "high"):
-        pairs = hot.lookup(pairs, _with_shuffle_hint(busy.toDF(end, f"{end}_degree"), strategy), end, "left")
-    upward = "low_degree <= high_degree"
-    links = pairs.fillna(0, ["low_degree", "high_degree"]).selectExpr(
-        f"if({upward}, low, high) AS id",
-        f"""struct(greatest(low_degree, high_degree) AS degree, if({upward}, high, low) AS other,
-                   if({upward}, up, down) AS sent, if({upward}, down, up) AS received) AS link""",
-    )
-    # Partial lists would not shrink the shuffle, so the plain rows are shuffled first.
-    lists = links.repartition("id").groupBy("id").agg(F.sort_array(F.collect_list("link")).alias("links"))
-    return lists.selectExpr("id", "links.other AS others", "links.sent AS sent", "links.received AS received")
-
-
-def open_corners(lists: DataFrame) -> DataFrame:
-    """One row per listed tie a-b, with the neighbours of ``a`` that come after ``b``."""
-    places = lists.selectExpr("*", "posexplode(slice(others, 1, size(others) - 1)) AS (place, b)")
-    return places.selectExpr(
-        "id AS a",
-        "b",
-        "sent[place] AS ab",
-        "received[place] AS ba",
-        *(f"slice({name}, place + 2, size(others)) AS a_{name}" for name in ("others", "sent", "received")),
-    )
-
-
-def close_corners(corners: DataFrame, lists: DataFrame, hot: HotKeys) -> DataFrame:
-    """Intersect each corner with the list of its ``b``, adding ``c`` and the weights to and from it."""
-    kept = [name for name in corners.columns if not name.startswith("a_")]
-    matched = hot.lookup(corners, lists.toDF("b", "b_others", "b_sent", "b_received"), "b")
-    return (
-        matched.withColumn("c", F.explode(F.array_intersect("a_others", "b_others")))
-        .selectExpr("*", "array_position(a_others, c) - 1 AS at_a", "array_position(b_others, c) - 1 AS at_b")
-        .selectExpr(
-            *kept, "c", "b_sent[at_b] AS bc", "b_received[at_b] AS cb", "a_received[at_a] AS ca", "a_sent[at_a] AS ac"
-        )
-    )
-
-
-def closed_triples(edges: DataFrame, weight: str = "1", strategy: str = "auto") -> DataFrame:
-    """Each set of three accounts in which every pair is linked, once: ``(a, b, c)``.
-
-    The columns ``ab``, ``ba``, ``bc``, ``cb``, ``ca`` and ``ac`` hold the SQL expression ``weight``
-    summed over the edges in that direction, or 0 if there is none.
-    """
-    if strategy not in STRATEGIES:
-        raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
-    hot = find_hot_keys(edges, "src", "dst")
-    lists = materialize(neighbour_lists(edges, hot, weight, strategy), "neighbour-lists")
-    probed = _with_shuffle_hint(lists, strategy)
-    if strategy == "adjacency":
-        probed = broadcast_if_small(lists, edges.count())
-    return close_corners(open_corners(lists), probed, hot)
-
-
-def cycles(edges: DataFrame, weight: str = "1", strategy: str = "auto") -> DataFrame:
-    """Each cycle a->b->c->a of three different accounts, once: ``(a, b, c, ab, bc, ca)``."""
-    both_directions = "stack(2, b, c, ab, bc, ca, c, b, ac, cb, ba) AS (b, c, ab, bc, ca)"
-    return closed_triples(edges, weight, strategy).selectExpr("a", both_directions).where("least(ab, bc, ca) > 0")
-
-
 def triangle_count(
     edges: DataFrame, max_id: int | None = None, mode: str = "walks", strategy: str = "auto"
 ) -> DataFrame:
@@ -120,7 +33,7 @@ def triangle_count(
 
 def triangle_list(edges: DataFrame) -> DataFrame:
     """Every directed triangle once, as ``(a, b, c)`` starting at its lowest id."""
-    rotated = cycles(edges).selectExpr(
+    rotated = TriangleSearch(edges).cycles().selectExpr(
         "CASE least(a, b, c) WHEN a THEN array(a, b, c) WHEN b THEN array(b, c, a) ELSE array(c, a, b) END AS ids"
     )
     return rotated.selectExpr("ids[0] AS a", "ids[1] AS b", "ids[2] AS c")
@@ -128,7 +41,7 @@ def triangle_list(edges: DataFrame) -> DataFrame:
 
 def triangles_through(edges: DataFrame) -> DataFrame:
     """``(id, triangles)`` for each account that lies on a directed triangle."""
-    return _count_members(cycles(edges), "triangles")
+    return _count_members(TriangleSearch(edges).cycles(), "triangles")
 
 
 def triangles_per_account(edges: DataFrame) -> DataFrame:
@@ -143,16 +56,14 @@ def triangles_per_account(edges: DataFrame) -> DataFrame:
 
 def clustering_coefficients(edges: DataFrame) -> DataFrame:
     """Per account, ignoring direction: its ``degree``, ``linked_pairs`` of neighbours and their share."""
-    ends = ties(edges).selectExpr("explode(array(low, high)) AS id")
-    degree = ends.groupBy("id").agg(F.count("*").alias("degree"))
-    linked = _count_members(closed_triples(edges), "linked_pairs")
-    counts = degree.join(linked, "id", "left").fillna(0, ["linked_pairs"])
+    linked = _count_members(TriangleSearch(edges).triples(), "linked_pairs")
+    counts = neighbour_counts(ties(edges)).join(linked, "id", "left").fillna(0, ["linked_pairs"])
     return counts.withColumn("coefficient", F.expr("try_divide(linked_pairs, double(degree) * (degree - 1) / 2)"))
 
 
 def closed_triad_census(edges: DataFrame) -> DataFrame:
     """``(pattern, triads)``: the fully connected triples under each of the ``TRIAD_PATTERNS``."""
-    links = closed_triples(edges).selectExpr(
+    links = TriangleSearch(edges).triples().selectExpr(
         *(f"int({link} > 0) AS {link}" for link in ("ab", "ba", "bc", "cb", "ca", "ac"))
     )
     # A pattern shows in the number of edges and the least that any member follows or is followed.
@@ -180,26 +91,21 @@ def id_cap_sweep(edges: DataFrame, caps: Sequence[int | None] = (20_000, 50_000,
     """
     limits = {"none" if cap is None else str(cap): cap for cap in caps}
 
-    def below(top_id: Column, cap: int | None) -> Column:
-        return F.lit(True) if cap is None else top_id < cap
+    def sums_per_cap(*measures: str) -> Column:
+        """One aggregate that sums each measure under every cap, so rows are not repeated per cap."""
+        rows = []
+        for label, cap in limits.items():
+            kept = F.lit(True) if cap is None else F.col("top_id") < cap
+            sums = (F.sum(F.when(kept, F.col(measure))).alias(measure) for measure in measures)
+            rows.append(F.struct(F.lit(label).alias("cap"), *sums))
+        return F.array(*rows).alias("per_cap")
 
-    def degrees_under(cap: int | None) -> Column:
-        kept, incoming = below(F.greatest("id", "other"), cap), F.col("incoming")
-        return F.struct(F.count_if(kept & incoming).alias("ins"), F.count_if(kept & ~incoming).alias("outs"))
-
-    def sizes_under(label: str) -> Column:
-        ins, outs = F.col(label)["ins"], F.col(label)["outs"]
-        return F.struct(F.lit(label).alias("cap"), F.sum(outs).alias("edges"), F.sum(ins * outs).alias("paths"))
-
-    def sums_under(label: str) -> Column:
-        kept = below(F.col("top_id"), limits[label])
-        return F.struct(F.lit(label).alias("cap"), *(F.sum(F.when(kept, F.col(mode))).alias(mode) for mode in MODES))
-
-    per_account = edge_ends(edges).groupBy("id").agg(*(degrees_under(cap).alias(label) for label, cap in limits.items()))
-    sizes = per_account.agg(F.array(*map(sizes_under, limits)).alias("rows")).select(F.inline("rows"))
-    sums = _triangle_terms(edges).agg(F.array(*map(sums_under, limits)).alias("rows")).select(F.inline("rows"))
-    triangles = sums.selectExpr("cap", *(f"{mode} div 3 AS triangles_{mode}" for mode in MODES))
-    return sizes.join(triangles, "cap").fillna(0)
+    ends = edge_ends(edges).selectExpr("id", "greatest(id, other) AS top_id", "int(incoming) AS ins", "1 - ins AS outs")
+    degrees = ends.groupBy("id").agg(sums_per_cap("ins", "outs")).select(F.inline("per_cap"))
+    sizes = degrees.groupBy("cap").agg(F.expr("sum(outs) AS edges"), F.expr("sum(ins * outs) AS paths"))
+    sums = _triangle_terms(edges).agg(sums_per_cap(*MODES)).select(F.inline("per_cap"))
+    triangles = (f"{mode} div 3 AS triangles_{mode}" for mode in MODES)
+    return sums.join(sizes, "cap", "left").selectExpr("cap", "edges", "paths", *triangles).fillna(0)
 
 
 def _triangle_terms(edges: DataFrame, strategy: str = "auto") -> DataFrame:
@@ -208,26 +114,29 @@ def _triangle_terms(edges: DataFrame, strategy: str = "auto") -> DataFrame:
     A closed three-step walk visits three accounts, or two that follow each other while one also
     follows itself, or a single account that follows itself.
     """
-    of_three = cycles(edges, strategy=strategy).selectExpr(
+    search = TriangleSearch(edges, strategy=strategy)
+    of_three = search.cycles().selectExpr(
         "greatest(a, b, c) AS top_id",
         "3 * ab * bc * ca AS walks",
         "3 * ab * bc * ca AS no_return",
         "ab + bc + ca AS set_lookup",
     )
     loops = edges.where("src = dst").groupBy(F.col("src").alias("id")).agg(F.count("*").alias("loops"))
-    friends = ties(edges).where("up > 0 AND down > 0").selectExpr("explode(array(low, high)) AS id", "*")
-    of_two = (
-        find_hot_keys(edges, "src")
-        .lookup(friends, _with_shuffle_hint(loops, strategy), "id")
-        .selectExpr("high", "3 * loops * up * down", "2 * loops * up * down", "loops + up + down")
+    friends = search.ties().where("ab > 0 AND ba > 0").selectExpr("explode(array(a, b)) AS id", "*")
+    of_two = search.lookup(friends, loops, "id").selectExpr(
+        "greatest(a, b) AS top_id",
+        "3 * loops * ab * ba AS walks",
+        "2 * loops * ab * ba AS no_return",
+        "loops + ab + ba AS set_lookup",
     )
-    of_one = loops.selectExpr("id", "loops * loops * loops", "0L", "loops")
-    return of_three.union(of_two).union(of_one)
+    of_one = loops.selectExpr(
+        "id AS top_id",
+        "loops * loops * loops AS walks",
+        "0L AS no_return",
+        "loops AS set_lookup",
+    )
+    return of_three.unionByName(of_two).unionByName(of_one)
 
 
 def _count_members(triples: DataFrame, name: str) -> DataFrame:
     return triples.selectExpr("explode(array(a, b, c)) AS id").groupBy("id").agg(F.count("*").alias(name))
-
-
-def _with_shuffle_hint(table: DataFrame, strategy: str) -> DataFrame:
-    return table.hint(strategy) if strategy in ("merge", "shuffle_hash") else table

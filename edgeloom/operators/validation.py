@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.fields import first_field, parse_id, second_field
-from edgeloom.operators.pagerank import USABLE_RANK, page_ids
+from edgeloom.operators.pagerank import USABLE_RANK, page_ids, without_sink
 
 FATAL_FINDINGS = ("empty", "one_field", "bad_id")
 
@@ -61,7 +61,7 @@ def audit_ranks(links: DataFrame, ranks: DataFrame, sink: int | None = None) ->
     The problem is the first that applies of ``missing``, ``unknown_page``, ``bad_rank``,
     ``conflict`` and ``repeated``. Rows for the sink or without an id are not judged.
     """
-    judged = ranks.where(F.col("id").isNotNull() & ~F.col("id").eqNullSafe(F.lit(sink)))
+    judged = without_sink(ranks.where("id IS NOT NULL"), sink)
     given = judged.groupBy("id").agg(
         F.count("*").alias("rank_rows"),
         F.expr(f"bool_and(({USABLE_RANK}) IS TRUE) AS usable"),

@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.plans.introspection import estimated_bytes
 from edgeloom.session import broadcast_rows, hot_key_rows, shuffle_partitions
 
 SALT = "_salt"
@@ -24,6 +25,7 @@ MAX_HOT_KEYS = 2000
 SALT_FACTOR = 8
 # Keys are counted on a sample in which the smallest hot key is expected this many times.
 SIGHTINGS_OF_HOT_KEY = 500
+SIGHTINGS_OF_LARGER_SIDE = 25
 EDGE_BYTES = 16
 
 
@@ -41,13 +43,21 @@ class HotKeys:
         joined = self.deal(rows, key).join(self.copy(table, key), self.join_columns(key), how)
         return joined.drop(SALT) if self.salts else joined
 
+    def attach(self, rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+        """Look up each of several ``keys`` in a table keyed by ``id``; its columns get the key as a prefix."""
+        for key in keys:
+            names = (key if name == "id" else f"{key}_{name}" for name in table.columns)
+            rows = self.lookup(rows, table.toDF(*names), key)
+        return rows
+
     def deal(self, rows: DataFrame, key: str, salt: str = SALT) -> DataFrame:
         """Give each row one of its key's salts."""
         if not self.salts:
             return rows
         # Sums of floating-point numbers may differ in their last bit when a task is retried.
         exact = [name for name, kind in rows.dtypes if kind in ("bigint", "int", "string")]
-        return rows.withColumn(salt, F.pmod(F.xxhash64(*exact), self._salt_count(key)))
+        # A salt that cannot be null spares the join a null check, which would compute it a second time.
+        return rows.withColumn(salt, F.coalesce(F.pmod(F.xxhash64(*exact), self._salt_count(key)), F.lit(0)))
 
     def copy(self, table: DataFrame, key: str, salt: str = SALT) -> DataFrame:
         """Repeat each row under every salt of its key."""
@@ -66,11 +76,14 @@ class HotKeys:
         return F.expr(f"CASE {' '.join(cases)} ELSE 1L END")
 
 
-def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """The values that hold too many rows for one task, counted over all the given columns."""
+def find_hot_keys(rows: DataFrame, *columns: str, at_most: float = math.inf) -> HotKeys:
+    """The values that hold too many rows for one task, counted over all the given columns.
+
+    No job runs if the rows are too few to matter, by Spark's estimate or by the bound ``at_most``.
+    """
     spark = rows.sparkSession
     least = hot_key_rows(spark)
-    if estimated_bytes(rows) < least * EDGE_BYTES:
+    if at_most < least or estimated_bytes(rows) < least * EDGE_BYTES:
         return HotKeys()
     fraction = min(1.0, SIGHTINGS_OF_HOT_KEY / least)
     loads = (
@@ -82,33 +95,55 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     return _with_salts(spark, _heaviest(loads))
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", at_most: float = math.inf) -> DataFrame:
     """``HotKeys.lookup`` for rows that are cheap enough to scan once more for their hot keys."""
-    return find_hot_keys(rows, key).lookup(rows, table, key, how)
+    return find_hot_keys(rows, key, at_most=at_most).lookup(rows, table, key, how)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner many-to-many join, balanced by the rows that each key puts out.
+@dataclass(frozen=True)
+class FanOut:
+    """The keys of a many-to-many join that put out too many rows, by the side on which they are larger.
 
-    Adaptive execution only sees the size of a join's input, so it misses a key with a few
-    thousand rows on each side. Here each such key has its larger side dealt and its smaller
-    side copied. Neither side should hold repeated rows, as these would share a salt.
+    Adaptive execution only sees the size of a join's input, so it misses a key with a few thousand
+    rows on each side. Here each such key has its larger side dealt and its smaller side copied.
+    ``smaller_sides`` holds the estimated rows of the latter, heaviest key first.
     """
-    spark = left.sparkSession
-    sides = left.selectExpr(f"{key} AS key", "true AS is_left").union(right.selectExpr(key, "false"))
-    heaviest = _heaviest(
-        sides.groupBy("key")
-        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
-        .withColumn("load", F.expr("double(lefts) * rights + lefts + rights"))
+
+    left: HotKeys
+    right: HotKeys
+    smaller_sides: Mapping[int, float]
+
+    def join(self, left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+        """An inner join. Neither side should hold repeated rows, as these would share a salt."""
+        left = self.right.copy(self.left.deal(left, key, "_left_salt"), key, "_right_salt")
+        right = self.left.copy(self.right.deal(right, key, "_right_salt"), key, "_left_salt")
+        salts = [name for name in ("_left_salt", "_right_salt") if name in left.columns]
+        # A fixed count keeps Spark from merging partitions that are small only before the join.
+        partitions = shuffle_partitions(left.sparkSession)
+        left, right = (side.repartition(partitions, key, *salts) for side in (left, right))
+        return left.join(right, [key, *salts]).drop(*salts)
+
+
+def find_fan_out(left_keys: DataFrame, right_keys: DataFrame) -> FanOut:
+    """Estimate each key's output from two one-column tables that hold the keys of either side."""
+    spark = left_keys.sparkSession
+    fraction = min(1.0, SIGHTINGS_OF_LARGER_SIDE / math.sqrt(hot_key_rows(spark)))
+    lefts = left_keys.toDF("key").withColumn("is_left", F.lit(True))
+    rights = right_keys.toDF("key").withColumn("is_left", F.lit(False))
+    seen = lefts.unionByName(rights).sample(fraction, seed=0).groupBy("key")
+    seen = seen.agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+    # Half a sighting stands for the few rows that a side may have without showing in the sample.
+    heaviest = _heaviest(seen.withColumn("load", F.expr("(lefts + 0.5D) * (rights + 0.5D)") / fraction**2))
+    return FanOut(
+        left=_with_salts(spark, [row for row in heaviest if row.lefts >= row.rights]),
+        right=_with_salts(spark, [row for row in heaviest if row.lefts < row.rights]),
+        smaller_sides={row.key: min(row.lefts, row.rights) / fraction for row in heaviest},
     )
-    hot_left = _with_salts(spark, [row for row in heaviest if row.lefts >= row.rights])
-    hot_right = _with_salts(spark, [row for row in heaviest if row.lefts < row.rights])
-    left = hot_right.copy(hot_left.deal(left, key, "_left_salt"), key, "_right_salt")
-    right = hot_left.copy(hot_right.deal(right, key, "_right_salt"), key, "_left_salt")
-    salts = [name for name in ("_left_salt", "_right_salt") if name in left.columns]
-    # A fixed count keeps Spark from merging partitions that are small only before the join.
-    left, right = (side.repartition(shuffle_partitions(spark), key, *salts) for side in (left, right))
-    return left.join(right, [key, *salts]).drop(*salts)
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``FanOut.join`` for sides that are cheap enough to scan once more for their keys."""
+    return find_fan_out(left.select(key), right.select(key)).join(left, right, key)
 
 
 def broadcast_if_small(table: DataFrame, at_most: int) -> DataFrame:
@@ -116,11 +151,6 @@ def broadcast_if_small(table: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(table) if at_most <= broadcast_rows(table.sparkSession) else table
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``, which costs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _heaviest(loads: DataFrame) -> list[Row]:
     heavy = loads.where(f"key IS NOT NULL AND load >= {hot_key_rows(loads.sparkSession)}")
     return heavy.orderBy(F.desc("load"), "key").take(MAX_HOT_KEYS)

@@ -1,28 +1,32 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
+"""Intermediate results in the cluster's shared checkpoint folder.
 
-Writing a table and reading it back cuts a plan's lineage in a way that survives the loss of any
-executor. Unlike an RDD checkpoint it also gives the optimizer the table's true size, so size
-estimates do not snowball over the joins of a long loop.
+Lineage is cut in two ways, and both survive the loss of any executor. A Parquet table suits rows
+that are read several times: scans prune columns, and the optimizer learns its true size. A
+reliable checkpoint has less fixed cost, which suits the state of a loop.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable
 from typing import Any
 
-import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from edgeloom.plans.introspection import checkpoint_path, estimated_bytes
 from edgeloom.sources.filesystem import Folder, ScratchFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# A checkpoint inherits its plan's size estimate, and joins multiply estimates, so in a loop the
+# number soon has too many digits to compute with. Past this, a table is written to reset it.
+RUNAWAY_ESTIMATE = 10**600
+
+Measured = tuple[DataFrame, dict[str, Any]]
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -46,30 +50,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A handful of Python tuples as a table that Spark reads without starting Python workers."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Attach aggregates that the next action on the returned rows computes on the side."""
+def save_measured(rows: DataFrame, save: Callable[[DataFrame], DataFrame], **metrics: Column) -> Measured:
+    """Call ``save`` on ``rows``, and compute the named aggregates over them in the same pass."""
+    if not metrics:
+        return save(rows), {}
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return rows.observe(observation, *named), observation
+    saved = save(rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
+    return saved, observation.get
 
 
 class Workspace:
-    """Owns the scratch tables and caches of one computation, and frees them when it ends.
+    """Owns the scratch files and caches of one computation, and frees them when it ends.
 
-    Use it as a context manager, and ``keep`` the tables that the result is read from.
+    Use it as a context manager, and ``keep`` whatever the result is read from.
     """
 
     def __init__(self, spark: SparkSession, label: str) -> None:
         self.spark = spark
         self._label = label
-        self._tables: dict[DataFrame, ScratchFolder] = {}
+        self._folders: dict[DataFrame, ScratchFolder] = {}
         self._cached: list[DataFrame] = []
 
     def __enter__(self) -> Workspace:
@@ -78,50 +77,56 @@ class Workspace:
     def __exit__(self, *_exception: object) -> None:
         while self._cached:
             self._cached.pop().unpersist()
-        self.release(*self._tables)
+        self.release(*self._folders)
 
-    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-        """Write ``rows`` and return a plain scan of them; then release the table they are ``replacing``."""
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as a table and return a plain scan of it."""
         folder = scratch_folder(self.spark, self._label)
         table = _write_and_read(rows, folder)
-        self._tables[table] = folder
-        self.release(replacing)
+        self._folders[table] = folder
         return table
 
-    def measure(
-        self, rows: DataFrame, replacing: DataFrame | None = None, **metrics: Column
-    ) -> tuple[DataFrame, dict[str, Any]]:
-        """Store ``rows`` and compute the named aggregates over them in the same pass."""
-        watched, observation = observed(rows, **metrics)
-        return self.store(watched, replacing), observation.get
-
-    def count(
-        self, rows: DataFrame, where: str = "true", replacing: DataFrame | None = None
-    ) -> tuple[DataFrame, int]:
-        """Store ``rows`` and count those that meet an SQL condition in the same pass."""
-        table, metrics = self.measure(rows, replacing, matches=F.count_if(F.expr(where)))
-        return table, metrics["matches"]
+    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """``store``, with the number of rows written."""
+        table, measured = save_measured(rows, self.store, count=F.count("*"))
+        return table, measured["count"]
+
+    def checkpoint(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` into a reliable checkpoint."""
+        if estimated_bytes(rows) > RUNAWAY_ESTIMATE:
+            return self.store(rows)
+        context = self.spark.sparkContext
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(shared_folder(self.spark).path)
+        saved = rows.checkpoint()
+        self._folders[saved] = ScratchFolder(self.spark, checkpoint_path(saved))
+        return saved
+
+    def measure(self, rows: DataFrame, **metrics: Column) -> Measured:
+        """``checkpoint``, with the named aggregates computed in the same pass."""
+        return save_measured(rows, self.checkpoint, **metrics)
+
+    def advance(self, state: DataFrame | None, following: DataFrame, **metrics: Column) -> Measured:
+        """One turn of a loop: ``measure`` the ``following`` state, then release the old one."""
+        measured = self.measure(following, **metrics)
+        self.release(state)
+        return measured
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Cache ``rows`` with their partitioning. Lost blocks are recomputed from lineage."""
         self._cached.append(rows.persist(StorageLevel.MEMORY_AND_DISK_DESER))
         return rows
 
-    def keep(self, table: DataFrame) -> DataFrame:
-        """Let a table stored here outlive the workspace."""
-        del self._tables[table]
-        return table
-
-    def hand_over(self, table: DataFrame, other: Workspace) -> DataFrame:
-        """Make another workspace the owner of a table stored here."""
-        other._tables[table] = self._tables.pop(table)
-        return table
+    def keep(self, saved: DataFrame) -> DataFrame:
+        """Let rows saved here outlive the workspace."""
+        del self._folders[saved]
+        return saved
 
-    def release(self, *tables: DataFrame | None) -> None:
-        """Remove tables stored here that nothing reads any more. Other frames are ignored."""
-        for table in tables:
-            if table in self._tables:
-                self._tables.pop(table).remove()
+    def release(self, *frames: DataFrame | None) -> None:
+        """Remove the files of rows saved here that nothing reads any more. Other frames are ignored."""
+        for frame in frames:
+            if frame in self._folders:
+                self._folders.pop(frame).remove()
 
 
 def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.operators import paths, similarity
+from edgeloom.operators import paths, similarity, two_hop_reach
 from edgeloom.queries.sql import DEGREES, FOLLOWS, LATER_FOLLOWS, SIMPLE_FOLLOWS
 from edgeloom.sources import tables
 
@@ -88,7 +88,7 @@ FROM candidates ANTI JOIN edges USING (src, dst) QUALIFY position <= 10"""
 
 def follow_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten suggestions per account, from those followed by the accounts it follows."""
-    return paths.follow_suggestions(tables.follows(spark, data_dir), k=10)
+    return two_hop_reach.follow_suggestions(tables.follows(spark, data_dir), k=10)
 
 
 TWO_HOP_AUDIENCE_SQL = f"""
@@ -101,7 +101,7 @@ WHERE src <> dst GROUP BY dst"""
 
 def two_hop_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many accounts each account reaches through its followers and theirs."""
-    return paths.two_hop_audience(tables.follows(spark, data_dir))
+    return two_hop_reach.two_hop_audience(tables.follows(spark, data_dir))
 
 
 SIMILAR_ACCOUNTS_SQL = f"""

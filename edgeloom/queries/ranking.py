@@ -128,7 +128,8 @@ GROUP BY id"""
 
 ONE_STEP_SQL = f"""
 WITH {LINKS}, {rank_iterations(1, sink=SINK, start=_GIVEN_START)}
-SELECT id, given.rank AS start_rank, received, updated.rank FROM edges_rank0 given JOIN edges_rank1 updated USING (id)"""
+SELECT id, given.rank AS start_rank, received, updated.rank
+FROM edges_rank0 given JOIN edges_rank1 updated USING (id)"""
 
 
 def pagerank_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +207,8 @@ _HUB_ITERATIONS = ", ".join(
 
 HUBS_AND_AUTHORITIES_SQL = f"""
 WITH {SIMPLE_FOLLOWS}, hubs0 AS (SELECT DISTINCT src AS id, 1::DOUBLE AS hub FROM edges), {_HUB_ITERATIONS}
-SELECT id, coalesce(hub, 0) AS hub, coalesce(authority, 0) AS authority FROM hubs10 FULL JOIN authorities10 USING (id)"""
+SELECT id, coalesce(hub, 0) AS hub, coalesce(authority, 0) AS authority
+FROM hubs10 FULL JOIN authorities10 USING (id)"""
 
 
 def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ WITH {FOLLOWS}, {CLOSED_WALKS},
 caps(cap, bound) AS (VALUES ('20000', 20000), ('50000', 50000), ('200000', 200000), ('none', 1::HUGEINT << 63))
 SELECT cap,
        (SELECT count(*) FROM edges WHERE greatest(src, dst) < bound) AS edges,
-       (SELECT count(*) FROM edges x JOIN edges y ON x.dst = y.src WHERE greatest(x.src, x.dst, y.dst) < bound) AS paths,
+       (SELECT count(*) FROM edges x JOIN edges y ON x.dst = y.src
+        WHERE greatest(x.src, x.dst, y.dst) < bound) AS paths,
        {AS_WALKS} AS triangles_walks,
        {WITHOUT_RETURNS} AS triangles_no_return,
        {BY_SET_LOOKUP} AS triangles_set_lookup

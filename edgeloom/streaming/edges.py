@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from edgeloom.operators.degrees import degrees, follower_count
 from edgeloom.operators.edges import as_edges, simple_edges
 from edgeloom.operators.events import triangle_changes
-from edgeloom.plans.workspace import Workspace, literal_rows, observed
+from edgeloom.plans.workspace import Workspace
 from edgeloom.sources.edge_files import EDGE_SCHEMA
+from edgeloom.sources.literals import literal_rows
 from edgeloom.sources.stored_table import StoredTable
 from edgeloom.streaming.job import StreamJob
 
@@ -40,7 +41,8 @@ class RunningTotalStream(StreamJob):
 
     def result(self) -> DataFrame:
         """The latest totals, which are the highest, as edges are only ever added."""
-        return self.totals.read().selectExpr(*(f"coalesce(max({name}), 0) AS {name}" for name in ("edges", self.MEASURE)))
+        history = self.totals.read()
+        return history.selectExpr(*(f"coalesce(max({name}), 0) AS {name}" for name in history.columns))
 
     def add_to_totals(self, edges: int, measure: int, batch: str) -> None:
         edges_before, measure_before = self.result().first()
@@ -59,16 +61,16 @@ class PathCountStream(RunningTotalStream):
         with Workspace(self.spark, "path-stream") as work:
             added = work.store(degrees(rows))
             before = self.table.lookup(added).toDF("id", "in_before", "out_before")
-            after = added.join(before, "id", "left").fillna(0).withColumns(
+            joined = added.join(before, "id", "left").fillna(0)
+            after = joined.withColumns(
                 {"in_degree": F.expr("in_degree + in_before"), "out_degree": F.expr("out_degree + out_before")}
             )
-            watched, gains = observed(
+            updated, gains = work.measure(
                 after,
                 edges=F.expr("coalesce(sum(out_degree - out_before), 0)"),
                 paths=F.expr("coalesce(sum(in_degree * out_degree - in_before * out_before), 0)"),
             )
-            updated = work.store(watched.drop("in_before", "out_before"))
-            self.add_to_totals(gains.get["edges"], gains.get["paths"], batch)
+            self.add_to_totals(gains["edges"], gains["paths"], batch)
             self.table.merge(updated, batch)
 
 
@@ -81,7 +83,8 @@ class TriangleCountStream(RunningTotalStream):
     def write(self, rows: DataFrame, batch: str) -> None:
         with Workspace(self.spark, "triangle-stream") as work:
             known = self.table.read()
-            new = work.store(simple_edges(rows).join(known, ["src", "dst"], "left_anti"))
-            changes = known.selectExpr("*", "true AS before", "true AS after").union(new.selectExpr("*", "false", "true"))
-            self.add_to_totals(new.count(), triangle_changes(changes, triangles_before=0).first().created, batch)
+            new, new_count = work.store_counted(simple_edges(rows).join(known, ["src", "dst"], "left_anti"))
+            changes = known.withColumn("before", F.lit(True)).unionByName(new.withColumn("before", F.lit(False)))
+            found = triangle_changes(changes.withColumn("after", F.lit(True)), triangles_before=0).first()
+            self.add_to_totals(new_count, found.created, batch)
             self.table.merge(new, batch)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edgeloom.operators.events import pair_states, valid_events
+from edgeloom.operators.events import PAIR_STATE_SCHEMA, pair_states, valid_events
 from edgeloom.plans.workspace import Workspace
 from edgeloom.sources.stored_table import StoredTable
 from edgeloom.streaming.job import StreamJob
@@ -19,7 +19,7 @@ UTC_DAY = f"int((unix_micros(event_time) - pmod(unix_micros(event_time), {MICROS
 class EdgeStateStream(StreamJob):
     """Keeps, for each pair with an event, whether it currently follows. No event is too late."""
 
-    SCHEMA = "src bigint, dst bigint, is_following boolean, changed_at timestamp, last_event_id bigint"
+    SCHEMA = PAIR_STATE_SCHEMA
     KEY = ("src", "dst")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -124,7 +124,8 @@ class FollowBackStream(TimedFollowStream):
                AND back_time > event_time AND back_time <= event_time + INTERVAL 25 HOURS"""
         )
         # An interval may gain or lose an hour to daylight saving, so the exact limit is set in microseconds.
-        matches = follows.join(answers, answered).withColumn("delay", F.expr("unix_micros(back_time) - unix_micros(event_time)"))
+        delay = F.unix_micros("back_time") - F.unix_micros("event_time")
+        matches = follows.join(answers, answered).withColumn("delay", delay)
         return matches.where(f"delay <= {MICROS_PER_DAY}").selectExpr(
             "event_id", "back_event_id", "src", "dst", f"delay div {MICROS_PER_SECOND} AS delay_seconds"
         )
@@ -150,7 +151,9 @@ class FollowBurstStream(TimedFollowStream):
     def transform(self, stream: DataFrame) -> DataFrame:
         slots = self.distinct_follows(stream).groupBy("src", F.window("event_time", f"{self.GAP_SECONDS} seconds"))
         summed = slots.agg(
-            F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), F.count("*").alias("follow_count")
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+            F.count("*").alias("follow_count"),
         )
         return summed.selectExpr("src AS id", "window.start AS slot", "first_time", "last_time", "follow_count")
 

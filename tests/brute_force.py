@@ -128,6 +128,11 @@ def betweenness(edges: list[Edge]) -> dict[int, float]:
     return {account: through[account] / pairs for account in neighbours(edges)}
 
 
+def accounts_between(edges: list[Edge]) -> Counter[Edge]:
+    forward = followees(edges)
+    return Counter((a, c) for a in list(forward) for b in forward[a] for c in forward[b] if a != c)
+
+
 def overlaps(sets: dict[int, set[int]]) -> Iterator[tuple[int, int, int, float]]:
     """Each pair of ids, lower first, with the size of their intersection and their Jaccard index."""
     for low, high in combinations(sorted(sets), 2):

@@ -13,8 +13,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.plans.workspace import literal_rows
 from edgeloom.sources.edge_files import EDGE_SCHEMA
+from edgeloom.sources.literals import literal_rows
 from tests.awkward_tables import COLUMNS
 
 Edge = tuple[int, int]

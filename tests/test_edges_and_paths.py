@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import groupby, islice
 
 import pytest
 
-from edgeloom.operators import paths, text
+from edgeloom.operators import paths, text, two_hop_reach
 from edgeloom.operators.edges import cap_ids, follower_pages
-from edgeloom.plans.workspace import literal_rows
 from edgeloom.queries import graph
-from tests.support import edge_frame, mapping, physical_plan, tuples
+from edgeloom.sources.literals import literal_rows
+from tests import brute_force
+from tests.support import edge_frame, mapping, physical_plan, random_edges, tuples
 
 LOOP = [(4, 4), (4, 5), (5, 4)]
 
@@ -76,6 +78,32 @@ def test_walks_beyond_64_bits_are_exact(spark):
     assert mapping(walks, "hops", "walks") == {hops: 9999**hops for hops in range(1, 7)}
 
 
+def test_suggestions_and_audiences_stay_exact_around_hubs(strained, monkeypatch):
+    monkeypatch.setattr(two_hop_reach, "MAX_COHORT_FOLLOWEES", 8)
+    edges = random_edges(seed=15, accounts=120, count=600)
+    for hub in (2, 3, 5):
+        edges += [edge for other in range(0, 120, hub) for edge in ((other, hub), (hub, other + hub % 2))]
+    frame, between, direct = edge_frame(strained, edges), brute_force.accounts_between(edges), set(edges)
+
+    ranked = sorted((src, -count, dst) for (src, dst), count in between.items() if (src, dst) not in direct)
+    assert tuples(two_hop_reach.follow_suggestions(frame, k=3, hub_degree=15)) == [
+        (src, position, dst, -negated)
+        for src, candidates in groupby(ranked, key=lambda candidate: candidate[0])
+        for position, (_, negated, dst) in enumerate(islice(candidates, 3), start=1)
+    ]
+    assert tuples(two_hop_reach.two_hop_audience(frame, hub_degree=15)) == sorted(
+        (account, len(followers), len(followers | {src for src, dst in between if dst == account}))
+        for account, followers in brute_force.followers(edges).items()
+    )
+
+
+def test_a_hub_that_follows_everybody_back_is_not_expanded(spark):
+    star = spark.range(1, 50_001).selectExpr("stack(2, 0L, id, id, 0L) AS (src, dst)")
+    assert tuples(two_hop_reach.two_hop_audience(star).drop("id").distinct()) == [(1, 50_000), (50_000, 50_000)]
+    suggested = two_hop_reach.follow_suggestions(star, k=2).groupBy("suggested_id").count()
+    assert tuples(suggested) == [(1, 49_999), (2, 49_999), (3, 2)]
+
+
 def test_follower_pages_are_bounded_and_lose_nobody(strained):
     edges = [(follower, 0) for follower in range(1000)] + [(5, 0), (1, 2), (3, 2)]
     pages = follower_pages(edge_frame(strained, edges), page_size=100).collect()

@@ -11,8 +11,8 @@ import pytest
 
 from edgeloom.operators import sketches
 from edgeloom.operators.betweenness import approx_betweenness
+from edgeloom.operators.copycats import copycat_accounts
 from edgeloom.operators.edges import sample_edges
-from edgeloom.operators.similarity import copycat_accounts
 from edgeloom.operators.triangles import triangle_list
 from edgeloom.queries import estimates
 from edgeloom.sources import tables
@@ -40,7 +40,8 @@ def test_distinct_followers_are_close_and_unmoved_by_repeats(spark):
 
 
 def test_heavy_accounts_are_found_among_far_more_than_the_sketch_holds(spark):
-    edges = spark.range(400_000, numPartitions=6).selectExpr("id AS src", "bigint(pow(1e7, (id * 7919 % 400000) / 4e5)) AS dst")
+    long_tailed = "bigint(pow(1e7, (id * 7919 % 400000) / 4e5))"
+    edges = spark.range(400_000, numPartitions=6).selectExpr("id AS src", f"{long_tailed} AS dst")
     exact = Counter(mapping(edges.groupBy("dst").count().where("count >= 100"), "dst", "count"))
     found = mapping(sketches.approx_heavy_accounts(edges), "id", "followers")
     assert {account for account, count in exact.items() if count >= 400} <= found.keys()

@@ -11,8 +11,8 @@ from pyspark.errors import PySparkException
 
 from edgeloom.cli import main
 from edgeloom.jobs import triangles
-from edgeloom.plans.workspace import literal_rows
 from edgeloom.sources.edge_files import RANK_SCHEMA, read_edges, read_edges_csv, read_ranks, write_ranks
+from edgeloom.sources.literals import literal_rows
 from tests.support import data_files, mapping, text_folder, tuples, written_lines
 
 # Four copies of an edge on a cycle, and a self-follow beside a mutual follow.
@@ -22,12 +22,22 @@ MIXED = ["1,2"] * 4 + ["2,3", "3,1", "4,4", "4,5", "5,4"]
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a job on the given lines, with its output in ``tmp_path / "out"``."""
-    return lambda job, lines, *options: main([job, text_folder(tmp_path / "in", lines), str(tmp_path / "out"), *options])
+
+    def run_job(job: str, lines: list[str], *options: str) -> int:
+        return main([job, text_folder(tmp_path / "in", lines), str(tmp_path / "out"), *options])
+
+    return run_job
 
 
 @pytest.mark.parametrize(
     "arguments",
-    [[], ["follower-count-tsv", "in"], ["last-word-count", "a", "b", "c"], ["triangles-no-return"], ["rank-chains", "x"]],
+    [
+        [],
+        ["follower-count-tsv", "in"],
+        ["last-word-count", "a", "b", "c"],
+        ["triangles-no-return"],
+        ["rank-chains", "x"],
+    ],
 )
 def test_wrong_arguments_are_a_usage_error(arguments, capsys):
     with pytest.raises(SystemExit) as stop:

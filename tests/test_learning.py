@@ -14,9 +14,9 @@ from edgeloom.learning.follow_back import follow_back_scores
 from edgeloom.learning.roles import role_clusters
 from edgeloom.learning.spam import spam_scores
 from edgeloom.learning.suggestions import learned_suggestions
-from edgeloom.plans.workspace import literal_rows
 from edgeloom.queries import models
 from edgeloom.sources import tables
+from edgeloom.sources.literals import literal_rows
 from tests import awkward_tables, brute_force
 from tests.support import Edge, crawled_edges, edge_frame, mapping, tuples
 
@@ -72,7 +72,9 @@ def test_exactly_the_one_way_follows_are_scored(strained, awkward_dir):
     answers = {(dst, src) for _, src, dst, kind, *_ in awkward_tables.rows()["follow_events"] if kind == "follow"}
     rows = tuples(models.follow_back_scores(strained, awkward_dir))
     assert [row[:4] for row in rows] == sorted(
-        (src, dst, (src, dst) in answers, "train" if src % 5 else "test") for src, dst in edges if (dst, src) not in edges
+        (src, dst, (src, dst) in answers, "train" if src % 5 else "test")
+        for src, dst in edges
+        if (dst, src) not in edges
     )
     assert all(0 <= row[4] <= 1 for row in rows)
 

@@ -9,9 +9,10 @@ import pytest
 
 from edgeloom.operators.pagerank import RankGraph, pagerank, pagerank_converged
 from edgeloom.operators.rank_reports import top_ranks
-from edgeloom.plans.workspace import Workspace, literal_rows
+from edgeloom.plans.workspace import Workspace
 from edgeloom.sources.edge_files import RANK_SCHEMA
 from edgeloom.sources.generators import chain_graph
+from edgeloom.sources.literals import literal_rows
 from tests import brute_force
 from tests.support import edge_frame, mapping, physical_plan, random_edges, tuples
 
@@ -23,7 +24,12 @@ RANKS_WITHOUT_JUMPS = {
     10: 1.0045120210252272e-8,
     11: 1.0100451202102523e-6,
 }
-RANKS_WITH_JUMPS = {0: 0.010448538066009925, 1: 1.588812573561084e-5, 10: 8.501325886262293e-5, 11: 1.047006992966952e-4}
+RANKS_WITH_JUMPS = {
+    0: 0.010448538066009925,
+    1: 1.588812573561084e-5,
+    10: 8.501325886262293e-5,
+    11: 1.047006992966952e-4,
+}
 
 
 def test_chain_graph(spark):

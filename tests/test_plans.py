@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeloom.plans.introspection import checkpoint_path, estimated_bytes
 from edgeloom.plans.ordering import top_rows, top_rows_per_key, with_position
 from edgeloom.plans.routing import EdgeRouter
 from edgeloom.plans.skew import broadcast_if_small, fan_out_join, find_hot_keys, lookup
-from edgeloom.plans.workspace import CHECKPOINT_DIR, Workspace, shared_folder
+from edgeloom.plans.workspace import CHECKPOINT_DIR, RUNAWAY_ESTIMATE, Workspace, shared_folder
 from edgeloom.session import BROADCAST_ROWS
 from tests.support import physical_plan, tuples
 
@@ -28,24 +29,29 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
-def files_of(table: DataFrame) -> list[Path]:
-    return [Path(name.removeprefix("file:")).resolve() for name in table.inputFiles()]
-
-
 def test_workspace_writes_under_the_shared_folder_and_removes_what_is_not_kept(spark):
+    shared = Path(shared_folder(spark).path.removeprefix("file:"))
     with Workspace(spark, "test") as work:
         first = work.store(spark.range(5))
-        replaced = files_of(first)
-        second, odd = work.count(first.selectExpr("id + 1 AS id"), "id % 2 = 1", replacing=first)
-        dropped = files_of(second)
-        assert odd == 3
-        assert not any(file.exists() for file in replaced)
+        table = Path(first.inputFiles()[0].removeprefix("file:")).resolve().parent
+        second, measured = work.advance(first, first.selectExpr("id + 1 AS id"), total=F.sum("id"))
+        checkpoint = Path(checkpoint_path(second).removeprefix("file:"))
+        assert measured == {"total": 15}
+        assert table.is_relative_to(shared) and not table.exists()
+        assert checkpoint.is_relative_to(shared) and checkpoint.exists()
         cached = work.cache(spark.range(7))
         kept = work.keep(work.store(second))
-    assert not any(file.exists() for file in dropped)
-    assert not cached.is_cached
+    assert not checkpoint.exists() and not cached.is_cached
     assert kept.count() == 5
-    assert all(file.is_relative_to(shared_folder(spark).path.removeprefix("file:")) for file in files_of(kept))
+
+
+def test_size_estimates_do_not_run_away_in_a_loop_of_self_joins(spark):
+    with Workspace(spark, "test") as work:
+        state = spark.range(1000)
+        for _ in range(8):
+            state, _ = work.advance(state, state.join(state, "id").join(state, "id"))
+            assert estimated_bytes(state) <= RUNAWAY_ESTIMATE
+        assert state.count() == 1000
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
@@ -71,8 +77,9 @@ def test_salted_lookup_equals_a_plain_join(strained, how, first_key):
 
 
 def test_fan_out_join_spreads_keys_that_are_hot_on_either_side(strained):
-    left = strained.range(600).selectExpr("CASE WHEN id < 500 THEN 0 WHEN id < 503 THEN 1 ELSE id END AS key", "id AS a")
-    right = strained.range(600).selectExpr("CASE WHEN id < 9 THEN 0 WHEN id < 550 THEN 1 ELSE id END AS key", "id AS b")
+    rows = strained.range(600)
+    left = rows.selectExpr("CASE WHEN id < 500 THEN 0 WHEN id < 503 THEN 1 ELSE id END AS key", "id AS a")
+    right = rows.selectExpr("CASE WHEN id < 9 THEN 0 WHEN id < 550 THEN 1 ELSE id END AS key", "id AS b")
     joined = fan_out_join(left, right, "key")
     assert tuples(joined) == tuples(left.join(right, "key"))
     assert largest_task_share(joined.where("key = 0")) < 0.5
@@ -82,8 +89,8 @@ def test_fan_out_join_spreads_keys_that_are_hot_on_either_side(strained):
 def test_router_spreads_a_hot_sender_and_shuffles_only_the_values(strained):
     edges, values = skewed(strained), strained.range(-1, 3000).selectExpr("id", "2 * id AS value")
     with Workspace(strained, "test") as work:
-        router = EdgeRouter(edges, find_hot_keys(edges, "src"), work)
-        assert largest_task_share(router.edges) < 0.45
+        router = EdgeRouter(edges, work)
+        assert largest_task_share(router.send(values)) < 0.45
         sent = router.send(values).select("dst", "value")
         assert tuples(sent) == tuples(edges.selectExpr("dst", "2 * src"))
         assert physical_plan(router.send(values)).count("ENSURE_REQUIREMENTS") == 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
-from edgeloom.plans.workspace import literal_rows
+from edgeloom.sources.literals import literal_rows
 from edgeloom.sources.stored_table import StoredTable
 from tests.support import tuples
 

@@ -11,10 +11,10 @@ from edgeloom.jobs.errors import ValidationError
 from edgeloom.jobs.ingest import EdgeLoader
 from edgeloom.jobs.maintenance import EdgeTable, FollowerCountTable
 from edgeloom.jobs.ranking import RankTable, ResumableRanking, rank_report, rank_strictly
-from edgeloom.plans.workspace import literal_rows
 from edgeloom.queries.updates import CURRENT_EDGES_SQL, FOLLOWER_CHANGES_SQL
 from edgeloom.sources import tables
 from edgeloom.sources.edge_files import RANK_SCHEMA
+from edgeloom.sources.literals import literal_rows
 from tests import brute_force
 from tests.support import assert_same_table, edge_frame, mapping, random_edges, run_sql, tuples
 

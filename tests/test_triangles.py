@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from edgeloom.operators.events import triangle_changes
-from edgeloom.operators.triangles import MODES, STRATEGIES, closed_triples, id_cap_sweep, triangle_count
-from edgeloom.plans.workspace import literal_rows
+from edgeloom.operators.triangle_search import STRATEGIES, TriangleSearch
+from edgeloom.operators.triangles import MODES, id_cap_sweep, triangle_count
+from edgeloom.sources.literals import literal_rows
 from tests import brute_force
 from tests.support import edge_frame, physical_plan, random_edges, tuples
 
@@ -48,7 +49,7 @@ def test_every_strategy_matches_brute_force(spark, strategy, mode):
     [("merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin"), ("adjacency", "BroadcastHashJoin")],
 )
 def test_the_requested_join_is_used(spark, strategy, join):
-    assert join in physical_plan(closed_triples(edge_frame(spark, PARALLEL), strategy=strategy))
+    assert join in physical_plan(TriangleSearch(edge_frame(spark, PARALLEL), strategy=strategy).triples())
 
 
 def test_a_graph_beyond_the_limit_is_not_broadcast(strained):
