@@ -15,11 +15,11 @@ from edgeloom.jobs import counting, ranking, triangles
 from edgeloom.jobs.errors import ValidationError
 from edgeloom.jobs.ingest import EdgeLoader
 from edgeloom.jobs.maintenance import EdgeTable, FollowerCountTable
-from edgeloom.operators.events import EVENT_SCHEMA
 from edgeloom.operators.triangle_search import STRATEGIES
 from edgeloom.queries.catalog import all_queries
 from edgeloom.session import build_session
 from edgeloom.sources.edge_files import ERROR_POLICIES, parse_edges, read_edges_csv, read_ranks
+from edgeloom.sources.tables import EVENT_SCHEMA
 from edgeloom.streaming import edges as edge_streams
 from edgeloom.streaming import events as event_streams
 from edgeloom.streaming.replay import watch_lines, watch_parquet

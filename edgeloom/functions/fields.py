@@ -1,4 +1,4 @@
-"""Expressions that pick fields out of raw text lines. Nothing here trims or unquotes."""
+"""Expressions that pick fields out of raw text lines. White space is never trimmed."""
 
 from __future__ import annotations
 
@@ -16,6 +16,11 @@ def parse_id(text: Column) -> Column:
     return F.when(text.rlike(ID_PATTERN), text.try_cast("bigint"))
 
 
+def unquoted(field: Column) -> Column:
+    """The field without the double quotes around it, if it has both."""
+    return F.regexp_replace(field, r'\A"(.*)"\z', "$1")
+
+
 def first_field(line: Column, separator: str = ",") -> Column:
     """The text before the first separator, or the whole line if there is none."""
     return F.substring_index(line, separator, 1)

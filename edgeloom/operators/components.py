@@ -1,21 +1,17 @@
-"""Connected components, with and without regard to direction."""
+"""Connected components without regard to direction, and naming groups of accounts."""
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.hashing import scramble
-from edgeloom.operators.degrees import degrees
-from edgeloom.operators.edges import accounts, both_ways, simple_edges
-from edgeloom.plans.routing import EdgeRouter
+from edgeloom.operators.edges import both_ways
 from edgeloom.plans.skew import find_hot_keys, lookup
 from edgeloom.plans.workspace import Workspace, materialize
 
-LOWEST_LABEL = -(2**63)
-
 
 def weak_components(edges: DataFrame) -> DataFrame:
     """``(id, component, component_size)``, ignoring direction. A component is named by its lowest id."""
@@ -47,31 +43,6 @@ def connected_groups(pairs: DataFrame, work: Workspace) -> DataFrame:
             return compose_labels(merges)
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
-    """``(id, component, component_size)`` for the groups whose members all reach each other.
-
-    Every account learns the first account, in a random order, among those that reach it and among
-    those it reaches. If the two are the same, it shares that account's component. Otherwise its
-    component lies among the accounts with the same two answers, so all other edges are cut and
-    the search is repeated on what is left, in all pieces at once.
-    """
-    with Workspace(edges.sparkSession, "strong-components") as work:
-        undecided = work.store(simple_edges(edges))
-        decided = None
-        for seed in itertools.count():
-            hot = find_hot_keys(undecided, "src", "dst")
-            labels = _first_in_reach(undecided, seed, work)
-            found = labels.where("ancestor = descendant").selectExpr("id", "ancestor AS label")
-            found = lookup(found, found.groupBy("label").agg(F.min("id").alias("member")), "label").drop("label")
-            decided = found if decided is None else decided.union(found)
-            ends = hot.attach(undecided, labels.where("ancestor <> descendant"), "src", "dst")
-            inside = ends.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
-            undecided, remaining = work.store_counted(inside.select("src", "dst"))
-            if not remaining:
-                members = accounts(edges).join(decided, "id", "left")
-                return name_groups(members.selectExpr("id", "coalesce(member, id) AS label"), "component")
-
-
 def compose_labels(levels: list[DataFrame]) -> DataFrame:
     """Follow stored ``(id, label)`` tables, each labelling the labels of the one before, to the end."""
     *finer, labels = levels
@@ -90,54 +61,3 @@ def name_groups(labels: DataFrame, name: str) -> DataFrame:
 
 def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high")).distinct()
-
-
-def _first_in_reach(edges: DataFrame, seed: int, outer: Workspace) -> DataFrame:
-    """``(id, ancestor, descendant)``: the lowest labels upstream and downstream of each account.
-
-    Accounts that lack incoming or outgoing edges lie on no cycle and take no part. The best
-    connected account gets the lowest label, so that the largest component is found first.
-    """
-    with Workspace(outer.spark, "reach-labels") as work:
-        candidates, found = work.measure(
-            degrees(edges).where("in_degree > 0 AND out_degree > 0"),
-            count=F.count("*"),
-            pivot=F.max_by("id", F.struct(F.least("in_degree", "out_degree"), scramble("id", seed=seed))),
-        )
-        own_label = F.when(F.col("id") == found["pivot"], LOWEST_LABEL).otherwise(scramble("id", seed=seed))
-        both = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, downstream)")
-        router = EdgeRouter(both, work)
-        labels = candidates.select("id", own_label.alias("ancestor"), own_label.alias("descendant"))
-        labels = labels.withColumn("changed", F.lit(True))
-        while True:
-            lowered = _lower_labels(labels, found["count"], router, own_label)
-            labels, measured = work.advance(labels, lowered, changed=F.count_if("changed"))
-            if not measured["changed"]:
-                return outer.store(labels.drop("changed"))
-
-
-def _lower_labels(labels: DataFrame, count: int, router: EdgeRouter, own_label: Column) -> DataFrame:
-    """One step: take lower labels from neighbours, and from the accounts that one's labels name.
-
-    The second is a shortcut, as an ancestor's ancestor is an ancestor. It lets a label cross a
-    long chain in logarithmically many steps.
-    """
-    offers = router.send(labels.where("changed")).selectExpr(
-        "dst AS id", "if(downstream, ancestor, NULL) AS ancestor", "if(downstream, NULL, descendant) AS descendant"
-    )
-    for side in ("ancestor", "descendant"):
-        askers = labels.where(F.col(side) != LOWEST_LABEL).selectExpr("id", f"{side} AS named")
-        answers = labels.select(own_label.alias("named"), side).where(f"{side} < named")
-        answered = lookup(askers, answers, "named", at_most=count).drop("named")
-        offers = offers.unionByName(answered, allowMissingColumns=True)
-    held = labels.selectExpr("id", "ancestor", "descendant", "ancestor AS was_ancestor", "descendant AS was_descendant")
-    return (
-        held.unionByName(offers, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(
-            F.expr("min(ancestor) AS ancestor"),
-            F.expr("min(descendant) AS descendant"),
-            F.expr("min(ancestor) < min(was_ancestor) OR min(descendant) < min(was_descendant) AS changed"),
-        )
-        .where("changed IS NOT NULL")
-    )

@@ -1,7 +1,7 @@
 """Follow and unfollow events, and what they do to a graph.
 
-Raw events have the columns of ``EVENT_SCHEMA``. They may come late, out of order or twice; rows
-that share an ``event_id`` are copies of each other.
+Raw events have the columns of the ``follow_events`` table. They may come late, out of order or twice;
+rows that share an ``event_id`` are copies of each other.
 """
 
 from __future__ import annotations
@@ -13,10 +13,6 @@ from edgeloom.operators.triangle_search import TriangleSearch
 from edgeloom.plans.skew import find_hot_keys
 from edgeloom.plans.workspace import Workspace
 
-EVENT_SCHEMA = (
-    "event_id bigint, follower_id bigint, user_id bigint, event_kind string, "
-    "event_time timestamp, logged_at timestamp"
-)
 PAIR_STATE_SCHEMA = "src bigint, dst bigint, is_following boolean, changed_at timestamp, last_event_id bigint"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.functions.fields import first_field, parse_id, second_field
+from edgeloom.functions.fields import first_field, parse_id, second_field, unquoted
 from edgeloom.sources.filesystem import new_folder_writer
 
 EDGE_SCHEMA = "src bigint, dst bigint"
@@ -15,6 +15,16 @@ ERROR_POLICIES = ("fail", "drop")
 # A missing or damaged file must fail a job whatever the session says, or counts come out short.
 READ_IN_FULL = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+# Left to itself, the CSV parser takes unclosed or padded quotes and the digits of other scripts for
+# numbers, and fails on very many fields. So it reads plain ASCII ids and hands other lines back as text.
+STRICT_CSV = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "unparsed",
+    "quote": "",
+    "encoding": "US-ASCII",
+    "maxColumns": "1000000",
+}
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a UTF-8 text file, or of a folder of them, as ``line_text``."""
@@ -34,12 +44,12 @@ def parse_edges(lines: DataFrame, on_error: str = "fail") -> DataFrame:
     if on_error not in ERROR_POLICIES:
         raise ValueError(f"on_error must be one of {ERROR_POLICIES}, not {on_error!r}")
     line = F.col("line_text")
-    src, dst = parse_id(first_field(line)), parse_id(second_field(line))
-    readable = src.isNotNull() & dst.isNotNull()
+    ids = [parse_id(first_field(line)), parse_id(second_field(line))]
     if on_error == "fail":
         failure = F.raise_error(F.concat(F.lit("Unreadable edge line: "), line))
-        readable = F.when(readable, True).otherwise(failure)
-    return lines.where(readable).select(src.alias("src"), dst.alias("dst"))
+        ids = [F.coalesce(parsed, failure) for parsed in ids]
+    # Spark moves no filter or pruning below a generator, so every line is checked, and parsed only once.
+    return lines.select(F.stack(F.lit(1), *ids).alias("src", "dst")).dropna()
 
 
 def read_edges(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
@@ -48,12 +58,15 @@ def read_edges(spark: SparkSession, path: str, on_error: str = "fail") -> DataFr
 
 
 def read_edges_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Edges from CSV files with two declared 64-bit ids, which may be quoted.
+    """Edges from CSV files with a declared schema of two 64-bit ids, which may be wrapped in quotes.
 
-    Rows with an unreadable id are dropped and further fields are ignored. Decoding as ASCII
-    keeps the digits of other scripts from passing as numbers.
+    Rows with an unreadable id are dropped and further fields are ignored.
     """
-    return _reader(spark).csv(path, schema=EDGE_SCHEMA, mode="PERMISSIVE", encoding="US-ASCII").dropna()
+    rows = _reader(spark).options(**STRICT_CSV).csv(path, schema=f"{EDGE_SCHEMA}, unparsed string")
+    line = F.col("unparsed")
+    src = F.coalesce("src", parse_id(unquoted(first_field(line))))
+    dst = F.coalesce("dst", parse_id(unquoted(second_field(line))))
+    return rows.select(src.alias("src"), dst.alias("dst")).dropna()
 
 
 def as_lines(edges: DataFrame) -> DataFrame:

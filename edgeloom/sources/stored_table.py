@@ -68,7 +68,8 @@ class StoredTable:
 
         Other rows are dropped before versions are merged, so a small batch shuffles little.
         """
-        return self._newest(_live(self._versions()), keys.select(*(name for name in self._key if name in keys.columns)))
+        wanted = keys.select(*(name for name in self._key if name in keys.columns)).distinct()
+        return self._newest(_live(self._versions()), wanted)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""

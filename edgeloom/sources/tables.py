@@ -4,16 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgeloom.operators.edges import as_edges
 from edgeloom.sources.edge_files import parse_edges
 
 # In link files, pages without real links point to this dummy id, which is no page itself.
 SINK = 0
 
+LINE_SCHEMA = "line_no bigint, line_text string"
+EVENT_SCHEMA = (
+    "event_id bigint, follower_id bigint, user_id bigint, event_kind string, event_time timestamp, logged_at timestamp"
+)
+SCHEMAS = {
+    "follow_edges": "follower_id bigint, user_id bigint",
+    "edge_lines": LINE_SCHEMA,
+    "follow_events": EVENT_SCHEMA,
+    "account_labels": "user_id bigint, is_spam boolean",
+    "watch_list": "user_id bigint, topic string",
+    "page_links": "from_page bigint, to_page bigint",
+    "start_ranks": "page_id bigint, start_rank double",
+    "text_lines": LINE_SCHEMA,
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet`` as it is stored."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def follow_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +37,7 @@ def follow_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl's edges: the rows that have both ids."""
-    return as_edges(read_table(spark, data_dir, "follow_edges"), "follower_id", "user_id")
+    return follow_rows(spark, data_dir).where("src IS NOT NULL AND dst IS NOT NULL")
 
 
 def edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +72,8 @@ def watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between pages as edges. Links that start at the sink are no links."""
-    links = as_edges(read_table(spark, data_dir, "page_links"), "from_page", "to_page")
-    return links.where(f"src <> {SINK}")
+    links = read_table(spark, data_dir, "page_links").selectExpr("from_page AS src", "to_page AS dst")
+    return links.where(f"src <> {SINK} AND dst IS NOT NULL")
 
 
 def start_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

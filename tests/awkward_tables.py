@@ -39,7 +39,8 @@ ODD_LINES = [
     *["", " ", ",", ",,,", "7", "1,", ",2", "1,,2", "1,2,3", "1,2,3,4", "1,2,,", "1;2", "1\t2", "3,4\t5"],
     *[" 1,2", "1, 2", "1,2 ", '"1","2"', '2,"3"', '1,a"b', "1,a\\", "1,(x)", "1,#2", "+1,+2", "01,002", "-0,3"],
     *["1,2.0", "1,2e1", "1,NULL", "1,null", "1,9223372036854775808", "1,٢", "@müller,2", "1,2 "],
-    "follower_id,user_id",
+    *['"1" ,2', '3,"4', '"5,6"', '7,"8" ', ' "9",1', '1,2,"x', '""1,2', "follower_id,user_id"],
+    *["5,6" + ",1" * 30_000, '"5",6' + ",1" * 3000],
 ]
 # Deliberately untidy posts.
 POSTS = [

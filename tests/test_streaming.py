@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.cli import main
-from edgeloom.operators.events import EVENT_SCHEMA
 from edgeloom.queries import streams
 from edgeloom.sources import tables
 from edgeloom.sources.literals import literal_rows
+from edgeloom.sources.tables import EVENT_SCHEMA
 from edgeloom.streaming import edges, events
 from edgeloom.streaming.replay import replay, watch_parquet
 from tests.awkward_tables import START

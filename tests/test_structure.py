@@ -7,11 +7,12 @@ from itertools import permutations
 
 import pytest
 
-from edgeloom.operators.components import strong_components, weak_components
+from edgeloom.operators.components import weak_components
 from edgeloom.operators.cores import core_numbers
 from edgeloom.operators.distances import chain_ends, hops_to_targets
 from edgeloom.operators.modularity import modularity, modularity_communities
 from edgeloom.operators.similarity import similar_accounts
+from edgeloom.operators.strong_components import strong_components
 from edgeloom.sources.literals import literal_rows
 from tests import brute_force
 from tests.support import edge_frame, mapping, random_edges, shuffled_chain, tuples

@@ -15,11 +15,10 @@ from edgeloom.queries.updates import CURRENT_EDGES_SQL, FOLLOWER_CHANGES_SQL
 from edgeloom.sources import tables
 from edgeloom.sources.edge_files import RANK_SCHEMA
 from edgeloom.sources.literals import literal_rows
+from edgeloom.sources.tables import LINE_SCHEMA
 from tests import brute_force
 from tests.support import assert_same_table, edge_frame, mapping, random_edges, run_sql, tuples
 
-LINE_SCHEMA = "line_no bigint, line_text string"
-
 
 def test_a_rerun_completes_a_stopped_load_and_adds_nothing_twice(spark, tmp_path):
     lines = literal_rows(spark, [(1, "1,2"), (2, " 3,4"), (5, "1,2")], LINE_SCHEMA)
