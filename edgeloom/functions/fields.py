@@ -34,13 +34,14 @@ def second_field(line: Column, separator: str = ",") -> Column:
 
 def without_trailing_fields(line: Column, separator: str = ",") -> Column:
     """The line without the empty fields at its end."""
-    return F.rtrim(line, F.lit(_single_character(separator)))
+    # Trimming decodes the whole line, so it is spared the many lines that do not need it.
+    return F.when(line.endswith(separator), F.rtrim(line, F.lit(_single_character(separator)))).otherwise(line)
 
 
 def last_field(line: Column, separator: str = ",") -> Column:
     """The last non-empty field. An empty line gives ``''``; one of only separators gives null."""
-    kept = without_trailing_fields(line, separator)
-    return F.when((kept != "") | (line == ""), F.substring_index(kept, separator, -1))
+    field = F.substring_index(without_trailing_fields(line, separator), separator, -1)
+    return F.when(~line.endswith(separator) | (field != ""), field)
 
 
 def tokens(line: Column, separator: str = ",") -> Column:

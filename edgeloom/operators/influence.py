@@ -52,24 +52,24 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = ITERATIONS) -> Data
     the authorities it follows. Repeats and self-follows are ignored.
     """
     require_iterations(iterations)
-
-    def gather(router: EdgeRouter, scores: DataFrame) -> DataFrame:
-        return router.send(scores).groupBy(F.col("dst").alias("id")).agg(F.expr("sum(score) AS score"))
-
-    def scaled(scores: DataFrame, total: float | None) -> DataFrame:
-        return scores.withColumn("score", F.col("score") / (total or 1.0))
-
     with Workspace(edges.sparkSession, "hubs") as work:
         follows = work.store(simple_edges(edges))
         to_followed, to_followers = EdgeRouter(follows, work), EdgeRouter(reverse_edges(follows), work)
-        stored = hubs = follows.selectExpr("src AS id", "1D AS score").distinct()
-        for remaining in reversed(range(iterations)):
-            authorities = gather(to_followed, hubs)
-            # Scaling the hubs also undoes any scale of the authorities, so only the last are stored.
-            if not remaining:
-                authorities, authority_sums = work.measure(authorities, total=F.sum("score"))
-            stored, hub_sums = work.advance(stored, gather(to_followers, authorities), total=F.sum("score"))
-            hubs = scaled(stored, hub_sums["total"])
-        work.keep(stored)
-        authorities = scaled(work.keep(authorities), authority_sums["total"])
-    return hubs.toDF("id", "hub").join(authorities.toDF("id", "authority"), "id", "full").fillna(0.0)
+        hubs = follows.selectExpr("src AS id", "1D AS score").distinct()
+        # Scaling the hubs also undoes any scale of the authorities, so only the last of those are scaled.
+        for _ in range(iterations - 1):
+            hubs = _scaled(_gathered(to_followers, _gathered(to_followed, hubs)), work)
+        authorities = _scaled(_gathered(to_followed, hubs), work)
+        hubs = _scaled(_gathered(to_followers, authorities), work)
+        scores = hubs.toDF("id", "hub").join(authorities.toDF("id", "authority"), "id", "full")
+        return work.keep(work.checkpoint(scores.fillna(0.0, ["hub", "authority"])))
+
+
+def _gathered(router: EdgeRouter, scores: DataFrame) -> DataFrame:
+    return router.send(scores).groupBy(F.col("dst").alias("id")).agg(F.sum("score").alias("score"))
+
+
+def _scaled(scores: DataFrame, work: Workspace) -> DataFrame:
+    """The scores, checkpointed and divided by their total."""
+    saved, measured = work.measure(scores, total=F.sum("score"))
+    return saved.withColumn("score", F.col("score") / (measured["total"] or 1.0))

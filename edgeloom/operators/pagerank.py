@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from edgeloom.operators.edges import accounts, weighted_edges
 from edgeloom.plans.routing import EdgeRouter
 from edgeloom.plans.workspace import Workspace, materialize, save_measured
-from edgeloom.session import shuffle_partitions
 from edgeloom.sources.edge_files import RANK_SCHEMA
 from edgeloom.sources.literals import literal_rows
 
@@ -60,8 +59,8 @@ class RankGraph:
         pages, measured = work.measure(_describe_pages(links, sink), size=F.count("*"), leak=F.avg("leak"))
         self.size: int = measured["size"]
         self._mean_leak: float = measured["leak"] or 0.0
-        self.pages = work.cache(pages.repartition(shuffle_partitions(work.spark), "id").sortWithinPartitions("id"))
         self._router = EdgeRouter(without_sink(links, sink, "dst"), work, pages.select("id", "out_degree"))
+        self.pages = work.cache(pages.repartition(self._router.partitions, "id").sortWithinPartitions("id"))
 
     def uniform_start(self) -> Ranking:
         """Every page at 1/N."""

@@ -29,7 +29,7 @@ def similar_accounts(edges: DataFrame, k: int = 5, min_common: int = 2, mass_fol
         followed = materialize(hot.lookup(follows, work.store(sizes), "id").select("src", "id", "size"), "followed")
 
     fan_out = find_fan_out(followed.select("src"), followed.select("src"))
-    mass_followers = [account for account, rows in fan_out.smaller_sides.items() if rows > mass_following]
+    mass_followers = fan_out.hubs(more_than=mass_following)
     ordinary = followed.where(~F.col("src").isin(mass_followers))
     met = fan_out.join(ordinary, ordinary.toDF("src", "other", "other_size"), "src").where("id < other")
     pairs = met.groupBy("id", "other", F.expr("size + other_size AS sizes")).agg(F.count("*").alias("common"))

@@ -19,13 +19,16 @@ from edgeloom.session import broadcast_rows, hot_key_rows, shuffle_partitions
 
 SALT = "_salt"
 
-# Any key beyond the heaviest 2,000 holds under 0.05% of the rows and is joined without a salt.
+# At most this many keys are salted, or one per partition if that is more. Any other key then holds
+# less than an average partition.
 MAX_HOT_KEYS = 2000
 # The smallest hot key gets this many salts, and no key gets more than this many per partition.
 SALT_FACTOR = 8
-# Keys are counted on a sample in which the smallest hot key is expected this many times.
+# Keys are counted on a sample that is expected to show the smallest hot key this often.
 SIGHTINGS_OF_HOT_KEY = 500
+# The same for the larger side of the smallest hot key in a many-to-many join.
 SIGHTINGS_OF_LARGER_SIDE = 25
+# Turns Spark's size estimates into rows of two ids.
 EDGE_BYTES = 16
 
 
@@ -113,6 +116,10 @@ class FanOut:
     right: HotKeys
     smaller_sides: Mapping[int, float]
 
+    def hubs(self, more_than: int) -> list[int]:
+        """The heaviest keys with ``more_than`` so many rows on both sides, heaviest first."""
+        return [key for key, rows in self.smaller_sides.items() if rows > more_than][:MAX_HOT_KEYS]
+
     def join(self, left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         """An inner join. Neither side should hold repeated rows, as these would share a salt."""
         left = self.right.copy(self.left.deal(left, key, "_left_salt"), key, "_right_salt")
@@ -152,8 +159,9 @@ def broadcast_if_small(table: DataFrame, at_most: int) -> DataFrame:
 
 
 def _heaviest(loads: DataFrame) -> list[Row]:
-    heavy = loads.where(f"key IS NOT NULL AND load >= {hot_key_rows(loads.sparkSession)}")
-    return heavy.orderBy(F.desc("load"), "key").take(MAX_HOT_KEYS)
+    spark = loads.sparkSession
+    heavy = loads.where(f"key IS NOT NULL AND load >= {hot_key_rows(spark)}")
+    return heavy.orderBy(F.desc("load"), "key").take(max(MAX_HOT_KEYS, shuffle_partitions(spark)))
 
 
 def _with_salts(spark: SparkSession, heaviest: list[Row]) -> HotKeys:

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 HOT_KEY_ROWS = "spark.edgeloom.hotKeyRows"
 BROADCAST_ROWS = "spark.edgeloom.broadcastRows"
 
@@ -34,7 +35,7 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def hot_key_rows(spark: SparkSession) -> int:

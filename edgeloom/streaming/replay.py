@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from edgeloom.plans.partitioning import partitions_for, with_shuffle_partitions
 from edgeloom.sources.edge_files import READ_IN_FULL
 from edgeloom.sources.filesystem import Folder, new_folder_writer
 from edgeloom.streaming.job import StreamJob
@@ -46,10 +47,12 @@ def replay(job: StreamJob, rows: DataFrame, parse_lines: Callable[[DataFrame], D
     """
     staging, inbox = Folder(job.spark, job.folder) / "staging", Folder(job.spark, job.folder) / "inbox"
     new_folder_writer(rows).partitionBy("delivery").save(staging.path, "parquet" if parse_lines is None else "text")
+    # A stream keeps a state store per shuffle partition, and each is written to in every batch.
+    session = with_shuffle_partitions(job.spark, partitions_for(rows))
     for number in sorted(int(name.removeprefix("delivery=")) for name in staging.children("delivery=*")):
         (staging / f"delivery={number}").move_to(inbox / f"delivery-{number}")
         if parse_lines is None:
-            job.drain(watch_parquet(job.spark, inbox.path, rows.drop("delivery").schema))
+            job.drain(watch_parquet(session, inbox.path, rows.drop("delivery").schema))
         else:
-            job.drain(parse_lines(watch_lines(job.spark, inbox.path)))
+            job.drain(parse_lines(watch_lines(session, inbox.path)))
     return job.result()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import pytest
 
@@ -72,6 +72,19 @@ def test_the_plan_does_not_grow_with_the_iterations(spark):
     assert len(set(sizes)) == 1
 
 
+def test_a_run_survives_the_loss_of_all_cached_blocks(spark):
+    edges = random_edges(seed=16, accounts=20, count=50)
+    with Workspace(spark, "test") as work:
+        graph = RankGraph(edge_frame(spark, edges), work)
+        ranking = graph.uniform_start()
+        for _ in range(3):
+            ranking = graph.advance(ranking)
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+        ranks = mapping(ranking.ranks, "id", "rank")
+    assert ranks == pytest.approx(next(islice(brute_force.rank_iterations(edges), 3, None)))
+
+
 @pytest.mark.parametrize(
     "ranks",
     [

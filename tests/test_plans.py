@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from edgeloom.plans.introspection import checkpoint_path, estimated_bytes
 from edgeloom.plans.ordering import top_rows, top_rows_per_key, with_position
+from edgeloom.plans.partitioning import partitions_for, with_shuffle_partitions
 from edgeloom.plans.routing import EdgeRouter
 from edgeloom.plans.skew import broadcast_if_small, fan_out_join, find_hot_keys, lookup
 from edgeloom.plans.workspace import CHECKPOINT_DIR, RUNAWAY_ESTIMATE, Workspace, shared_folder
-from edgeloom.session import BROADCAST_ROWS
+from edgeloom.session import BROADCAST_ROWS, shuffle_partitions
 from tests.support import physical_plan, tuples
 
 
@@ -63,6 +64,14 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_small_tables_get_few_partitions_and_large_ones_all(spark, strained):
+    wide = with_shuffle_partitions(strained, 5000)
+    assert partitions_for(wide.range(10)) == spark.sparkContext.defaultParallelism
+    assert partitions_for(wide.range(10**12)) == 5000
+    assert wide.conf.get(BROADCAST_ROWS) == strained.conf.get(BROADCAST_ROWS)
+    assert shuffle_partitions(strained) == shuffle_partitions(spark)
+
+
 def test_only_heavy_keys_of_large_inputs_are_hot(spark, strained):
     assert set(find_hot_keys(skewed(strained), "src", "dst").salts) == {-1}
     assert not find_hot_keys(skewed(spark), "src").salts
