@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.cli import main
+from edgeloom.plans.partitioning import with_shuffle_partitions
 from edgeloom.queries import streams
 from edgeloom.sources import tables
 from edgeloom.sources.literals import literal_rows
@@ -68,6 +69,13 @@ def test_the_count_table_is_current_after_each_run(spark, tmp_path):
     assert tuples(job.result()) == [(1, 1), (2, 3)]
 
 
+def test_replaying_a_small_table_keeps_few_state_stores(spark, tmp_path):
+    wide = with_shuffle_partitions(spark, 5000)
+    rows = literal_rows(wide, [(1, 2, 0), (3, 2, 1)], "src bigint, dst bigint, delivery int")
+    assert tuples(replay(edges.FollowerCountStream(wide, str(tmp_path)), rows)) == [(2, 2)]
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+
+
 def test_events_over_a_day_late_go_to_the_side_output(spark, tmp_path):
     delays = {1: timedelta(days=1), 2: timedelta(days=1, microseconds=1)}
     rows = [(number, number, 9, "follow", START, START + delay, 0) for number, delay in delays.items()] * 2
