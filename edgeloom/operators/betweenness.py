@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +35,9 @@ def approx_betweenness(edges: DataFrame, pivots: int = 24, seed: int = 0) -> Dat
         everyone = work.store(accounts(follows))
         search = _Search(follows, pivots, work)
         levels, connected_pairs = search.outward(top_rows(everyone, pivots, scramble("id", seed=seed)))
-        credits = everyone.selectExpr("id", "0D AS credit")
-        for credit in search.inward(levels):
-            credits = credits.unionByName(credit)
+        credited = reduce(DataFrame.unionByName, search.inward(levels), everyone.selectExpr("id", "0D AS credit"))
         share = F.least(F.sum("credit") * 2 / max(connected_pairs, 1), F.lit(1.0))
-        return materialize(credits.groupBy("id").agg(share.alias("betweenness")), "betweenness")
+        return materialize(credited.groupBy("id").agg(share.alias("betweenness")), "betweenness")
 
 
 class _Search:
@@ -52,6 +52,7 @@ class _Search:
     def outward(self, pivots: DataFrame) -> tuple[list[DataFrame], int]:
         """For each distance from 1, the accounts there with their shortest ``paths`` per pivot.
 
+        ``seen`` has a bit for each pivot that has reached an account, and ``fresh`` for those that just did.
         Also returns the number of pairs of a search and an account it reached.
         """
         state = pivots.selectExpr(
@@ -64,7 +65,8 @@ class _Search:
         new_paths = vector("sums[{i}] * getbit(fresh, {i})", self._width)
         level, levels, reached = state.drop("seen"), [], 0
         while True:
-            joined = state.select(*SEARCH_KEY, "seen").join(self._pass_on(level, "paths", True), SEARCH_KEY, "full")
+            sums = self._pass_on(level, "paths", away_from_pivot=True)
+            joined = state.select(*SEARCH_KEY, "seen").join(sums, SEARCH_KEY, "full")
             marked = joined.fillna(0, ["seen"]).withColumn("fresh", F.expr(f"{arrived} & ~seen"))
             kept = "seen | fresh AS seen", "fresh", f"if(fresh = 0, NULL, {new_paths}) AS paths"
             state, measured = self._work.measure(marked.selectExpr(*SEARCH_KEY, *kept), new=F.sum(F.bit_count("fresh")))
@@ -82,17 +84,17 @@ class _Search:
         """
         worth = vector("if(paths[{i}] > 0, 1 / (paths[{i}] * hops) + coalesce(sums[{i}], 0), 0)", self._width)
         credit = summed("hops * paths[{i}] * sums[{i}]", self._width)
-        credits = []
+        by_level = []
         farther = None
         for distance, level in reversed(list(enumerate(levels, start=1))):
             if farther is None:
                 joined = level.withColumn("sums", F.lit(None).cast("array<double>"))
             else:
-                joined = level.join(self._pass_on(farther, "worth", False), SEARCH_KEY, "left")
+                joined = level.join(self._pass_on(farther, "worth", away_from_pivot=False), SEARCH_KEY, "left")
             joined = joined.withColumn("hops", F.lit(distance))
             farther = self._work.checkpoint(joined.selectExpr(*SEARCH_KEY, f"{worth} AS worth", f"{credit} AS credit"))
-            credits.append(farther.where("credit > 0").select("id", "credit"))
-        return credits
+            by_level.append(farther.where("credit > 0").select("id", "credit"))
+        return by_level
 
     def _pass_on(self, rows: DataFrame, column: str, away_from_pivot: bool) -> DataFrame:
         """Send an array one hop and add up what arrives, slot by slot, as ``sums``."""

@@ -35,7 +35,11 @@ USABLE_RANK = "rank >= 0 AND rank < double('infinity')"
 
 @dataclass(frozen=True)
 class Ranking:
-    """The ``(id, rank)`` rows after an iteration, with the sums measured while writing them."""
+    """The ``(id, rank)`` rows after an iteration, with the sums measured while writing them.
+
+    ``dangling_mass`` is the D that the iteration used, and ``next_dangling_mass`` the D these ranks will
+    give. ``change`` is the sum of the absolute rank changes, if it was tracked.
+    """
 
     ranks: DataFrame
     iteration: int

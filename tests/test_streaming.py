@@ -69,6 +69,13 @@ def test_the_count_table_is_current_after_each_run(spark, tmp_path):
     assert tuples(job.result()) == [(1, 1), (2, 3)]
 
 
+def test_an_event_stream_runs_from_the_command_line(spark, awkward_dir, tmp_path):
+    tables.follow_events(spark, awkward_dir).write.parquet(str(tmp_path / "inbox"))
+    main(["stream", "edge-state", str(tmp_path / "inbox"), str(tmp_path / "job")])
+    stored = events.EdgeStateStream(spark, str(tmp_path / "job")).result()
+    assert_same_table(stored.toArrow(), run_sql(streams.PAIR_STATES_SQL, awkward_dir))
+
+
 def test_replaying_a_small_table_keeps_few_state_stores(spark, tmp_path):
     wide = with_shuffle_partitions(spark, 5000)
     rows = literal_rows(wide, [(1, 2, 0), (3, 2, 1)], "src bigint, dst bigint, delivery int")

@@ -7,6 +7,7 @@ from itertools import islice
 import pytest
 from pyspark.sql import functions as F
 
+from edgeloom.cli import main
 from edgeloom.jobs.errors import ValidationError
 from edgeloom.jobs.ingest import EdgeLoader
 from edgeloom.jobs.maintenance import EdgeTable, FollowerCountTable
@@ -17,7 +18,7 @@ from edgeloom.sources.edge_files import RANK_SCHEMA
 from edgeloom.sources.literals import literal_rows
 from edgeloom.sources.tables import LINE_SCHEMA
 from tests import brute_force
-from tests.support import assert_same_table, edge_frame, mapping, random_edges, run_sql, tuples
+from tests.support import assert_same_table, edge_frame, mapping, random_edges, run_sql, text_folder, tuples
 
 
 def test_a_rerun_completes_a_stopped_load_and_adds_nothing_twice(spark, tmp_path):
@@ -96,3 +97,26 @@ def test_counts_survive_a_stop_between_their_two_writes_and_a_replay(spark, awkw
     table.merge_events(events, "march")
     table.merge_events(events, "march-again")
     assert_same_table(table.read().toArrow(), run_sql(FOLLOWER_CHANGES_SQL, awkward_dir))
+
+
+def test_loading_from_the_command_line(spark, awkward_dir, tmp_path):
+    arguments = ["ingest", f"{awkward_dir}/edge_lines.parquet", str(tmp_path), "monday"]
+    assert main([*arguments, "--strict"]) == 1
+    assert main(arguments) == 0
+    assert EdgeLoader(spark, str(tmp_path)).outcomes().count() == tables.edge_lines(spark, awkward_dir).count()
+
+
+def test_merging_events_from_the_command_line(spark, awkward_dir, tmp_path):
+    folder = str(tmp_path / "table")
+    main(["create-table", "edges", text_folder(tmp_path / "crawl", ["101,102", "101,103"]), folder])
+    main(["merge-events", "edges", f"{awkward_dir}/follow_events.parquet", folder, "march"])
+    assert tuples(EdgeTable(spark, folder).read().where("src = 101")) == [(101, 103, None)]
+
+
+def test_ranking_from_the_command_line(spark, tmp_path):
+    links = text_folder(tmp_path / "in" / "edges.txt", ["1,2", "2,0"])
+    text_folder(tmp_path / "in" / "pagerank.txt", ["1,0.5", "2,-1"])
+    assert main(["rank-strictly", str(tmp_path / "in"), str(tmp_path / "strict")]) == 1
+    assert tuples(rank_report(spark, str(tmp_path / "strict" / "report")).read()) == [(2, "bad_rank", 1)]
+    assert main(["rank-resumably", links, str(tmp_path / "run"), "--iterations", "1", "--sink", "0"]) == 0
+    assert ResumableRanking(spark, str(tmp_path / "run")).finished_iterations() == 1
