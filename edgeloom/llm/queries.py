@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from edgeloom.llm import tables
+from edgeloom.llm import sentence_pieces, sharding, tables
+from edgeloom.llm.decontamination import mark_contamination
+from edgeloom.llm.examples import in_fold
+from edgeloom.llm.html_extraction import extract_main_text
+from edgeloom.llm.licenses import scan_licenses
 from edgeloom.llm.near_duplicates import Matching, near_duplicate_groups
+from edgeloom.llm.quality_classifier import fit_quality, score_quality
+from edgeloom.llm.quality_rules import judge_quality, language_references
 from edgeloom.llm.repeats import mark_repeats
+from edgeloom.llm.toxicity import fit_toxicity, score_toxicity
+from edgeloom.plans.workspace import materialize, scratch_folder
+
+DECISION_THRESHOLD = 0.7
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +25,69 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, data_dir), Matching(shingle_words=2, min_percent=80))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its host's template and other furniture."""
+    return extract_main_text(tables.pages(spark, data_dir))
+
+
+def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return scan_licenses(_texts(spark, data_dir)).drop("text")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in a ten-word window of the benchmark, and a digest of the items hit."""
+    marked = mark_contamination(_texts(spark, data_dir), tables.benchmark(spark, data_dir), window_words=10)
+    return marked.selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = sentence_pieces.load_model()
+    decoded = sentence_pieces.decode(sentence_pieces.encode(_texts(spark, data_dir), model), model, into="decoded")
+    n_tokens = "bigint(coalesce(array_size(ids), 0)) AS n_tokens"
+    return decoded.selectExpr("doc_id", "ids", n_tokens, "decoded <=> text AS round_trips")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, its distances from the corpus's languages, and whether it passes."""
+    references = language_references(tables.documents(spark, data_dir))
+    return judge_quality(_texts(spark, data_dir), references).drop("text")
+
+
+def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among eight shards of near-equal bytes. ``slot`` is its position in the shard.
+
+    ``grown_shard`` is null, because a ninth shard is filled by editing the map and not by a rule on ids.
+    """
+    records = materialize(sharding.manifest(_texts(spark, data_dir)), "manifest")
+    store = sharding.SlotMapStore(spark, scratch_folder(spark, "slot-maps").path)
+    placed = sharding.place(records, sharding.rebalance(records, store, shard_count=8))
+    columns = "'bytes' AS law", "shard", "position AS slot", "int(NULL) AS grown_shard", "virtual_slot"
+    return placed.selectExpr("doc_id", "size", "text_crc32", *columns)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the held-out third."""
+    docs, held_out = _texts(spark, data_dir), in_fold(folds=3, fold=1)
+    model = fit_toxicity(docs, tables.labels(spark, data_dir, "toxic").where(~held_out))
+    return _predictions(score_toxicity(docs, model), held_out, "n_clauses")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by rules that never saw the labels of the held-out quarter."""
+    docs, held_out = _texts(spark, data_dir), in_fold(folds=4, fold=2)
+    model = fit_quality(docs, tables.labels(spark, data_dir, "quality").where(~held_out))
+    return _predictions(score_quality(docs, model), held_out)
+
+
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 or more earlier bytes, and a digest of what is left."""
     marked = mark_repeats(_texts(spark, data_dir), min_length=100)
@@ -29,3 +103,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.documents(spark, data_dir).select("doc_id", "text")
+
+
+def _predictions(scored: DataFrame, held_out: Column, *more: str) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *more)

@@ -40,3 +40,13 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     same = F.expr("document.doc_id = result.doc_id AND hash(document.text) = result.text_hash")
     joined = docs.drop(*added).alias("document").join(results.alias("result"), same, "left")
     return joined.select("document.*", *(f"result.{name}" for name in added))
+
+
+def pack(docs: DataFrame) -> DataFrame:
+    """``text``, with the other columns in one struct, where no column that an operator adds can replace them."""
+    return docs.select("text", F.struct("*").withField("text", F.lit("")).alias("document"))
+
+
+def unpack(packed: DataFrame) -> DataFrame:
+    """The columns that were packed, in their order, with the present ``text``."""
+    return packed.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
