@@ -29,16 +29,16 @@ from edgeloom.llm.words import LETTERS_AND_DIGITS, split_words
 from edgeloom.plans.workspace import save_measured
 
 # Common English insults, which count before any label is seen.
-SEED_INSULTS = "bastard clown cretin disgusting dumb fool idiot imbecile jerk loser moron pathetic scum stupid worthless"
+SEED_INSULTS = "bastard cretin dumb fool idiot imbecile jerk loser moron pathetic scum stupid worthless"
 SEED_STRENGTH = 4.0
 
 # A cue is the start of a word: a stem of one of these lengths, or the whole word with a space after it.
-STEM_LENGTHS = (6, 5, 4)
+STEM_LENGTHS = (8, 7, 6, 5, 4, 3)
 # A cue counts at most this often in one example, and a toxic example with this many hits is explained.
 ENOUGH_HITS = 3
-# A learned cue needs this many hits in toxic examples, and this share of its examples must be toxic.
-MIN_HITS = 5
-MIN_PRECISION = 0.8
+# This share of a learned cue's hits must lie in toxic examples, with this log-likelihood ratio against chance.
+MIN_PRECISION = 0.5
+MIN_EVIDENCE = 10.0
 
 CLAUSE_END = r"[.!?;\n]+"
 TOKEN = re.compile(r'[0-9a-z\x80-\U0010ffff]+|[",]')
@@ -48,14 +48,17 @@ PLAIN_FORMS = ((r"n['’]t\b", " not"), ("[“”„«»]", '"'), (r"[^\x00-\x7F
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``score = sigmoid(bias + slope * weight)``, where the weight sums over a document's clauses.
+    """``score = sigmoid(bias + slope * weight / (1 + background * bytes))``.
 
-    ``insults`` gives each cue its strength. The defaults work without any labels.
+    The weight sums over a document's clauses, and ``insults`` gives each cue its strength.
+    ``background`` is the weight per byte that clean texts have by chance, so that length alone does
+    not make a text toxic. The defaults work without any labels.
     """
 
     insults: Mapping[str, float] = field(default_factory=lambda: _seed_cues())
     bias: float = -4.0
     slope: float = 1.0
+    background: float = 0.0
 
 
 def fit_toxicity(
@@ -71,7 +74,7 @@ def fit_toxicity(
         if measured["toxic_share"] in (None, 0.0, 1.0):
             return ToxicityModel()
         model = ToxicityModel(_learn_insults(examples, measured["toxic_share"], max_cues, work))
-        weighed = score_toxicity(examples, model).groupBy("clause_weight", "label").count()
+        weighed = score_toxicity(examples, model).select("clause_weight", F.octet_length("text"), "label")
         return _calibrate(model, np.array(sorted(weighed.collect()), float))
 
 
@@ -92,24 +95,30 @@ def _seed_cues() -> dict[str, float]:
 
 def _learn_insults(examples: DataFrame, toxic_share: float, max_cues: int, work: Steps) -> dict[str, float]:
     """The seed and the learned cues. A cue's strength is how far it raises the log-odds of an example."""
-    counts = map_slices(examples, _count_cues, "cue string, toxic bigint, clean bigint, hits bigint").groupBy("cue")
-    counts = counts.agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "hits")))
+    counts = map_slices(examples, _count_cues, "cue string, hits bigint, all_hits bigint")
+    counts = counts.groupBy("cue").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     insults = _seed_cues()
     is_seed = F.col("cue").isin(list(insults))
-    is_telling = F.expr(f"hits >= {MIN_HITS} AND toxic >= {MIN_PRECISION} * (toxic + clean)")
+    evidence = _surprise(F.col("hits"), toxic_share) + _surprise(F.expr("all_hits - hits"), 1 - toxic_share)
+    is_telling = (F.col("hits") >= max(MIN_PRECISION, toxic_share) * F.col("all_hits")) & (evidence >= MIN_EVIDENCE)
     counts = work.store(counts.where(is_seed | is_telling))
-    candidates = counts.where(is_telling).orderBy(F.desc("hits"), F.length("cue").desc(), "cue").take(max_cues)
+    candidates = counts.where(is_telling).orderBy(evidence.desc(), F.length("cue").desc(), "cue").take(max_cues)
 
     def strength(row: Row) -> float:
-        """Smoothed with one example that is as toxic as was expected before the labels were seen."""
+        """Smoothed with one hit that is as toxic as was expected before the labels were seen."""
         base = math.log(toxic_share / (1 - toxic_share))
         expected = _sigmoid(base + insults.get(row.cue, 0.0))
-        return max(math.log((row.toxic + expected) / (row.clean + 1 - expected)) - base, 0.0)
+        return max(math.log((row.hits + expected) / (row.all_hits - row.hits + 1 - expected)) - base, 0.0)
 
     chosen = [*counts.where(is_seed).collect(), *_explaining(examples, candidates)]
     return insults | {row.cue: strength(row) for row in chosen}
 
 
+def _surprise(hits: Column, share: float) -> Column:
+    """One class's term of the log-likelihood ratio, if chance would give it ``share`` of ``all_hits``."""
+    return hits * F.log(F.greatest(hits, F.lit(1)) / (share * F.col("all_hits")))
+
+
 def _explaining(examples: DataFrame, candidates: list[Row]) -> list[Row]:
     """The candidates that occur in toxic examples which the better ones leave unexplained.
 
@@ -129,22 +138,23 @@ def _explaining(examples: DataFrame, candidates: list[Row]) -> list[Row]:
     return chosen
 
 
-def _calibrate(model: ToxicityModel, cells: np.ndarray) -> ToxicityModel:
-    """Fit bias and slope to ``(weight, label, count)`` rows, with a unit Gaussian prior around the defaults."""
-    weights, labels, counts = cells.T
-    inputs = np.column_stack([np.ones_like(weights), weights])
+def _calibrate(model: ToxicityModel, examples: np.ndarray) -> ToxicityModel:
+    """Fit the examples' ``(weight, bytes, label)``, with a unit Gaussian prior around the default bias and slope."""
+    weights, sizes, labels = examples.T
+    background = float(weights @ (1 - labels) / max(sizes @ (1 - labels), 1))
+    inputs = np.column_stack([np.ones_like(weights), weights / (1 + background * sizes)])
     fitted = prior = np.array([model.bias, model.slope])
 
     def loss(point: np.ndarray) -> float:
-        return counts @ np.logaddexp(0, (1 - 2 * labels) * (inputs @ point)) + (point - prior) @ (point - prior) / 2
+        return np.logaddexp(0, (1 - 2 * labels) * (inputs @ point)).sum() + (point - prior) @ (point - prior) / 2
 
     while True:
         chances = _sigmoid(inputs @ fitted)
-        gradient = inputs.T @ (counts * (chances - labels)) + fitted - prior
-        step = np.linalg.solve(inputs.T * (counts * chances * (1 - chances)) @ inputs + np.eye(2), gradient)
+        gradient = inputs.T @ (chances - labels) + fitted - prior
+        step = np.linalg.solve(inputs.T * (chances * (1 - chances)) @ inputs + np.eye(2), gradient)
         best = min((fitted - step / 2**halvings for halvings in range(20)), key=loss)
         if loss(fitted) - loss(best) < 1e-9:
-            return replace(model, bias=float(fitted[0]), slope=float(fitted[1]))
+            return replace(model, bias=float(fitted[0]), slope=float(fitted[1]), background=background)
         fitted = best
 
 
@@ -175,9 +185,10 @@ def _cue_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.nda
 
 
 def _count_cues(batch: pa.RecordBatch) -> Columns:
+    """Each cue's hits in toxic examples, and in all."""
     cues, rows, numbers, hits = _cue_uses(batch["text"])
     toxic = batch["label"].to_numpy()[rows]
-    return cues, *(np.bincount(numbers, own, len(cues)).astype(np.int64) for own in (toxic, 1 - toxic, toxic * hits))
+    return cues, *(np.bincount(numbers, own, len(cues)).astype(np.int64) for own in (toxic * hits, hits))
 
 
 def _list_cues(batch: pa.RecordBatch) -> Columns:
@@ -198,7 +209,8 @@ def _score(batch: pa.RecordBatch, model: ToxicityModel, grammar: Grammar) -> Col
     readings = {token: _read(token, model.insults) for token in set().union(*clauses)}
     weights = np.array([grammar.weigh(map(readings.get, clause)) for clause in clauses])
     totals = np.bincount(rows, weights, len(batch))
-    return np.bincount(rows[weights > 0], minlength=len(batch)), totals, _sigmoid(model.bias + model.slope * totals)
+    excess = totals / (1 + model.background * pc.binary_length(texts).to_numpy())
+    return np.bincount(rows[weights > 0], minlength=len(batch)), totals, _sigmoid(model.bias + model.slope * excess)
 
 
 def _read(token: str, insults: Mapping[str, float]) -> tuple[str, float]:
