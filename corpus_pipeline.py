@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back as the next input."""
+    """Apply the stages to ``documents``. Each result is written as Parquet and read back as the next input."""
     docs = tables.documents(spark, sf_dir)
     with Steps(spark, "corpus") as work:
         for _, stage in STAGES:

@@ -27,7 +27,7 @@ from edgeloom.llm.batches import ROW_BYTES, Columns, map_groups
 from edgeloom.llm.html_blocks import MAIN, UNDECLARED, Block, read_blocks
 from edgeloom.llm.steps import Steps
 from edgeloom.llm.suffix_array import suffix_array
-from edgeloom.llm.words import NOT_WHITE_SPACE, split_words, utf8_bytes
+from edgeloom.llm.words import NOT_WHITE_SPACE, split_words, strings, utf8_bytes
 from edgeloom.plans.skew import broadcast_if_small
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
@@ -78,8 +78,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules(),
 
 
 def _extract(batch: pa.RecordBatch, rules: TemplateRules) -> Iterator[Columns]:
-    data, bounds = utf8_bytes(batch["html"])
-    pages = [tuple(read_blocks(data[first:last].decode(errors="replace"))) for first, last in itertools.pairwise(bounds)]
+    pages = [tuple(read_blocks(page)) for page in strings(*utf8_bytes(batch["html"]))]
     results = []
     for first, last in itertools.pairwise(run_bounds(batch["shard"].to_numpy())):
         distinct = sorted(set(pages[first:last]))

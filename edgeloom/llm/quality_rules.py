@@ -146,7 +146,8 @@ def _nearest(distances: list[np.ndarray], sizes: np.ndarray, bins: int, limit: f
 
 def _judge(batch: pa.RecordBatch, references: Sequence[LanguageReference], limits: QualityLimits) -> Columns:
     counts, classes = word_counts(batch["text"]), character_histograms(batch["text"])
-    failed = (counts.words < limits.min_words) | (100 * counts.repeated_words > limits.max_repeat_percent * counts.words)
+    is_repetitive = 100 * counts.repeated_words > limits.max_repeat_percent * counts.words
+    failed = (counts.words < limits.min_words) | is_repetitive
 
     distances = [jensen_shannon_distances(classes, own.class_shares) for own in references]
     by_characters, odd_characters = _nearest(

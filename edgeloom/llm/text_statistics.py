@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import unicodedata
 from dataclasses import dataclass
 
@@ -10,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from edgeloom.llm.arrays import merge_spans, owners, pair_ids, ranges, sums, window_ids, window_starts
-from edgeloom.llm.words import NOT_WHITE_SPACE, Words, byte_class, split_words, utf8_bytes
+from edgeloom.llm.words import NOT_WHITE_SPACE, Words, byte_class, split_words, strings, utf8_bytes
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "exclamation", "symbol", "other")
 # The ASCII characters with a class of their own, and the classes of Unicode's general categories.
@@ -50,10 +49,9 @@ class WordCounts:
 
 def character_histograms(texts: pa.Array) -> np.ndarray:
     """A row for each text with its code points in each of the ``CHARACTER_CLASSES``."""
-    data, bounds = utf8_bytes(texts)
     histograms = np.zeros((len(texts), len(CHARACTER_CLASSES)), np.int64)
-    for row, (first, last) in enumerate(itertools.pairwise(bounds.tolist())):
-        codes = np.frombuffer(data[first:last].decode(errors="replace").encode("utf-32-le"), np.uint32)
+    for row, text in enumerate(strings(*utf8_bytes(texts))):
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
         histograms[row] = np.bincount(CLASS_OF_CODE_POINT.take(codes, mode="clip"), minlength=histograms.shape[1])
     return histograms
 

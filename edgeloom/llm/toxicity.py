@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -124,17 +123,16 @@ def _explaining(examples: DataFrame, candidates: list[Row]) -> list[Row]:
 
     This rejects the ordinary words of a toxic text that has many near copies.
     """
-    toxic = examples.where("label = 1").withColumn("example", F.xxhash64("text"))
-    uses = map_slices(toxic, _list_cues, "example bigint, cue string, hits bigint")
-    uses_of_cue, explained, chosen = defaultdict(list), defaultdict(int), []
-    for example, cue, hits in uses.where(F.col("cue").isin([row.cue for row in candidates])).collect():
-        uses_of_cue[cue].append((example, hits))
-    for row in candidates:
+    count = partial(_hits_per_cue, wanted=[row.cue for row in candidates])
+    # One byte for each toxic example and candidate, which the two bounds of the fit limit.
+    rows = map_slices(examples.where("label = 1"), count, "hits binary").collect()
+    hits = np.frombuffer(b"".join(row.hits for row in rows), np.uint8).reshape(len(rows), len(candidates))
+    explained, chosen = np.zeros(len(rows), np.int64), []
+    for row, own in zip(candidates, hits.T, strict=True):
         overlaps = any(row.cue.startswith(other.cue) or other.cue.startswith(row.cue) for other in chosen)
-        if not overlaps and sum(explained[example] < ENOUGH_HITS for example, _ in uses_of_cue[row.cue]) > 1:
+        if not overlaps and np.count_nonzero(own[explained < ENOUGH_HITS]) > 1:
             chosen.append(row)
-            for example, hits in uses_of_cue[row.cue]:
-                explained[example] += hits
+            explained += own
     return chosen
 
 
@@ -191,9 +189,12 @@ def _count_cues(batch: pa.RecordBatch) -> Columns:
     return cues, *(np.bincount(numbers, own, len(cues)).astype(np.int64) for own in (toxic * hits, hits))
 
 
-def _list_cues(batch: pa.RecordBatch) -> Columns:
+def _hits_per_cue(batch: pa.RecordBatch, wanted: list[str]) -> Columns:
     cues, rows, numbers, hits = _cue_uses(batch["text"])
-    return batch["example"].take(rows), cues.take(numbers), hits
+    columns = pc.index_in(cues, pa.array(wanted, pa.string())).fill_null(len(wanted)).to_numpy()
+    table = np.zeros((len(batch), len(wanted) + 1), np.uint8)
+    table[rows, columns[numbers]] = hits
+    return [[row.tobytes() for row in table[:, :-1]]]
 
 
 def _score(batch: pa.RecordBatch, model: ToxicityModel, grammar: Grammar) -> Columns:

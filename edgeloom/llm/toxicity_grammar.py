@@ -22,7 +22,9 @@ WORDS_OF_CLASS = {
     INTENT: "will ll shall gonna going should werde werden vais allons voy vamos",
     VIOLENCE: "kill murder shoot stab strangle hang hurt beat punch burn töte erschlage tuer frapper matar golpear",
     NEGATOR: "not no never nobody hardly nicht kein keine nie pas jamais nunca nadie",
-    REPORTER: "said says wrote writes claimed shouted called calls quoted sagte schrieb nannte dit écrit dijo escribió",
+    REPORTER: (
+        "said says wrote writes claimed shouted called calls quoted sagte schrieb nannte dit écrit dijo escribió"
+    ),
     QUOTE: '"',
     PAUSE: ", but aber mais pero",
 }

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +32,11 @@ def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]
 
 
+def strings(data: bytes, bounds: np.ndarray) -> Iterator[str]:
+    """The texts between the bounds. Bytes that are no UTF-8 become U+FFFD."""
+    return (data[first:last].decode(errors="replace") for first, last in itertools.pairwise(bounds.tolist()))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, in order.
