@@ -18,14 +18,14 @@ from collections.abc import Iterable, Mapping
 
 import numpy as np
 
-from edgeloom.llm.arrays import bounds_of, ranges
+from edgeloom.llm.arrays import ranges
 from edgeloom.llm.suffix_array import suffix_array
 
 # The piece at the start of a word, and of a character that the vocabulary lacks.
 NO_PIECE = -1
 # How much less than the rarest piece an unknown character scores in a unigram model.
 UNKNOWN_PENALTY = 10.0
-REMEMBERED_PAIRS = 2**18
+REMEMBERED_PAIRS = 2**19
 
 Edges = Iterable[tuple[int, int, int]]
 
@@ -36,42 +36,41 @@ class Segmenter:
     def __init__(self, scores: Mapping[str, float], is_bpe: bool) -> None:
         self._scores = scores
         self._pieces = list(scores)
-        self._lengths = np.array([len(piece) for piece in scores])
-        self._patterns = np.array(self._pieces).view(np.uint32).reshape(len(scores), -1)
+        # The last length is that of NO_PIECE.
+        self._lengths = np.array([*map(len, scores), 1])
+        # Searching for the pieces in their sorted order keeps successive searches close together.
+        self._searched = np.argsort(self._pieces)
+        self._patterns = np.array(self._pieces)[self._searched].view(np.uint32).reshape(len(scores), -1)
         self._relax = self._relax_by_merges if is_bpe else self._relax_by_scores
         self._merges = functools.cache(self._replay_merges)
-        self._can_follow = functools.lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
+        self._can_follow: list[dict[int, bool]] = [{} for _ in self._lengths]
 
-    def segment(self, words: list[str]) -> list[list[int | str]]:
-        """For each word its pieces by number, with a character that has no piece standing for itself."""
-        text = "".join(words)
-        bounds = bounds_of([len(word) for word in words])
+    def segment(self, characters: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of non-empty words, given as code points laid end to end, and the positions where they start."""
         # Word i lies between the nodes bounds[i] + i and bounds[i + 1] + i, so no two words share a node.
-        winners = self._relax(self._edges(text, bounds), len(text) + len(words))
-        lengths = self._lengths.tolist()
-        paths = []
-        for number, (first, position) in enumerate(itertools.pairwise(bounds.tolist())):
-            path = []
-            while position > first:
-                piece = winners[position + number]
-                path.append(text[position - 1] if piece == NO_PIECE else piece)
-                position -= 1 if piece == NO_PIECE else lengths[piece]
-            paths.append(path[::-1])
-        return paths
-
-    def _edges(self, text: str, bounds: np.ndarray) -> Edges:
+        words, positions = np.arange(len(bounds) - 1), bounds[1:]
+        winners = np.array(self._relax(self._edges(characters, bounds), len(characters) + len(words)))
+        pieces, is_start = np.empty(len(characters), np.int64), np.zeros(len(characters), bool)
+        while len(words):
+            last = winners[positions + words]
+            positions = positions - self._lengths[last]
+            pieces[positions], is_start[positions] = last, True
+            unfinished = positions > bounds[words]
+            words, positions = words[unfinished], positions[unfinished]
+        return pieces[is_start], np.flatnonzero(is_start)
+
+    def _edges(self, characters: np.ndarray, bounds: np.ndarray) -> Edges:
         """``(start node, end node, piece)`` of all occurrences, by end and then by start."""
-        index = suffix_array(np.frombuffer(text.encode("utf-32-le"), np.uint32), bounds, self._patterns.shape[1])
-        firsts, lasts = index.find(self._patterns, self._lengths)
+        index = suffix_array(characters, bounds, self._patterns.shape[1])
+        firsts, lasts = index.find(self._patterns, self._lengths[self._searched])
         nodes = index.starts + index.sequences
-        pieces = np.repeat(np.arange(len(firsts)), lasts - firsts)
-        starts, lengths = nodes[ranges(firsts, lasts - firsts)], self._lengths[pieces]
+        pieces, starts = np.repeat(self._searched, lasts - firsts), nodes[ranges(firsts, lasts - firsts)]
 
-        unknown = np.setdiff1d(nodes, starts[lengths == 1], assume_unique=True)
-        starts, ends = np.append(starts, unknown), np.append(starts + lengths, unknown + 1)
-        pieces = np.append(pieces, np.full(len(unknown), NO_PIECE))
+        unknown = np.setdiff1d(nodes, starts[self._lengths[pieces] == 1], assume_unique=True)
+        pieces, starts = np.append(pieces, np.full(len(unknown), NO_PIECE)), np.append(starts, unknown)
+        ends = starts + self._lengths[pieces]
         order = np.argsort(ends << 32 | starts)
-        return zip(starts[order].tolist(), ends[order].tolist(), pieces[order].tolist(), strict=True)
+        return zip(starts[order].data, ends[order].data, pieces[order].data, strict=True)
 
     def _relax_by_scores(self, edges: Edges, node_count: int) -> list[int]:
         gains = [*self._scores.values(), min(self._scores.values()) - UNKNOWN_PENALTY]
@@ -83,11 +82,17 @@ class Segmenter:
         return winners
 
     def _relax_by_merges(self, edges: Edges, node_count: int) -> list[int]:
+        if sum(map(len, self._can_follow)) > REMEMBERED_PAIRS:
+            self._can_follow = [{} for _ in self._lengths]
         can_follow = self._can_follow
         winners, reached = [NO_PIECE] * node_count, -1
         for start, end, piece in edges:
-            if end > reached and can_follow(winners[start], piece):
-                winners[end], reached = piece, end
+            if end > reached:
+                before = winners[start]
+                if (wins := can_follow[before].get(piece)) is None:
+                    wins = can_follow[before][piece] = self._stay_apart(before, piece)
+                if wins:
+                    winners[end], reached = piece, end
         return winners
 
     def _stay_apart(self, left: int, right: int) -> bool:

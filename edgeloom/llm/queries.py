@@ -50,10 +50,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = sentence_pieces.load_model()
-    decoded = sentence_pieces.decode(sentence_pieces.encode(_texts(spark, data_dir), model), model, into="decoded")
-    n_tokens = "bigint(coalesce(array_size(ids), 0)) AS n_tokens"
-    return decoded.selectExpr("doc_id", "ids", n_tokens, "decoded <=> text AS round_trips")
+    encoded = sentence_pieces.encode_verified(_texts(spark, data_dir), sentence_pieces.load_model())
+    return encoded.selectExpr("doc_id", "ids", "bigint(coalesce(array_size(ids), 0)) AS n_tokens", "round_trips")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,6 @@ from __future__ import annotations
 import functools
 import itertools
 import os
-import re
-from array import array
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -22,18 +20,17 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from edgeloom.llm.arrays import bounds_of, run_bounds
+from edgeloom.llm.arrays import bounds_of, ranges, run_bounds
 from edgeloom.llm.batches import Columns, add_columns
-from edgeloom.llm.piece_lattice import Segmenter
-from edgeloom.llm.words import utf8_bytes
+from edgeloom.llm.piece_lattice import NO_PIECE, Segmenter
+from edgeloom.llm.words import strings, utf8_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
-# A task remembers the ids of about this many characters of words, and builds lattices of about this many.
-REMEMBERED_CHARACTERS = 2**22
-LATTICE_CHARACTERS = 2**17
+# A task remembers the ids of about this many bytes of words, and builds lattices over about this many.
+REMEMBERED_BYTES = 2**22
+LATTICE_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -79,6 +76,18 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     return add_columns(docs, _Encoder(model), "ids array<int>")
 
 
+def encode_verified(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Replace ``text`` by its ``ids``, and add ``round_trips``: whether decoding them gives the text back."""
+    encoder = _Encoder(model)
+
+    def there_and_back(batch: pa.RecordBatch) -> Columns:
+        [ids] = encoder(batch)
+        [decoded] = _decode(pa.record_batch({"ids": ids}), model)
+        return ids, pc.equal(decoded, batch["text"]).fill_null(True)
+
+    return add_columns(docs, there_and_back, "ids array<int>, round_trips boolean", drop=["text"])
+
+
 def decode(rows: DataFrame, model: PieceModel, into: str = "text") -> DataFrame:
     """Add the text that ``ids`` spell, as the column ``into``.
 
@@ -89,13 +98,20 @@ def decode(rows: DataFrame, model: PieceModel, into: str = "text") -> DataFrame:
 
 
 class _Encoder:
-    """Encodes the slices of one task. Each distinct word goes through the lattice once."""
+    """Encodes the slices of one task.
+
+    Texts are cut into words between any two characters whose bytes no piece joins, which cannot
+    change the result. Each distinct word then goes through the lattice once.
+    """
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        # Words can be encoded apart if no piece reaches from one into the next.
-        self._splits_words = all(WORD.fullmatch(piece) for piece in model.scores)
-        self._packed_ids: dict[str, bytes] = {}
+        self._joined = np.zeros((256, 256), bool)
+        # The later bytes of a character always stay with it.
+        self._joined[:, 0x80:0xC0] = True
+        for pair in {pair for piece in model.scores for pair in itertools.pairwise(piece.encode())}:
+            self._joined[pair] = True
+        self._packed_ids: dict[bytes, bytes] = {}
         self._remembered = 0
 
     @functools.cached_property
@@ -107,39 +123,57 @@ class _Encoder:
         return Segmenter(self._model.scores, self._model.is_bpe)
 
     def __call__(self, batch: pa.RecordBatch) -> Columns:
-        data, bounds = utf8_bytes(batch["text"])
-        texts = (data[first:last].decode(errors="replace") for first, last in itertools.pairwise(bounds.tolist()))
-        documents = [self._words(self._normalizer.normalize(text)) for text in texts]
-        self._learn(set(itertools.chain.from_iterable(documents)))
-        packed = [b"".join(map(self._packed_ids.__getitem__, words)) for words in documents]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        offsets = pa.array(bounds_of([len(own) for own in packed]) // ids.itemsize, pa.int32())
-        return [pa.ListArray.from_arrays(offsets, ids, mask=batch["text"].is_null())]
-
-    def _words(self, normalized: str) -> list[str]:
-        return WORD.findall(normalized) if self._splits_words or not normalized else [normalized]
-
-    def _learn(self, words: set[str]) -> None:
-        if self._remembered > REMEMBERED_CHARACTERS:
+        normalized = [self._normalizer.normalize(text) for text in strings(*utf8_bytes(batch["text"]))]
+        words, word_bounds = self._words(*utf8_bytes(pa.array(normalized, pa.large_string())))
+        packed, byte_bounds = utf8_bytes(self._look_up(words.dictionary).take(words.indices))
+        ids = np.frombuffer(packed, np.int32)
+        bounds = byte_bounds[word_bounds] // ids.itemsize
+        if not self._model.byte_ids:
+            ids, bounds = _merge_unknowns(ids, bounds, self._model.unknown_id)
+        return [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids, mask=batch["text"].is_null())]
+
+    def _words(self, data: bytes, bounds: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+        values, is_cut = np.frombuffer(data, np.uint8), np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self._joined[values[:-1], values[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        return words.dictionary_encode(), np.searchsorted(cuts, bounds)
+
+    def _look_up(self, vocabulary: pa.Array) -> pa.Array:
+        """The ids of each word, packed into bytes."""
+        if self._remembered > REMEMBERED_BYTES:
             self._packed_ids, self._remembered = {}, 0
-        new = list(words.difference(self._packed_ids))
+        words = vocabulary.to_numpy(zero_copy_only=False)
+        new = [word for word in words if word not in self._packed_ids]
         bounds = bounds_of([len(word) for word in new])
         self._remembered += bounds[-1]
-        for first, last in itertools.pairwise(run_bounds(bounds[:-1] // LATTICE_CHARACTERS)):
-            paths = self._segmenter.segment(new[first:last])
-            self._packed_ids.update(zip(new[first:last], map(self._pack, paths), strict=True))
-
-    def _pack(self, path: list[int | str]) -> bytes:
-        """An unknown character falls back to its bytes. Without byte pieces, a run of them is one unknown id."""
-        model, ids = self._model, array("i")
-        for step in path:
-            if isinstance(step, int):
-                ids.append(model.piece_ids[step])
-            elif model.byte_ids:
-                ids.extend(model.byte_ids[value] for value in step.encode())
-            elif not ids or ids[-1] != model.unknown_id:
-                ids.append(model.unknown_id)
-        return ids.tobytes()
+        for first, last in itertools.pairwise(run_bounds(bounds[:-1] // LATTICE_BYTES)):
+            self._packed_ids.update(zip(new[first:last], self._segment(new[first:last]), strict=True))
+        return pa.array([self._packed_ids[word] for word in words], pa.large_binary())
+
+    def _segment(self, words: list[bytes]) -> list[bytes]:
+        """A character without a piece falls back to its bytes, or else to the unknown id."""
+        model, texts = self._model, [word.decode() for word in words]
+        characters, bounds = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32), bounds_of([*map(len, texts)])
+        pieces, starts = self._segmenter.segment(characters, bounds)
+        unknown, numbers = np.unique(characters[starts[pieces == NO_PIECE]], return_inverse=True)
+        pieces[pieces == NO_PIECE] = len(model.piece_ids) + numbers
+        fallbacks = [[model.byte_ids.get(value, model.unknown_id) for value in chr(code).encode()] for code in unknown]
+
+        table = np.array([*model.piece_ids, *itertools.chain.from_iterable(fallbacks)], np.int32)
+        sizes = np.array([1] * len(model.piece_ids) + [*map(len, fallbacks)])
+        packed = table[ranges(bounds_of(sizes)[pieces], sizes[pieces])].tobytes()
+        cuts = table.itemsize * bounds_of(sizes[pieces])[np.searchsorted(starts, bounds)]
+        return [packed[first:last] for first, last in itertools.pairwise(cuts.tolist())]
+
+
+def _merge_unknowns(ids: np.ndarray, bounds: np.ndarray, unknown_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Make each run of unknown ids in a text a single one."""
+    is_kept = np.ones(len(ids) + 1, bool)
+    is_kept[1:-1] = (ids[1:] != unknown_id) | (ids[:-1] != unknown_id)
+    is_kept[bounds] = True
+    return ids[is_kept[:-1]], bounds_of(is_kept)[bounds]
 
 
 def _decode(batch: pa.RecordBatch, model: PieceModel) -> Columns:
@@ -147,6 +181,5 @@ def _decode(batch: pa.RecordBatch, model: PieceModel) -> Columns:
     ids = np.where((ids >= 0) & (ids < len(model.surfaces)), ids, model.unknown_id)
     data, byte_bounds = utf8_bytes(pa.array(model.surfaces, pa.large_binary()).take(ids))
     bounds = byte_bounds[bounds_of(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy())]
-    texts = (data[first:last].decode(errors="replace") for first, last in itertools.pairwise(bounds.tolist()))
-    texts = [text.removeprefix(" ") if model.adds_space else text for text in texts]
+    texts = [text.removeprefix(" ") if model.adds_space else text for text in strings(data, bounds)]
     return [pa.array(texts, pa.string(), mask=np.array(batch["ids"].is_null()))]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,8 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from edgeloom.llm import queries, sentence_pieces
-from edgeloom.llm.piece_lattice import Segmenter
+from edgeloom.llm.arrays import bounds_of
+from edgeloom.llm.piece_lattice import NO_PIECE, Segmenter
 from edgeloom.llm.sentence_pieces import decode, encode, load_model
 from edgeloom.sources.literals import literal_rows
 from tests.llm.support import ODD_TEXTS, assert_same_rows, documents, numbered, prose, table_rows, with_clashes
@@ -50,13 +52,14 @@ def small_model(scores: dict[str, float], kind: int) -> bytes:
 def test_relaxation_gives_the_outcome_of_the_merges_even_with_ties(longer, words):
     scores = {"▁": -9, "a": -9, "b": -9, **longer}
     library, pieces = SentencePieceProcessor(model_proto=small_model(scores, TrainerSpec.BPE)), list(scores)
-    for word, path in zip(words, Segmenter(scores, is_bpe=True).segment(words), strict=True):
-        known = [pieces[step] for step in path if isinstance(step, int)]
-        assert known == [piece for piece in library.encode(word, out_type=str)[1:] if "c" not in piece]
+    characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+    found, _ = Segmenter(scores, is_bpe=True).segment(characters, bounds_of(list(map(len, words))))
+    expected = [piece for word in words for piece in library.encode(word, out_type=str)[1:] if "c" not in piece]
+    assert [pieces[number] for number in found if number != NO_PIECE] == expected
 
 
 def test_ids_are_the_librarys_and_decode_to_the_text(spark, model, monkeypatch):
-    monkeypatch.setattr(sentence_pieces, "REMEMBERED_CHARACTERS", 100)
+    monkeypatch.setattr(sentence_pieces, "REMEMBERED_BYTES", 100)
     library, docs = SentencePieceProcessor(model_proto=model.serialized), [*numbered(TEXTS), (None, "x"), (None, "x")]
     encoded = encode(with_clashes(documents(spark, docs), "ids", "decoded"), model)
     result = decode(encoded, model, into="decoded").select("doc_id", "ids", "decoded", "`odd.name`")
@@ -66,7 +69,7 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, model, monkeypatch):
 
 def test_a_unigram_model_gets_its_best_path(spark, tmp_path):
     draw = random.Random(2)
-    pieces = {"▁", *"abc", *(start + "".join(draw.choices("abc", k=draw.randint(1, 4))) for start in ["", "▁"] * 40)}
+    pieces = {*"▁abc", *(start + "".join(draw.choices("abc", k=draw.randint(1, 4))) for start in ["", "▁"] * 40)}
     path = tmp_path / "unigram.model"
     path.write_bytes(small_model({piece: -draw.uniform(2, 9) for piece in sorted(pieces)}, TrainerSpec.UNIGRAM))
     library = SentencePieceProcessor(model_file=str(path))
@@ -90,5 +93,6 @@ def test_an_empty_table_gives_no_rows(spark, model):
 
 def test_the_report_has_the_librarys_ids(spark, model, medium_dir):
     library = SentencePieceProcessor(model_proto=model.serialized)
-    expected = [(doc_id, library.encode(text)) for doc_id, text in table_rows(medium_dir, "documents", "doc_id", "text")]
+    docs = table_rows(medium_dir, "documents", "doc_id", "text")
+    expected = [(doc_id, library.encode(text)) for doc_id, text in docs]
     assert_same_rows(queries.piece_ids(spark, medium_dir), [(doc_id, ids, len(ids), True) for doc_id, ids in expected])
