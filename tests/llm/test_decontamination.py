@@ -76,7 +76,8 @@ def test_empty_tables(spark):
 
 
 def test_the_report_matches_brute_force_without_a_shuffle(spark, medium_dir):
-    docs, items = table_rows(medium_dir, "documents", "doc_id", "text"), table_rows(medium_dir, "benchmark", "item_id", "text")
+    docs = table_rows(medium_dir, "documents", "doc_id", "text")
+    items = table_rows(medium_dir, "benchmark", "item_id", "text")
     expected = [
         (doc_id, words, hit, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), hit > 0)
         for doc_id, words, hit, found in brute_force.benchmark_hits(docs, items, 10)

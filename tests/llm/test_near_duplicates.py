@@ -71,7 +71,8 @@ def test_repeated_rows_shared_ids_and_missing_ids(spark):
     clashing = with_clashes(documents(spark, docs), "kept", "component_id", "text_hash", "count")
     kept = drop_near_duplicates(clashing)
     assert kept.columns == clashing.columns
-    assert_same_rows(kept.select("doc_id", "text", "kept"), [(1, one, "extra"), (None, one, "extra"), (4, None, "extra")])
+    expected = [(1, one, "extra"), (None, one, "extra"), (4, None, "extra")]
+    assert_same_rows(kept.select("doc_id", "text", "kept"), expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -79,7 +80,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_collisions_follow_the_binomial_law_that_the_threshold_assumes():
-    texts = [" ".join(f"p{pair}w{word}" for word in range(first, first + 90)) for pair in range(4000) for first in (0, 10)]
+    spans = range(90), range(10, 100)
+    texts = [" ".join(f"p{pair}w{word}" for word in span) for pair in range(4000) for span in spans]
     signatures = shingle_sets(pa.array(texts), 1).signatures()
     collisions = np.count_nonzero(signatures[0::2] == signatures[1::2], axis=1)
     assert collisions.mean() == pytest.approx(0.8 * COORDINATES, abs=0.2)
@@ -90,4 +92,5 @@ def test_collisions_follow_the_binomial_law_that_the_threshold_assumes():
 def test_the_report_matches_brute_force(spark, medium_dir):
     report = queries.near_duplicates(spark, medium_dir)
     assert [kind for _, kind in report.dtypes] == ["bigint", "bigint", "bigint", "boolean"]
-    assert_same_rows(report, brute_force.near_duplicate_groups(table_rows(medium_dir, "documents", "doc_id", "text"), 2))
+    docs = table_rows(medium_dir, "documents", "doc_id", "text")
+    assert_same_rows(report, brute_force.near_duplicate_groups(docs, 2))

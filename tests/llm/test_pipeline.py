@@ -26,8 +26,8 @@ CUT = {20: (f"{prose(9, 150)} ({PASSAGE})", f"{prose(9, 150)} ()")}
 
 def write_tables(spark, folder, texts):
     rows = [(doc_id, text, None, "web", None if text is None else len(text)) for doc_id, text in texts]
-    docs = with_clashes(literal_rows(spark, rows, SCHEMA), "score", "kept", "document", "repeated_spans", "n_hit", "ids")
-    docs.write.parquet(f"{folder}/documents.parquet")
+    clashing = "score", "kept", "document", "repeated_spans", "n_hit", "ids"
+    with_clashes(literal_rows(spark, rows, SCHEMA), *clashing).write.parquet(f"{folder}/documents.parquet")
     literal_rows(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     literal_rows(spark, [(1, 0), (2, 0), (12, 1)], "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
@@ -57,7 +57,9 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, planted_d
 
     library = SentencePieceProcessor(model_proto=load_model().serialized)
     texts = UNTOUCHED | {key: text for key, (_, text) in CUT.items()}
-    expected = [(key, None, None) if text is None else (key, library.encode(text), len(text)) for key, text in texts.items()]
+    expected = [
+        (key, None, None) if text is None else (key, library.encode(text), len(text)) for key, text in texts.items()
+    ]
     assert_same_rows(result.select("doc_id", "ids", "n_chars"), expected)
 
 

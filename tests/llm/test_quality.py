@@ -37,17 +37,21 @@ JUNK = {
 }
 
 
+def base_rows(docs: list[brute_force.Document]) -> list[tuple]:
+    return [(doc_id, *brute_force.base_statistics(text)) for doc_id, text in docs]
+
+
 def keywords(text: str) -> str:
     return " ".join(word for word in text.split() if word.strip(".") not in COMMON_WORDS)
 
 
 def test_base_counts_match_brute_force(spark):
     draw = random.Random(1)
-    texts = ["".join(draw.choices(["a", "é", "b#", " ", " ", "\n", "\r", "😀", "<"], k=draw.randrange(150))) for _ in range(300)]
+    texts = ["".join(draw.choices("aéb#<😀  \n\r", k=draw.randrange(150))) for _ in range(300)]
     texts += [" ".join(draw.choices("ab", k=size)) for size in range(40)]
     docs = numbered([*texts, *ODD_TEXTS, prose(2, 150_000) * 2]) + [(None, "twice"), (None, "twice")]
     judged = judge_quality(with_clashes(documents(spark, docs), "kept", "n_words"), references=[])
-    assert_same_rows(judged.select(*BASE_COLUMNS), [(doc_id, *brute_force.base_statistics(text)) for doc_id, text in docs])
+    assert_same_rows(judged.select(*BASE_COLUMNS), base_rows(docs))
     assert judged.where("kept = base_failed OR word_distance IS NOT NULL").collect() == []
 
 
@@ -60,8 +64,9 @@ def test_divergent_texts_are_rejected_unless_too_short_to_tell(spark):
     clean = [prose(seed, 20 + 10 * seed) for seed in range(60)]
     junk = [spoil(prose(99, 300)) for spoil in (*JUNK.values(), keywords)]
     short = [prose(98, 12).upper(), keywords(prose(98, 40))]
-    rows = [(doc_id, text, (None, "en", "en", "rare")[doc_id % 3 + (doc_id == 2)]) for doc_id, text in numbered(clean + junk)]
-    references = language_references(literal_rows(spark, rows + [(-1, None, "en"), (-2, "", "en")], TAGGED_SCHEMA))
+    rows = [(doc_id, text, "en" if doc_id % 3 else None) for doc_id, text in numbered(clean + junk)]
+    rows += [(-1, None, "en"), (-2, "", "en"), (-3, junk[0], "rare")]
+    references = language_references(literal_rows(spark, rows, TAGGED_SCHEMA))
     assert [reference.language for reference in references] == ["en", "und"]
     assert {word.decode() for word in references[0].words} >= set(COMMON_WORDS)
 
@@ -81,7 +86,7 @@ def test_empty_tables(spark):
 def test_the_verdicts_agree_with_the_labels(spark, medium_dir):
     report = queries.quality_verdicts(spark, medium_dir)
     docs = table_rows(medium_dir, "documents", "doc_id", "text")
-    assert_same_rows(report.select(*BASE_COLUMNS), [(doc_id, *brute_force.base_statistics(text)) for doc_id, text in docs])
+    assert_same_rows(report.select(*BASE_COLUMNS), base_rows(docs))
     kept, labels = mapping(report, "doc_id", "kept"), table_rows(medium_dir, "labels", "doc_id", "quality")
     for wanted in (0, 1):
         assert np.mean([kept[doc_id] == label for doc_id, label in labels if label == wanted]) >= 0.95

@@ -64,7 +64,8 @@ def test_unseen_words_of_a_learned_family_are_caught_and_copies_teach_nothing(sp
     train = numbered(texts[:400]) + numbered((edited(texts[0], seed, 1) for seed in range(12)), 1000)
     labels = [(doc_id, int("grokk" in text)) for doc_id, text in train] + [(None, 1), (1, None), (5000, 1)]
     model = fit_toxicity(documents(spark, train), literal_rows(spark, labels, LABEL_SCHEMA))
-    assert model.insults.keys() - ToxicityModel().insults.keys() <= {"grokk", *(f"{word} " for word in texts[0].split())}
+    learned = model.insults.keys() - ToxicityModel().insults.keys()
+    assert learned <= {"grokk", *(f"{word} " for word in texts[0].split())}
 
     cleaned = " ".join(word for word in texts[0].split() if "grokk" not in word)
     unseen = [*texts[400:], cleaned, "I will kill you", *ODD_TEXTS]
@@ -88,7 +89,8 @@ def test_labelled_odd_texts_can_be_learned_from(spark):
 
 def test_examples_are_bounded_and_leave_out_unclear_labels(strained):
     docs = documents(strained, [(1, "a"), (1, "b"), (2, "c"), (3, None), (4, "d"), (None, "e"), (5, "b")])
-    labels = literal_rows(strained, [(1, 1), (1, 1), (2, 0), (2, 1), (3, 0), (4, None), (None, 1), (5, 1)], LABEL_SCHEMA)
+    verdicts = [(1, 1), (1, 1), (2, 0), (2, 1), (3, 0), (4, None), (None, 1), (5, 1)]
+    labels = literal_rows(strained, verdicts, LABEL_SCHEMA)
     assert_same_rows(labelled_examples(docs, labels, 10), [("b", 1), ("", 0)])
     assert labelled_examples(docs, labels, 1).count() == 1
 
