@@ -12,13 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.jobs import counting, ranking, triangles
-from edgeloom.jobs.errors import ValidationError
+from edgeloom.jobs.errors import DifferentRunError, ValidationError
 from edgeloom.jobs.ingest import EdgeLoader
-from edgeloom.jobs.maintenance import EdgeTable, FollowerCountTable
+from edgeloom.jobs.maintenance import EdgeTable, FollowerCountTable, publish_follow_history
 from edgeloom.operators.triangle_search import STRATEGIES
 from edgeloom.queries.catalog import all_queries
 from edgeloom.session import build_session
 from edgeloom.sources.edge_files import ERROR_POLICIES, parse_edges, read_edges_csv, read_ranks
+from edgeloom.sources.filesystem import UnusablePathError
 from edgeloom.sources.tables import EVENT_SCHEMA
 from edgeloom.streaming import edges as edge_streams
 from edgeloom.streaming import events as event_streams
@@ -87,9 +88,9 @@ def ingest(spark: SparkSession, input_dir: str, table_dir: str, batch: str, stri
     (loader.load_strictly if strict else loader.load)(spark.read.parquet(input_dir), batch)
 
 
-def create_table(spark: SparkSession, table: str, input_dir: str, table_dir: str) -> None:
+def create_table(spark: SparkSession, table: str, input_dir: str, table_dir: str, on_error: str = "fail") -> None:
     """Start an edge or follower count table from a crawl in CSV files."""
-    MAINTAINED_TABLES[table](spark, table_dir).create(read_edges_csv(spark, input_dir))
+    MAINTAINED_TABLES[table](spark, table_dir).create(read_edges_csv(spark, input_dir, on_error))
 
 
 def merge_events(spark: SparkSession, table: str, events_dir: str, table_dir: str, batch: str) -> None:
@@ -97,18 +98,32 @@ def merge_events(spark: SparkSession, table: str, events_dir: str, table_dir: st
     MAINTAINED_TABLES[table](spark, table_dir).merge_events(spark.read.parquet(events_dir), batch)
 
 
-def rank_resumably(spark: SparkSession, input_dir: str, table_dir: str, **options: float) -> None:
+def rank_resumably(
+    spark: SparkSession, input_dir: str, table_dir: str, on_error: str = "fail", **options: float
+) -> None:
     """Rank the graph in CSV edge files, continuing after the last iteration stored in the folder."""
-    ranking.ResumableRanking(spark, table_dir).run(read_edges_csv(spark, input_dir), **options)
+    ranking.ResumableRanking(spark, table_dir).run(read_edges_csv(spark, input_dir, on_error), **options)
 
 
-def rank_strictly(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+def rank_strictly(spark: SparkSession, input_dir: str, output_dir: str, on_error: str = "fail") -> None:
     """Audit pagerank.txt against edges.txt into 'report', and if it is sound rank into 'ranks'."""
-    links = read_edges_csv(spark, f"{input_dir}/{ranking.LINK_FILE}")
+    links = read_edges_csv(spark, f"{input_dir}/{ranking.LINK_FILE}", on_error)
     ranks = read_ranks(spark, f"{input_dir}/{ranking.RANK_FILE}")
     ranking.rank_strictly(links, ranks, f"{output_dir}/report").write.parquet(f"{output_dir}/ranks")
 
 
+def rank_input(spark: SparkSession, input_dir: str, output_dir: str, on_error: str = "fail") -> None:
+    """Turn CSV edge files into the input of rank-files, with a table from page numbers back to accounts."""
+    ranking.write_rank_input(read_edges_csv(spark, input_dir, on_error), output_dir)
+
+
+def follow_history(
+    spark: SparkSession, input_dir: str, events_dir: str, table_dir: str, on_error: str = "fail"
+) -> None:
+    """Store when each follow began and ended, from a crawl in CSV files and the events since."""
+    publish_follow_history(read_edges_csv(spark, input_dir, on_error), spark.read.parquet(events_dir), table_dir)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="edgeloom", description="Analytics for large follow and link graphs.")
     add = partial(_add_job, parser.add_subparsers(required=True, metavar="JOB").add_parser)
@@ -117,32 +132,34 @@ def build_parser() -> argparse.ArgumentParser:
     add("follower-count-csv", counting.follower_count_csv, "input_dir", "output_dir")
     add("last-word-count", counting.last_word_count, "input_dir", "output_dir")
     add("path-count", counting.path_count, "input_dir", "output_dir", "--on-error")
-    add("triangles-two-stage", triangles.triangles_two_stage, "input_dir", "output_dir", "--max-id")
+    add("triangles-two-stage", triangles.triangles_two_stage, "input_dir", "output_dir", "--on-error", "--max-id")
     add("triangles-no-return", triangles.triangles_no_return, "input_dir", "--on-error", "--max-id", "--strategy")
-    add("triangles-closed-walks", triangles.triangles_closed_walks, "input_dir", "--max-id", "--strategy")
+    add("triangles-closed-walks", triangles.triangles_closed_walks, "input_dir", "--on-error", "--max-id", "--strategy")
     add("triangles-set-lookup", triangles.triangles_set_lookup, "input_dir", "--on-error", "--max-id", "--strategy")
     add("chain-files", ranking.write_chain_files, "k", "output_dir")
     add("rank-chains", ranking.rank_chains, "k", "--iterations", "--alpha")
-    add("rank-files", ranking.rank_from_files, "input_dir", "output_prefix", "--iterations", "--alpha")
-    add("rank-resumably", rank_resumably, "input_dir", "table_dir", "--iterations", "--alpha", "--sink")
-    add("rank-strictly", rank_strictly, "input_dir", "output_dir")
+    add("rank-files", ranking.rank_from_files, "input_dir", "output_prefix", "--on-error", "--iterations", "--alpha")
+    add("rank-resumably", rank_resumably, "input_dir", "table_dir", "--on-error", "--iterations", "--alpha", "--sink")
+    add("rank-strictly", rank_strictly, "input_dir", "output_dir", "--on-error")
+    add("rank-input", rank_input, "input_dir", "output_dir", "--on-error")
     add("ingest", ingest, "input_dir", "table_dir", "batch", "--strict")
-    add("create-table", create_table, "table", "input_dir", "table_dir")
+    add("create-table", create_table, "table", "input_dir", "table_dir", "--on-error")
     add("merge-events", merge_events, "table", "events_dir", "table_dir", "batch")
+    add("follow-history", follow_history, "input_dir", "events_dir", "table_dir", "--on-error")
     add("stream", run_stream, "stream", "input_dir", "table_dir", "--every")
     add("query", run_query, "query", "data_dir", "--output-dir")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. The exit code is 2 for a usage error, and 1 for refused input or an existing output."""
+    """Run one job. The exit code is 2 for a usage error, and 1 for a refused input or output folder."""
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("edgeloom").setLevel(logging.INFO)
     try:
         job(build_session(), **options)
-    except (FileExistsError, ValidationError) as refusal:
+    except (DifferentRunError, FileExistsError, UnusablePathError, ValidationError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

@@ -11,3 +11,7 @@ class ValidationError(ValueError):
     def __init__(self, message: str, report: DataFrame) -> None:
         super().__init__(message)
         self.report = report
+
+
+class DifferentRunError(ValueError):
+    """A job was asked to continue from files that were made from another input or with other settings."""

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.degrees import follower_count
 from edgeloom.operators.events import PAIR_STATE_SCHEMA, pair_states
-from edgeloom.plans.workspace import Workspace
+from edgeloom.operators.history import follow_periods
 from edgeloom.sources.stored_table import StoredTable
 
 CRAWL_BATCH = "crawl"
+PERIOD_SCHEMA = "src bigint, dst bigint, period_no int, valid_from timestamp, valid_to timestamp"
+
+
+def publish_follow_history(edges: DataFrame, events: DataFrame, folder: str) -> DataFrame:
+    """Write ``follow_periods`` as the table in ``folder``, replacing what it held."""
+    return StoredTable(edges.sparkSession, folder, PERIOD_SCHEMA).replace(follow_periods(edges, events))
 
 
 class EdgeTable:
@@ -53,7 +59,8 @@ class FollowerCountTable:
     """Each account's distinct followers, with its gains and losses since the crawl.
 
     It keeps an ``EdgeTable`` of its own, so only events that really flip an edge move a count, and
-    only the accounts they touch are written.
+    only the accounts they touch are written. A batch is committed by one write to a journal, from
+    which both tables are then updated; a batch that was stopped halfway is finished before the next.
     """
 
     SCHEMA = "id bigint, followers_before bigint, gained bigint, lost bigint, followers bigint"
@@ -61,6 +68,7 @@ class FollowerCountTable:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._edges = EdgeTable(spark, f"{folder}/edges")
         self._counts = StoredTable(spark, f"{folder}/counts", self.SCHEMA, key=["id"])
+        self._journal = StoredTable(spark, f"{folder}/journal", f"{EdgeTable.SCHEMA}, was_following boolean")
 
     def create(self, edges: DataFrame) -> None:
         """Write the starting counts, unless that has been done."""
@@ -70,27 +78,35 @@ class FollowerCountTable:
         self._counts.merge(unchanged, CRAWL_BATCH)
 
     def merge_events(self, events: DataFrame, batch: str) -> None:
-        """Apply a batch. After a stop, apply that batch again under its label before the next one."""
-        with Workspace(events.sparkSession, "count-updates") as work:
-            updates = work.store(self._edges.updates(events))
-            flips = updates.selectExpr("dst AS id", "in_crawl", "int(is_following) - int(was_following) AS step")
-            moves = (
-                flips.where("step <> 0")
-                .groupBy("id")
-                .agg(F.expr("sum(if(in_crawl, 0, step)) AS gains"), F.expr("sum(if(in_crawl, -step, 0)) AS losses"))
-            )
-            stored = moves.join(self._counts.lookup(moves), "id", "left").fillna(0)
-            counts = stored.selectExpr(
-                "id",
-                "followers_before",
-                "gained + gains AS gained",
-                "lost + losses AS lost",
-                "followers + gains - losses AS followers",
-            )
-            # Counts go first: until the edges follow, a replay finds the same flips and skips the counts.
-            self._counts.merge(counts, batch)
-            self._edges.pairs.merge(updates, batch)
+        """Apply a batch. Applying its events again, under any label and after any stop, changes nothing."""
+        self._apply_journal()
+        if not self._edges.pairs.has_batch(batch):
+            self._journal.replace(self._edges.updates(events), batch)
+            self._apply_journal()
 
     def read(self) -> DataFrame:
         """The accounts that had a follower in the crawl or have one now."""
         return self._counts.read().where("followers_before > 0 OR followers > 0")
+
+    def _apply_journal(self) -> None:
+        """Bring the last committed batch into the tables that lack it, the edges last."""
+        batch = self._journal.last_batch()
+        if batch is None or self._edges.pairs.has_batch(batch):
+            return
+        updates = self._journal.read()
+        flips = updates.selectExpr("dst AS id", "in_crawl", "int(is_following) - int(was_following) AS step")
+        moves = (
+            flips.where("step <> 0")
+            .groupBy("id")
+            .agg(F.expr("sum(if(in_crawl, 0, step)) AS gains"), F.expr("sum(if(in_crawl, -step, 0)) AS losses"))
+        )
+        stored = moves.join(self._counts.lookup(moves), "id", "left").fillna(0)
+        counts = stored.selectExpr(
+            "id",
+            "followers_before",
+            "gained + gains AS gained",
+            "lost + losses AS lost",
+            "followers + gains - losses AS followers",
+        )
+        self._counts.merge(counts, batch)
+        self._edges.pairs.merge(updates, batch)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.jobs.errors import ValidationError
+from edgeloom.jobs.restarts import claim_folder
+from edgeloom.operators.degrees import degrees
 from edgeloom.operators.pagerank import (
     ITERATIONS,
     JUMP_PROBABILITY,
@@ -20,9 +22,11 @@ from edgeloom.operators.pagerank import (
 )
 from edgeloom.operators.rank_reports import account_summary, first_ranks, top_ranks
 from edgeloom.operators.validation import audit_ranks
+from edgeloom.plans.ordering import with_row_number
+from edgeloom.plans.skew import find_hot_keys
 from edgeloom.plans.workspace import Workspace
-from edgeloom.sources.edge_files import RANK_SCHEMA, read_edges_csv, read_ranks, write_edges, write_ranks
-from edgeloom.sources.filesystem import Folder
+from edgeloom.sources.edge_files import RANK_SCHEMA, read_edges, read_ranks, write_edges, write_ranks
+from edgeloom.sources.filesystem import Folder, write_folder
 from edgeloom.sources.generators import chain_graph
 from edgeloom.sources.stored_table import StoredTable
 from edgeloom.sources.tables import SINK
@@ -32,15 +36,22 @@ logger = logging.getLogger(__name__)
 # The names of the two inputs of a rank file run. Each may be a file or a folder of files.
 LINK_FILE = "edges.txt"
 RANK_FILE = "pagerank.txt"
+PAGE_TABLE = "pages"
 
 
 def rank_from_files(
-    spark: SparkSession, input_dir: str, output_prefix: str, iterations: int = ITERATIONS, alpha: float = 0.0
+    spark: SparkSession,
+    input_dir: str,
+    output_prefix: str,
+    iterations: int = ITERATIONS,
+    alpha: float = 0.0,
+    on_error: str = "fail",
 ) -> DataFrame:
     """Rank pages from edges.txt and pagerank.txt, writing iteration i to the folder <prefix><i>.
 
     Id 0 is the sink. A page starts with the sum of its distinct usable ranks, and nothing is
-    rescaled, so any stored iteration can start another run.
+    rescaled, so any stored iteration can start another run. ``on_error`` says whether an unreadable
+    link fails the run before anything is written, or is dropped.
     """
     require_iterations(iterations)
     outputs = [Folder(spark, f"{output_prefix}{number}") for number in range(1, iterations + 1)]
@@ -52,7 +63,7 @@ def rank_from_files(
         return read_ranks(spark, output.path)
 
     with Workspace(spark, "rank-files") as work:
-        graph = RankGraph(read_edges_csv(spark, f"{input_dir}/{LINK_FILE}"), work, alpha, SINK)
+        graph = RankGraph(read_edges(spark, f"{input_dir}/{LINK_FILE}", on_error), work, alpha, SINK)
         ranking = graph.start_from(work.checkpoint(graph.clean(read_ranks(spark, f"{input_dir}/{RANK_FILE}"))))
         for output in outputs:
             ranking = graph.advance(ranking, partial(save, output))
@@ -67,6 +78,24 @@ def write_chain_files(spark: SparkSession, k: int, output_dir: str) -> None:
     write_ranks(without_sink(uniform_ranks(links, SINK), SINK), f"{output_dir}/{RANK_FILE}")
 
 
+def write_rank_input(edges: DataFrame, output_dir: str) -> DataFrame:
+    """Write a graph as edges.txt and pagerank.txt for a rank file run, and return the table 'pages' beside them.
+
+    That table has ``(page, id)``: accounts become the pages 1 to N in the order of their ids, which
+    frees 0 for the sink. An account that follows nobody links to the sink, and every page starts at 1/N.
+    """
+    spark = edges.sparkSession
+    Folder(spark, output_dir).require_absent()
+    with Workspace(spark, "rank-input") as work:
+        pages, count = work.store_counted(with_row_number(work.store(degrees(edges)), "page", "id"))
+        links = find_hot_keys(edges, "src", "dst").attach(edges, pages.select("id", "page"), "src", "dst")
+        to_sink = pages.where("out_degree = 0").selectExpr("page AS src", f"{SINK}L AS dst")
+        write_edges(to_sink.union(links.select("src_page", "dst_page")), f"{output_dir}/{LINK_FILE}")
+        write_ranks(pages.select("page", F.lit(1 / max(count, 1))).toDF("id", "rank"), f"{output_dir}/{RANK_FILE}")
+        write_folder(pages.select("page", "id"), f"{output_dir}/{PAGE_TABLE}", "parquet")
+    return spark.read.parquet(f"{output_dir}/{PAGE_TABLE}")
+
+
 def rank_chains(spark: SparkSession, k: int, iterations: int = ITERATIONS, alpha: float = JUMP_PROBABILITY) -> None:
     """Rank k chains of k pages, and print the k highest ranks and those of the sink and the first chain."""
     ranks = pagerank(chain_graph(spark, k), alpha, iterations, SINK, keep_sink=True)
@@ -114,12 +143,13 @@ class ResumableRanking:
     def run(
         self, edges: DataFrame, iterations: int = ITERATIONS, alpha: float = JUMP_PROBABILITY, sink: int | None = None
     ) -> DataFrame:
-        """The ranks after ``iterations`` in all. Stored ranks that do not fit the graph are refused."""
+        """The ranks after ``iterations`` in all. Stored ranks of other edges or settings are refused."""
         require_iterations(iterations)
         finished = min(self.finished_iterations(), iterations)
         with Workspace(self._spark, "resumable-ranking") as work:
             graph = RankGraph(edges, work, alpha, sink)
             ranking = graph.start_from(self._table(finished).read(), finished) if finished else graph.uniform_start()
+            claim_folder(Folder(self._spark, self._folder), edges, alpha=float(alpha), sink=sink)
             for number in range(finished + 1, iterations + 1):
                 ranking = graph.advance(ranking, self._table(number).replace)
         return ranking.ranks

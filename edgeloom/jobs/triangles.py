@@ -9,13 +9,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.operators.edges import cap_ids
+from edgeloom.functions.fields import first_field, second_field
+from edgeloom.jobs.restarts import claim_folder
+from edgeloom.operators.degrees import degrees
+from edgeloom.operators.edges import cap_ids, weighted_edges
 from edgeloom.operators.paths import closing_edges
 from edgeloom.operators.triangles import triangle_count
 from edgeloom.plans.workspace import Workspace
 from edgeloom.session import broadcast_rows
 from edgeloom.sources.count_files import write_total
-from edgeloom.sources.edge_files import as_lines, read_edges, read_edges_csv, read_lines, write_edges
+from edgeloom.sources.edge_files import read_edges, read_edges_csv, read_lines, write_edges
 from edgeloom.sources.filesystem import Folder
 from edgeloom.sources.literals import literal_rows
 
@@ -32,10 +35,10 @@ def triangles_no_return(
 
 
 def triangles_closed_walks(
-    spark: SparkSession, input_dir: str, max_id: int | None = None, strategy: str = "auto"
+    spark: SparkSession, input_dir: str, on_error: str = "fail", max_id: int | None = None, strategy: str = "auto"
 ) -> DataFrame:
     """Count and print the triangles in CSV edge files, as closed three-step walks."""
-    return _count(read_edges_csv(spark, input_dir), max_id, "walks", strategy, report=print)
+    return _count(read_edges_csv(spark, input_dir, on_error), max_id, "walks", strategy, report=print)
 
 
 def triangles_set_lookup(
@@ -45,18 +48,23 @@ def triangles_set_lookup(
     return _count(read_edges(spark, input_dir, on_error), max_id, "set_lookup", strategy, report=logger.info)
 
 
-def triangles_two_stage(spark: SparkSession, input_dir: str, output_dir: str, max_id: int | None = None) -> DataFrame:
+def triangles_two_stage(
+    spark: SparkSession, input_dir: str, output_dir: str, on_error: str = "fail", max_id: int | None = None
+) -> DataFrame:
     """Store the edges that would close two-hop paths under 'temp', then match them into 'final'.
 
-    The result is one row, ``(closing_edges, triangles)``. Run again with the same arguments after a
-    stop, the job reuses a complete first stage. Its files grow with the number of paths, so prefer
-    the other triangle jobs unless the closing edges themselves are wanted.
+    The result is one row, ``(closing_edges, triangles)``. Run again with the same edges and cap after a
+    stop, the job reuses a complete first stage; with others it refuses the folder. Its files grow with
+    the number of paths, so prefer the other triangle jobs unless the closing edges themselves are wanted.
     """
-    edges = cap_ids(read_edges_csv(spark, input_dir), max_id)
-    temp, final = Folder(spark, output_dir) / "temp", Folder(spark, output_dir) / "final"
-    if _needs_writing(temp):
-        write_edges(closing_edges(edges), temp.path)
-    result = _match(read_lines(spark, temp.path), as_lines(edges))
+    output = Folder(spark, output_dir)
+    temp, final = output / "temp", output / "final"
+    with Workspace(spark, "two-stage-triangles") as work:
+        edges = work.store(cap_ids(read_edges(spark, input_dir, on_error), max_id))
+        claim_folder(output, edges, max_id=max_id)
+        if _needs_writing(temp):
+            write_edges(closing_edges(edges), temp.path)
+        result = _match(read_lines(spark, temp.path), edges, work)
     if _needs_writing(final):
         write_total(result.select("triangles"), final.path, "csv")
     return result
@@ -70,16 +78,23 @@ def _count(edges: DataFrame, max_id: int | None, mode: str, strategy: str, repor
     return literal_rows(work.spark, [(total,)], "triangles bigint")
 
 
-def _match(wanted: DataFrame, real: DataFrame) -> DataFrame:
-    """Count the pairs of a wanted and a real edge. Both are canonical lines, so none is parsed."""
-    with Workspace(real.sparkSession, "closing-match") as work:
-        copies, distinct = work.store_counted(real.groupBy("line_text").agg(F.count("*").alias("edges")))
-        if distinct <= broadcast_rows(work.spark):
-            matched = wanted.withColumn("paths", F.lit(1)).join(F.broadcast(copies), "line_text", "left")
-        else:
-            matched = wanted.groupBy("line_text").agg(F.count("*").alias("paths")).join(copies, "line_text", "left")
-        totals = matched.selectExpr("coalesce(sum(paths), 0)", "coalesce(sum(paths * edges), 0) div 3").first()
-    return literal_rows(work.spark, [totals], "closing_edges bigint, triangles bigint")
+def _match(stored_lines: DataFrame, edges: DataFrame, work: Workspace) -> DataFrame:
+    """Count the stored lines, and their pairs with an equal edge. The job wrote them, so a plain cast reads them."""
+    ids = (field(F.col("line_text")).cast("bigint") for field in (first_field, second_field))
+    wanted = stored_lines.select(*ids).toDF("src", "dst")
+    copies, distinct = work.store_counted(weighted_edges(edges))
+    if distinct <= broadcast_rows(work.spark):
+        matched = wanted.join(F.broadcast(copies), ["src", "dst"], "left")
+        lines, pairs = matched.selectExpr("count(*)", "sum(weight)").first()
+    else:
+        # Both ends of a matched line lie on a cycle, so they follow and are followed.
+        relays, count = work.store_counted(degrees(copies).where("in_degree > 0 AND out_degree > 0").select("id"))
+        if count <= broadcast_rows(work.spark):
+            for end in ("src", "dst"):
+                wanted = wanted.join(F.broadcast(relays.toDF(end)), end, "left_semi")
+        matched = wanted.groupBy("src", "dst").count().join(copies, ["src", "dst"])
+        lines, pairs = stored_lines.count(), matched.selectExpr("sum(count * weight)").first()[0]
+    return literal_rows(work.spark, [(lines, (pairs or 0) // 3)], "closing_edges bigint, triangles bigint")
 
 
 def _needs_writing(stage: Folder) -> bool:

@@ -24,10 +24,10 @@ def label_communities(edges: DataFrame, iterations: int = 10) -> DataFrame:
         friends = work.store(both_ways(mutual_follows(edges).toDF("low", "high")))
         members = work.store(friends.selectExpr("src AS id", "src AS community").distinct())
         router = EdgeRouter(friends.unionByName(members.toDF("src", "dst")), work)
-        labels = members
+        labels, saved = members, None
         for done in range(iterations):
             if done and done % VOTES_PER_CHECKPOINT == 0:
-                labels = work.checkpoint(labels)
+                labels = saved = work.advance(saved, labels)[0]
             votes = router.send(labels).groupBy(F.col("dst").alias("id"), "community").count()
             labels = votes.groupBy("id").agg(F.expr("min_by(community, struct(-count, community)) AS community"))
         labels = work.keep(work.store(labels))

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.triangle_search import TriangleSearch
-from edgeloom.plans.skew import find_hot_keys
+from edgeloom.plans.skew import HotKeys, broadcast_if_small, find_hot_keys
 from edgeloom.plans.workspace import Workspace
+from edgeloom.session import broadcast_rows
+from edgeloom.sources.literals import computed_now
 
 PAIR_STATE_SCHEMA = "src bigint, dst bigint, is_following boolean, changed_at timestamp, last_event_id bigint"
 
@@ -77,23 +79,27 @@ def triangle_changes(changes: DataFrame, triangles_before: int | None = None) ->
     the earlier total is known, only the edges next to a change are searched.
     """
     with Workspace(changes.sparkSession, "edge-changes") as work:
-        searched = work.store(changes if triangles_before is None else _near_changes(changes))
-        search = TriangleSearch(searched, weight="int(before) + 2 * int(after)")
-    # Bit 1 marks the old graph and bit 2 the new; a triangle is in those that hold all its edges.
-    graphs = search.cycles().selectExpr("ab & bc & ca AS graphs")
-    before = F.expr("count_if(graphs IN (1, 3))") if triangles_before is None else F.lit(triangles_before)
-    counts = graphs.agg(
-        before.cast("bigint").alias("triangles_before"),
-        F.expr("count_if(graphs = 2) AS created"),
-        F.expr("count_if(graphs = 1) AS destroyed"),
-    )
-    return counts.withColumn("triangles_after", F.expr("triangles_before + created - destroyed"))
+        searched = work.store(changes if triangles_before is None else _near_changes(changes, work))
+        search = TriangleSearch(searched, work, weight="int(before) + 2 * int(after)")
+        # Bit 1 marks the old graph and bit 2 the new; a triangle is in those that hold all its edges.
+        graphs = search.cycles().selectExpr("ab & bc & ca AS graphs")
+        before = F.expr("count_if(graphs IN (1, 3))") if triangles_before is None else F.lit(triangles_before)
+        counts = graphs.agg(
+            before.cast("bigint").alias("triangles_before"),
+            F.expr("count_if(graphs = 2) AS created"),
+            F.expr("count_if(graphs = 1) AS destroyed"),
+        )
+        return computed_now(counts.withColumn("triangles_after", F.expr("triangles_before + created - destroyed")))
 
 
-def _near_changes(changes: DataFrame) -> DataFrame:
-    """The changed edges and those that lead into or out of one: all that can share a cycle with them."""
-    changed = changes.where("before <> after")
-    hot = find_hot_keys(changes, "src", "dst")
-    marked = hot.lookup(changes, changed.selectExpr("dst AS src", "true AS continues").distinct(), "src", "left")
-    marked = hot.lookup(marked, changed.selectExpr("src AS dst", "true AS precedes").distinct(), "dst", "left")
+def _near_changes(changes: DataFrame, work: Workspace) -> DataFrame:
+    """The changed edges and those that lead into or out of one: all that can share a cycle with them.
+
+    Few changes are broadcast, so that the other edges are filtered where they lie.
+    """
+    changed, count = work.store_counted(changes.where("before <> after"))
+    hot = HotKeys() if count <= broadcast_rows(work.spark) else find_hot_keys(changes, "src", "dst")
+    heads = broadcast_if_small(changed.selectExpr("dst AS src", "true AS continues").distinct(), count)
+    tails = broadcast_if_small(changed.selectExpr("src AS dst", "true AS precedes").distinct(), count)
+    marked = hot.lookup(hot.lookup(changes, heads, "src", "left"), tails, "dst", "left")
     return marked.where("before <> after OR continues OR precedes").select(*changes.columns)

@@ -57,10 +57,11 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = ITERATIONS) -> Data
         to_followed, to_followers = EdgeRouter(follows, work), EdgeRouter(reverse_edges(follows), work)
         hubs = follows.selectExpr("src AS id", "1D AS score").distinct()
         # Scaling the hubs also undoes any scale of the authorities, so only the last of those are scaled.
+        saved = None
         for _ in range(iterations - 1):
-            hubs = _scaled(_gathered(to_followers, _gathered(to_followed, hubs)), work)
-        authorities = _scaled(_gathered(to_followed, hubs), work)
-        hubs = _scaled(_gathered(to_followers, authorities), work)
+            saved, hubs = _scaled(saved, _gathered(to_followers, _gathered(to_followed, hubs)), work)
+        _, authorities = _scaled(saved, _gathered(to_followed, hubs), work)
+        _, hubs = _scaled(None, _gathered(to_followers, authorities), work)
         scores = hubs.toDF("id", "hub").join(authorities.toDF("id", "authority"), "id", "full")
         return work.keep(work.checkpoint(scores.fillna(0.0, ["hub", "authority"])))
 
@@ -69,7 +70,7 @@ def _gathered(router: EdgeRouter, scores: DataFrame) -> DataFrame:
     return router.send(scores).groupBy(F.col("dst").alias("id")).agg(F.sum("score").alias("score"))
 
 
-def _scaled(scores: DataFrame, work: Workspace) -> DataFrame:
-    """The scores, checkpointed and divided by their total."""
-    saved, measured = work.measure(scores, total=F.sum("score"))
-    return saved.withColumn("score", F.col("score") / (measured["total"] or 1.0))
+def _scaled(previous: DataFrame | None, scores: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """A checkpoint of the scores, which takes the place of ``previous``, and the same divided by their total."""
+    saved, measured = work.advance(previous, scores, total=F.sum("score"))
+    return saved, saved.withColumn("score", F.col("score") / (measured["total"] or 1.0))

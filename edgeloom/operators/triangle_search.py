@@ -16,12 +16,14 @@ from edgeloom.operators.degrees import edge_ends
 from edgeloom.operators.edges import ties
 from edgeloom.plans.skew import broadcast_if_small, find_hot_keys
 from edgeloom.plans.workspace import Workspace
+from edgeloom.session import broadcast_rows
 
 # How the joins run; the answer never depends on it.
 #   auto                 Spark chooses
 #   merge, shuffle_hash  every join shuffles, by that method
-#   broadcast            the order of the busy accounts is broadcast, if they are counted to be few enough
-#   adjacency            the neighbour lists too, so that triangles close without a shuffle
+#   broadcast            paths are closed by a join with the broadcast edges
+#   adjacency            paths are closed by intersecting with the broadcast neighbour lists
+# Both broadcast only what is counted to be small enough, and otherwise run like auto.
 STRATEGIES = ("auto", "merge", "shuffle_hash", "broadcast", "adjacency")
 
 # Any order finds all triples, and a rough one keeps the lists short. So accounts are ordered by how
@@ -35,22 +37,27 @@ class TriangleSearch:
 
     Results have a column for each direction of each tie, such as ``ab`` and ``ba``. It holds the SQL
     expression ``weight`` summed over the edges in that direction, or 0 if there is none.
+
+    The lists are freed with ``work``. A result that is read after that must come from ``lasting_search``.
     """
 
-    def __init__(self, edges: DataFrame, weight: str = "1", strategy: str = "auto") -> None:
+    def __init__(self, edges: DataFrame, work: Workspace, weight: str = "1", strategy: str = "auto") -> None:
         if strategy not in STRATEGIES:
             raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
         self._strategy = strategy
         self._hot = find_hot_keys(edges, "src", "dst")
-        with Workspace(edges.sparkSession, "triangle-search") as work:
-            sightings = edge_ends(edges.where(uniform("src", "dst", seed=-1) < ORDERING_SHARE)).groupBy("id").count()
-            busy, busy_count = work.store_counted(sightings.where(f"count >= {MIN_SIGHTINGS}"))
-            if strategy in ("broadcast", "adjacency"):
-                busy = broadcast_if_small(busy, busy_count)
-            lists = self._list(ties(edges, weight), busy)
-            lists, measured = work.measure(lists, ties=F.sum(F.size("others")))
-            self._lists = work.keep(lists)
-        self.tie_count: int = measured["ties"] or 0
+        sightings = edge_ends(edges.where(uniform("src", "dst", seed=-1) < ORDERING_SHARE)).groupBy("id").count()
+        busy, busy_count = work.store_counted(sightings.where(f"count >= {MIN_SIGHTINGS}"))
+        if strategy in ("broadcast", "adjacency"):
+            busy = broadcast_if_small(busy, busy_count)
+        self.lists, measured = work.measure(
+            self._list(ties(edges, weight), busy),
+            ties=F.expr("coalesce(sum(size(others)), 0)"),
+            wedges=F.expr("coalesce(sum(size(others) * (size(others) - 1L) div 2), 0)"),
+        )
+        self.tie_count: int = measured["ties"]
+        # The pairs of neighbours that the search tests for a tie.
+        self.wedge_count: int = measured["wedges"]
 
     def lookup(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join on an account id, with this search's hot keys and join method."""
@@ -60,20 +67,24 @@ class TriangleSearch:
 
     def ties(self) -> DataFrame:
         """Each pair of linked accounts once: ``(a, b, ab, ba)``."""
-        return self._lists.selectExpr("id AS a", "inline(arrays_zip(others, sent, received)) AS (b, ab, ba)")
+        return self.lists.selectExpr("id AS a", "inline(arrays_zip(others, sent, received)) AS (b, ab, ba)")
 
     def corners(self) -> DataFrame:
         """Each tie a-b with ``a_others``, the neighbours of ``a`` that come after ``b``, if there are any."""
-        places = self._lists.selectExpr("*", "posexplode(slice(others, 1, size(others) - 1)) AS (place, b)")
+        places = self.lists.selectExpr("*", "posexplode(slice(others, 1, size(others) - 1)) AS (place, b)")
         later = (f"slice({name}, place + 2, size(others)) AS a_{name}" for name in ("others", "sent", "received"))
         return places.selectExpr("id AS a", "b", "sent[place] AS ab", "received[place] AS ba", *later)
 
     def close(self, corners: DataFrame) -> DataFrame:
         """One row for each ``c`` among a corner's ``a_others`` that is also a neighbour of its ``b``."""
-        lists = self._lists.toDF("b", "b_others", "b_sent", "b_received")
+        kept = [name for name in corners.columns if not name.startswith("a_")]
+        if self._strategy == "broadcast" and self.tie_count <= broadcast_rows(corners.sparkSession):
+            wedges = corners.selectExpr(*kept, "inline(arrays_zip(a_others, a_sent, a_received)) AS (c, ac, ca)")
+            closed = wedges.join(F.broadcast(self.ties().toDF("b", "c", "bc", "cb")), ["b", "c"])
+            return closed.select(*kept, "c", "bc", "cb", "ca", "ac")
+        lists = self.lists.toDF("b", "b_others", "b_sent", "b_received")
         if self._strategy == "adjacency":
             lists = broadcast_if_small(lists, self.tie_count)
-        kept = [name for name in corners.columns if not name.startswith("a_")]
         weights = "b_sent[at_b] AS bc", "b_received[at_b] AS cb", "a_received[at_a] AS ca", "a_sent[at_a] AS ac"
         return (
             self.lookup(corners, lists, "b")
@@ -104,3 +115,11 @@ class TriangleSearch:
         # Partial lists would not shrink the shuffle, so the plain rows are shuffled first.
         lists = links.repartition("id").groupBy("id").agg(F.sort_array(F.collect_list("link")).alias("links"))
         return lists.selectExpr("id", "links.other AS others", "links.sent AS sent", "links.received AS received")
+
+
+def lasting_search(edges: DataFrame) -> TriangleSearch:
+    """A search whose lists stay in the shared folder, for a large result that is read from them later."""
+    with Workspace(edges.sparkSession, "triangle-search") as work:
+        search = TriangleSearch(edges, work)
+        work.keep(search.lists)
+        return search

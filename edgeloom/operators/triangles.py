@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.degrees import edge_ends, relation_counts
 from edgeloom.operators.edges import cap_ids, neighbour_counts, ties
-from edgeloom.operators.triangle_search import TriangleSearch
+from edgeloom.operators.triangle_search import TriangleSearch, lasting_search
+from edgeloom.plans.workspace import Workspace
+from edgeloom.sources.literals import computed_now
 
 # How repeats and self-follows count, with A(x,y) the number of edges x->y. Each sum runs over all
 # ordered triples and is then divided by 3, dropping the remainder. They agree on simple graphs.
@@ -27,13 +29,14 @@ def triangle_count(
     """One row, ``triangles``, among the ids below ``max_id``. See ``MODES`` and ``STRATEGIES``."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    terms = _triangle_terms(cap_ids(edges, max_id), strategy)
-    return terms.selectExpr(f"coalesce(sum({mode}), 0) div 3 AS triangles")
+    with Workspace(edges.sparkSession, "triangle-count") as work:
+        terms = _triangle_terms(cap_ids(edges, max_id), work, strategy)
+        return computed_now(terms.selectExpr(f"coalesce(sum({mode}), 0) div 3 AS triangles"))
 
 
 def triangle_list(edges: DataFrame) -> DataFrame:
     """Every directed triangle once, as ``(a, b, c)`` starting at its lowest id."""
-    rotated = TriangleSearch(edges).cycles().selectExpr(
+    rotated = lasting_search(edges).cycles().selectExpr(
         "CASE least(a, b, c) WHEN a THEN array(a, b, c) WHEN b THEN array(b, c, a) ELSE array(c, a, b) END AS ids"
     )
     return rotated.selectExpr("ids[0] AS a", "ids[1] AS b", "ids[2] AS c")
@@ -41,7 +44,7 @@ def triangle_list(edges: DataFrame) -> DataFrame:
 
 def triangles_through(edges: DataFrame) -> DataFrame:
     """``(id, triangles)`` for each account that lies on a directed triangle."""
-    return _count_members(TriangleSearch(edges).cycles(), "triangles")
+    return _count_members(lasting_search(edges).cycles(), "triangles")
 
 
 def triangles_per_account(edges: DataFrame) -> DataFrame:
@@ -56,14 +59,19 @@ def triangles_per_account(edges: DataFrame) -> DataFrame:
 
 def clustering_coefficients(edges: DataFrame) -> DataFrame:
     """Per account, ignoring direction: its ``degree``, ``linked_pairs`` of neighbours and their share."""
-    linked = _count_members(TriangleSearch(edges).triples(), "linked_pairs")
+    linked = _count_members(lasting_search(edges).triples(), "linked_pairs")
     counts = neighbour_counts(ties(edges)).join(linked, "id", "left").fillna(0, ["linked_pairs"])
     return counts.withColumn("coefficient", F.expr("try_divide(linked_pairs, double(degree) * (degree - 1) / 2)"))
 
 
 def closed_triad_census(edges: DataFrame) -> DataFrame:
     """``(pattern, triads)``: the fully connected triples under each of the ``TRIAD_PATTERNS``."""
-    links = TriangleSearch(edges).triples().selectExpr(
+    with Workspace(edges.sparkSession, "triad-census") as work:
+        return computed_now(_count_patterns(TriangleSearch(edges, work).triples()))
+
+
+def _count_patterns(triples: DataFrame) -> DataFrame:
+    links = triples.selectExpr(
         *(f"int({link} > 0) AS {link}" for link in ("ab", "ba", "bc", "cb", "ca", "ac"))
     )
     # A pattern shows in the number of edges and the least that any member follows or is followed.
@@ -103,18 +111,19 @@ def id_cap_sweep(edges: DataFrame, caps: Sequence[int | None] = (20_000, 50_000,
     ends = edge_ends(edges).selectExpr("id", "greatest(id, other) AS top_id", "int(incoming) AS ins", "1 - ins AS outs")
     degrees = ends.groupBy("id").agg(sums_per_cap("ins", "outs")).select(F.inline("per_cap"))
     sizes = degrees.groupBy("cap").agg(F.expr("sum(outs) AS edges"), F.expr("sum(ins * outs) AS paths"))
-    sums = _triangle_terms(edges).agg(sums_per_cap(*MODES)).select(F.inline("per_cap"))
+    with Workspace(edges.sparkSession, "id-cap-sweep") as work:
+        sums = computed_now(_triangle_terms(edges, work).agg(sums_per_cap(*MODES)).select(F.inline("per_cap")))
     triangles = (f"{mode} div 3 AS triangles_{mode}" for mode in MODES)
     return sums.join(sizes, "cap", "left").selectExpr("cap", "edges", "paths", *triangles).fillna(0)
 
 
-def _triangle_terms(edges: DataFrame, strategy: str = "auto") -> DataFrame:
+def _triangle_terms(edges: DataFrame, work: Workspace, strategy: str = "auto") -> DataFrame:
     """What each group of accounts adds to the sum of each mode, with its highest id as ``top_id``.
 
     A closed three-step walk visits three accounts, or two that follow each other while one also
     follows itself, or a single account that follows itself.
     """
-    search = TriangleSearch(edges, strategy=strategy)
+    search = TriangleSearch(edges, work, strategy=strategy)
     of_three = search.cycles().selectExpr(
         "greatest(a, b, c) AS top_id",
         "3 * ab * bc * ca AS walks",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -35,20 +37,28 @@ def with_position(rows: DataFrame, **by_column: str) -> DataFrame:
     return placed
 
 
+def with_row_number(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Add each row's place in a total order, from 1."""
+    return _with_rows_before(rows.withColumn("_rows", F.lit(1).cast("bigint")), name, order)
+
+
 def _positions(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """The position of each distinct value.
+    """The position of each distinct value."""
+    return _with_rows_before(rows.groupBy(column).agg(F.count("*").alias("_rows")), name, [F.desc(column)])
+
+
+def _with_rows_before(counted: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Replace ``_rows`` by 1 plus its sum over the earlier rows.
 
-    The values are cut into ranges. Each range is summed on its own and then shifted by the total
+    The rows are cut into ranges. Each range is summed on its own and then shifted by the total
     of the ranges before it, which is a table of one row per partition.
     """
-    histogram = rows.groupBy(column).agg(F.count("*").alias("rows"))
-    ranged = histogram.repartitionByRange(F.desc(column)).withColumn("range", F.spark_partition_id())
-    ranged = materialize(ranged, "value-ranges")
+    ranged = materialize(counted.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
 
-    def rows_before(order: WindowSpec) -> Column:
-        return F.sum("rows").over(order) - F.col("rows")
+    def rows_before(window: WindowSpec) -> Column:
+        return F.sum("_rows").over(window) - F.col("_rows")
 
-    totals = ranged.groupBy("range").agg(F.sum("rows").alias("rows"))
-    offsets = totals.select("range", rows_before(Window.orderBy("range")).alias("offset"))
-    within = rows_before(Window.partitionBy("range").orderBy(F.desc(column)))
-    return ranged.join(offsets, "range").select(column, (F.col("offset") + within + 1).alias(name))
+    totals = ranged.groupBy("_range").agg(F.sum("_rows").alias("_rows"))
+    offsets = totals.select("_range", rows_before(Window.orderBy("_range")).alias("_offset"))
+    position = F.col("_offset") + rows_before(Window.partitionBy("_range").orderBy(*order)) + 1
+    return ranged.join(offsets, "_range").withColumn(name, position).drop("_range", "_rows", "_offset")

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.jobs import counting, triangles
 from edgeloom.jobs.errors import ValidationError
 from edgeloom.jobs.ingest import EdgeLoader
+from edgeloom.jobs.ranking import LINK_FILE, rank_from_files
 from edgeloom.operators import text
-from edgeloom.queries.folders import export_lines, output_folder
+from edgeloom.queries.folders import export_lines, export_rank_input, output_folder
 from edgeloom.queries.paths import CLOSING_EDGES_SQL
 from edgeloom.queries.sql import CLOSED_WALKS, DEGREES, LATER_FOLLOWS, id_in
 from edgeloom.queries.triangles import AS_WALKS, BY_SET_LOOKUP, NO_RETURN_TRIANGLES_SQL, WITHOUT_RETURNS
 from edgeloom.sources import tables
-from edgeloom.sources.edge_files import as_lines, read_edges, read_edges_csv
+from edgeloom.sources.edge_files import UNREADABLE_LINE, as_lines, read_edges, read_edges_csv, read_lines
+from edgeloom.sources.filesystem import Folder
+from edgeloom.sources.literals import literal_rows
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +43,7 @@ FROM fields WHERE src IS NOT NULL AND dst IS NOT NULL"""
 
 def edges_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that the typed CSV reader finds in the raw edge files, quoted ones included."""
-    return read_edges_csv(spark, _edge_files(spark, data_dir))
+    return read_edges_csv(spark, _edge_files(spark, data_dir), on_error="drop")
 
 
 EVEN_TOKEN_COUNT_SQL = """
@@ -120,8 +125,8 @@ SELECT (SELECT count(*) FROM ({CLOSING_EDGES_SQL})) AS closing_edges, triangles
 
 def triangles_two_stage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl's triangles, by storing the closing edges and then matching them."""
-    edge_files = export_lines(as_lines(tables.follows(spark, data_dir)))
-    return triangles.triangles_two_stage(spark, edge_files, output_folder(spark))
+    edge_files = export_lines(as_lines(tables.follow_rows(spark, data_dir)))
+    return triangles.triangles_two_stage(spark, edge_files, output_folder(spark), on_error="drop")
 
 
 RAW_NO_RETURN_TRIANGLES_SQL = f"""
@@ -139,7 +144,7 @@ WITH edges AS ({CSV_EDGES_SQL}), {CLOSED_WALKS} SELECT {AS_WALKS} AS triangles F
 
 def triangles_closed_walks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The triangles in the raw edge files read as typed CSV, as closed walks."""
-    return triangles.triangles_closed_walks(spark, _edge_files(spark, data_dir))
+    return triangles.triangles_closed_walks(spark, _edge_files(spark, data_dir), on_error="drop")
 
 
 RAW_SET_LOOKUP_TRIANGLES_SQL = f"""
@@ -151,6 +156,41 @@ def triangles_set_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return triangles.triangles_set_lookup(spark, _edge_files(spark, data_dir), on_error="drop")
 
 
+STRICT_RUNS_SQL = f"""
+WITH {LATER_FOLLOWS},
+inputs AS (
+    SELECT 'ranking' AS job, count(*) AS line_count,
+           count(*) FILTER (from_page IS NULL OR to_page IS NULL) AS unreadable_lines, 10 AS folders
+    FROM page_links
+    UNION ALL
+    SELECT 'triangles', count(*), count(*) FILTER (src IS NULL OR dst IS NULL), 2 FROM parsed)
+SELECT job, line_count, unreadable_lines, unreadable_lines > 0 AS failed, if(failed, 0, folders) AS outputs
+FROM inputs"""
+
+
+def unreadable_line_stop_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the rank file and two-stage triangle jobs do with the unfiltered files when they may drop no line."""
+
+    def outcome(name: str, edge_files: str, job: Callable[[str], DataFrame]) -> tuple:
+        output, failed = Folder(spark, output_folder(spark)), False
+        try:
+            job(output.path)
+        except PySparkException as error:
+            if UNREADABLE_LINE not in str(error):
+                raise
+            failed = True
+        lines, readable = read_lines(spark, edge_files).count(), read_edges(spark, edge_files, "drop").count()
+        return name, lines, lines - readable, failed, len(output.complete_children())
+
+    links, edges = export_rank_input(spark, data_dir), _edge_files(spark, data_dir)
+    rows = [
+        outcome("ranking", f"{links}/{LINK_FILE}", lambda output: rank_from_files(spark, links, f"{output}/ranks")),
+        outcome("triangles", edges, lambda output: triangles.triangles_two_stage(spark, edges, output)),
+    ]
+    schema = "job string, line_count bigint, unreadable_lines bigint, failed boolean, outputs int"
+    return literal_rows(spark, rows, schema)
+
+
 LINE_OUTCOMES_SQL = f"""
 WITH {LATER_FOLLOWS}
 SELECT line_no, if(p.dst IS NULL, NULL, p.src) AS src, if(p.src IS NULL, NULL, p.dst) AS dst,

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgeloom.jobs.ranking import LINK_FILE, RANK_FILE
 from edgeloom.plans.workspace import scratch_folder
-from edgeloom.sources.edge_files import write_lines
+from edgeloom.sources import tables
+from edgeloom.sources.edge_files import write_edges, write_lines, write_ranks
 
 
 def output_folder(spark: SparkSession) -> str:
@@ -18,3 +20,11 @@ def export_lines(lines: DataFrame) -> str:
     folder = scratch_folder(lines.sparkSession, "lines").path
     write_lines(lines, folder)
     return folder
+
+
+def export_rank_input(spark: SparkSession, data_dir: str) -> str:
+    """Write every row of the link and starting rank tables as the input of a rank file run, and return its folder."""
+    folder = scratch_folder(spark, "rank-input").path
+    write_edges(tables.link_rows(spark, data_dir), f"{folder}/{LINK_FILE}")
+    write_ranks(tables.start_ranks(spark, data_dir), f"{folder}/{RANK_FILE}")
+    return folder

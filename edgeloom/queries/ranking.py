@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from edgeloom.jobs import ranking
 from edgeloom.jobs.errors import ValidationError
 from edgeloom.operators import influence, pagerank, rank_reports
-from edgeloom.queries.folders import output_folder
+from edgeloom.operators.edges import weighted_edges
+from edgeloom.plans.skew import find_hot_keys
+from edgeloom.queries.folders import export_rank_input, output_folder
 from edgeloom.queries.sql import CLOSED_WALKS, DEGREES, FOLLOWS, LINKS, SIMPLE_FOLLOWS, rank_iterations
 from edgeloom.sources import tables
-from edgeloom.sources.edge_files import write_edges, write_ranks
+from edgeloom.sources.edge_files import read_edges, read_ranks
 from edgeloom.sources.tables import SINK
 
 logger = logging.getLogger(__name__)
@@ -143,10 +145,29 @@ WITH {LINKS}, {rank_iterations(10, alpha=0, sink=SINK, start=_GIVEN_START)} SELE
 
 def pagerank_rank_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten iterations without jumps from a link file and a rank file, each stored as a rank file."""
+    return ranking.rank_from_files(spark, export_rank_input(spark, data_dir), output_folder(spark), on_error="drop")
+
+
+RANK_INPUT_SQL = f"""
+WITH {FOLLOWS},
+pages AS (
+    SELECT id, row_number() OVER (ORDER BY id) AS page, 1 / count(*) OVER () AS start_rank
+    FROM (SELECT src AS id FROM edges UNION SELECT dst FROM edges))
+SELECT x.page AS from_page, coalesce(y.page, {SINK}) AS to_page, x.id AS src, y.id AS dst, count(*) AS copies,
+       x.start_rank
+FROM pages x LEFT JOIN edges ON edges.src = x.id LEFT JOIN pages y ON y.id = edges.dst GROUP BY ALL"""
+
+
+def ranking_input_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawl written as the input of a rank file run: each written link, with its accounts and starting rank."""
     folder = output_folder(spark)
-    write_edges(tables.page_links(spark, data_dir), f"{folder}/input/{ranking.LINK_FILE}")
-    write_ranks(tables.start_ranks(spark, data_dir), f"{folder}/input/{ranking.RANK_FILE}")
-    return ranking.rank_from_files(spark, f"{folder}/input", f"{folder}/ranks")
+    pages = ranking.write_rank_input(tables.follows(spark, data_dir), folder)
+    lines = read_edges(spark, f"{folder}/{ranking.LINK_FILE}")
+    ranks = read_ranks(spark, f"{folder}/{ranking.RANK_FILE}").toDF("page", "start_rank")
+    hot, links = find_hot_keys(lines, "src", "dst"), weighted_edges(lines).toDF("from_page", "to_page", "copies")
+    links = hot.lookup(links, pages.join(ranks, "page").toDF("from_page", "src", "start_rank"), "from_page")
+    links = hot.lookup(links, pages.toDF("to_page", "dst"), "to_page", "left")
+    return links.select("from_page", "to_page", "src", "dst", "copies", "start_rank")
 
 
 RANK_PROBLEMS_SQL = f"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.jobs.maintenance import EdgeTable, FollowerCountTable
+from edgeloom.jobs.maintenance import EdgeTable, FollowerCountTable, publish_follow_history
 from edgeloom.jobs.ranking import RankTable
+from edgeloom.operators import history
 from edgeloom.operators.events import apply_events, edge_changes, triangle_changes
 from edgeloom.queries.folders import output_folder
 from edgeloom.queries.sql import EDGE_CHANGES, rank_iterations
@@ -68,6 +69,52 @@ def pagerank_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.refresh(apply_events(follows, tables.follow_events(spark, data_dir)), iterations=5)
 
 
+_PERIODS = """
+timeline AS (
+    SELECT follower_id AS src, user_id AS dst, NULL AS event_time, NULL AS event_id, true AS is_follow, 0 AS moment
+    FROM follow_edges
+    UNION
+    SELECT follower_id, user_id, event_time, event_id, event_kind = 'follow',
+           dense_rank() OVER (ORDER BY event_time, event_id)
+    FROM follow_events WHERE event_kind IN ('follow', 'unfollow') AND event_time IS NOT NULL),
+flips AS (
+    FROM timeline WHERE src IS NOT NULL AND dst IS NOT NULL
+    QUALIFY is_follow <> lag(is_follow, 1, false) OVER (PARTITION BY src, dst ORDER BY moment)),
+periods AS (
+    SELECT src, dst, ((row_number() OVER pair + 1) // 2)::INT AS period_no, event_time AS valid_from,
+           lead(event_time) OVER pair AS valid_to, event_id, moment AS opened, lead(moment, 1, 1e18) OVER pair AS closed
+    FROM flips WINDOW pair AS (PARTITION BY src, dst ORDER BY moment) QUALIFY is_follow)"""
+
+FOLLOW_PERIODS_SQL = f"WITH {_PERIODS} SELECT src, dst, period_no, valid_from, valid_to FROM periods"
+
+
+def follow_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored periods in which each follow existed, from which the graph can be read as of any time."""
+    follows, events = tables.follows(spark, data_dir), tables.follow_events(spark, data_dir)
+    return publish_follow_history(follows, events, output_folder(spark))
+
+
+FOLLOW_ORIGINS_SQL = f"""
+WITH {_PERIODS},
+spans AS (FROM periods WHERE src <> dst),
+paths AS (
+    SELECT x.src, y.dst, greatest(x.opened, y.opened) AS opened, least(x.closed, y.closed) AS closed
+    FROM spans x JOIN spans y ON y.src = x.dst)
+SELECT event_id, src, dst,
+       EXISTS (FROM spans p WHERE p.src = n.dst AND p.dst = n.src AND n.opened BETWEEN p.opened AND p.closed)
+           AS follows_back,
+       (SELECT count(*) FROM paths p WHERE p.src = n.src AND p.dst = n.dst AND n.opened BETWEEN p.opened AND p.closed)
+           AS via_count,
+       (SELECT count(*) FROM paths p WHERE p.src = n.dst AND p.dst = n.src AND n.opened BETWEEN p.opened AND p.closed)
+           AS triangles_closed
+FROM spans n WHERE opened > 0"""
+
+
+def new_follow_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each new follow, whether it answered a follow, cut short two-hop paths or closed triangles."""
+    return history.new_follow_origins(tables.follows(spark, data_dir), tables.follow_events(spark, data_dir))
+
+
 def _catch_up(table: EdgeTable | FollowerCountTable, spark: SparkSession, data_dir: str) -> DataFrame:
     table.create(tables.follows(spark, data_dir))
     events = tables.follow_events(spark, data_dir)

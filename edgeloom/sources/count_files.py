@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.sources.edge_files import READ_IN_FULL, read_lines
-from edgeloom.sources.filesystem import Folder, new_folder_writer
+from edgeloom.sources.filesystem import Folder, write_folder
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class PlainLayout:
 
     def write(self, counts: DataFrame, path: str) -> None:
         parts = F.lit(self.opening), "key", F.lit(self.separator), "n", F.lit(self.closing)
-        new_folder_writer(counts.select(F.concat(*parts))).text(path)
+        write_folder(counts.select(F.concat(*parts)), path, "text")
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         opening, separator, closing = map(re.escape, (self.opening, self.separator, self.closing))
@@ -42,7 +42,7 @@ class CsvLayout:
     OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
     def write(self, counts: DataFrame, path: str) -> None:
-        new_folder_writer(counts).options(**self.OPTIONS).csv(path)
+        write_folder(counts, path, "csv", **self.OPTIONS)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         rows = spark.read.options(**self.OPTIONS, **READ_IN_FULL).csv(path, schema="key string, n bigint")

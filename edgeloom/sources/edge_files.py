@@ -2,38 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.functions.fields import first_field, parse_id, second_field, unquoted
-from edgeloom.sources.filesystem import new_folder_writer
+from edgeloom.sources.filesystem import write_folder
 
 EDGE_SCHEMA = "src bigint, dst bigint"
 RANK_SCHEMA = "id bigint, rank double"
 ERROR_POLICIES = ("fail", "drop")
+UNREADABLE_LINE = "Unreadable edge line"
 
 # A missing or damaged file must fail a job whatever the session says, or counts come out short.
 READ_IN_FULL = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 # Left to itself, the CSV parser takes unclosed or padded quotes and the digits of other scripts for
 # numbers, and fails on very many fields. So it reads plain ASCII ids and hands other lines back as text.
+# It cannot do without a quote character, and gets one that no ASCII text holds.
 STRICT_CSV = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "unparsed",
-    "quote": "",
+    "quote": "«",
     "encoding": "US-ASCII",
     "maxColumns": "1000000",
 }
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a UTF-8 text file, or of a folder of them, as ``line_text``."""
+    """The lines of a UTF-8 text file, or of a folder of them, as ``line_text``.
+
+    A byte-order mark is dropped at the start of a file. Anywhere else it is part of its line.
+    """
     return _reader(spark).text(path).toDF("line_text")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write ``line_text`` as text files in a new folder."""
-    new_folder_writer(lines.select("line_text")).text(path)
+    write_folder(lines.select("line_text"), path, "text")
 
 
 def parse_edges(lines: DataFrame, on_error: str = "fail") -> DataFrame:
@@ -41,15 +46,8 @@ def parse_edges(lines: DataFrame, on_error: str = "fail") -> DataFrame:
 
     ``on_error`` says whether any other line fails the job or is dropped. Works on streams too.
     """
-    if on_error not in ERROR_POLICIES:
-        raise ValueError(f"on_error must be one of {ERROR_POLICIES}, not {on_error!r}")
     line = F.col("line_text")
-    ids = [parse_id(first_field(line)), parse_id(second_field(line))]
-    if on_error == "fail":
-        failure = F.raise_error(F.concat(F.lit("Unreadable edge line: "), line))
-        ids = [F.coalesce(parsed, failure) for parsed in ids]
-    # Spark moves no filter or pruning below a generator, so every line is checked, and parsed only once.
-    return lines.select(F.stack(F.lit(1), *ids).alias("src", "dst")).dropna()
+    return _readable_edges(lines, [parse_id(first_field(line)), parse_id(second_field(line))], line, on_error)
 
 
 def read_edges(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
@@ -57,21 +55,22 @@ def read_edges(spark: SparkSession, path: str, on_error: str = "fail") -> DataFr
     return parse_edges(read_lines(spark, path), on_error)
 
 
-def read_edges_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_edges_csv(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
     """Edges from CSV files with a declared schema of two 64-bit ids, which may be wrapped in quotes.
 
-    Rows with an unreadable id are dropped and further fields are ignored.
+    ``on_error`` says whether a row with an unreadable id fails the job or is dropped. Further fields
+    are ignored, and blank lines are no rows.
     """
     rows = _reader(spark).options(**STRICT_CSV).csv(path, schema=f"{EDGE_SCHEMA}, unparsed string")
     line = F.col("unparsed")
     src = F.coalesce("src", parse_id(unquoted(first_field(line))))
     dst = F.coalesce("dst", parse_id(unquoted(second_field(line))))
-    return rows.select(src.alias("src"), dst.alias("dst")).dropna()
+    return _readable_edges(rows, [src, dst], F.coalesce(line, _edge_line()), on_error)
 
 
 def as_lines(edges: DataFrame) -> DataFrame:
-    """Edges as ``line_text`` in their shortest spelling, ``src,dst``."""
-    return edges.selectExpr("concat(src, ',', dst) AS line_text")
+    """Edges as ``line_text`` in their shortest spelling, ``src,dst``. A null id is an empty field."""
+    return edges.select(_edge_line().alias("line_text"))
 
 
 def write_edges(edges: DataFrame, path: str) -> None:
@@ -86,7 +85,21 @@ def read_ranks(spark: SparkSession, path: str) -> DataFrame:
 
 def write_ranks(ranks: DataFrame, path: str) -> None:
     """Write ``id,rank`` lines in a new folder, with enough digits to read every rank back exactly."""
-    new_folder_writer(ranks.select("id", "rank")).csv(path)
+    write_folder(ranks.select("id", "rank"), path, "csv")
+
+
+def _edge_line() -> Column:
+    return F.concat_ws("", "src", F.lit(","), "dst")
+
+
+def _readable_edges(rows: DataFrame, ids: list[Column], line: Column, on_error: str) -> DataFrame:
+    if on_error not in ERROR_POLICIES:
+        raise ValueError(f"on_error must be one of {ERROR_POLICIES}, not {on_error!r}")
+    if on_error == "fail":
+        failure = F.raise_error(F.concat(F.lit(f"{UNREADABLE_LINE}: "), line))
+        ids = [F.coalesce(parsed, failure) for parsed in ids]
+    # Spark moves no filter or pruning below a generator, so every line is checked, and parsed only once.
+    return rows.select(F.stack(F.lit(1), *ids).alias("src", "dst")).dropna()
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+# Spark writes to a path as it is spelled, but reads it as a pattern in which these are special.
+PATTERN_CHARACTERS = "*?[]{}\\"
+
+
+class UnusablePathError(ValueError):
+    """What is written to this path could not be read back from it."""
 
 
 @dataclass(frozen=True)
@@ -17,6 +24,10 @@ class Folder:
     spark: SparkSession
     path: str
 
+    def __post_init__(self) -> None:
+        if set(self.path) & set(PATTERN_CHARACTERS):
+            raise UnusablePathError(f"A folder's path may hold none of {PATTERN_CHARACTERS}: {self.path}")
+
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -30,11 +41,11 @@ class Folder:
 
     def children(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
-        return sorted(path.getName() for path in (self / pattern)._matches())
+        return sorted(path.getName() for path in self._matches(pattern))
 
     def complete_children(self) -> list[str]:
         """The sorted names of the subfolders whose write has finished."""
-        return sorted(marker.getParent().getName() for marker in (self / "*" / SUCCESS_MARKER)._matches())
+        return sorted(marker.getParent().getName() for marker in self._matches(f"*/{SUCCESS_MARKER}"))
 
     def require_absent(self) -> None:
         """Fail before any work is done if a job's output would land in an existing folder."""
@@ -50,12 +61,17 @@ class Folder:
         if not filesystem.rename(source, destination):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
-    def _matches(self) -> list[JavaObject]:
-        filesystem, pattern = self._resolve()
-        return [status.getPath() for status in filesystem.globStatus(pattern) or []]
+    def touch(self) -> None:
+        """Create an empty file under this name, with its parents, unless there is one."""
+        filesystem, path = self._resolve()
+        filesystem.createNewFile(path)
+
+    def _matches(self, pattern: str) -> list[JavaObject]:
+        filesystem, path = self._resolve()
+        return [status.getPath() for status in filesystem.globStatus(path.suffix(f"/{pattern}")) or []]
 
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
-        """Hadoop's file system and path objects; PySpark has no interface of its own to them."""
+        """The JVM's file system and path objects; PySpark has no interface of its own to them."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         settings = self.spark._jsparkSession.sessionState().newHadoopConf()
         return path.getFileSystem(settings), path
@@ -69,8 +85,10 @@ class ScratchFolder(Folder):
         filesystem.delete(path, True)
 
 
-def new_folder_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that refuses an existing folder and marks its own as complete at the end."""
-    return rows.write.mode("errorifexists").option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
-    )
+def write_folder(
+    rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = (), **options: str
+) -> None:
+    """Write into a folder that does not exist yet, and mark it as complete even if the session's committer does not."""
+    marker = Folder(rows.sparkSession, path) / SUCCESS_MARKER
+    rows.write.save(path, file_format, "errorifexists", list(partition_by), **options)
+    marker.touch()

@@ -15,3 +15,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def computed_now(summary: DataFrame) -> DataFrame:
+    """A summary with a fixed, small number of rows, no longer tied to the files it was computed from."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from edgeloom.sources.filesystem import Folder, new_folder_writer
+from edgeloom.plans.skew import broadcast_if_small
+from edgeloom.sources.filesystem import Folder, write_folder
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
+# Followed by a version number: the kind of a version that also holds the rows of all from that one on.
+SINCE = "since-"
 UNLABELLED = "_"
 
 
@@ -36,8 +39,9 @@ class StoredTable:
     that is already there is skipped, which makes replays harmless.
 
     With a ``key``, a batch's rows replace all older rows of the same key, and after ``max_changes``
-    batches a new snapshot is written. Without one, batches only add rows. One job at a time may
-    write. Older versions are left for readers that still use them.
+    batches a new snapshot is written. Without one, batches only add rows, and ``max_changes``
+    versions of like age are merged into one, so a row is rewritten logarithmically often. One job
+    at a time may write. Older versions are left for readers that still use them.
     """
 
     def __init__(
@@ -55,6 +59,10 @@ class StoredTable:
     def has_batch(self, batch: str) -> bool:
         return any(version.batch == batch for version in self._versions())
 
+    def last_batch(self) -> str | None:
+        """The label of the newest version, if there is one."""
+        return next((version.batch for version in reversed(self._versions())), None)
+
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written. Later writes do not affect them."""
         live = _live(self._versions())
@@ -66,31 +74,40 @@ class StoredTable:
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows that match ``keys`` in the key columns it has.
 
-        Other rows are dropped before versions are merged, so a small batch shuffles little.
+        Other rows are dropped before versions are merged, so a small batch does not shuffle the table.
         """
         wanted = keys.select(*(name for name in self._key if name in keys.columns)).distinct()
-        return self._newest(_live(self._versions()), wanted)
+        return self._newest(_live(self._versions()), broadcast_if_small(wanted, keys.count()))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._scan(self._write(rows, self._versions(), SNAPSHOT, UNLABELLED))
+        label = UNLABELLED if batch is None else _checked_label(batch)
+        return self._scan(self._write(rows, self._versions(), SNAPSHOT, label))
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         """Add or update ``rows``, unless a batch with this label has been merged before."""
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", batch):
-            raise ValueError(f"A batch label holds only letters, digits, '-' and '_', not {batch!r}")
-        versions = self._versions()
+        batch, versions = _checked_label(batch), self._versions()
         if any(version.batch == batch for version in versions):
             return
         if self._key and len(_live(versions)) > self._max_changes:
             self._write(self._overlay(self.read(), rows.to(self._schema)), versions, SNAPSHOT, batch)
+        elif not self._key and (due := self._due_for_merging(versions)):
+            first = due[0].kind.removeprefix(SINCE) if due[0].kind.startswith(SINCE) else due[0].number
+            self._write(rows.to(self._schema).union(self._scan(*due)), versions, SINCE + first, batch)
         else:
             self._write(rows, versions, CHANGES, batch)
 
+    def _due_for_merging(self, versions: list[Version]) -> list[Version]:
+        """The live versions that the next one takes in, like the digits that roll over in a counter."""
+        number, base, span = len(versions) + 1, max(self._max_changes, 2), 1
+        while number % (span * base) == 0:
+            span *= base
+        return [version for version in _live(versions) if int(version.number) > number - span]
+
     def _write(self, rows: DataFrame, versions: list[Version], kind: str, batch: str) -> Version:
         number = int(versions[-1].number) + 1 if versions else 1
         version = Version(f"{number:010d}", kind, batch, uuid.uuid4().hex[:8])
-        new_folder_writer(rows.to(self._schema)).parquet(self._path(version))
+        write_folder(rows.to(self._schema), self._path(version), "parquet")
         return version
 
     def _versions(self) -> list[Version]:
@@ -117,7 +134,19 @@ class StoredTable:
         return rows.withColumn("_age", age).where("_age = 1").select(*self._schema.names)
 
 
+def _checked_label(batch: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", batch):
+        raise ValueError(f"A batch label holds only letters, digits, '-' and '_', not {batch!r}")
+    return batch
+
+
 def _live(versions: list[Version]) -> list[Version]:
-    """The latest snapshot and the changes after it."""
-    snapshots = [index for index, version in enumerate(versions) if version.kind == SNAPSHOT]
-    return versions[max(snapshots, default=0) :]
+    """The versions that no later one has taken the place of."""
+    live: list[Version] = []
+    for version in versions:
+        if version.kind == SNAPSHOT:
+            live = []
+        elif version.kind.startswith(SINCE):
+            live = [older for older in live if older.number < version.kind.removeprefix(SINCE)]
+        live.append(version)
+    return live

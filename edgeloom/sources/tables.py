@@ -70,10 +70,14 @@ def watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "watch_list").selectExpr("topic", "user_id AS id").dropna()
 
 
+def link_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the link file as ``(src, dst)``, null ids included."""
+    return read_table(spark, data_dir, "page_links").selectExpr("from_page AS src", "to_page AS dst")
+
+
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between pages as edges. Links that start at the sink are no links."""
-    links = read_table(spark, data_dir, "page_links").selectExpr("from_page AS src", "to_page AS dst")
-    return links.where(f"src <> {SINK} AND dst IS NOT NULL")
+    return link_rows(spark, data_dir).where(f"src <> {SINK} AND dst IS NOT NULL")
 
 
 def start_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from edgeloom.operators.degrees import degrees, follower_count
 from edgeloom.operators.edges import as_edges, simple_edges
 from edgeloom.operators.events import triangle_changes
+from edgeloom.plans.skew import broadcast_if_small
 from edgeloom.plans.workspace import Workspace
 from edgeloom.sources.edge_files import EDGE_SCHEMA
 from edgeloom.sources.literals import literal_rows
@@ -75,7 +76,10 @@ class PathCountStream(RunningTotalStream):
 
 
 class TriangleCountStream(RunningTotalStream):
-    """Keeps the distinct ``(edges, triangles)`` current, searching only around each batch's new edges."""
+    """Keeps the distinct ``(edges, triangles)`` current, searching only around each batch's new edges.
+
+    For a batch that is small enough to broadcast, the stored edges are scanned but not shuffled.
+    """
 
     SCHEMA = EDGE_SCHEMA
     MEASURE = "triangles"
@@ -83,7 +87,9 @@ class TriangleCountStream(RunningTotalStream):
     def write(self, rows: DataFrame, batch: str) -> None:
         with Workspace(self.spark, "triangle-stream") as work:
             known = self.table.read()
-            new, new_count = work.store_counted(simple_edges(rows).join(known, ["src", "dst"], "left_anti"))
+            arrived, count = work.store_counted(simple_edges(rows))
+            repeated = known.join(broadcast_if_small(arrived, count), ["src", "dst"], "left_semi")
+            new, new_count = work.store_counted(arrived.join(repeated, ["src", "dst"], "left_anti"))
             changes = known.withColumn("before", F.lit(True)).unionByName(new.withColumn("before", F.lit(False)))
             found = triangle_changes(changes.withColumn("after", F.lit(True)), triangles_before=0).first()
             self.add_to_totals(new_count, found.created, batch)

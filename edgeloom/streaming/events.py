@@ -10,6 +10,7 @@ from edgeloom.plans.workspace import Workspace
 from edgeloom.sources.stored_table import StoredTable
 from edgeloom.streaming.job import StreamJob
 
+SECONDS_PER_HOUR = 3600
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 # Days since 1970 in UTC, whatever the session's time zone.
@@ -87,19 +88,41 @@ class TimedFollowStream(StreamJob):
 
 
 class TrendingStream(TimedFollowStream):
-    """Finds the sliding windows in which an account drew many different new followers."""
+    """Finds the sliding windows in which an account drew many different new followers.
+
+    The state has one row for each follower, account and hour. A batch counts anew the windows that
+    it touches, from the stored rows of their hours.
+    """
 
     SCHEMA = "id bigint, window_start timestamp, new_followers bigint"
     KEY = ("id", "window_start")
-    WINDOW, SLIDE = "6 hours", "1 hour"
+    OUTPUT_MODE = "append"
+    WINDOW_HOURS = 6
     MIN_FOLLOWERS = 10
 
+    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None) -> None:
+        super().__init__(spark, folder, max_lateness)
+        self._hours = StoredTable(spark, f"{folder}/hours", "id bigint, hour bigint, src bigint", ["id", "hour", "src"])
+
     def transform(self, stream: DataFrame) -> DataFrame:
         follows = self.follows(stream).where("src <> dst")
-        sightings = follows.select("dst", "src", F.window("event_time", self.WINDOW, self.SLIDE)).dropDuplicates()
-        # Counts only grow, so a window that has been reported never has to be taken back.
-        counts = sightings.groupBy("dst", "window").count().where(F.col("count") >= self.MIN_FOLLOWERS)
-        return counts.selectExpr("dst AS id", "window.start AS window_start", "count AS new_followers")
+        sightings = follows.select("dst", "src", F.window("event_time", "1 hour")).dropDuplicates()
+        return sightings.selectExpr("dst AS id", f"unix_seconds(window.start) div {SECONDS_PER_HOUR} AS hour", "src")
+
+    def write(self, rows: DataFrame, batch: str) -> None:
+        reach = self.WINDOW_HOURS - 1
+        windows_around = f"explode(sequence(hour - {reach}, hour)) AS start"
+        with Workspace(self.spark, "trending") as work:
+            added = work.store(rows)
+            self._hours.merge(added, batch)
+            touched = work.store(added.selectExpr("id", windows_around).distinct())
+            hours = touched.selectExpr("id", f"explode(sequence(start, start + {reach})) AS hour").distinct()
+            seen = self._hours.lookup(hours).selectExpr("id", "src", windows_around)
+            counts = seen.groupBy("id", "start").agg(F.count_distinct("src").alias("new_followers"))
+            # Counts only grow, so a window that has been reported never has to be taken back.
+            found = counts.where(F.col("new_followers") >= self.MIN_FOLLOWERS).join(touched, ["id", "start"])
+            window_start = F.timestamp_seconds(F.col("start") * SECONDS_PER_HOUR)
+            self.table.merge(found.withColumn("window_start", window_start), batch)
 
 
 class FollowBackStream(TimedFollowStream):

@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from edgeloom.sources.stored_table import StoredTable
 
+# State that accepts any lateness grows with the log, so it belongs on the executors' disks and not in their heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query that keeps the table ``<folder>/table`` current.
@@ -42,14 +54,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"1 minute"``, or else until the input is used up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return (
-            self.transform(stream)
-            .writeStream.outputMode(self.OUTPUT_MODE)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._on_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        with _state_on_disk(stream.sparkSession):
+            return (
+                self.transform(stream)
+                .writeStream.outputMode(self.OUTPUT_MODE)
+                .option("checkpointLocation", f"{self.folder}/checkpoint")
+                .foreachBatch(self._on_batch)
+                .trigger(**trigger)
+                .start()
+            )
 
     def drain(self, stream: DataFrame) -> None:
         """Take in everything that has arrived since the last run, then stop."""
@@ -62,3 +75,17 @@ class StreamJob(ABC):
             rows.write.format("noop").mode("append").save()
         else:
             self.write(rows, batch)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state store settings that the session leaves open, while a starting query copies them."""
+    with _STARTING:
+        unset = [key for key in STATE_ON_DISK if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, STATE_ON_DISK[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from edgeloom.plans.partitioning import partitions_for, with_shuffle_partitions
 from edgeloom.sources.edge_files import READ_IN_FULL
-from edgeloom.sources.filesystem import Folder, new_folder_writer
+from edgeloom.sources.filesystem import Folder, write_folder
 from edgeloom.streaming.job import StreamJob
 
 DELIVERIES = 3
@@ -46,7 +46,7 @@ def replay(job: StreamJob, rows: DataFrame, parse_lines: Callable[[DataFrame], D
     when run on a schedule.
     """
     staging, inbox = Folder(job.spark, job.folder) / "staging", Folder(job.spark, job.folder) / "inbox"
-    new_folder_writer(rows).partitionBy("delivery").save(staging.path, "parquet" if parse_lines is None else "text")
+    write_folder(rows, staging.path, "parquet" if parse_lines is None else "text", partition_by=["delivery"])
     # A stream keeps a state store per shuffle partition, and each is written to in every batch.
     session = with_shuffle_partitions(job.spark, partitions_for(rows))
     for number in sorted(int(name.removeprefix("delivery=")) for name in staging.children("delivery=*")):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import combinations, product
+from itertools import combinations, groupby, islice, product
 
 from tests.support import Edge
 
@@ -105,6 +105,18 @@ def core_numbers(edges: list[Edge]) -> dict[int, int]:
     return cores
 
 
+def truss_numbers(edges: list[Edge]) -> list[tuple[int, int, int, int]]:
+    left = {(min(edge), max(edge)) for edge in edges if edge[0] != edge[1]}
+    whole, truss, rows = neighbours(list(left)), 2, []
+    while left:
+        around = neighbours(list(left))
+        loose = {(low, high) for low, high in left if len(around[low] & around[high]) <= truss - 2}
+        rows += [(low, high, len(whole[low] & whole[high]), truss) for low, high in loose]
+        left -= loose
+        truss += not loose
+    return sorted(rows)
+
+
 def modularity(edges: list[Edge], community: dict[int, int]) -> float:
     volume, inside = Counter(), 0
     for account, others in neighbours(edges).items():
@@ -133,6 +145,24 @@ def accounts_between(edges: list[Edge]) -> Counter[Edge]:
     return Counter((a, c) for a in list(forward) for b in forward[a] for c in forward[b] if a != c)
 
 
+def follow_suggestions(edges: list[Edge], k: int) -> list[tuple]:
+    between, direct = accounts_between(edges), set(edges)
+    ranked = sorted((src, -count, dst) for (src, dst), count in between.items() if (src, dst) not in direct)
+    return [
+        (src, position, dst, -negated)
+        for src, candidates in groupby(ranked, key=lambda candidate: candidate[0])
+        for position, (_, negated, dst) in enumerate(islice(candidates, k), start=1)
+    ]
+
+
+def two_hop_audiences(edges: list[Edge]) -> list[tuple]:
+    direct = followers(edges)
+    return sorted(
+        (account, len(own), len(own.union(*(direct.get(follower, ()) for follower in own)) - {account}))
+        for account, own in direct.items()
+    )
+
+
 def overlaps(sets: dict[int, set[int]]) -> Iterator[tuple[int, int, int, float]]:
     """Each pair of ids, lower first, with the size of their intersection and their Jaccard index."""
     for low, high in combinations(sorted(sets), 2):

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import random
-from collections.abc import Iterable
+import tempfile
+from collections.abc import Callable, Iterable
 from pathlib import Path
 from typing import Any
 
@@ -13,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from edgeloom.plans.workspace import shared_folder
 from edgeloom.sources.edge_files import EDGE_SCHEMA
 from edgeloom.sources.literals import literal_rows
 from tests.awkward_tables import COLUMNS
@@ -72,6 +75,31 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scratch_entries(spark: SparkSession) -> set[Path]:
+    """The tables and checkpoints that lie in the shared folder."""
+    return set(Path(shared_folder(spark).path).glob("*/*"))
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that the jobs of an action write to shuffles, from an event log that is kept meanwhile."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        uri = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), uri, settings)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        tasks = (json.loads(line).get("Task Metrics") for line in Path(folder, "events").read_text().splitlines())
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks if task)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")

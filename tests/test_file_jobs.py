@@ -13,7 +13,7 @@ from edgeloom.cli import main
 from edgeloom.jobs import triangles
 from edgeloom.sources.edge_files import RANK_SCHEMA, read_edges, read_edges_csv, read_ranks, write_ranks
 from edgeloom.sources.literals import literal_rows
-from tests.support import data_files, mapping, text_folder, tuples, written_lines
+from tests.support import data_files, mapping, scratch_entries, text_folder, tuples, written_lines
 
 # Four copies of an edge on a cycle, and a self-follow beside a mutual follow.
 MIXED = ["1,2"] * 4 + ["2,3", "3,1", "4,4", "4,5", "5,4"]
@@ -82,6 +82,32 @@ def test_a_bad_line_fails_the_job_by_default(run, tmp_path):
     assert written_lines(tmp_path / "out") == []
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "triangles-two-stage {links} {out}",
+        "triangles-closed-walks {links}",
+        "rank-files {folder} {out}/ranks --iterations 1",
+        "rank-resumably {links} {out} --iterations 1",
+        "rank-strictly {folder} {out}",
+        "create-table edges {links} {out}",
+    ],
+)
+def test_an_unreadable_link_stops_a_job_unless_it_may_be_dropped(spark, tmp_path, command):
+    links = text_folder(tmp_path / "in" / "edges.txt", ["1,2", "2,1", "2;1"])
+    text_folder(tmp_path / "in" / "pagerank.txt", ["1,0.5", "2,0.5"])
+    arguments = command.format(links=links, folder=tmp_path / "in", out=tmp_path / "out").split()
+    with pytest.raises(PySparkException, match="Unreadable edge line: 2;1"):
+        main(arguments)
+    assert not list(tmp_path.glob("out/**/_SUCCESS"))
+    assert main([*arguments, "--on-error", "drop"]) == 0
+
+
+def test_an_output_path_that_would_be_read_as_a_pattern_is_refused(spark, tmp_path):
+    assert main(["follower-count-tsv", text_folder(tmp_path / "in", MIXED), str(tmp_path / "out[1]")]) == 1
+    assert not (tmp_path / "out[1]").exists()
+
+
 def test_a_cap_does_not_hide_bad_lines(spark, tmp_path):
     with pytest.raises(PySparkException, match="Unreadable edge line"):
         triangles.triangles_no_return(spark, text_folder(tmp_path / "in", [*MIXED, "900,x"]), max_id=10)
@@ -89,9 +115,10 @@ def test_a_cap_does_not_hide_bad_lines(spark, tmp_path):
 
 def test_text_and_csv_readers_differ_only_in_quotes(spark, tmp_path):
     # Deliberately malformed lines, made up for this test.
-    folder = text_folder(tmp_path / "in", ["+1,002", "3,4,x", '"5","6"', " 7,8", "7,8 ", "9,٢", "9,1.0", "9", ""])
+    unreadable = [" 7,8", "7,8 ", "9,٢", "9,1.0", "9", "", "\x003\x00,4", "«3«,4"]
+    folder = text_folder(tmp_path / "in", ["+1,002", "3,4,x", '"5","6"', *unreadable])
     assert tuples(read_edges(spark, folder, on_error="drop")) == [(1, 2), (3, 4)]
-    assert tuples(read_edges_csv(spark, folder)) == [(1, 2), (3, 4), (5, 6)]
+    assert tuples(read_edges_csv(spark, folder, on_error="drop")) == [(1, 2), (3, 4), (5, 6)]
 
 
 def test_triangle_totals_are_printed_or_logged(spark, tmp_path, capsys, caplog):
@@ -127,6 +154,23 @@ def test_only_a_complete_first_stage_is_reused(spark, tmp_path, complete, expect
     assert tuples(result) == [expected]
 
 
+def test_a_stage_from_another_cap_or_input_is_refused(spark, tmp_path):
+    edges, output = text_folder(tmp_path / "in", MIXED), str(tmp_path / "out")
+    assert main(["triangles-two-stage", edges, output, "--max-id", "4"]) == 0
+    assert main(["triangles-two-stage", edges, output]) == 1
+    other_edges = text_folder(tmp_path / "other", ["2,1", *MIXED[1:]])
+    assert main(["triangles-two-stage", other_edges, output, "--max-id", "4"]) == 1
+    assert main(["triangles-two-stage", text_folder(tmp_path / "reordered", MIXED[::-1]), output, "--max-id", "4"]) == 0
+    assert written_lines(tmp_path / "out" / "final") == ["Total,4"]
+
+
+def test_triangle_jobs_leave_no_scratch_files(spark, tmp_path):
+    folder, before = text_folder(tmp_path / "in", MIXED), scratch_entries(spark)
+    triangles.triangles_no_return(spark, folder)
+    triangles.triangles_two_stage(spark, folder, str(tmp_path / "out"))
+    assert scratch_entries(spark) == before
+
+
 def test_rank_files_lose_no_precision(spark, tmp_path):
     ranks = [(1, 1e-6), (2, 0.1 + 0.2), (3, 5e-324), (4, 1 / 3e9)]
     write_ranks(literal_rows(spark, ranks, RANK_SCHEMA), str(tmp_path / "ranks"))

@@ -59,6 +59,7 @@ SQL = {
     files.triangles_no_return_job: files.RAW_NO_RETURN_TRIANGLES_SQL,
     files.triangles_closed_walks_job: files.CSV_WALK_TRIANGLES_SQL,
     files.triangles_set_lookup_job: files.RAW_SET_LOOKUP_TRIANGLES_SQL,
+    files.unreadable_line_stop_job: files.STRICT_RUNS_SQL,
     files.edge_file_ingest: files.LINE_OUTCOMES_SQL,
     files.edge_file_validation: files.LINE_FINDINGS_SQL,
     ranking.pagerank_graph: ranking.ACCOUNT_RANKS_SQL,
@@ -72,6 +73,7 @@ SQL = {
     ranking.pagerank_history: ranking.RANK_HISTORY_SQL,
     ranking.pagerank_one_step: ranking.ONE_STEP_SQL,
     ranking.pagerank_rank_file_job: ranking.RANKS_FROM_FILE_SQL,
+    ranking.ranking_input_job: ranking.RANK_INPUT_SQL,
     ranking.rank_file_validation: ranking.RANK_PROBLEMS_SQL,
     ranking.pagerank_by_topic: ranking.TOPIC_RANKS_SQL,
     ranking.hubs_and_authorities: ranking.HUBS_AND_AUTHORITIES_SQL,
@@ -79,6 +81,8 @@ SQL = {
     updates.follower_count_upsert: updates.FOLLOWER_CHANGES_SQL,
     updates.triangle_count_update: updates.TRIANGLE_CHANGES_SQL,
     updates.pagerank_refresh: updates.REFRESHED_RANKS_SQL,
+    updates.follow_history_job: updates.FOLLOW_PERIODS_SQL,
+    updates.new_follow_origins: updates.FOLLOW_ORIGINS_SQL,
     streams.stream_follower_count: streams.RAW_FOLLOWER_COUNT_SQL,
     streams.stream_path_count: streams.EDGE_AND_PATH_TOTALS_SQL,
     streams.stream_triangle_count: streams.EDGE_AND_TRIANGLE_TOTALS_SQL,

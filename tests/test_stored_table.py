@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
+from edgeloom.sources.filesystem import UnusablePathError
 from edgeloom.sources.literals import literal_rows
 from edgeloom.sources.stored_table import StoredTable
 from tests.support import tuples
@@ -31,6 +32,20 @@ def test_without_a_key_each_batch_is_added_once(spark, rows, tmp_path):
     assert tuples(table.read()) == [(1, "one"), (1, "two")]
 
 
+def test_a_table_without_a_key_is_compacted_and_loses_nothing(spark, rows, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, max_changes=3)
+    for number in range(1, 20):
+        table.merge(rows((number, "row")), f"batch-{number}")
+        table.merge(rows((0, "replayed")), "batch-1")
+        assert tuples(table.read()) == [(earlier, "row") for earlier in range(1, number + 1)]
+        assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 5
+
+
+def test_a_folder_that_would_be_read_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(UnusablePathError):
+        StoredTable(spark, str(tmp_path / "crawl[1]"), SCHEMA)
+
+
 def test_a_batch_replaces_all_rows_of_its_keys_also_across_snapshots(spark, rows, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA, key=["id"], max_changes=2)
     table.merge(rows((1, "a"), (1, "b"), (2, "c")), "start")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ from edgeloom.sources.tables import EVENT_SCHEMA
 from edgeloom.streaming import edges, events
 from edgeloom.streaming.replay import replay, watch_parquet
 from tests.awkward_tables import START
-from tests.support import assert_same_table, run_sql, text_folder, tuples
+from tests.support import assert_same_table, edge_frame, run_sql, scratch_entries, shuffled_rows, text_folder, tuples
 
 
 def crash_before_commit(folder: Path, lose_main_table: bool) -> None:
@@ -83,6 +84,27 @@ def test_replaying_a_small_table_keeps_few_state_stores(spark, tmp_path):
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path):
+    before, rows = spark.conf.getAll, edge_frame(spark, [(1, 2)]).withColumn("delivery", F.lit(0))
+    replay(edges.FollowerCountStream(spark, str(tmp_path)), rows)
+    assert list(tmp_path.glob("checkpoint/state/0/*/1.changelog"))
+    assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(("job_type", "total"), [(edges.TriangleCountStream, 3), (edges.PathCountStream, 200_005)])
+def test_tiny_batches_neither_shuffle_the_stored_graph_nor_leave_scratch_files(spark, tmp_path, job_type, total):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    job = job_type(session, str(tmp_path))
+    job.write(session.range(200_000).selectExpr("id AS src", "id + 1 AS dst"), "history")
+    before = scratch_entries(session)
+    for start in (10, 20, 30):
+        batch = partial(job.write, edge_frame(session, [(start + 2, start)]), f"batch-{start}")
+        assert 0 < shuffled_rows(session, batch) < 100
+    assert scratch_entries(session) == before
+    assert tuples(job.result()) == [(200_003, total)]
+
+
 def test_events_over_a_day_late_go_to_the_side_output(spark, tmp_path):
     delays = {1: timedelta(days=1), 2: timedelta(days=1, microseconds=1)}
     rows = [(number, number, 9, "follow", START, START + delay, 0) for number, delay in delays.items()] * 2

@@ -13,6 +13,7 @@ from edgeloom.operators.distances import chain_ends, hops_to_targets
 from edgeloom.operators.modularity import modularity, modularity_communities
 from edgeloom.operators.similarity import similar_accounts
 from edgeloom.operators.strong_components import strong_components
+from edgeloom.operators.trusses import truss_numbers
 from edgeloom.sources.literals import literal_rows
 from tests import brute_force
 from tests.support import edge_frame, mapping, random_edges, shuffled_chain, tuples
@@ -87,6 +88,12 @@ def test_planted_communities_are_found(spark):
     assert modularity(frame, found).first().modularity == pytest.approx(brute_force.modularity(edges, community))
 
 
+def test_truss_numbers(strained):
+    clique = [(one, other) for one in range(-8, 0) for other in range(-8, one)]
+    edges = random_edges(seed=16, accounts=40, count=260) + clique + STAR + [(leaf, 1) for leaf, _ in STAR] + EXTREMES
+    assert tuples(truss_numbers(edge_frame(strained, edges))) == brute_force.truss_numbers(edges)
+
+
 @pytest.mark.parametrize("min_common", [1, 2, 3])
 def test_similar_accounts_stay_exact_with_mass_followers(strained, min_common):
     draw = random.Random(9)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.cli import main
-from edgeloom.jobs.errors import ValidationError
+from edgeloom.jobs.errors import DifferentRunError, ValidationError
 from edgeloom.jobs.ingest import EdgeLoader
 from edgeloom.jobs.maintenance import EdgeTable, FollowerCountTable
 from edgeloom.jobs.ranking import RankTable, ResumableRanking, rank_report, rank_strictly
@@ -70,6 +70,15 @@ def test_resuming_skips_finished_iterations_and_ignores_a_half_written_one(spark
         resumed.run(edge_frame(spark, [*edges, (1, 99)]), iterations=5)
 
 
+@pytest.mark.parametrize(("last_edge", "options"), [((1, 3), {"alpha": 0.9}), ((1, 3), {"sink": 9}), ((3, 2), {})])
+def test_a_run_is_not_resumed_with_other_settings_or_edges(spark, tmp_path, last_edge, options):
+    ranking, cycle = ResumableRanking(spark, str(tmp_path)), [(1, 2), (2, 3), (3, 1)]
+    ranking.run(edge_frame(spark, [*cycle, (1, 3)]), iterations=1)
+    with pytest.raises(DifferentRunError):
+        ranking.run(edge_frame(spark, [*cycle, last_edge]), iterations=2, **options)
+    assert ranking.finished_iterations() == 1
+
+
 def test_a_refresh_replaces_the_stored_ranks(spark, tmp_path):
     table = RankTable(spark, str(tmp_path))
     table.publish(edge_frame(spark, [(1, 2), (2, 1)]), iterations=1)
@@ -89,13 +98,18 @@ def test_the_edge_table_does_not_depend_on_the_order_or_repetition_of_batches(sp
     assert_same_table(table.read().toArrow(), run_sql(CURRENT_EDGES_SQL, awkward_dir))
 
 
-def test_counts_survive_a_stop_between_their_two_writes_and_a_replay(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("unwritten", "labels"),
+    [(["edges"], ["march", "march-again"]), (["edges"], ["other"]), (["edges", "counts"], ["other"])],
+)
+def test_counts_survive_a_stop_between_their_writes_and_a_replay(spark, awkward_dir, tmp_path, unwritten, labels):
     table, events = FollowerCountTable(spark, str(tmp_path)), tables.follow_events(spark, awkward_dir)
     table.create(tables.follows(spark, awkward_dir))
     table.merge_events(events, "march")
-    next(tmp_path.glob("edges/*.march.*/_SUCCESS")).unlink()
-    table.merge_events(events, "march")
-    table.merge_events(events, "march-again")
+    for name in unwritten:
+        next(tmp_path.glob(f"{name}/*.march.*/_SUCCESS")).unlink()
+    for label in labels:
+        table.merge_events(events, label)
     assert_same_table(table.read().toArrow(), run_sql(FOLLOWER_CHANGES_SQL, awkward_dir))
 
 

@@ -7,6 +7,7 @@ import pytest
 from edgeloom.operators.events import triangle_changes
 from edgeloom.operators.triangle_search import STRATEGIES, TriangleSearch
 from edgeloom.operators.triangles import MODES, id_cap_sweep, triangle_count
+from edgeloom.plans.workspace import Workspace
 from edgeloom.sources.literals import literal_rows
 from tests import brute_force
 from tests.support import edge_frame, physical_plan, random_edges, tuples
@@ -44,18 +45,33 @@ def test_every_strategy_matches_brute_force(spark, strategy, mode):
     assert counted.first().triangles == brute_force.triangle_sums(edges)[mode] // 3
 
 
-@pytest.mark.parametrize(
-    ("strategy", "join"),
-    [("merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin"), ("adjacency", "BroadcastHashJoin")],
-)
-def test_the_requested_join_is_used(spark, strategy, join):
-    assert join in physical_plan(TriangleSearch(edge_frame(spark, PARALLEL), strategy=strategy).triples())
+def closing_plan(session, strategy):
+    with Workspace(session, "plan") as work:
+        return physical_plan(TriangleSearch(edge_frame(session, PARALLEL), work, strategy=strategy).triples())
 
 
-def test_a_graph_beyond_the_limit_is_not_broadcast(strained):
-    counted = triangle_count(edge_frame(strained, PARALLEL + LOOP), strategy="adjacency")
-    assert "Broadcast" not in physical_plan(counted)
-    assert counted.first().triangles == 5
+@pytest.mark.parametrize(
+    ("strategy", "join", "intersects_lists"),
+    [
+        ("auto", "SortMergeJoin", True),
+        ("merge", "SortMergeJoin", True),
+        ("shuffle_hash", "ShuffledHashJoin", True),
+        ("broadcast", "BroadcastHashJoin", False),
+        ("adjacency", "BroadcastHashJoin", True),
+    ],
+)
+def test_the_requested_join_is_used(spark, strategy, join, intersects_lists):
+    session = spark.newSession()
+    if strategy != "merge":
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = closing_plan(session, strategy)
+    assert join in plan and ("array_intersect" in plan) == intersects_lists
+
+
+@pytest.mark.parametrize("strategy", ["broadcast", "adjacency"])
+def test_a_graph_beyond_the_limit_is_not_broadcast(strained, strategy):
+    assert "Broadcast" not in closing_plan(strained, strategy)
+    assert triangle_count(edge_frame(strained, PARALLEL + LOOP), strategy=strategy).first().triangles == 5
 
 
 def test_a_hub_with_ten_billion_paths_is_no_obstacle(spark):
