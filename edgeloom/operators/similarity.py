@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.operators.cohorts import form_cohorts, shared_hubs
+from edgeloom.operators.cohorts import best_overall, best_partners, form_cohorts, shared_hubs
 from edgeloom.operators.edges import simple_edges
 from edgeloom.plans.ordering import top_rows_per_key
-from edgeloom.plans.skew import HotKeys, fan_out_join, find_fan_out, find_hot_keys, lookup
+from edgeloom.plans.skew import HotKeys, find_fan_out, find_hot_keys, lookup
 from edgeloom.plans.workspace import Workspace, materialize
 
 
@@ -60,12 +62,18 @@ def _best_in_cohorts(cohorts: DataFrame, k: int, min_common: int) -> DataFrame:
     followers are the most similar, and any further common follower only helps. So only each cohort's
     ``k + 1`` smallest members can be among anybody's ``k`` best on these grounds.
     """
-    # Lists that share min_common marks still share one after each drops its min_common - 1 heaviest.
-    probe = F.expr(f"explode(slice(marks, {min_common}, size(marks))) AS probe")
-    askers = cohorts.where("id = cohort").select("cohort", "marks", probe)
-    smallest = top_rows_per_key(cohorts, "cohort", k + 1, "size", "id").select("id", "size", "marks", probe)
-    offers = fan_out_join(askers, smallest.toDF("other", "other_size", "other_marks", "probe"), "probe")
-    offers = offers.select("cohort", "other", "other_size", shared_hubs("marks", "other_marks").alias("common"))
-    offers = top_rows_per_key(offers.distinct(), ["cohort", "common"], k + 1, "other_size", "other")
-    offered = lookup(cohorts.drop("marks"), offers, "cohort").where("id <> other")
+
+    def jaccard(askers: pa.Table, offers: pa.Table, common: np.ndarray) -> np.ndarray:
+        sizes = askers["size"].to_numpy()[:, None] + offers["size"].to_numpy()
+        return np.where(common >= min_common, common / (sizes - common), 0)
+
+    eligible = cohorts.where(f"size(marks) >= {min_common}")
+    # Accounts of one cohort and size have the same partners, so the first asks for all of them.
+    askers = materialize(eligible.groupBy("cohort", "marks", "size").agg(F.min("id").alias("asker")), "askers")
+    smallest = top_rows_per_key(eligible, "cohort", k + 1, "size", "id").selectExpr("id AS other", "size", "marks")
+    offers = best_partners(askers.withColumn("depth", F.lit(k + 1).cast("bigint")), smallest, jaccard)
+    offers = lookup(best_overall(offers, k + 1), eligible.selectExpr("id AS other", "size AS other_size"), "other")
+    offers = offers.join(askers.selectExpr("asker", "xxhash64(cohort, size) AS kind", "cohort AS asked"), "asker")
+    offered = lookup(eligible.selectExpr("id", "size", "cohort", "xxhash64(cohort, size) AS kind"), offers, "kind")
+    offered = offered.where("cohort = asked AND id <> other")
     return offered.selectExpr("id", "other", "size + other_size AS sizes", "common")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import groupby, islice
 
 import pytest
 
@@ -83,18 +82,10 @@ def test_suggestions_and_audiences_stay_exact_around_hubs(strained, monkeypatch)
     edges = random_edges(seed=15, accounts=120, count=600)
     for hub in (2, 3, 5):
         edges += [edge for other in range(0, 120, hub) for edge in ((other, hub), (hub, other + hub % 2))]
-    frame, between, direct = edge_frame(strained, edges), brute_force.accounts_between(edges), set(edges)
-
-    ranked = sorted((src, -count, dst) for (src, dst), count in between.items() if (src, dst) not in direct)
-    assert tuples(two_hop_reach.follow_suggestions(frame, k=3, hub_degree=15)) == [
-        (src, position, dst, -negated)
-        for src, candidates in groupby(ranked, key=lambda candidate: candidate[0])
-        for position, (_, negated, dst) in enumerate(islice(candidates, 3), start=1)
-    ]
-    assert tuples(two_hop_reach.two_hop_audience(frame, hub_degree=15)) == sorted(
-        (account, len(followers), len(followers | {src for src, dst in between if dst == account}))
-        for account, followers in brute_force.followers(edges).items()
-    )
+    frame = edge_frame(strained, edges)
+    suggested = two_hop_reach.follow_suggestions(frame, k=3, hub_degree=15)
+    assert tuples(suggested) == brute_force.follow_suggestions(edges, 3)
+    assert tuples(two_hop_reach.two_hop_audience(frame, hub_degree=15)) == brute_force.two_hop_audiences(edges)
 
 
 def test_a_hub_that_follows_everybody_back_is_not_expanded(spark):
