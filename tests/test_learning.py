@@ -118,3 +118,14 @@ def test_suggestions_recover_more_held_out_follows_than_popularity(spark, medium
     recovered = [(src, dst) for src, dst in unseen if dst in suggested[src]]
     assert len(recovered) > 1.5 * by_popularity
     assert any(all(dst not in followed[friend] for friend in followed[src]) for src, dst in recovered)
+
+
+def test_accounts_that_follow_all_the_popular_ones_still_get_suggestions(strained):
+    edges = [(follower, star) for follower in range(100, 400) for star in range(25)]
+    suggested = tuples(learned_suggestions(edge_frame(strained, edges)).select("id", "suggested_id"))
+    assert Counter(account for account, _ in set(suggested) - set(edges)) == dict.fromkeys(brute_force.ids(edges), 10)
+
+
+def test_suggestions_around_a_hub_do_not_list_its_paths(spark):
+    star = spark.range(1, 50_001).selectExpr("stack(2, 0L, id, id, 0L) AS (src, dst)")
+    assert tuples(learned_suggestions(star).groupBy("position").count()) == [(place, 50_000) for place in range(1, 11)]
