@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,68 +13,83 @@ from edgeloom.functions.vectors import summed, vector
 from edgeloom.operators.edges import accounts, reverse_edges, simple_edges
 from edgeloom.plans.ordering import top_rows
 from edgeloom.plans.routing import EdgeRouter
-from edgeloom.plans.workspace import Workspace, materialize
+from edgeloom.plans.workspace import Workspace
 
-# Which pivots have reached an account is kept in the bits of one bigint.
-MAX_PIVOTS = 63
+# Pivots are searched from in batches, and which of a batch have reached an account is kept in one bigint.
+BATCH_PIVOTS = 63
+# The frontiers of this many hops are summed up into one table of what has been reached.
+HOPS_PER_SUMMARY = 8
 SEARCH_KEY = ["forward", "id"]
 
 
-def approx_betweenness(edges: DataFrame, pivots: int = 24, seed: int = 0) -> DataFrame:
+def approx_betweenness(edges: DataFrame, error: float = 0.1, seed: int = 0) -> DataFrame:
     """``(id, betweenness)``: of the shortest paths between connected ordered pairs, the share through ``id``.
 
-    Shortest paths are counted from and to a random sample of ``pivots`` accounts, all in the same
-    passes, with one array slot per pivot (Brandes, 2001). A path credits an account by how far it
+    Shortest paths are counted from and to a random sample of 1 / ``error``² pivot accounts, which
+    gives a share b a standard error of about ``error`` * sqrt(b) or less. A batch of pivots shares
+    its passes, with one array slot each (Brandes, 2001). A path credits an account by how far it
     lies from the pivot, so that a pivot's neighbours are not overrated; the two directions together
     make the credit whole (Geisberger, Sanders and Schultes, 2008). With every account as a pivot
     the result is exact. Repeats and self-follows are ignored.
     """
-    if not 1 <= pivots <= MAX_PIVOTS:
-        raise ValueError(f"pivots must lie between 1 and {MAX_PIVOTS}, not {pivots}")
+    if error <= 0:
+        raise ValueError(f"error must be positive, not {error}")
     with Workspace(edges.sparkSession, "betweenness") as work:
         follows = work.store(simple_edges(edges))
-        everyone = work.store(accounts(follows))
-        search = _Search(follows, pivots, work)
-        levels, connected_pairs = search.outward(top_rows(everyone, pivots, scramble("id", seed=seed)))
-        credited = reduce(DataFrame.unionByName, search.inward(levels), everyone.selectExpr("id", "0D AS credit"))
-        share = F.least(F.sum("credit") * 2 / max(connected_pairs, 1), F.lit(1.0))
-        return materialize(credited.groupBy("id").agg(share.alias("betweenness")), "betweenness")
+        credits = work.store(accounts(follows).selectExpr("id", "0D AS credit"))
+        pivots, count = work.store_counted(top_rows(credits, max(round(error**-2), 1), scramble("id", seed=seed)))
+        routers = EdgeRouter(follows, work), EdgeRouter(reverse_edges(follows), work)
+        batches, connected_pairs = math.ceil(count / BATCH_PIVOTS), 0
+        for batch in range(batches):
+            chosen = pivots.where(f"position % {batches} = {batch}")
+            with Workspace(work.spark, "pivots") as passes:
+                search = _Search(*routers, math.ceil(count / batches), passes)
+                levels, reached = search.outward(chosen.selectExpr("id", f"int((position - 1) div {batches}) AS slot"))
+                credited = reduce(DataFrame.unionByName, search.inward(levels), credits)
+                credits, _ = work.advance(credits, credited.groupBy("id").agg(F.sum("credit").alias("credit")))
+                connected_pairs += reached
+        share = F.least(F.col("credit") * 2 / max(connected_pairs, 1), F.lit(1.0))
+        return work.keep(credits).select("id", share.alias("betweenness"))
 
 
 class _Search:
     """Breadth-first searches from several pivots at once, along the edges and against them."""
 
-    def __init__(self, edges: DataFrame, width: int, work: Workspace) -> None:
-        self._along = EdgeRouter(edges, work)
-        self._against = EdgeRouter(reverse_edges(edges), work)
+    def __init__(self, along: EdgeRouter, against: EdgeRouter, width: int, work: Workspace) -> None:
+        self._along = along
+        self._against = against
         self._width = width
         self._work = work
 
     def outward(self, pivots: DataFrame) -> tuple[list[DataFrame], int]:
-        """For each distance from 1, the accounts there with their shortest ``paths`` per pivot.
+        """For each distance from 1, the accounts there with their shortest ``paths`` per pivot ``slot``.
 
-        ``seen`` has a bit for each pivot that has reached an account, and ``fresh`` for those that just did.
-        Also returns the number of pairs of a search and an account it reached.
+        Only these frontiers are stored. In each, ``fresh`` has a bit for the pivots that have just
+        reached the account. Also returns the number of pairs of a search and an account it reached.
         """
-        state = pivots.selectExpr(
+        frontier = pivots.selectExpr(
             "explode(array(true, false)) AS forward",
             "id",
-            "shiftleft(1L, position - 1) AS seen",
-            f"{vector('double(position - 1 = {i})', self._width)} AS paths",
+            "shiftleft(1L, slot) AS fresh",
+            f"{vector('double(slot = {i})', self._width)} AS paths",
         )
         arrived = summed("if(sums[{i}] > 0, shiftleft(1L, {i}), 0L)", self._width)
-        new_paths = vector("sums[{i}] * getbit(fresh, {i})", self._width)
-        level, levels, reached = state.drop("seen"), [], 0
+        new_paths = f"{vector('sums[{i}] * getbit(fresh, {i})', self._width)} AS paths"
+        levels, reached = [], 0
+        summary, recent = None, frontier.drop("paths")
         while True:
-            sums = self._pass_on(level, "paths", away_from_pivot=True)
-            joined = state.select(*SEARCH_KEY, "seen").join(sums, SEARCH_KEY, "full")
-            marked = joined.fillna(0, ["seen"]).withColumn("fresh", F.expr(f"{arrived} & ~seen"))
-            kept = "seen | fresh AS seen", "fresh", f"if(fresh = 0, NULL, {new_paths}) AS paths"
-            state, measured = self._work.measure(marked.selectExpr(*SEARCH_KEY, *kept), new=F.sum(F.bit_count("fresh")))
+            seen = recent.groupBy(*SEARCH_KEY).agg(F.bit_or("fresh").alias("fresh"))
+            if levels and len(levels) % HOPS_PER_SUMMARY == 0:
+                seen = recent = summary = self._work.advance(summary, seen)[0]
+            sums = self._pass_on(frontier, "paths", away_from_pivot=True)
+            joined = sums.join(seen.withColumnRenamed("fresh", "seen"), SEARCH_KEY, "left")
+            marked = joined.withColumn("fresh", F.expr(f"{arrived} & ~coalesce(seen, 0L)")).where("fresh <> 0")
+            frontier = marked.selectExpr(*SEARCH_KEY, "fresh", new_paths)
+            frontier, measured = self._work.measure(frontier, new=F.sum(F.bit_count("fresh")))
             if not measured["new"]:
                 return levels, reached
-            level = state.where("fresh <> 0").select(*SEARCH_KEY, "paths")
-            levels.append(level)
+            levels.append(frontier.drop("fresh"))
+            recent = recent.unionByName(frontier.drop("paths"))
             reached += measured["new"]
 
     def inward(self, levels: list[DataFrame]) -> list[DataFrame]:
@@ -101,5 +117,5 @@ class _Search:
         senders = rows.select(*SEARCH_KEY, column)
         along = self._along.send(senders.where(F.col("forward") == away_from_pivot))
         against = self._against.send(senders.where(F.col("forward") != away_from_pivot))
-        arrivals = along.union(against).groupBy("forward", F.col("dst").alias("id"))
+        arrivals = along.unionByName(against, allowMissingColumns=True).groupBy("forward", F.col("dst").alias("id"))
         return arrivals.agg(F.expr(vector(f"sum({column}[{{i}}])", self._width)).alias("sums"))

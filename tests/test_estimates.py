@@ -17,7 +17,7 @@ from edgeloom.operators.triangles import triangle_list
 from edgeloom.queries import estimates
 from edgeloom.sources import tables
 from tests import brute_force
-from tests.support import crawled_edges, edge_frame, mapping, random_edges, tuples
+from tests.support import crawled_edges, edge_frame, mapping, random_edges, shuffled_chain, tuples
 
 
 def test_the_sample_is_a_repeatable_tenth_with_exact_weights(spark, medium_dir):
@@ -69,6 +69,13 @@ def test_triangle_estimate_is_exact_on_small_graphs_and_close_when_sampled(spark
     assert first == pytest.approx(exact, rel=0.1)
 
 
+def test_the_default_triangle_estimate_samples_a_graph_with_many_triangles(spark):
+    # Circles of twelve mutual friends have 440 directed triangles each.
+    circles = spark.range(1000 * 144).selectExpr("id div 12 AS src", "id div 144 * 12 + id % 12 AS dst")
+    estimate = sketches.approx_triangle_count(circles).first().triangles
+    assert estimate != 440_000 and estimate == pytest.approx(440_000, rel=0.06)
+
+
 def test_hop_reach_is_close_and_never_falls(strained, small_dir):
     edges = crawled_edges(small_dir)
     backward = brute_force.followers(edges)
@@ -100,7 +107,7 @@ def test_copycats_are_all_real_and_hardly_any_is_missed(strained):
 
 
 def test_betweenness_is_exact_when_every_account_is_a_pivot(strained):
-    edges = random_edges(seed=11, accounts=20, count=90) + [(-1, -2), (-2, 2**62)]
+    edges = random_edges(seed=11, accounts=70, count=400) + [(-1, -2), (-2, 2**62)] + shuffled_chain(1, 100, 11)
     found = mapping(approx_betweenness(edge_frame(strained, edges)), "id", "betweenness")
     assert found == pytest.approx(brute_force.betweenness(edges))
 
@@ -111,3 +118,4 @@ def test_sampled_betweenness_finds_the_brokers(spark, small_dir):
     assert found.keys() == exact.keys()
     assert np.corrcoef([found[account] for account in exact], list(exact.values()))[0, 1] > 0.9
     assert len(set(sorted(found, key=found.get)[-30:]) & set(sorted(exact, key=exact.get)[-30:])) >= 20
+    assert all(abs(found[account] - share) <= 2 * 0.1 * math.sqrt(share) for account, share in exact.items())
