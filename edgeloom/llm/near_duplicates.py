@@ -81,8 +81,9 @@ def near_duplicate_groups(docs: DataFrame, matching: Matching = Matching()) -> D
         sketch = partial(_sketch, shingle_words=matching.shingle_words)
         sketches = work.store(map_slices(keyed_texts(docs), sketch, SKETCH_SCHEMA))
         sets, copies = _fold_equal_sets(sketches, work)
-        members, largest = _neighbourhoods(_colliding_postings(sets, matching, work), matching, work)
-        work.release(sets)
+        prefixes = _prefixes(sets, matching.threshold, work)
+        members, largest = _neighbourhoods(_colliding_postings(prefixes, matching, work), matching, work)
+        work.release(sets, prefixes)
 
         links = work.store(_link(docs, _within_blocks(members), matching, work))
         if largest > 1:
@@ -117,29 +118,37 @@ def _fold_equal_sets(sketches: DataFrame, work: Steps) -> tuple[DataFrame, DataF
     return work.store(sets), copies.selectExpr("first.doc_id AS low", "doc_id AS high")
 
 
-def _prefixes(sets: DataFrame, threshold: int) -> DataFrame:
-    """For each set that can reach the threshold at all, the shortest lists that it shares with others.
+def _prefixes(sets: DataFrame, threshold: int, work: Steps) -> DataFrame:
+    """The sets that can reach the threshold at all, each with the shortest lists that it shares as ``prefix``.
 
     ``typicality`` is high for a set whose values many others have, like the original among its variants.
     """
     postings = sets.select(*DOCUMENT, F.posexplode("signature").alias("coordinate", "value"))
-    postings = postings.select(*DOCUMENT, F.xxhash64("coordinate", "value").alias("list"))
-    lengths = postings.groupBy("list").agg(F.count("*").alias("length")).where("length > 1")
-    shared = lookup(postings, lengths, "list").groupBy(*DOCUMENT)
-    shared = shared.agg(F.collect_list(F.struct("length", "list")).alias("lists")).where(f"size(lists) >= {threshold}")
-    return shared.selectExpr(
-        *DOCUMENT,
-        f"slice(sort_array(lists).list, 1, size(lists) - {threshold} + 1) AS prefix",
-        "aggregate(lists.length, 0L, (total, length) -> total + bigint(16 * log2(length))) AS typicality",
+    postings = postings.select(*DOCUMENT, "coordinate", F.xxhash64("coordinate", "value").alias("list"))
+    # One small number orders a set's lists by length and names the coordinate of each.
+    ranks = postings.groupBy("list", "coordinate").count().where("count > 1")
+    ranks = work.store(ranks.selectExpr("list", f"count * {COORDINATES} + coordinate AS rank"))
+    shared = lookup(postings.drop("coordinate"), ranks, "list").groupBy(*DOCUMENT)
+    shared = shared.agg(F.collect_list("rank").alias("ranks")).where(f"size(ranks) >= {threshold}")
+    shortest, coordinate = f"slice(sort_array(ranks), 1, size(ranks) - {threshold} + 1)", f"int(rank % {COORDINATES})"
+    prefixes = shared.join(sets, list(DOCUMENT)).selectExpr(
+        "doc_id",
+        "n_shingles",
+        *PLANES,
+        f"transform({shortest}, rank -> xxhash64({coordinate}, signature[{coordinate}])) AS prefix",
+        f"aggregate(ranks, 0L, (total, rank) -> total + bigint(16 * log2(rank div {COORDINATES}))) AS typicality",
     )
+    prefixes = work.store(prefixes)
+    work.release(ranks)
+    return prefixes
 
 
-def _colliding_postings(sets: DataFrame, matching: Matching, work: Steps) -> DataFrame:
+def _colliding_postings(prefixes: DataFrame, matching: Matching, work: Steps) -> DataFrame:
     """The prefix postings that have a partner above the threshold. Lists too long for one task pass whole."""
-    prefixes = work.store(_prefixes(sets, matching.threshold).join(sets.drop("signature"), list(DOCUMENT)))
-    postings = prefixes.select(F.explode("prefix").alias("list"), "doc_id", "n_shingles", "typicality", *PLANES)
+    postings = prefixes.select(F.explode("prefix").alias("list"), "doc_id", "n_shingles", *PLANES)
     long_lists = postings.groupBy("list").count().where(f"count > {matching.list_rows}").select("list")
     long_lists = broadcast_if_small(*work.store_counted(long_lists))
+    # Both sides of the merge have the same columns, so they are shuffled once.
     mergeable = postings.join(long_lists, "list", "left_anti")
     differing = " | ".join(f"(one.{plane} ^ other.{plane})" for plane in PLANES)
     partners = F.expr(
@@ -149,9 +158,9 @@ def _colliding_postings(sets: DataFrame, matching: Matching, work: Steps) -> Dat
             >= {matching.min_percent} * greatest(one.n_shingles, other.n_shingles)"""
     )
     colliding = mergeable.alias("one").join(mergeable.alias("other"), partners, "left_semi")
-    colliding = work.store(colliding.unionByName(postings.join(long_lists, "list", "left_semi")).drop(*PLANES))
-    work.release(prefixes)
-    return colliding
+    colliding = colliding.unionByName(postings.join(long_lists, "list", "left_semi")).select("list", "doc_id")
+    described = prefixes.groupBy("doc_id").agg(F.sum("n_shingles"), F.max("typicality"))
+    return work.store(colliding.join(described.toDF("doc_id", "n_shingles", "typicality"), "doc_id"))
 
 
 def _neighbourhoods(postings: DataFrame, matching: Matching, work: Steps) -> tuple[DataFrame, int]:
