@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgeloom.plans.skew import broadcast_if_small
-from edgeloom.sources.filesystem import Folder
+from edgeloom.sources.filesystem import Folder, write_folder
 
 VIRTUAL_SLOTS = 4096
 # Positions within a shard are counted in this many independent lanes.
@@ -74,7 +74,7 @@ class SlotMapStore:
                 "shard_count": F.lit(slot_map.shard_count),
             }
         )
-        rows.write.parquet(f"{self.path}/version-{version}")
+        write_folder(rows, f"{self.path}/version-{version}", "parquet")
         return replace(slot_map, version=version)
 
 
@@ -125,7 +125,7 @@ def place(records: DataFrame, slot_map: SlotMap) -> DataFrame:
 def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
     """Write the documents as Parquet into a new folder with a ``shard=N`` subfolder for each shard."""
     sharded = docs.withColumn("shard", slot_map.shard(slot_map.virtual_slot(_text_key())))
-    sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    write_folder(sharded.hint("rebalance", "shard"), path, "parquet", partition_by=["shard"])
 
 
 def _text_key() -> Column:
