@@ -70,13 +70,14 @@ class _Search:
         frontier = pivots.selectExpr(
             "explode(array(true, false)) AS forward",
             "id",
+            "0 AS hops",
             "shiftleft(1L, slot) AS fresh",
             f"{vector('double(slot = {i})', self._width)} AS paths",
         )
         arrived = summed("if(sums[{i}] > 0, shiftleft(1L, {i}), 0L)", self._width)
         new_paths = f"{vector('sums[{i}] * getbit(fresh, {i})', self._width)} AS paths"
         levels, reached = [], 0
-        summary, recent = None, frontier.drop("paths")
+        summary, recent = None, frontier.drop("hops", "paths")
         while True:
             seen = recent.groupBy(*SEARCH_KEY).agg(F.bit_or("fresh").alias("fresh"))
             if levels and len(levels) % HOPS_PER_SUMMARY == 0:
@@ -84,12 +85,12 @@ class _Search:
             sums = self._pass_on(frontier, "paths", away_from_pivot=True)
             joined = sums.join(seen.withColumnRenamed("fresh", "seen"), SEARCH_KEY, "left")
             marked = joined.withColumn("fresh", F.expr(f"{arrived} & ~coalesce(seen, 0L)")).where("fresh <> 0")
-            frontier = marked.selectExpr(*SEARCH_KEY, "fresh", new_paths)
+            frontier = marked.selectExpr(*SEARCH_KEY, "sender_hops + 1 AS hops", "fresh", new_paths)
             frontier, measured = self._work.measure(frontier, new=F.sum(F.bit_count("fresh")))
             if not measured["new"]:
                 return levels, reached
             levels.append(frontier.drop("fresh"))
-            recent = recent.unionByName(frontier.drop("paths"))
+            recent = recent.unionByName(frontier.drop("hops", "paths"))
             reached += measured["new"]
 
     def inward(self, levels: list[DataFrame]) -> list[DataFrame]:
@@ -102,20 +103,24 @@ class _Search:
         credit = summed("hops * paths[{i}] * sums[{i}]", self._width)
         by_level = []
         farther = None
-        for distance, level in reversed(list(enumerate(levels, start=1))):
+        for level in reversed(levels):
             if farther is None:
                 joined = level.withColumn("sums", F.lit(None).cast("array<double>"))
             else:
                 joined = level.join(self._pass_on(farther, "worth", away_from_pivot=False), SEARCH_KEY, "left")
-            joined = joined.withColumn("hops", F.lit(distance))
-            farther = self._work.checkpoint(joined.selectExpr(*SEARCH_KEY, f"{worth} AS worth", f"{credit} AS credit"))
+            valued = joined.selectExpr(*SEARCH_KEY, "hops", f"{worth} AS worth", f"{credit} AS credit")
+            farther = self._work.checkpoint(valued)
             by_level.append(farther.where("credit > 0").select("id", "credit"))
         return by_level
 
     def _pass_on(self, rows: DataFrame, column: str, away_from_pivot: bool) -> DataFrame:
-        """Send an array one hop and add up what arrives, slot by slot, as ``sums``."""
-        senders = rows.select(*SEARCH_KEY, column)
+        """Send an array one hop and add up what arrives, slot by slot, as ``sums``.
+
+        The distance travels as data and not as a constant, so that all hops share their generated code.
+        """
+        senders = rows.select(*SEARCH_KEY, "hops", column)
         along = self._along.send(senders.where(F.col("forward") == away_from_pivot))
         against = self._against.send(senders.where(F.col("forward") != away_from_pivot))
         arrivals = along.unionByName(against, allowMissingColumns=True).groupBy("forward", F.col("dst").alias("id"))
-        return arrivals.agg(F.expr(vector(f"sum({column}[{{i}}])", self._width)).alias("sums"))
+        sums = F.expr(vector(f"sum({column}[{{i}}])", self._width))
+        return arrivals.agg(sums.alias("sums"), F.max("hops").alias("sender_hops"))
