@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from edgeloom.llm.license_templates import Template, standard_templates
 
 # Words too frequent to be worth looking for.
-POOR_CUES = frozenset("all and any for from other shall that the this under with without work".split())
+POOR_CUES = frozenset(
+    "a all an and any as at be by for from in is it of on or other shall that the this to under with work".split()
+)
 
 SENTENCE_BREAK = r"(?<=[.!?])\s|\n"
 # A line without a word, which in source code may still hold comment marks.
@@ -70,8 +72,8 @@ def _bigrams(text: str) -> list[tuple[str, str]]:
 def _cues(text: str, min_percent: int) -> list[str]:
     """Words, long ones first, without which too few of a template's bigrams are left for a match."""
     left = _bigrams(text)
-    size, cues = len(left), []
-    for word in sorted({word for pair in left for word in pair}, key=lambda word: (word in POOR_CUES, -len(word), word)):
+    size, words, cues = len(left), {word for pair in left for word in pair}, []
+    for word in sorted(words, key=lambda word: (word in POOR_CUES, -len(word), word)):
         if 200 * len(left) < min_percent * (len(left) + size):
             break
         cues.append(word)
