@@ -28,13 +28,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.llm.arrays import bounds_of, fold_windows, ranges, window_hashes
+from edgeloom.llm.arrays import fold_windows, ranges, window_hashes
 from edgeloom.llm.batches import Columns, add_columns, map_groups, map_slices
 from edgeloom.llm.maximal_repeats import RepeatGroups, maximal_repeats
 from edgeloom.llm.spans import SPANS, bytes_outside, maximal_spans, span_lists, text_outside
 from edgeloom.llm.steps import DOCUMENT, DOCUMENT_SCHEMA, Steps, attach, keyed_texts
 from edgeloom.llm.words import utf8_bytes
-from edgeloom.plans.skew import lookup
+from edgeloom.plans.skew import broadcast_if_small, lookup
 from edgeloom.plans.workspace import save_measured
 
 MIN_LENGTH = 100
@@ -115,7 +115,7 @@ def _shared_passages(
     cuts = work.store(map_slices(texts, partial(_anchor, min_length=min_length), schema, "text", ANCHOR_SLICE_BYTES))
     # A periodic passage counts twice, since it may repeat a window within itself.
     counts = cuts.groupBy("anchor").agg(F.sum(F.col("periodic").cast("int") + 1).alias("count"))
-    anchors = counts.where("count > 1").select("anchor", (F.col("count") > bucket_rows).alias("is_crowded"))
+    anchors = work.store(counts.where("count > 1").selectExpr("anchor", f"count > {bucket_rows} AS is_crowded"))
     cut = F.struct("anchor", "start", "length")
     per_document = lookup(cuts.drop("periodic"), anchors, "anchor").groupBy(*DOCUMENT)
     per_document = per_document.agg(
@@ -123,16 +123,18 @@ def _shared_passages(
         F.collect_set(F.when(F.col("is_crowded"), cut)).alias("crowded"),
     )
     shared, measured = save_measured(per_document, work.store, crowded=F.count_if(F.size("crowded") > 0))
-    work.release(cuts)
+    work.release(cuts, anchors)
 
-    def passages(kind: str) -> DataFrame:
+    def passages(source: DataFrame, kind: str) -> DataFrame:
         wanted = shared.select(*DOCUMENT, F.col(kind).alias("cuts")).where("size(cuts) > 0")
         columns = f"{DOCUMENT_SCHEMA}, anchor bigint, start int, passage binary"
-        return map_slices(texts.join(wanted, list(DOCUMENT)), _cut_passages, columns, "text", ANCHOR_SLICE_BYTES)
+        return map_slices(source.join(wanted, list(DOCUMENT)), _cut_passages, columns, "text", ANCHOR_SLICE_BYTES)
 
     if not measured["crowded"]:
-        return passages("ordinary"), None
-    return passages("ordinary"), _crowded_occurrences(passages("crowded").drop("anchor"), min_length, work)
+        return passages(texts, "ordinary"), None
+    affected = broadcast_if_small(shared.where("size(crowded) > 0").select("doc_id"), measured["crowded"])
+    crowded = passages(texts.join(affected, "doc_id", "left_semi"), "crowded").drop("anchor")
+    return passages(texts, "ordinary"), _crowded_occurrences(crowded, min_length, work)
 
 
 def _crowded_occurrences(passages: DataFrame, min_length: int, work: Steps) -> DataFrame:
