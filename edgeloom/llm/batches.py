@@ -3,6 +3,9 @@
 Working arrays take tens of bytes for each byte of text, so Spark's Arrow batches are cut further by
 their bytes. A row is never cut: a task's memory follows the slice size or its longest text,
 whichever is more. The code keeps no state that a result depends on, so tasks can be retried.
+
+A batch is held several times over, outside the executor's heap and in Python. Using this module
+therefore lowers the session's limit on Arrow batches to 8 MB, unless the session has set one.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from pyspark.sql.types import StructType
 
 from edgeloom.llm.arrays import bounds_of, run_bounds
 
+ARROW_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2**23
 SLICE_BYTES = 2**20
 # Counted for every row, so that a slice of empty texts is bounded too.
 ROW_BYTES = 32
@@ -39,7 +44,7 @@ def map_slices(
             for piece in _slices(batch, np.arange(len(batch) + 1), payload, slice_bytes):
                 yield _record_batch(compute(piece), target)
 
-    return rows.mapInArrow(run, schema)
+    return _map_batches(rows, run, schema)
 
 
 def add_columns(
@@ -63,7 +68,7 @@ def add_columns(
                 old, new = piece.select(carried), _record_batch(compute(piece), target)
                 yield pa.record_batch(old.columns + new.columns, schema=pa.schema([*old.schema, *target]))
 
-    result = renamed.mapInArrow(run, StructType([*(renamed.schema[place] for place in carried), *added]))
+    result = _map_batches(renamed, run, StructType([*(renamed.schema[place] for place in carried), *added]))
     return result.toDF(*(rows.columns[place] for place in carried), *added.names)
 
 
@@ -88,7 +93,19 @@ def map_groups(
                 for columns in compute(piece):
                     yield _record_batch(columns, target)
 
-    return rows.repartition(F.col(key)).sortWithinPartitions(key).mapInArrow(run, schema)
+    return _map_batches(rows.repartition(F.col(key)).sortWithinPartitions(key), run, schema)
+
+
+def _map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    if rows.sparkSession.conf.get(ARROW_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(ARROW_BATCH_LIMIT, BATCH_BYTES)
+
+    def run_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        # Workers are reused, and would keep the memory of their largest task.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run_and_release, schema)
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
