@@ -96,6 +96,30 @@ def map_groups(
     return _map_batches(rows.repartition(F.col(key)).sortWithinPartitions(key), run, schema)
 
 
+def map_cogroups(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.RecordBatch, pa.RecordBatch], Columns],
+    schema: str,
+) -> DataFrame:
+    """The rows that ``compute`` makes from each group of ``rows`` and the one row of ``facts`` with its keys.
+
+    The caller bounds the size of a group. ``facts`` may derive from ``rows``.
+    """
+    target = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(group: pa.Table, known: pa.Table) -> pa.Table:
+        if not len(group):
+            return target.empty_table()
+        columns = compute(*(pa.concat_batches(table.to_batches()) for table in (group, known)))
+        return pa.table(_record_batch(columns, target))
+
+    # Fresh column references keep Spark from taking the two sides for an ambiguous self-join.
+    left, right = (side.toDF(*side.columns).groupBy(*keys) for side in (rows, facts))
+    return left.cogroup(right).applyInArrow(run, schema)
+
+
 def _map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
     if rows.sparkSession.conf.get(ARROW_BATCH_LIMIT, None) is None:
         rows.sparkSession.conf.set(ARROW_BATCH_LIMIT, BATCH_BYTES)

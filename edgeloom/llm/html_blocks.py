@@ -6,6 +6,7 @@ import html
 import re
 import zlib
 from collections import Counter
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # What the markup declares a block to be. Later zones are surer to be the main text.
@@ -27,6 +28,9 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table td th tr ul".split()
 )
+BOX_TAGS = frozenset("article div main td".split())
+HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
+NO_HEADING = 7
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer iframe menu nav noscript object select svg template video".split()
@@ -45,19 +49,38 @@ FURNITURE_NAMES = frozenset(
 # Class names such as "has-sidebar" describe a wrapper, not the thing itself.
 WRAPPER_NAME = re.compile(r"\S*\b(?:has|no|with)[-_]\S*")
 
+BLOCK_SCHEMA = "struct<slot bigint, zone int, text string, heading int, box_slot bigint, box_start int, box_end int>"
+
 
 class Block(NamedTuple):
-    """``slot`` is a hash of the elements around the block, equal wherever a site's template is."""
+    """``slot`` is a hash of the elements around the block, equal wherever a site's template is.
+
+    Its box is the innermost layout element around it, or else the page, and holds the page's blocks
+    ``box_start:box_end``. A declared article is one box.
+    """
 
     slot: int
     zone: int
     text: str
+    heading: int
+    box_slot: int
+    box_start: int
+    box_end: int
+
+
+@dataclass
+class _Box:
+    slot: int
+    start: int
+    end: int = 0
 
 
 class _Element(NamedTuple):
     tag: str
     slot: int
     zone: int
+    heading: int
+    box: _Box
 
 
 def read_blocks(page: str) -> list[Block]:
@@ -71,14 +94,13 @@ def read_blocks(page: str) -> list[Block]:
         elif match["tag"]:
             reader.open(match["tag"].lower(), match["attributes"])
     reader.add_text(page[position:])
-    reader.end_block()
-    return reader.blocks
+    return reader.finish()
 
 
 class _Reader:
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self._stack = [_Element("", 0, UNDECLARED)]
+        self._blocks: list[tuple[_Element, int, str]] = []
+        self._stack = [_Element("", 0, UNDECLARED, NO_HEADING, _Box(0, 0))]
         self._open: Counter[str] = Counter()
         self._parts: list[tuple[_Element, bool, str]] = []
 
@@ -100,7 +122,9 @@ class _Reader:
         parent = self._stack[-1]
         label = f"<{tag} {re.sub('[0-9]+', '', attributes.get('class', attributes.get('id', '')))}"
         slot = zlib.crc32(label.encode(), parent.slot) if tag in BLOCK_TAGS else parent.slot
-        self._stack.append(_Element(tag, slot, _zone(tag, attributes, parent.zone)))
+        box = _Box(slot, len(self._blocks)) if tag in BOX_TAGS and parent.zone != ARTICLE else parent.box
+        heading = HEADING_LEVELS.get(tag, parent.heading)
+        self._stack.append(_Element(tag, slot, _zone(tag, attributes, parent.zone), heading, box))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -108,20 +132,31 @@ class _Reader:
         if tag in BLOCK_TAGS:
             self.end_block()
         while self._open[tag]:
-            closed = self._stack.pop().tag
-            self._open[closed] -= 1
-            if closed == tag:
+            closed = self._stack.pop()
+            closed.box.end = len(self._blocks)
+            self._open[closed.tag] -= 1
+            if closed.tag == tag:
                 break
 
+    def finish(self) -> list[Block]:
+        self.end_block()
+        for element in self._stack:
+            element.box.end = len(self._blocks)
+        return [
+            Block(slot, zone, text, heading, box.slot, box.start, box.end)
+            for (_, slot, _, heading, box), zone, text in self._blocks
+        ]
+
     def end_block(self) -> None:
         """Inline furniture, such as a button in a paragraph, is left out. An undeclared line of links is a menu."""
         parts, self._parts = self._parts, []
         worded = [(element, is_link) for element, is_link, text in parts if text.strip()]
         if worded:
-            _, slot, zone = max((element for element, _ in worded), key=lambda element: element.zone)
-            text = " ".join("".join(text for element, _, text in parts if element.zone >= zone).split())
-            is_menu = zone == UNDECLARED and all(is_link for _, is_link in worded)
-            self.blocks.append(Block(slot, FURNITURE if is_menu else zone, text))
+            owner = max((element for element, _ in worded), key=lambda element: element.zone)
+            text = " ".join("".join(text for element, _, text in parts if element.zone >= owner.zone).split())
+            is_menu = owner.zone == UNDECLARED and all(is_link for _, is_link in worded)
+            self._blocks.append((owner, FURNITURE if is_menu else owner.zone, text))
+            owner.box.end = len(self._blocks)
 
 
 def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:

@@ -1,20 +1,26 @@
 """Extracting the main text of web pages by finding what a host repeats on its pages.
 
-Pages are shuffled by host. A task concatenates the token streams of a host's distinct pages, builds
-a suffix array, and reads off on how many pages each long run of tokens occurs. Blocks that such runs
-cover are the host's template and are removed; unique runs stay. Repetition cannot expose everything
-(a reader's comment is unique, and a host may have one page), so a check of the markup follows: what
-it declares as furniture goes, and so does whatever lies outside a declared article.
-
-A large host is dealt into random shards of bounded size. All rules are shares of a shard's pages or
-tokens, so each shard arrives at the same template.
+Pages are parsed into blocks and shuffled by host, a large host in shards of bounded size. Four
+passes read that one shuffle, and between them only counts are summed over the host's shards:
+
+1. A suffix array over the token streams of a shard's distinct pages nominates the runs that reach
+   half the share of a repeat. Less than half of a repeat's pages can lie in shards where it falls
+   short of that, so none is missed (after Savasere, Omiecinski and Navathe, 1995).
+2. The nominees are counted in every shard, which gives the host's repeats exactly.
+3. Repeated and new text is summed for each slot of the host's layout.
+4. Blocks that repeats cover are the host's template and are removed; unique runs stay.
+
+The result therefore does not depend on the shards. What a task is told about its host is at most
+2 / ``repeat_share`` times the tokens of an average page, however many pages there are.
+
+Repetition cannot expose everything (a reader's comment is unique, and a host may have one page), so
+a check of the markup follows: what it declares as furniture goes, and so does whatever lies outside
+a declared article or in a box beside the one that holds the host's articles.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
@@ -22,37 +28,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.llm.arrays import bounds_of, fold_windows, run_bounds, sums
-from edgeloom.llm.batches import ROW_BYTES, Columns, map_groups
-from edgeloom.llm.html_blocks import MAIN, UNDECLARED, Block, read_blocks
+from edgeloom.llm.arrays import run_bounds
+from edgeloom.llm.batches import ROW_BYTES, Columns, add_columns, map_cogroups
+from edgeloom.llm.html_blocks import BLOCK_SCHEMA, read_blocks
+from edgeloom.llm.html_templates import Runs, Shard, Slots, TemplateRules
 from edgeloom.llm.steps import Steps
-from edgeloom.llm.suffix_array import suffix_array
-from edgeloom.llm.words import NOT_WHITE_SPACE, split_words, strings, utf8_bytes
-from edgeloom.plans.skew import broadcast_if_small
+from edgeloom.llm.words import strings, utf8_bytes
+from edgeloom.plans.skew import broadcast_if_small, find_hot_keys
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
+# A rough reading of markup, which only sizes pages and tells copies from distinct pages.
+RAW_ELEMENT = r"(?:script|style)[\s/>].*?(?:</(?:script|style)[^>]*+>|\z)"
+INVISIBLE = rf"<(?:{RAW_ELEMENT}|!--.*?(?:-->|\z)|[a-z!?/][^>]*+>?)\s*+"
 
-Page = tuple[Block, ...]
-
-
-@dataclass(frozen=True)
-class TemplateRules:
-    """What counts as a host's template. A repeat is a run of ``min_tokens`` tokens on two or more distinct pages.
-
-    A block is template if repeats that are on ``page_share`` of the pages cover it. So is every block
-    of a slot whose tokens are repeats to ``slot_share``, which catches rotating adverts and footers
-    with a date, unless that slot holds the host's articles.
-
-    Articles quote each other, so one that the markup declares loses a block only to repeats on
-    ``article_page_share`` of the pages and at least ``article_min_pages``, and not where the host's
-    articles are mostly copies.
-    """
-
-    min_tokens: int = 6
-    page_share: float = 0.5
-    slot_share: float = 0.6
-    article_page_share: float = 0.9
-    article_min_pages: int = 5
+SHARD = ("host", "part")
+RUN_COUNTS = ("run", "pages")
+SLOT_COUNTS = ("slot", *Slots._fields[1:])
 
 
 def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules(), shard_bytes: int = 2**21) -> DataFrame:
@@ -60,75 +51,106 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules(),
 
     The kept blocks are joined by line feeds. The counts are the blocks removed as template, and after
     that for their markup. A null page is empty and has the empty text. A page whose URL is null or
-    names no host is judged alone. Repeated rows each get their result, and count as one page.
+    names no host is judged alone. Repeated rows, and pages that differ only in their markup, each get
+    their result and count as one page. ``shard_bytes`` only shapes the plan.
     """
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1)).alias("host")
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host)
-    sizes = pages.groupBy("host").agg(F.ceil(F.sum(F.octet_length("html") + ROW_BYTES) / shard_bytes).alias("shards"))
-    with Steps(pages.sparkSession, "hosts") as work:
-        large_hosts, count = work.store_counted(sizes.where("shards > 1"))
-        large_hosts = broadcast_if_small(work.keep(large_hosts), count)
-
-    page = F.xxhash64("page_id", "url", "html")
-    shard = F.when(F.col("host") == "", page).otherwise(F.xxhash64("host", F.pmod(page, F.col("shards"))))
-    dealt = pages.join(large_hosts, "host", "left").select("page_id", "url", "html", shard.alias("shard"))
+    parsed, shards = _deal(pages, shard_bytes)
+    hot = find_hot_keys(shards, "host")
+
+    def each_shard(step: Callable[..., Columns], schema: str, **known: DataFrame) -> DataFrame:
+        facts = shards
+        for name, lists in known.items():
+            facts = hot.lookup(facts, lists.toDF("host", name), "host", "left")
+        return map_cogroups(parsed, facts, SHARD, partial(step, rules=rules), schema)
+
+    def each_host(step: Callable[..., Columns], counts: Sequence[str], share: float, **known: DataFrame) -> DataFrame:
+        """Sum what ``step`` counts over the shards, and list what is on ``share`` of the host's pages."""
+        rows = each_shard(step, ", ".join(f"{name} bigint" for name in ("host", "host_pages", *counts)), **known)
+        totals = rows.groupBy("host", "host_pages", counts[0]).agg(*(F.sum(name).alias(name) for name in counts[1:]))
+        common = totals.where(F.col("pages") >= share * F.col("host_pages"))
+        return common.groupBy("host").agg(F.sort_array(F.collect_list(F.struct(*counts))))
+
+    nominees = each_host(_nominate, RUN_COUNTS, rules.repeat_share / 2)
+    repeats = each_host(_count_nominees, RUN_COUNTS, rules.repeat_share, nominees=nominees)
+    slots = each_host(_sum_slots, SLOT_COUNTS, rules.repeat_share, repeats=repeats)
     id_type = pages.schema["page_id"].dataType.simpleString()
     schema = f"page_id {id_type}, url string, text string, n_chars bigint, n_template_blocks int, n_markup_blocks int"
-    return map_groups(dealt, "shard", partial(_extract, rules=rules), schema, "html")
-
-
-def _extract(batch: pa.RecordBatch, rules: TemplateRules) -> Iterator[Columns]:
-    pages = [tuple(read_blocks(page)) for page in strings(*utf8_bytes(batch["html"]))]
-    results = []
-    for first, last in itertools.pairwise(run_bounds(batch["shard"].to_numpy())):
-        distinct = sorted(set(pages[first:last]))
-        is_template = iter(_template_blocks(distinct, rules).tolist())
-        extracted = {page: _main_text(page, list(itertools.islice(is_template, len(page)))) for page in distinct}
-        results += [extracted[page] for page in pages[first:last]]
-    yield batch["page_id"], batch["url"], *map(list, zip(*results, strict=True))
-
-
-def _main_text(page: Page, is_template: list[bool]) -> tuple[str, int, int, int]:
-    unique = [block for block, repeated in zip(page, is_template, strict=True) if not repeated]
-    main_zone = max([UNDECLARED, *(block.zone for block in page)])
-    kept = [block.text for block in unique if block.zone == main_zone]
-    text = "\n".join(kept)
-    return text, len(text), len(page) - len(unique), len(unique) - len(kept)
-
-
-def _template_blocks(pages: Sequence[Page], rules: TemplateRules) -> np.ndarray:
-    """For each block of a host's distinct pages, whether it belongs to the template."""
-    blocks = [block for page in pages for block in page]
-    page_count = sum(map(bool, pages))
-    if page_count < 2:
-        return np.zeros(len(blocks), bool)
-    # A block's tokens are its slot and its words.
-    tokens = split_words(pa.array([f"<{block.slot}> {block.text}" for block in blocks]), NOT_WHITE_SPACE)
-    page_bounds = tokens.bounds[bounds_of([len(page) for page in pages])]
-    support = _pages_per_token(tokens.ids.astype(np.uint32), page_bounds, rules.min_tokens)
-    block_support = np.minimum.reduceat(support, tokens.bounds[:-1])
-
-    zones = np.array([block.zone for block in blocks])
-    _, slots = np.unique([block.slot for block in blocks], return_inverse=True)
-    repeated = sums(support > 1, tokens.bounds)
-    is_repetitive = np.bincount(slots, repeated) >= rules.slot_share * np.bincount(slots, tokens.counts)
-    # Each repeated run counts once in all, so the slot with the most distinct text holds the articles.
-    distinct_tokens = np.add.reduceat(1 / support, tokens.bounds[:-1])
-    article_slot = np.bincount(slots, distinct_tokens * (zones >= UNDECLARED)).argmax()
-
-    in_template_slot = is_repetitive[slots] & (slots != article_slot)
-    is_widespread = block_support >= max(2, rules.page_share * page_count)
-    is_everywhere = block_support >= max(rules.article_min_pages, rules.article_page_share * page_count)
-    return np.where(zones >= MAIN, is_everywhere & ~is_repetitive[article_slot], is_widespread | in_template_slot)
-
-
-def _pages_per_token(tokens: np.ndarray, page_bounds: np.ndarray, min_tokens: int) -> np.ndarray:
-    """For each token, the most pages that share a run of ``min_tokens`` tokens around it."""
-    index = suffix_array(tokens, page_bounds, depth=min_tokens, min_length=min_tokens)
-    runs = np.append(0, np.flatnonzero(index.common_prefixes() < min_tokens) + 1)
-    # Equal suffixes keep their text order, so a run's pages are counted where the page changes.
-    is_new_page = np.diff(index.sequences, prepend=-1) != 0
-    is_new_page[runs[:-1]] = True
-    pages_from = np.ones(len(tokens) + min_tokens - 1, np.int64)
-    pages_from[index.starts + min_tokens - 1] = np.repeat(sums(is_new_page, runs), np.diff(runs))
-    return fold_windows(pages_from, min_tokens, lambda left, right, _: np.maximum(left, right))
+    return each_shard(_extract, schema, repeats=repeats, slots=slots)
+
+
+def _deal(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The parsed pages, partitioned by ``SHARD``, and a row for each shard with ``host_pages`` and ``parts``.
+
+    Copies meet in one shard, where the first counts. A group of them that is too large for that is
+    spread, and only the row that is known to be its first ``may_count``.
+    """
+    row = F.xxhash64("page_id", "url", "html")
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1))
+    # A run of markup mostly begins a block, which takes about the room of a row.
+    visible = F.regexp_replace(F.coalesce("html", F.lit("")), f"(?is){INVISIBLE}(?:{INVISIBLE})*+", " " * ROW_BYTES)
+    pages = pages.select(
+        "page_id",
+        "url",
+        "html",
+        row.alias("row"),
+        F.when(host == "", row).otherwise(F.xxhash64(host)).alias("host"),
+        F.xxhash64(visible).alias("content"),
+        (F.octet_length(visible) + ROW_BYTES).alias("bytes"),
+    )
+    with Steps(pages.sparkSession, "hosts") as work:
+        copies = pages.groupBy("host", "content").agg(F.sum("bytes").alias("bytes"), F.min("row").alias("first"))
+        copies = work.store(copies)
+        sizes = F.count("*").alias("host_pages"), F.ceil(F.sum("bytes") / shard_bytes).alias("parts")
+        shards = copies.groupBy("host").agg(*sizes).withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+        shards = work.keep(work.store(shards))
+        large_hosts = shards.where("part = 1").select("host", "parts")
+        large_groups = copies.where(F.col("bytes") > shard_bytes / 8).drop("bytes")
+        for large, keys in ((large_hosts, ["host"]), (large_groups, ["host", "content"])):
+            stored, count = work.store_counted(large)
+            pages = pages.join(broadcast_if_small(work.keep(stored), count), keys, "left")
+
+    part = "pmod(if(first IS NULL, content, row), coalesce(parts, 1)) AS part"
+    may_count = "row = coalesce(first, row) AS may_count"
+    dealt = pages.selectExpr("host", part, "page_id", "url", "html", "row", "content", may_count)
+    return add_columns(dealt, _parse, f"blocks array<{BLOCK_SCHEMA}>", "html", ["html"]).repartition(*SHARD), shards
+
+
+def _parse(batch: pa.RecordBatch) -> Columns:
+    return [[read_blocks(page) for page in strings(*utf8_bytes(batch["html"]))]]
+
+
+def _nominate(rows: pa.RecordBatch, host: pa.RecordBatch, rules: TemplateRules) -> Columns:
+    pages = _distinct_pages(rows)
+    # A run on a single page matters only if other shards can add to it.
+    fewest = 2 if host["parts"][0].as_py() == 1 else 1
+    return _of_host(host, Shard(pages, rules).frequent_runs(max(fewest, rules.repeat_share / 2 * len(pages))))
+
+
+def _count_nominees(rows: pa.RecordBatch, host: pa.RecordBatch, rules: TemplateRules) -> Columns:
+    return _of_host(host, Shard(_distinct_pages(rows), rules).count(Runs(*_columns(host["nominees"]))))
+
+
+def _sum_slots(rows: pa.RecordBatch, host: pa.RecordBatch, rules: TemplateRules) -> Columns:
+    return _of_host(host, Shard(_distinct_pages(rows), rules).slot_totals(Runs(*_columns(host["repeats"]))))
+
+
+def _extract(rows: pa.RecordBatch, host: pa.RecordBatch, rules: TemplateRules) -> Columns:
+    known = Runs(*_columns(host["repeats"])), Slots(*_columns(host["slots"])), host["host_pages"][0].as_py()
+    results = Shard(rows["blocks"], rules).main_texts(*known)
+    return rows["page_id"], rows["url"], *map(list, zip(*results, strict=True))
+
+
+def _distinct_pages(rows: pa.RecordBatch) -> pa.ListArray:
+    contents = rows["content"].to_numpy()
+    order = np.lexsort([rows["row"].to_numpy(), contents])
+    firsts = order[run_bounds(contents[order])[:-1]]
+    return rows["blocks"].take(firsts[np.asarray(rows["may_count"])[firsts]])
+
+
+def _columns(listed: pa.ListArray) -> list[np.ndarray]:
+    """The fields of one list of structs. A null list is empty."""
+    return [field.to_numpy() for field in listed.flatten().flatten()]
+
+
+def _of_host(host: pa.RecordBatch, counts: Runs | Slots) -> Columns:
+    return *(np.repeat(host[name].to_numpy(), len(counts.pages)) for name in ("host", "host_pages")), *counts
