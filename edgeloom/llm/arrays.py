@@ -75,6 +75,15 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return fold_windows(hashes, width, join)
 
 
+def string_hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A random-looking 64-bit hash of each sequence of bytes, none of which may end in a zero byte."""
+    powers = np.cumprod(np.broadcast_to(np.uint64(HASH_MULTIPLIER), len(data) + 1))
+    # These cancel the place at which each sequence begins.
+    inverses = powers[len(data) - bounds[:-1]] * np.uint64(pow(HASH_MULTIPLIER, -len(data), 2**64))
+    hashes = np.add.reduceat(np.multiply(powers[:-1], data, out=powers[:-1]), bounds[:-1]) * inverses
+    return hashes ^ hashes >> np.uint64(32)
+
+
 def window_ids(ids: np.ndarray, width: int) -> np.ndarray:
     """Numbers that are equal exactly for equal windows of ``width`` non-negative 32-bit ids."""
     return fold_windows(ids, width, lambda left, right, _: pair_ids(left, right))

@@ -112,15 +112,16 @@ class _Reader:
     def open(self, tag: str, attribute_text: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
-            if tag != "br":
+            if tag != "br" and self._open["p"]:
                 self.close("p")
             while tag in CLOSED_BY.get(self._stack[-1].tag, ()):
                 self.close(self._stack[-1].tag)
         if tag in VOID_TAGS or (attribute_text.endswith("/") and tag not in BLOCK_TAGS and tag != "a"):
             return
-        attributes = {name: "".join(values) for name, *values in ATTRIBUTE.findall(attribute_text.lower())}
-        parent = self._stack[-1]
-        label = f"<{tag} {re.sub('[0-9]+', '', attributes.get('class', attributes.get('id', '')))}"
+        parent, attributes, label = self._stack[-1], {}, f"<{tag} "
+        if attribute_text:
+            attributes = {name: "".join(values) for name, *values in ATTRIBUTE.findall(attribute_text.lower())}
+            label += re.sub("[0-9]+", "", attributes.get("class", attributes.get("id", "")))
         slot = zlib.crc32(label.encode(), parent.slot) if tag in BLOCK_TAGS else parent.slot
         box = _Box(slot, len(self._blocks)) if tag in BOX_TAGS and parent.zone != ARTICLE else parent.box
         heading = HEADING_LEVELS.get(tag, parent.heading)
@@ -149,6 +150,8 @@ class _Reader:
 
     def end_block(self) -> None:
         """Inline furniture, such as a button in a paragraph, is left out. An undeclared line of links is a menu."""
+        if not self._parts:
+            return
         parts, self._parts = self._parts, []
         worded = [(element, is_link) for element, is_link, text in parts if text.strip()]
         if worded:

@@ -12,13 +12,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from edgeloom.llm.arrays import bounds_of, fold_windows, sums, window_hashes, window_starts
+from edgeloom.llm.arrays import bounds_of, fold_windows, string_hashes, sums, window_hashes, window_starts
 from edgeloom.llm.html_blocks import MAIN, UNDECLARED, Block
 from edgeloom.llm.suffix_array import suffix_array
-from edgeloom.llm.words import NOT_WHITE_SPACE, split_words
+from edgeloom.llm.words import utf8_bytes
 
 # The novelty of a token that is on one page. The pages of a repeat share this much among them.
 FULL_NOVELTY = 2**16
+FILTER_BITS = 18
 
 
 @dataclass(frozen=True)
@@ -74,14 +75,20 @@ class Shard:
         self._slots, self._zones = (self._blocks.field(name).to_numpy() for name in ("slot", "zone"))
         self._page_blocks = bounds_of(pages.value_lengths().to_numpy())
         slots, texts = (self._blocks.field(name).cast(pa.string()) for name in ("slot", "text"))
-        self._tokens = split_words(pc.binary_join_element_wise("<", slots, "> ", texts, ""), NOT_WHITE_SPACE)
-        self._page_tokens = self._tokens.bounds[self._page_blocks]
-        self._runs = window_hashes(self._tokens.hashes(), rules.min_tokens).view(np.int64)
+        # White space is already reduced, so exactly one space ends each token.
+        data, block_bytes = utf8_bytes(pc.binary_join_element_wise("<", slots, "> ", texts, " ", ""))
+        data = np.frombuffer(data, np.uint8)
+        token_bytes = np.append(0, np.flatnonzero(data == ord(" ")) + 1)
+        self._tokens = string_hashes(data, token_bytes)
+        self._block_tokens = np.searchsorted(token_bytes, block_bytes)
+        self._page_tokens = self._block_tokens[self._page_blocks]
+        self._runs = window_hashes(self._tokens, rules.min_tokens).view(np.int64)
 
     def frequent_runs(self, min_pages: float) -> Runs:
         """The runs on at least ``min_pages`` of these pages, read off their suffix array."""
         width = self._rules.min_tokens
-        index = suffix_array(self._tokens.ids.astype(np.uint32), self._page_tokens, depth=width, min_length=width)
+        symbols = pa.array(self._tokens).dictionary_encode().indices.to_numpy().astype(np.uint32)
+        index = suffix_array(symbols, self._page_tokens, depth=width, min_length=width)
         equal = np.append(0, np.flatnonzero(index.common_prefixes() < width) + 1)
         # Equal suffixes keep their text order, so a run's pages are counted where the page changes.
         is_new_page = np.diff(index.sequences, prepend=-1) != 0
@@ -109,7 +116,7 @@ class Shard:
             pages.update({*fullest, *(block.slot for block in page)})
         slots = sorted(pages)
         numbers = np.searchsorted(slots, self._slots)
-        measures = self._tokens.counts, sums(support > 1, self._tokens.bounds), novelty
+        measures = np.diff(self._block_tokens), sums(support > 1, self._block_tokens), novelty
         totals = (np.bincount(numbers, measure, len(slots)) for measure in measures)
         columns = slots, [pages[slot] for slot in slots], *totals, [boxed[slot] for slot in slots]
         return Slots(*(np.array(column, np.int64) for column in columns))
@@ -132,18 +139,22 @@ class Shard:
         """For each token, the most pages of any of the ``repeats`` that covers it, or else 1."""
         width = self._rules.min_tokens
         starts, numbers = self._occurrences(repeats)
-        pages_from = np.ones(len(self._tokens.ids) + width - 1, np.int64)
+        pages_from = np.ones(len(self._tokens) + width - 1, np.int64)
         pages_from[starts + width - 1] = repeats.pages[numbers]
         return fold_windows(pages_from, width, lambda left, right, _: np.maximum(left, right))
 
     def _occurrences(self, runs: Runs) -> tuple[np.ndarray, np.ndarray]:
         """The tokens at which one of the ``runs`` starts, and which one."""
         starts = window_starts(self._page_tokens, self._rules.min_tokens)
+        # The leading bits rule out nearly all starts more cheaply than a lookup.
+        is_possible = np.zeros(2**FILTER_BITS, bool)
+        is_possible[runs.hashes >> 64 - FILTER_BITS] = True
+        starts = starts[is_possible[self._runs >> 64 - FILTER_BITS][starts]]
         numbers = pc.index_in(pa.array(self._runs[starts]), pa.array(runs.hashes)).fill_null(-1).to_numpy()
         return starts[numbers >= 0], numbers[numbers >= 0].astype(np.int64)
 
     def _novelty(self, support: np.ndarray) -> np.ndarray:
-        return sums(FULL_NOVELTY // support, self._tokens.bounds) * (self._zones >= UNDECLARED)
+        return sums(FULL_NOVELTY // support, self._block_tokens) * (self._zones >= UNDECLARED)
 
     def _pages(self) -> Iterator[tuple[list[Block], slice]]:
         """Each page's blocks, and where they lie among all."""
@@ -154,7 +165,7 @@ class Shard:
 
     def _template_blocks(self, support: np.ndarray, totals: Slots, host_pages: int) -> np.ndarray:
         rules = self._rules
-        block_support = np.minimum.reduceat(support, self._tokens.bounds[:-1])
+        block_support = np.minimum.reduceat(support, self._block_tokens[:-1])
         repetitive = totals.slots[totals.repeated >= np.maximum(1, rules.slot_share * totals.tokens)]
         article_slot = totals.slots[totals.novelty.argmax()] if len(totals.slots) else -1
 
