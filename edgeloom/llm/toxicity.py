@@ -7,9 +7,10 @@ scores like an empty one.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -22,9 +23,11 @@ from pyspark.sql import functions as F
 from edgeloom.llm.arrays import owners
 from edgeloom.llm.batches import Columns, add_columns, map_slices
 from edgeloom.llm.examples import MAX_EXAMPLES, labelled_examples
+from edgeloom.llm.near_duplicates import Matching, near_duplicate_groups
 from edgeloom.llm.steps import Steps, pack, unpack
 from edgeloom.llm.toxicity_grammar import CLASS_OF_WORD, INSULT, VIOLENCE, WORD, WORDS_OF_CLASS, Grammar, abuse_grammar
 from edgeloom.llm.words import LETTERS_AND_DIGITS, split_words
+from edgeloom.plans.skew import broadcast_if_small
 from edgeloom.plans.workspace import save_measured
 
 # Common English insults, which count before any label is seen.
@@ -38,6 +41,8 @@ ENOUGH_HITS = 3
 # This share of a learned cue's hits must lie in toxic examples, with this log-likelihood ratio against chance.
 MIN_PRECISION = 0.5
 MIN_EVIDENCE = 10.0
+# Examples that are this much alike are one piece of evidence.
+NEAR_COPIES = Matching(shingle_words=2, min_percent=80)
 
 CLAUSE_END = r"[.!?;\n]+"
 TOKEN = re.compile(r'[0-9a-z\x80-\U0010ffff]+|[",]')
@@ -61,18 +66,19 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_cues: int = 2000
+    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, batch_cues: int = 2000
 ) -> ToxicityModel:
     """Learn from a sample of at most ``max_examples`` documents with ``(doc_id, label)`` rows.
 
-    At most ``max_cues`` insults are learned. Without examples of both labels, the default model is returned.
+    Near copies with the same label count once. Every telling cue is considered; ``batch_cues`` only
+    sets how many are in memory at a time. Without examples of both labels, the default model is returned.
     """
     with Steps(docs.sparkSession, "toxicity") as work:
-        examples = labelled_examples(docs, labels, max_examples)
+        examples = _fold_near_copies(labelled_examples(docs, labels, max_examples), work)
         examples, measured = save_measured(examples, work.store, toxic_share=F.avg("label"))
         if measured["toxic_share"] in (None, 0.0, 1.0):
             return ToxicityModel()
-        model = ToxicityModel(_learn_insults(examples, measured["toxic_share"], max_cues, work))
+        model = ToxicityModel(_learn_insults(examples, measured["toxic_share"], batch_cues, work))
         weighed = score_toxicity(examples, model).select("clause_weight", F.octet_length("text"), "label")
         return _calibrate(model, np.array(sorted(weighed.collect()), float))
 
@@ -92,7 +98,15 @@ def _seed_cues() -> dict[str, float]:
     return {f"{word}{ending} ": SEED_STRENGTH for word in SEED_INSULTS.split() for ending in ("", "s")}
 
 
-def _learn_insults(examples: DataFrame, toxic_share: float, max_cues: int, work: Steps) -> dict[str, float]:
+def _fold_near_copies(examples: DataFrame, work: Steps) -> DataFrame:
+    """``(doc_id, text, label)``: one of the distinct ``examples`` for each label in each group of near copies."""
+    examples = work.store(examples.withColumn("doc_id", F.xxhash64("text", "label")))
+    groups = near_duplicate_groups(examples, NEAR_COPIES).join(examples.select("doc_id", "label"), "doc_id")
+    firsts = groups.groupBy("component_id", "label").agg(F.min("doc_id").alias("doc_id"))
+    return examples.join(broadcast_if_small(*work.store_counted(firsts.select("doc_id"))), "doc_id", "left_semi")
+
+
+def _learn_insults(examples: DataFrame, toxic_share: float, batch_cues: int, work: Steps) -> dict[str, float]:
     """The seed and the learned cues. A cue's strength is how far it raises the log-odds of an example."""
     counts = map_slices(examples, _count_cues, "cue string, hits bigint, all_hits bigint")
     counts = counts.groupBy("cue").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
@@ -101,7 +115,8 @@ def _learn_insults(examples: DataFrame, toxic_share: float, max_cues: int, work:
     evidence = _surprise(F.col("hits"), toxic_share) + _surprise(F.expr("all_hits - hits"), 1 - toxic_share)
     is_telling = (F.col("hits") >= max(MIN_PRECISION, toxic_share) * F.col("all_hits")) & (evidence >= MIN_EVIDENCE)
     counts = work.store(counts.where(is_seed | is_telling))
-    candidates = counts.where(is_telling).orderBy(evidence.desc(), F.length("cue").desc(), "cue").take(max_cues)
+    ranked = counts.where(is_telling).orderBy(evidence.desc(), F.length("cue").desc(), "cue")
+    batches = itertools.batched(ranked.toLocalIterator(), batch_cues)
 
     def strength(row: Row) -> float:
         """Smoothed with one hit that is as toxic as was expected before the labels were seen."""
@@ -109,7 +124,7 @@ def _learn_insults(examples: DataFrame, toxic_share: float, max_cues: int, work:
         expected = _sigmoid(base + insults.get(row.cue, 0.0))
         return max(math.log((row.hits + expected) / (row.all_hits - row.hits + 1 - expected)) - base, 0.0)
 
-    chosen = [*counts.where(is_seed).collect(), *_explaining(examples, candidates)]
+    chosen = [*counts.where(is_seed).collect(), *_explaining(examples, batches)]
     return insults | {row.cue: strength(row) for row in chosen}
 
 
@@ -118,22 +133,26 @@ def _surprise(hits: Column, share: float) -> Column:
     return hits * F.log(F.greatest(hits, F.lit(1)) / (share * F.col("all_hits")))
 
 
-def _explaining(examples: DataFrame, candidates: list[Row]) -> list[Row]:
-    """The candidates that occur in toxic examples which the better ones leave unexplained.
+def _explaining(examples: DataFrame, batches: Iterable[Sequence[Row]]) -> list[Row]:
+    """The candidates, given best first, that occur in toxic examples which the better ones leave unexplained.
 
-    This rejects the ordinary words of a toxic text that has many near copies.
+    This rejects the ordinary words of a passage that many toxic texts share.
     """
-    count = partial(_hits_per_cue, wanted=[row.cue for row in candidates])
-    # One byte for each toxic example and candidate, which the two bounds of the fit limit.
-    rows = map_slices(examples.where("label = 1"), count, "hits binary").collect()
-    hits = np.frombuffer(b"".join(row.hits for row in rows), np.uint8).reshape(len(rows), len(candidates))
-    explained, chosen = np.zeros(len(rows), np.int64), []
-    for row, own in zip(candidates, hits.T, strict=True):
-        overlaps = any(row.cue.startswith(other.cue) or other.cue.startswith(row.cue) for other in chosen)
-        if not overlaps and np.count_nonzero(own[explained < ENOUGH_HITS]) > 1:
-            chosen.append(row)
-            explained += own
-    return chosen
+    toxic = examples.where("label = 1")
+    explained, chosen, stems = np.zeros(toxic.count(), np.int64), {}, set()
+    for candidates in batches:
+        count = partial(_hits_per_cue, wanted=[row.cue for row in candidates])
+        # One byte for each toxic example and candidate. Sorting lines the examples up from batch to batch.
+        rows = sorted(map_slices(toxic, count, "doc_id bigint, hits binary").collect())
+        hits = np.frombuffer(b"".join(row.hits for row in rows), np.uint8).reshape(len(rows), len(candidates))
+        for row, own in zip(candidates, hits.T, strict=True):
+            starts = set(itertools.accumulate(row.cue))
+            overlaps = row.cue in stems or any(start in chosen for start in starts)
+            if not overlaps and np.count_nonzero(own[explained < ENOUGH_HITS]) > 1:
+                chosen[row.cue] = row
+                stems |= starts
+                explained += own
+    return list(chosen.values())
 
 
 def _calibrate(model: ToxicityModel, examples: np.ndarray) -> ToxicityModel:
@@ -194,7 +213,7 @@ def _hits_per_cue(batch: pa.RecordBatch, wanted: list[str]) -> Columns:
     columns = pc.index_in(cues, pa.array(wanted, pa.string())).fill_null(len(wanted)).to_numpy()
     table = np.zeros((len(batch), len(wanted) + 1), np.uint8)
     table[rows, columns[numbers]] = hits
-    return [[row.tobytes() for row in table[:, :-1]]]
+    return batch["doc_id"], [row.tobytes() for row in table[:, :-1]]
 
 
 def _score(batch: pa.RecordBatch, model: ToxicityModel, grammar: Grammar) -> Columns:

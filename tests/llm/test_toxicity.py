@@ -44,11 +44,11 @@ HARMLESS = [
 ]
 
 
-def sprinkled(seed: int, words: int) -> str:
+def sprinkled(seed: int, words: int, stem: str = "grokk") -> str:
     """Prose with a few words of an invented family of insults."""
     draw, parts = random.Random(seed), prose(seed, words).split(" ")
     for place in draw.sample(range(words), 3):
-        parts[place] = "grokk" + "".join(draw.choices("aeioumnt", k=3))
+        parts[place] = stem + "".join(draw.choices("aeioumnt", k=3))
     return " ".join(parts)
 
 
@@ -75,6 +75,26 @@ def test_unseen_words_of_a_learned_family_are_caught_and_copies_teach_nothing(sp
     assert all(0 <= score <= 1 for score in scores.values())
 
 
+def fitted_beside_two_families(spark, toxic: list[str], **options) -> ToxicityModel:
+    toxic = [*toxic, *(sprinkled(seed, 120, "grokk" if seed % 4 else "zhurr") for seed in range(40))]
+    train = numbered([*toxic, *(prose(seed, 120) for seed in range(100, 500))])
+    labels = literal_rows(spark, [(doc_id, int(doc_id < len(toxic))) for doc_id, _ in train], LABEL_SCHEMA)
+    return fit_toxicity(documents(spark, train), labels, **options)
+
+
+def test_hundreds_of_near_copies_of_a_long_text_push_out_no_insult(spark):
+    long = sprinkled(1000, 2500)
+    model = fitted_beside_two_families(spark, [edited(long, seed, 2) for seed in range(200)])
+    assert model.insults.keys() - ToxicityModel().insults.keys() == {"grokk", "zhurr"}
+    unseen = documents(spark, numbered([prose(1000, 2500), sprinkled(2000, 120, "zhurr"), sprinkled(2001, 120)]))
+    assert_same_rows(drop_toxic(unseen, model).select("doc_id"), [(0,)])
+
+
+def test_insults_beyond_the_first_batch_of_cues_are_learned(spark):
+    model = fitted_beside_two_families(spark, [], batch_cues=2)
+    assert model.insults.keys() - ToxicityModel().insults.keys() == {"grokk", "zhurr"}
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1)]])
 def test_without_both_labels_the_default_model_is_used(spark, labels):
     model = fit_toxicity(documents(spark, numbered(ODD_TEXTS)), literal_rows(spark, labels, LABEL_SCHEMA))
