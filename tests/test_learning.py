@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from edgeloom.learning import suggestions
 from edgeloom.learning.embeddings import account_embeddings
 from edgeloom.learning.follow_back import follow_back_scores
 from edgeloom.learning.roles import role_clusters
@@ -126,6 +128,26 @@ def test_accounts_that_follow_all_the_popular_ones_still_get_suggestions(straine
     assert Counter(account for account, _ in set(suggested) - set(edges)) == dict.fromkeys(brute_force.ids(edges), 10)
 
 
+def test_every_follow_counts_in_the_signals_of_suggestions(strained, monkeypatch):
+    draw, everyone = random.Random(14), range(260)
+    edges = {(src, dst) for src in everyone for dst in draw.sample(everyone, 40 if src < 30 else 2) if src != dst}
+    edges |= {edge for other in everyone[20:] for edge in ((0, other), (other, 0))}
+    followed, votes = brute_force.followees(sorted(edges)), Counter(dst for _, dst in edges)
+    paths = Counter((src, dst) for src, mid in edges for dst in followed[mid])
+
+    # The score shows the two counts, and all accounts are in one group of peers.
+    by_votes, by_paths = suggestions.RANKING_FEATURES[1:3]
+    counts = F.expr(f"round(1000 * expm1({by_paths}) + expm1({by_votes}))")
+    monkeypatch.setattr(suggestions, "fit_probability", lambda *_, **__: counts)
+    found = learned_suggestions(edge_frame(strained, sorted(edges)), k=len(everyone), group_size=1000)
+    assert tuples(found.select("id", "suggested_id", "score")) == [
+        (src, dst, 1000 * paths[src, dst] + votes[dst])
+        for src in everyone
+        for dst in everyone
+        if src != dst and (src, dst) not in edges
+    ]
+
+
 def test_suggestions_around_a_hub_do_not_list_its_paths(spark):
     star = spark.range(1, 50_001).selectExpr("stack(2, 0L, id, id, 0L) AS (src, dst)")
     assert tuples(learned_suggestions(star).groupBy("position").count()) == [(place, 50_000) for place in range(1, 11)]
