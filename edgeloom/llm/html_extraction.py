@@ -1,17 +1,15 @@
 """Extracting the main text of web pages by finding what a host repeats on its pages.
 
-Pages are parsed into blocks and shuffled by host, a large host in shards of bounded size. Four
+Pages are parsed into blocks and shuffled by host, a large host in shards of bounded size. Three
 passes read that one shuffle, and between them only counts are summed over the host's shards:
 
-1. A suffix array over the token streams of a shard's distinct pages nominates the runs that reach
-   half the share of a repeat. Less than half of a repeat's pages can lie in shards where it falls
-   short of that, so none is missed (after Savasere, Omiecinski and Navathe, 1995).
-2. The nominees are counted in every shard, which gives the host's repeats exactly.
-3. Repeated and new text is summed for each slot of the host's layout.
-4. Blocks that repeats cover are the host's template and are removed; unique runs stay.
+1. A suffix array over the token streams of a shard's distinct pages counts the pages of every run.
+   The counts are summed in as many buckets as the host has shards, which gives its repeats exactly.
+2. Repeated and new text is summed for each slot of the host's layout.
+3. Blocks that repeats cover are the host's template and are removed; unique runs stay.
 
-The result therefore does not depend on the shards. What a task is told about its host is at most
-2 / ``repeat_share`` times the tokens of an average page, however many pages there are.
+The result therefore does not depend on the shards. A task is told only of the repeats and slots that
+its shard holds, and of the slot of the host's articles, however many pages there are.
 
 Repetition cannot expose everything (a reader's comment is unique, and a host may have one page), so
 a check of the markup follows: what it declares as furniture goes, and so does whatever lies outside
@@ -20,7 +18,7 @@ a declared article or in a box beside the one that holds the host's articles.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -28,13 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.llm.arrays import run_bounds
+from edgeloom.llm.arrays import bounds_of, list_array, run_bounds, sums
 from edgeloom.llm.batches import ROW_BYTES, Columns, add_columns, map_cogroups
 from edgeloom.llm.html_blocks import BLOCK_SCHEMA, read_blocks
 from edgeloom.llm.html_templates import Runs, Shard, Slots, TemplateRules
 from edgeloom.llm.steps import Steps
 from edgeloom.llm.words import strings, utf8_bytes
-from edgeloom.plans.skew import broadcast_if_small, find_hot_keys
+from edgeloom.plans.skew import broadcast_if_small, lookup
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 # A rough reading of markup, which only sizes pages and tells copies from distinct pages.
@@ -42,7 +40,7 @@ RAW_ELEMENT = r"(?:script|style)[\s/>].*?(?:</(?:script|style)[^>]*+>|\z)"
 INVISIBLE = rf"<(?:{RAW_ELEMENT}|!--.*?(?:-->|\z)|[a-z!?/][^>]*+>?)\s*+"
 
 SHARD = ("host", "part")
-RUN_COUNTS = ("run", "pages")
+RUN_SCHEMA = "host bigint, part bigint, bucket bigint, hashes array<bigint>, pages array<bigint>"
 SLOT_COUNTS = ("slot", *Slots._fields[1:])
 
 
@@ -55,27 +53,36 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules(),
     their result and count as one page. ``shard_bytes`` only shapes the plan.
     """
     parsed, shards = _deal(pages, shard_bytes)
-    hot = find_hot_keys(shards, "host")
 
-    def each_shard(step: Callable[..., Columns], schema: str, **known: DataFrame) -> DataFrame:
+    def each_shard(step: Callable[..., Columns], schema: str, *known: DataFrame) -> DataFrame:
         facts = shards
-        for name, lists in known.items():
-            facts = hot.lookup(facts, lists.toDF("host", name), "host", "left")
+        for lists in known:
+            facts = facts.join(lists, list(SHARD), "left")
         return map_cogroups(parsed, facts, SHARD, partial(step, rules=rules), schema)
 
-    def each_host(step: Callable[..., Columns], counts: Sequence[str], share: float, **known: DataFrame) -> DataFrame:
-        """Sum what ``step`` counts over the shards, and list what is on ``share`` of the host's pages."""
-        rows = each_shard(step, ", ".join(f"{name} bigint" for name in ("host", "host_pages", *counts)), **known)
-        totals = rows.groupBy("host", "host_pages", counts[0]).agg(*(F.sum(name).alias(name) for name in counts[1:]))
-        common = totals.where(F.col("pages") >= share * F.col("host_pages"))
-        return common.groupBy("host").agg(F.sort_array(F.collect_list(F.struct(*counts))))
-
-    nominees = each_host(_nominate, RUN_COUNTS, rules.repeat_share / 2)
-    repeats = each_host(_count_nominees, RUN_COUNTS, rules.repeat_share, nominees=nominees)
-    slots = each_host(_sum_slots, SLOT_COUNTS, rules.repeat_share, repeats=repeats)
+    repeats = _repeats_by_shard(each_shard(_count_runs, RUN_SCHEMA))
+    slot_schema = ", ".join(f"{name} bigint" for name in (*SHARD, *SLOT_COUNTS))
+    slots = _slots_by_shard(each_shard(_sum_slots, slot_schema, repeats), shards)
     id_type = pages.schema["page_id"].dataType.simpleString()
     schema = f"page_id {id_type}, url string, text string, n_chars bigint, n_template_blocks int, n_markup_blocks int"
-    return each_shard(_extract, schema, repeats=repeats, slots=slots)
+    return each_shard(_extract, schema, repeats, slots)
+
+
+def _repeats_by_shard(counts: DataFrame) -> DataFrame:
+    """For each shard, the ``repeats`` that it holds, with their pages on the whole host."""
+    repeats = counts.groupBy("host", "bucket").applyInArrow(_keep_repeats, RUN_SCHEMA)
+    return repeats.groupBy(*SHARD).agg(F.flatten(F.collect_list(F.arrays_zip(*Runs._fields))).alias("repeats"))
+
+
+def _slots_by_shard(counts: DataFrame, shards: DataFrame) -> DataFrame:
+    """For each shard, the host's totals of the ``slots`` that it holds and of the one with the most new text."""
+    summed = F.struct("slot", *(F.sum(name).alias(name) for name in SLOT_COUNTS[1:]))
+    slots = counts.groupBy("host", "slot").agg(summed.alias("totals"), F.collect_list("part").alias("holders"))
+    held = slots.select("host", F.explode("holders").alias("part"), "totals")
+    # Both branches read the same columns, so Spark sums the slots once.
+    newest = slots.groupBy("host").agg(F.min(F.struct(-F.col("totals.novelty"), "totals", "holders")).alias("newest"))
+    told = held.union(lookup(shards, newest, "host", "left").select(*SHARD, "newest.totals"))
+    return told.groupBy(*SHARD).agg(F.sort_array(F.collect_set("totals")).alias("slots"))
 
 
 def _deal(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
@@ -119,19 +126,31 @@ def _parse(batch: pa.RecordBatch) -> Columns:
     return [[read_blocks(page) for page in strings(*utf8_bytes(batch["html"]))]]
 
 
-def _nominate(rows: pa.RecordBatch, host: pa.RecordBatch, rules: TemplateRules) -> Columns:
-    pages = _distinct_pages(rows)
+def _count_runs(rows: pa.RecordBatch, host: pa.RecordBatch, rules: TemplateRules) -> Columns:
+    """A shard's runs with their pages, as one row for each bucket of hashes."""
+    parts = host["parts"][0].as_py()
     # A run on a single page matters only if other shards can add to it.
-    fewest = 2 if host["parts"][0].as_py() == 1 else 1
-    return _of_host(host, Shard(pages, rules).frequent_runs(max(fewest, rules.repeat_share / 2 * len(pages))))
+    runs = Shard(_distinct_pages(rows), rules).frequent_runs(2 if parts == 1 else 1)
+    buckets = runs.hashes % parts
+    order = np.argsort(buckets)
+    filled, sizes = np.unique(buckets, return_counts=True)
+    return _of_shard(host, [filled, *(list_array(column[order], bounds_of(sizes)) for column in runs)])
 
 
-def _count_nominees(rows: pa.RecordBatch, host: pa.RecordBatch, rules: TemplateRules) -> Columns:
-    return _of_host(host, Shard(_distinct_pages(rows), rules).count(Runs(*_columns(host["nominees"]))))
+def _keep_repeats(bucket: pa.Table) -> pa.Table:
+    """The same rows with the pages summed over them all, and without the runs that are on one page only."""
+    listed = bucket["hashes"].combine_chunks()
+    hashes, bounds = listed.flatten(), bounds_of(listed.value_lengths().to_numpy())
+    numbers = hashes.dictionary_encode().indices.to_numpy()
+    pages = np.bincount(numbers, bucket["pages"].combine_chunks().flatten().to_numpy()).astype(np.int64)[numbers]
+    is_repeat = pages > 1
+    kept = bounds_of(sums(is_repeat, bounds))
+    lists = [list_array(column[is_repeat], kept).cast(listed.type) for column in (hashes.to_numpy(), pages)]
+    return pa.table([*bucket.drop_columns(list(Runs._fields)).columns, *lists], names=bucket.column_names)
 
 
 def _sum_slots(rows: pa.RecordBatch, host: pa.RecordBatch, rules: TemplateRules) -> Columns:
-    return _of_host(host, Shard(_distinct_pages(rows), rules).slot_totals(Runs(*_columns(host["repeats"]))))
+    return _of_shard(host, Shard(_distinct_pages(rows), rules).slot_totals(Runs(*_columns(host["repeats"]))))
 
 
 def _extract(rows: pa.RecordBatch, host: pa.RecordBatch, rules: TemplateRules) -> Columns:
@@ -152,5 +171,5 @@ def _columns(listed: pa.ListArray) -> list[np.ndarray]:
     return [field.to_numpy() for field in listed.flatten().flatten()]
 
 
-def _of_host(host: pa.RecordBatch, counts: Runs | Slots) -> Columns:
-    return *(np.repeat(host[name].to_numpy(), len(counts.pages)) for name in ("host", "host_pages")), *counts
+def _of_shard(host: pa.RecordBatch, counts: Columns) -> Columns:
+    return *(np.repeat(host[name].to_numpy(), len(counts[0])) for name in SHARD), *counts

@@ -26,8 +26,8 @@ FILTER_BITS = 18
 class TemplateRules:
     """What counts as a host's template.
 
-    A repeat is a run of ``min_tokens`` tokens on ``repeat_share`` of the host's distinct pages, and
-    on two at least. A block is template if repeats that are on ``page_share`` of the pages cover it.
+    A repeat is a run of ``min_tokens`` tokens on two or more of the host's distinct pages, however
+    many it has. A block is template if repeats that are on ``page_share`` of the pages cover it.
     So is every block of a slot whose tokens are repeats to ``slot_share``, which catches rotating
     adverts and footers with a date, unless that slot holds the host's articles.
 
@@ -37,19 +37,18 @@ class TemplateRules:
     """
 
     min_tokens: int = 6
-    repeat_share: float = 0.05
     page_share: float = 0.5
     slot_share: float = 0.6
     article_page_share: float = 0.9
     article_min_pages: int = 5
 
     def __post_init__(self) -> None:
-        if self.min_tokens < 1 or not 0 < self.repeat_share <= min(self.page_share, self.article_page_share):
-            raise ValueError("min_tokens must be positive, and repeat_share positive and within the page shares")
+        if self.min_tokens < 1 or min(self.page_share, self.article_page_share) <= 0:
+            raise ValueError("min_tokens and the page shares must be positive")
 
 
 class Runs(NamedTuple):
-    """Runs of tokens by their 64-bit hashes, in ascending order, and the number of pages that each is on."""
+    """Runs of tokens by their 64-bit hashes, and the number of pages that each is on."""
 
     hashes: np.ndarray
     pages: np.ndarray
