@@ -1,14 +1,15 @@
 """Finding licence statements in documents, with Spark column expressions only and no shuffle.
 
-A statement is usually a small part of its document, so each sentence, line and run of paragraphs is
-compared with the templates, as is the whole text. Texts are normalised to lower-case words of
-letters and digits, and compared by the Dice coefficient of their sets of word bigrams. Two exact
-bounds spare most of that work:
+A statement is usually a small part of its document, so each sentence, run of lines and run of
+paragraphs is compared with the templates, as is the whole text. Texts are normalised to lower-case
+words of letters and digits, and compared by the Dice coefficient of their sets of word bigrams. Three
+exact bounds spare most of that work:
 
 - *Size.* Sets of a and b bigrams reach at most 2 min(a, b) / (a + b), which leaves few templates
   for any passage.
 - *Cues.* A match lacks only so many of a template's bigrams, so it has one of a few telling words.
   Documents and passages without any such word are not compared.
+- *Parts.* A run of lines shares no more with a template than any text around it does.
 """
 
 from __future__ import annotations
@@ -59,7 +60,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     passages = F.filter(F.transform(_passages(F.col("text"), paragraphs), _words), has_cue)
     table = _literal(entries, TEMPLATE_SCHEMA)
     best = F.transform(F.transform(passages, _bigram_set), lambda own: _best_match(own, table, min_percent))
-    matches = F.when(has_cue(_words(F.col("text"))), F.array_compact(best)).otherwise(F.array().cast(MATCH_SCHEMA))
+    matches = F.concat(F.array_compact(best), _line_matches(F.col("text"), table, min_percent))
+    matches = F.when(has_cue(_words(F.col("text"))), matches).otherwise(F.array().cast(MATCH_SCHEMA))
     # A generator's argument is computed once, however many of its columns are used later.
     found = F.inline(F.transform(F.array(matches), _summary))
     return docs.drop("license", "category", "dice", "licenses").select("*", found)
@@ -115,6 +117,72 @@ def _passages(text: Column, paragraphs: int) -> Column:
     return F.array_distinct(F.concat(F.split(text, SENTENCE_BREAK), F.split(text, "\n"), paragraph_runs, F.array(text)))
 
 
+def _line_matches(text: Column, table: Column, min_percent: int) -> Column:
+    """The matches of runs of consecutive lines, as ``MATCH_SCHEMA``, for a text that has a word."""
+
+    def matches(lines: Column) -> Column:
+        def runs(possible: Column) -> Column:
+            found = F.transform(lines, lambda _, first: _runs_from(lines, first, possible, min_percent))
+            return F.when(F.size(possible) > 0, F.flatten(found)).otherwise(F.array())
+
+        return _unbeaten(_let(_possible(_let(F.flatten(lines), _bigram_set), table, min_percent), runs))["match"]
+
+    return _let(F.filter(F.transform(F.split(text, "\n"), _words), lambda words: F.size(words) > 0), matches)
+
+
+def _possible(bigrams: Column, table: Column, min_percent: int) -> Column:
+    """The templates of which ``bigrams`` hold so much that some part of them could match."""
+
+    def suffices(known: Column, template: Column) -> Column:
+        shared = F.size(F.array_intersect(template["bigrams"], known))
+        return (200 - min_percent) * shared >= min_percent * F.size(template["bigrams"])
+
+    in_templates = F.array_intersect(bigrams, F.flatten(table["bigrams"]))
+    return _let(in_templates, lambda known: F.filter(table, lambda own: suffices(known, own)))
+
+
+def _runs_from(lines: Column, first: Column, table: Column, min_percent: int) -> Column:
+    """``(first, end, match)`` for the matching runs that begin at one of the ``lines``, which are lists of words."""
+    left = F.size(lines) - first
+    largest = F.array_max(F.transform(table, lambda own: F.size(own["bigrams"])))
+
+    def bigrams(length: Column) -> Column:
+        return _let(F.flatten(F.slice(lines, first + 1, length)), _bigram_set)
+
+    def first_too_long(found: Column, length: Column) -> Column:
+        is_too_long = min_percent * F.size(bigrams(length)).cast("bigint") > (200 - min_percent) * largest
+        return F.coalesce(found, F.when(length >= left, left).when(is_too_long, length))
+
+    def runs(longest: Column, possible: Column) -> Column:
+        def run(length: Column) -> Column:
+            match = _let(bigrams(length), lambda own: _best_match(own, possible, min_percent))
+            return F.struct(first.alias("first"), (first + length).alias("end"), match.alias("match"))
+
+        found = F.filter(F.transform(F.sequence(F.lit(1), longest), run), lambda own: own["match"].isNotNull())
+        return F.when(F.size(possible) > 0, _unbeaten(found)).otherwise(F.array())
+
+    def up_to(longest: Column) -> Column:
+        return _let(_possible(bigrams(longest), table, min_percent), lambda possible: runs(longest, possible))
+
+    # A run only gains bigrams as it grows, so doubling it finds a length past which none can match.
+    doublings = _literal([2**power for power in range(31)], "array<int>")
+    reach = F.aggregate(doublings, F.lit(None).cast("int"), first_too_long)
+    # A run whose beginning shares nothing with a template matches at least as well without its first line.
+    may_begin = F.arrays_overlap(bigrams(F.lit(2)), F.flatten(table["bigrams"]))
+    return F.when(may_begin, _let(reach, up_to)).otherwise(F.array())
+
+
+def _unbeaten(runs: Column) -> Column:
+    """The runs that overlap no closer match of at least their length. Part of a licence may resemble another."""
+
+    def beats(other: Column, run: Column) -> Column:
+        overlaps = (other["first"] < run["end"]) & (run["first"] < other["end"])
+        theirs, own = other["match"], run["match"]
+        return overlaps & (theirs["dice"] > own["dice"]) & (theirs["shared"] >= own["shared"])
+
+    return _let(runs, lambda found: F.filter(found, lambda run: ~F.exists(found, lambda other: beats(other, run))))
+
+
 def _best_match(bigrams: Column, table: Column, min_percent: int) -> Column:
     """A passage's best template as an element of ``MATCH_SCHEMA``, or null."""
 

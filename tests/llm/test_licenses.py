@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -65,6 +66,17 @@ def test_statements_are_found_inside_longer_documents(spark):
     assert [(row.license, row.licenses) for row in found] == [cases[row.text] for row in found]
 
 
+@pytest.mark.parametrize("width", [30, 80, 10_000])
+def test_whole_licences_are_found_between_single_line_feeds(spark, width):
+    def document(wording: str) -> str:
+        paragraphs = [prose(1, 600), *wording.split("\n\n"), prose(2, 600)]
+        return "\n".join(textwrap.fill(paragraph, width, break_long_words=False) for paragraph in paragraphs)
+
+    found = scan_licenses(documents(spark, numbered(map(document, WORDINGS.values()))))
+    expected = [(number, name, 1.0, [name]) for number, name in enumerate(WORDINGS)]
+    assert_same_rows(found.select("doc_id", "license", "dice", "licenses"), expected)
+
+
 def test_own_templates_and_empty_inputs(spark):
     docs = documents(spark, [(1, "For internal use only.")])
     assert scan_licenses(docs, [Template("House", "restricted", "for internal use only")]).first().license == "House"
