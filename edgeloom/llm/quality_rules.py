@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -60,10 +60,8 @@ class QualityLimits:
     guard_words: int = 50
 
 
-def language_references(
-    docs: DataFrame, common_words: int = 20, min_documents: int = 10, max_languages: int = 250
-) -> list[LanguageReference]:
-    """References from all documents, for the ``max_languages`` largest values of ``lang`` with ``min_documents``.
+def language_references(docs: DataFrame, common_words: int = 20, min_documents: int = 10) -> list[LanguageReference]:
+    """References from all documents, for every value of ``lang`` with ``min_documents``, largest first.
 
     Null is a language of its own. A class's share is the median over documents, which junk cannot shift.
     """
@@ -73,7 +71,7 @@ def language_references(
     medians = map_slices(texts, _class_thousandths, schema).groupBy("lang")
     medians = medians.agg(F.count("*").alias("documents"), F.array(*map(F.median, CHARACTER_CLASSES)).alias("shares"))
     languages = medians.where(F.col("documents") >= min_documents).orderBy(F.desc("documents"), "lang")
-    class_shares = {row.lang: np.array(row.shares) + 1 for row in languages.take(max_languages)}
+    class_shares = {row.lang: np.array(row.shares) + 1 for row in languages.collect()}
 
     texts = texts.where(F.col("lang").isin(list(class_shares)))
     counts = map_slices(texts, _count_words, "lang string, word binary, uses bigint", slice_bytes=4 * SLICE_BYTES)
@@ -135,9 +133,9 @@ def _word_histograms(words: Words, common: list[bytes]) -> np.ndarray:
     return np.bincount(cells, minlength=len(words.counts) * bins).reshape(-1, bins)
 
 
-def _nearest(distances: list[np.ndarray], sizes: np.ndarray, bins: int, limit: float, guard: int) -> tuple:
+def _nearest(distances: Iterable[np.ndarray], sizes: np.ndarray, bins: int, limit: float, guard: int) -> tuple:
     """The least of the distances as a column, and whether it is too great."""
-    nearest = np.min([*distances, np.full(len(sizes), np.inf)], axis=0)
+    nearest = reduce(np.minimum, distances, np.full(len(sizes), np.inf))
     is_judged = (sizes >= guard) & np.isfinite(nearest)
     # A sample of n items is expected to diverge from its own law by bins / (8 n ln 2); twice that is allowed.
     allowed = limit**2 + bins / (4 * math.log(2) * np.maximum(sizes, 1))
@@ -149,12 +147,12 @@ def _judge(batch: pa.RecordBatch, references: Sequence[LanguageReference], limit
     is_repetitive = 100 * counts.repeated_words > limits.max_repeat_percent * counts.words
     failed = (counts.words < limits.min_words) | is_repetitive
 
-    distances = [jensen_shannon_distances(classes, own.class_shares) for own in references]
+    distances = (jensen_shannon_distances(classes, own.class_shares) for own in references)
     by_characters, odd_characters = _nearest(
         distances, classes.sum(axis=1), len(CHARACTER_CLASSES), limits.character_distance, limits.guard_characters
     )
     words = split_words(batch["text"], LETTERS_AND_DIGITS, lower_case=True)
-    distances = [jensen_shannon_distances(_word_histograms(words, own.words), own.word_shares) for own in references]
+    distances = (jensen_shannon_distances(_word_histograms(words, own.words), own.word_shares) for own in references)
     bins = max((len(own.word_shares) for own in references), default=0)
     by_words, odd_words = _nearest(distances, words.counts, bins, limits.word_distance, limits.guard_words)
 

@@ -74,6 +74,15 @@ def test_divergent_texts_are_rejected_unless_too_short_to_tell(spark):
     assert [kept[doc_id] for doc_id in sorted(kept)] == [True] * len(clean) + [False] * len(junk) + [True] * len(short)
 
 
+def test_the_smallest_of_hundreds_of_languages_has_its_own_reference(spark):
+    shifted = str.maketrans("abcdefghijklmnopqrstuvwxyz", "bcdefghijklmnopqrstuvwxyza")
+    rare = numbered(prose(seed, 300).translate(shifted) for seed in range(10))
+    rows = [(seed, prose(seed, 30), f"tag{seed % 300}") for seed in range(10, 3310)]
+    references = language_references(literal_rows(spark, rows + [(*doc, "rare") for doc in rare], TAGGED_SCHEMA))
+    assert judge_quality(documents(spark, rare), references).where("kept").count() == len(rare)
+    assert len(references) == 301
+
+
 def test_empty_tables(spark):
     assert language_references(literal_rows(spark, [], TAGGED_SCHEMA)) == []
     assert language_references(literal_rows(spark, [(1, "?!", "en")] * 10, TAGGED_SCHEMA)) == []
