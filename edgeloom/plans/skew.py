@@ -8,7 +8,7 @@ Which keys count as hot only shapes the plan; it never changes a result.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -28,6 +28,8 @@ SALT_FACTOR = 8
 SIGHTINGS_OF_HOT_KEY = 500
 # The same for the larger side of the smallest hot key in a many-to-many join.
 SIGHTINGS_OF_LARGER_SIDE = 25
+# A key with fewer rows than this is not spread, however small the partitions are.
+MIN_UNEVEN_ROWS = 100
 # Turns Spark's size estimates into rows of two ids.
 EDGE_BYTES = 16
 
@@ -84,18 +86,21 @@ def find_hot_keys(rows: DataFrame, *columns: str, at_most: float = math.inf) ->
 
     No job runs if the rows are too few to matter, by Spark's estimate or by the bound ``at_most``.
     """
-    spark = rows.sparkSession
-    least = hot_key_rows(spark)
+    least = hot_key_rows(rows.sparkSession)
     if at_most < least or estimated_bytes(rows) < least * EDGE_BYTES:
         return HotKeys()
-    fraction = min(1.0, SIGHTINGS_OF_HOT_KEY / least)
-    loads = (
-        rows.sample(fraction, seed=0)
-        .select(F.explode(F.array(*columns)).alias("key"))
-        .groupBy("key")
-        .agg((F.count("*") / fraction).alias("load"))
-    )
-    return _with_salts(spark, _heaviest(loads))
+    return _keys_with(least, rows, columns)
+
+
+def find_uneven_keys(rows: DataFrame, *columns: str, count: int | None = None) -> HotKeys:
+    """``find_hot_keys`` for wide or costly rows: a key is also hot if it outweighs a mean partition.
+
+    The rows are counted first, unless their ``count`` is known.
+    """
+    spark = rows.sparkSession
+    count = rows.count() if count is None else count
+    least = min(hot_key_rows(spark), max(count // shuffle_partitions(spark), MIN_UNEVEN_ROWS))
+    return HotKeys() if count < least else _keys_with(least, rows, columns)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", at_most: float = math.inf) -> DataFrame:
@@ -103,6 +108,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", at_m
     return find_hot_keys(rows, key, at_most=at_most).lookup(rows, table, key, how)
 
 
+def even_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner", count: int | None = None) -> DataFrame:
+    """``lookup`` that spreads every key which outweighs a mean partition."""
+    return find_uneven_keys(rows, key, count=count).lookup(rows, table, key, how)
+
+
 @dataclass(frozen=True)
 class FanOut:
     """The keys of a many-to-many join that put out too many rows, by the side on which they are larger.
@@ -134,16 +144,17 @@ class FanOut:
 def find_fan_out(left_keys: DataFrame, right_keys: DataFrame) -> FanOut:
     """Estimate each key's output from two one-column tables that hold the keys of either side."""
     spark = left_keys.sparkSession
-    fraction = min(1.0, SIGHTINGS_OF_LARGER_SIDE / math.sqrt(hot_key_rows(spark)))
+    least = hot_key_rows(spark)
+    fraction = min(1.0, SIGHTINGS_OF_LARGER_SIDE / math.sqrt(least))
     lefts = left_keys.toDF("key").withColumn("is_left", F.lit(True))
     rights = right_keys.toDF("key").withColumn("is_left", F.lit(False))
     seen = lefts.unionByName(rights).sample(fraction, seed=0).groupBy("key")
     seen = seen.agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
     # Half a sighting stands for the few rows that a side may have without showing in the sample.
-    heaviest = _heaviest(seen.withColumn("load", F.expr("(lefts + 0.5D) * (rights + 0.5D)") / fraction**2))
+    heaviest = _heaviest(seen.withColumn("load", F.expr("(lefts + 0.5D) * (rights + 0.5D)") / fraction**2), least)
     return FanOut(
-        left=_with_salts(spark, [row for row in heaviest if row.lefts >= row.rights]),
-        right=_with_salts(spark, [row for row in heaviest if row.lefts < row.rights]),
+        left=_with_salts(spark, [row for row in heaviest if row.lefts >= row.rights], least),
+        right=_with_salts(spark, [row for row in heaviest if row.lefts < row.rights], least),
         smaller_sides={row.key: min(row.lefts, row.rights) / fraction for row in heaviest},
     )
 
@@ -158,13 +169,23 @@ def broadcast_if_small(table: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(table) if at_most <= broadcast_rows(table.sparkSession) else table
 
 
-def _heaviest(loads: DataFrame) -> list[Row]:
-    spark = loads.sparkSession
-    heavy = loads.where(f"key IS NOT NULL AND load >= {hot_key_rows(spark)}")
-    return heavy.orderBy(F.desc("load"), "key").take(max(MAX_HOT_KEYS, shuffle_partitions(spark)))
+def _keys_with(least: int, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+    fraction = min(1.0, SIGHTINGS_OF_HOT_KEY / least)
+    loads = (
+        rows.sample(fraction, seed=0)
+        .select(F.explode(F.array(*columns)).alias("key"))
+        .groupBy("key")
+        .agg((F.count("*") / fraction).alias("load"))
+    )
+    return _with_salts(rows.sparkSession, _heaviest(loads, least), least)
+
+
+def _heaviest(loads: DataFrame, least: int) -> list[Row]:
+    heavy = loads.where(f"key IS NOT NULL AND load >= {least}")
+    return heavy.orderBy(F.desc("load"), "key").take(max(MAX_HOT_KEYS, shuffle_partitions(loads.sparkSession)))
 
 
-def _with_salts(spark: SparkSession, heaviest: list[Row]) -> HotKeys:
+def _with_salts(spark: SparkSession, heaviest: list[Row], least: int) -> HotKeys:
     """Salts in proportion to each key's load, as powers of two so that keys fall into few tiers."""
-    least, most = hot_key_rows(spark), shuffle_partitions(spark)
+    most = shuffle_partitions(spark)
     return HotKeys({row.key: SALT_FACTOR * min(most, 2 ** int(math.log2(row.load / least))) for row in heaviest})
