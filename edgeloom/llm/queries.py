@@ -1,11 +1,15 @@
-"""Each corpus operator applied to its whole table, as a report with one row for each input row."""
+"""Each corpus operator applied to its whole table, as a report."""
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm import sentence_pieces, sharding, tables
+from edgeloom.llm import packing, sentence_pieces, sharding, tables
+from edgeloom.llm.clustering import cluster_vectors
 from edgeloom.llm.decontamination import mark_contamination
 from edgeloom.llm.examples import in_fold
 from edgeloom.llm.html_extraction import extract_main_text
@@ -14,7 +18,10 @@ from edgeloom.llm.near_duplicates import Matching, near_duplicate_groups
 from edgeloom.llm.quality_classifier import fit_quality, score_quality
 from edgeloom.llm.quality_rules import judge_quality, language_references
 from edgeloom.llm.repeats import mark_repeats
+from edgeloom.llm.token_ids import load_vocabulary
 from edgeloom.llm.toxicity import fit_toxicity, score_toxicity
+from edgeloom.llm.vector_codes import encode_vectors, fit_codebooks
+from edgeloom.plans.skew import even_lookup
 from edgeloom.plans.workspace import materialize, scratch_folder
 
 DECISION_THRESHOLD = 0.7
@@ -99,6 +106,47 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = packing.cut_pieces(_texts(spark, data_dir), load_vocabulary(), window=1024, end_id=0)
+    described = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return packing.place_pieces(described, window=1024)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of eight entries, what it loses, what its label loses in all, and the codebooks' digest."""
+    vectors = tables.embeddings(spark, data_dir).select("vec_id", "embedding", "label")
+    codebooks = fit_codebooks(vectors, parts=8, entries=16, rounds=6, scale=4096)
+    # A null label hashes like any other, so these rows find their total too.
+    coded = materialize(encode_vectors(vectors, codebooks).withColumn("key", F.xxhash64("label")), "codes")
+    totals = coded.groupBy("key", F.col("label").alias("summed")).agg(F.try_sum("error").alias("label_error"))
+    return even_lookup(coded, totals, "key").where("label <=> summed").select(
+        "vec_id",
+        F.expr("lower(array_join(transform(code, entry -> lpad(hex(entry), 2, '0')), '')) AS code"),
+        "error",
+        "label_error",
+        F.lit(_digest(codebooks.entries)).alias("codebooks_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among eight, its squared distance, the sums of these, and its centroid's digest."""
+    found = cluster_vectors(tables.embeddings(spark, data_dir), dimension=64, k=8, rounds=10, scale=1024, seed=3)
+    sums = found.assignments.groupBy("cluster").agg(F.try_sum("distance").alias("inertia"))
+    by_cluster = sums.select(F.map_from_entries(F.collect_list(F.struct("cluster", "inertia")))).scalar()
+    digests = F.lit([_digest(centroid) for centroid in found.centroids]).cast("array<string>")
+    return found.assignments.select(
+        "*",
+        by_cluster[F.col("cluster")].alias("cluster_inertia"),
+        found.assignments.select(F.try_sum("distance")).scalar().alias("inertia"),
+        digests[F.col("cluster")].alias("centroid_sha256"),
+    )
+
+
+def _digest(integers: np.ndarray) -> str:
+    return hashlib.sha256(",".join(map(str, integers.ravel().tolist())).encode()).hexdigest()
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.documents(spark, data_dir).select("doc_id", "text")
 

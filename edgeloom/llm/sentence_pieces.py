@@ -11,7 +11,6 @@ import functools
 import itertools
 import os
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from edgeloom.llm.arrays import bounds_of, ranges, run_bounds
 from edgeloom.llm.batches import Columns, add_columns
 from edgeloom.llm.piece_lattice import NO_PIECE, Segmenter
+from edgeloom.llm.vocabularies import vocabulary_file
 from edgeloom.llm.words import strings, utf8_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -49,7 +49,7 @@ class PieceModel:
 
 def load_model(path: str | os.PathLike | None = None) -> PieceModel:
     """Read a model file; by default the one in the folder that ``TOKENIZER_DIR`` names."""
-    serialized = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+    serialized = vocabulary_file(path, DEFAULT_MODEL).read_bytes()
     proto, kinds = ModelProto.FromString(serialized), ModelProto.SentencePiece
     if proto.trainer_spec.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM):
         raise ValueError("Only BPE and unigram models are supported")

@@ -15,6 +15,11 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/pages.parquet")
 
 
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(vec_id, embedding, label)``."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation items that must stay out of training data, as ``(item_id, text)``."""
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")

@@ -32,6 +32,11 @@ def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]
 
 
+def binary_array(data: bytes, bounds: np.ndarray) -> pa.Array:
+    """The bytes between the bounds as an Arrow column, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def strings(data: bytes, bounds: np.ndarray) -> Iterator[str]:
     """The texts between the bounds. Bytes that are no UTF-8 become U+FFFD."""
     return (data[first:last].decode(errors="replace") for first, last in itertools.pairwise(bounds.tolist()))
@@ -78,7 +83,6 @@ def split_words(texts: pa.Array, word_bytes: bytes, lower_case: bool = False) ->
 
     separators = bytes(value for value in range(256) if not word_bytes[value])
     letters = data.translate(bytes(range(256)).lower() if lower_case else None, separators)
-    buffers = [None, pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(letters)]
-    encoded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+    encoded = binary_array(letters, bounds_of(ends - starts)).dictionary_encode()
     bounds = np.searchsorted(starts, byte_bounds)
     return Words(encoded.dictionary, encoded.indices.to_numpy(), starts, ends, bounds, byte_bounds)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import re
 from collections import Counter, defaultdict
 
@@ -102,3 +103,37 @@ def base_statistics(text: str | None) -> tuple:
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+
+
+def best_fit_decreasing(lengths: list[int], size: int) -> list[tuple[int, int]]:
+    """The ``(window, offset)`` of each piece, placed one by one."""
+    used, places = [], {}
+    for piece in sorted(range(len(lengths)), key=lambda piece: -lengths[piece]):
+        fitting = [window for window, tokens in enumerate(used) if tokens + lengths[piece] <= size]
+        window = max(fitting, key=used.__getitem__, default=len(used))
+        used += [0] * (window == len(used))
+        places[piece] = window, used[window]
+        used[window] += lengths[piece]
+    return [places[piece] for piece in range(len(lengths))]
+
+
+def on_grid(embedding: list[float | None] | None, scale: int) -> list[int] | None:
+    if embedding is None or not all(value is not None and math.isfinite(value) for value in embedding):
+        return None
+    return [math.floor(scale * value) for value in embedding]
+
+
+def k_means(points: list[list[int]], centres: list[list[int]], rounds: int) -> tuple[list, list[tuple[int, int]]]:
+    """The centres after Lloyd's rounds in integers, and each point's ``(squared distance, centre)``."""
+
+    def nearest(point: list[int]) -> tuple[int, int]:
+        return min((sum((a - b) ** 2 for a, b in zip(point, own)), number) for number, own in enumerate(centres))
+
+    for _ in range(rounds):
+        members = defaultdict(list)
+        for point in points:
+            members[nearest(point)[1]].append(point)
+        centres = [
+            [sum(column) // len(column) for column in zip(*members[number])] or own for number, own in enumerate(centres)
+        ]
+    return centres, list(map(nearest, points))
