@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.operators.cohorts import best_overall, best_partners, form_cohorts, shared_hubs
+from edgeloom.operators.cohorts import find_hubs, name_alike, shared_hubs
 from edgeloom.operators.edges import simple_edges
+from edgeloom.operators.hub_index import Scoring, best_partners
 from edgeloom.plans.ordering import top_rows_per_key
 from edgeloom.plans.skew import HotKeys, find_fan_out, find_hot_keys, lookup
 from edgeloom.plans.workspace import Workspace, materialize
@@ -22,7 +23,7 @@ def similar_accounts(edges: DataFrame, k: int = 5, min_common: int = 2, mass_fol
 
     Pairs are met through their common followers, which is cheap for ordinary followers. The heaviest
     of those that follow more than ``mass_following`` accounts are not expanded into pairs; their part
-    is worked out between cohorts. No account's set of followers is gathered into one row.
+    is searched in a ``HubIndex``. No account's set of followers is gathered into one row.
     """
     with Workspace(edges.sparkSession, "similarity") as work:
         follows = work.store(simple_edges(edges).toDF("src", "id"))
@@ -30,14 +31,18 @@ def similar_accounts(edges: DataFrame, k: int = 5, min_common: int = 2, mass_fol
         sizes = follows.groupBy("id").agg(F.count("*").alias("size")).where(f"size >= {min_common}")
         followed = materialize(hot.lookup(follows, work.store(sizes), "id").select("src", "id", "size"), "followed")
 
-    fan_out = find_fan_out(followed.select("src"), followed.select("src"))
-    mass_followers = fan_out.hubs(more_than=mass_following)
-    ordinary = followed.where(~F.col("src").isin(mass_followers))
+    ordinary, mass_followers, fan_out = followed, None, find_fan_out(followed.select("src"), followed.select("src"))
+    if fan_out.may_have_hubs(more_than=mass_following):
+        sides = followed.groupBy("src").count().select("src", "count", "count")
+        mass_followers = find_hubs(sides, mass_following, find_hot_keys(followed, "src"))
+    if mass_followers:
+        ordinary = mass_followers.others(followed, "src")
+        fan_out = find_fan_out(ordinary.select("src"), ordinary.select("src"))
     met = fan_out.join(ordinary, ordinary.toDF("src", "other", "other_size"), "src").where("id < other")
     pairs = met.groupBy("id", "other", F.expr("size + other_size AS sizes")).agg(F.count("*").alias("common"))
     pairs = pairs.selectExpr("stack(2, id, other, other, id) AS (id, other)", "sizes", "common")
     if mass_followers:
-        cohorts = form_cohorts(followed.withColumnRenamed("src", "hub"), mass_followers)
+        cohorts = mass_followers.cohorts(followed.withColumnRenamed("src", "hub"))
         candidates = _topped_up(pairs, cohorts, hot).unionByName(_best_in_cohorts(cohorts, k, min_common))
         pairs = candidates.where(f"common >= {min_common}").groupBy("id", "other", "sizes")
         pairs = pairs.agg(F.max("common").alias("common"))
@@ -56,24 +61,16 @@ def _topped_up(pairs: DataFrame, cohorts: DataFrame, hot: HotKeys) -> DataFrame:
 
 
 def _best_in_cohorts(cohorts: DataFrame, k: int, min_common: int) -> DataFrame:
-    """Each account's best partners by mass followers alone.
-
-    Among accounts that share equally many of them with a given account, those with the fewest
-    followers are the most similar, and any further common follower only helps. So only each cohort's
-    ``k + 1`` smallest members can be among anybody's ``k`` best on these grounds.
-    """
+    """Each account's best partners by mass followers alone. Any further common follower only helps a pair."""
 
-    def jaccard(askers: pa.Table, offers: pa.Table, common: np.ndarray) -> np.ndarray:
-        sizes = askers["size"].to_numpy()[:, None] + offers["size"].to_numpy()
-        return np.where(common >= min_common, common / (sizes - common), 0)
+    def jaccard(askers: pa.Table, entries: pa.Table, common: np.ndarray) -> np.ndarray:
+        return common / (askers["size"].to_numpy()[:, None] + np.maximum(entries["size"].to_numpy() - common, 0))
 
-    eligible = cohorts.where(f"size(marks) >= {min_common}")
     # Accounts of one cohort and size have the same partners, so the first asks for all of them.
-    askers = materialize(eligible.groupBy("cohort", "marks", "size").agg(F.min("id").alias("asker")), "askers")
-    smallest = top_rows_per_key(eligible, "cohort", k + 1, "size", "id").selectExpr("id AS other", "size", "marks")
-    offers = best_partners(askers.withColumn("depth", F.lit(k + 1).cast("bigint")), smallest, jaccard)
-    offers = lookup(best_overall(offers, k + 1), eligible.selectExpr("id AS other", "size AS other_size"), "other")
-    offers = offers.join(askers.selectExpr("asker", "xxhash64(cohort, size) AS kind", "cohort AS asked"), "asker")
-    offered = lookup(eligible.selectExpr("id", "size", "cohort", "xxhash64(cohort, size) AS kind"), offers, "kind")
-    offered = offered.where("cohort = asked AND id <> other")
+    eligible = name_alike(cohorts.where(f"size(marks) >= {min_common}"), "asker", "cohort", "size")
+    askers = eligible.where("id = asker").selectExpr("asker", "marks", "size", f"{k + 1}L AS depth", "0L AS spare")
+    scoring = Scoring(jaccard, {"size": F.min}, min_common)
+    offers = best_partners(askers, eligible.withColumnRenamed("id", "other"), scoring)
+    offers = lookup(offers, eligible.selectExpr("id AS other", "size AS other_size"), "other")
+    offered = lookup(eligible.select("id", "size", "asker"), offers, "asker").where("id <> other")
     return offered.selectExpr("id", "other", "size + other_size AS sizes", "common")

@@ -126,9 +126,9 @@ class FanOut:
     right: HotKeys
     smaller_sides: Mapping[int, float]
 
-    def hubs(self, more_than: int) -> list[int]:
-        """The heaviest keys with ``more_than`` so many rows on both sides, heaviest first."""
-        return [key for key, rows in self.smaller_sides.items() if rows > more_than][:MAX_HOT_KEYS]
+    def may_have_hubs(self, more_than: int) -> bool:
+        """Whether a heavy key has ``more_than`` so many rows on both sides, or there are too many to tell."""
+        return len(self.smaller_sides) >= MAX_HOT_KEYS or any(rows > more_than for rows in self.smaller_sides.values())
 
     def join(self, left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         """An inner join. Neither side should hold repeated rows, as these would share a salt."""

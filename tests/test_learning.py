@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgeloom.learning import suggestions
+from edgeloom.learning.classifier import Logistic
 from edgeloom.learning.embeddings import account_embeddings
 from edgeloom.learning.follow_back import follow_back_scores
 from edgeloom.learning.roles import role_clusters
@@ -138,7 +139,7 @@ def test_every_follow_counts_in_the_signals_of_suggestions(strained, monkeypatch
     # The score shows the two counts, and all accounts are in one group of peers.
     by_votes, by_paths = suggestions.RANKING_FEATURES[1:3]
     counts = F.expr(f"round(1000 * expm1({by_paths}) + expm1({by_votes}))")
-    monkeypatch.setattr(suggestions, "fit_probability", lambda *_, **__: counts)
+    monkeypatch.setattr(Logistic, "probability", lambda _: counts)
     found = learned_suggestions(edge_frame(strained, sorted(edges)), k=len(everyone), group_size=1000)
     assert tuples(found.select("id", "suggested_id", "score")) == [
         (src, dst, 1000 * paths[src, dst] + votes[dst])
