@@ -29,7 +29,7 @@ class EdgeTable:
     SCHEMA = f"{PAIR_STATE_SCHEMA}, in_crawl boolean"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.pairs = StoredTable(spark, folder, self.SCHEMA, key=["src", "dst"])
+        self.pairs = StoredTable(spark, folder, self.SCHEMA, key=["src", "dst"], bucket_by=["src", "dst"])
 
     def create(self, edges: DataFrame) -> None:
         """Write the starting table, unless that has been done."""
@@ -67,7 +67,7 @@ class FollowerCountTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._edges = EdgeTable(spark, f"{folder}/edges")
-        self._counts = StoredTable(spark, f"{folder}/counts", self.SCHEMA, key=["id"])
+        self._counts = StoredTable(spark, f"{folder}/counts", self.SCHEMA, key=["id"], bucket_by=["id"])
         self._journal = StoredTable(spark, f"{folder}/journal", f"{EdgeTable.SCHEMA}, was_following boolean")
 
     def create(self, edges: DataFrame) -> None:

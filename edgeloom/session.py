@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 HOT_KEY_ROWS = "spark.edgeloom.hotKeyRows"
 BROADCAST_ROWS = "spark.edgeloom.broadcastRows"
+BUCKET_ROWS = "spark.edgeloom.bucketRows"
 
 # Loops plan many similar queries. These settings let them share generated code, and spare them the
 # bookkeeping that only the web page and error call sites need.
@@ -46,3 +47,8 @@ def hot_key_rows(spark: SparkSession) -> int:
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that the library ever asks Spark to broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS, "2000000"))
+
+
+def bucket_rows(spark: SparkSession) -> int:
+    """The rows from which a version of a stored table is split into buckets, and about the most that one holds."""
+    return int(spark.conf.get(BUCKET_ROWS, "250000"))

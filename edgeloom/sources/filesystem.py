@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -66,6 +67,18 @@ class Folder:
         filesystem, path = self._resolve()
         filesystem.createNewFile(path)
 
+    def write_text(self, text: str) -> None:
+        """Create a small file under this name, with its parents. There must be none yet."""
+        filesystem, path = self._resolve()
+        with closing(filesystem.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of the small file under this name."""
+        filesystem, path = self._resolve()
+        with closing(filesystem.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def _matches(self, pattern: str) -> list[JavaObject]:
         filesystem, path = self._resolve()
         return [status.getPath() for status in filesystem.globStatus(path.suffix(f"/{pattern}")) or []]

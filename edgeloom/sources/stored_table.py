@@ -4,131 +4,170 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from edgeloom.plans.skew import broadcast_if_small
+from edgeloom.plans.workspace import Workspace, save_measured
+from edgeloom.session import bucket_rows
 from edgeloom.sources.filesystem import Folder, write_folder
+from edgeloom.sources.manifest import Manifest, Version
 
 SNAPSHOT, CHANGES = "snapshot", "changes"
-# Followed by a version number: the kind of a version that also holds the rows of all from that one on.
-SINCE = "since-"
 UNLABELLED = "_"
+BUCKET = "hash_bucket"
+MAX_BUCKETS = 2**16
+# A merge takes in an older version only if that is at most this many times as large as the newer ones together.
+MERGE_RATIO = 2
 
 
-class Version(NamedTuple):
-    """The dot-separated parts of a version folder's name."""
-
-    number: str
-    kind: str
-    batch: str
-    attempt: str
+class StoredTable:
+    """A table kept as versions: subfolders that are written once, never altered, and named in a ``Manifest``.
 
+    A version is a whole snapshot or the rows that some batches changed. A stopped write stays
+    invisible, without relying on renames. Versions carry the label of their batch, and a label that is
+    already there is skipped, which makes replays harmless.
 
-class StoredTable:
-    """A table kept as numbered subfolders, each written once and never altered.
+    With a ``key``, a batch's rows replace all older rows of the same key; without one, batches only add
+    rows. Beyond ``max_changes`` versions the newer ones are merged, and a large old one is rewritten
+    only once they have grown to its order of size.
 
-    A version is a whole snapshot or the rows that one batch changed, so an update costs as much
-    as its batch. It counts only when Spark has marked its folder complete: a stopped write stays
-    invisible, without relying on renames. Versions carry the label of their batch, and a label
-    that is already there is skipped, which makes replays harmless.
+    With ``bucket_by``, a large version is split by the hash of these columns, into a power of two of
+    buckets that follows its size. A ``lookup`` then opens only the files of its keys' buckets.
 
-    With a ``key``, a batch's rows replace all older rows of the same key, and after ``max_changes``
-    batches a new snapshot is written. Without one, batches only add rows, and ``max_changes``
-    versions of like age are merged into one, so a row is rewritten logarithmically often. One job
-    at a time may write. Older versions are left for readers that still use them.
+    One job at a time may write. Older versions are left for readers that still use them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), max_changes: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        max_changes: int = 16,
+        bucket_by: Sequence[str] = (),
     ) -> None:
+        if key and not set(bucket_by) <= set(key):
+            raise ValueError("A table with a key can only be bucketed by columns of that key")
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._manifest = Manifest(self._folder)
         self._schema = StructType.fromDDL(schema)
         self._key = list(key)
         self._max_changes = max_changes
+        self._bucket_by = list(bucket_by)
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        return bool(self._manifest.live())
 
     def has_batch(self, batch: str) -> bool:
-        return any(version.batch == batch for version in self._versions())
+        return self._manifest.has_batch(_checked_label(batch))
 
     def last_batch(self) -> str | None:
         """The label of the newest version, if there is one."""
-        return next((version.batch for version in reversed(self._versions())), None)
+        return next((version.batch for version in reversed(self._manifest.live())), None)
 
     def read(self) -> DataFrame:
         """The current rows; none if nothing has been written. Later writes do not affect them."""
-        live = _live(self._versions())
-        if not self._key or len(live) <= 1:
-            return self._scan(*live)
-        oldest, *later = live
-        return self._overlay(self._scan(oldest), self._newest(later))
+        return self._combine(self._manifest.live())
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match ``keys`` in the key columns it has.
+        """The current rows that match ``keys`` in the key columns it has, or in any it has if there is no key.
 
         Other rows are dropped before versions are merged, so a small batch does not shuffle the table.
         """
-        wanted = keys.select(*(name for name in self._key if name in keys.columns)).distinct()
-        return self._newest(_live(self._versions()), broadcast_if_small(wanted, keys.count()))
+        live = self._manifest.live()
+        keys = keys.select(*(name for name in self._key or self._schema.names if name in keys.columns))
+        finest = max((version.buckets for version in live), default=1)
+        if finest > 1 and set(self._bucket_by) <= set(keys.columns):
+            buckets = dict(keys.groupBy(self._bucket(finest)).count().collect())
+            return self._newest(live, broadcast_if_small(keys.distinct(), sum(buckets.values())), buckets)
+        return self._newest(live, broadcast_if_small(keys.distinct(), keys.count()))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        label = UNLABELLED if batch is None else _checked_label(batch)
-        return self._scan(self._write(rows, self._versions(), SNAPSHOT, label))
+        return self._scan([self._write(rows, [], SNAPSHOT, UNLABELLED if batch is None else _checked_label(batch))])
 
     def merge(self, rows: DataFrame, batch: str) -> None:
         """Add or update ``rows``, unless a batch with this label has been merged before."""
-        batch, versions = _checked_label(batch), self._versions()
-        if any(version.batch == batch for version in versions):
+        if self.has_batch(batch):
             return
-        if self._key and len(_live(versions)) > self._max_changes:
-            self._write(self._overlay(self.read(), rows.to(self._schema)), versions, SNAPSHOT, batch)
-        elif not self._key and (due := self._due_for_merging(versions)):
-            first = due[0].kind.removeprefix(SINCE) if due[0].kind.startswith(SINCE) else due[0].number
-            self._write(rows.to(self._schema).union(self._scan(*due)), versions, SINCE + first, batch)
-        else:
-            self._write(rows, versions, CHANGES, batch)
-
-    def _due_for_merging(self, versions: list[Version]) -> list[Version]:
-        """The live versions that the next one takes in, like the digits that roll over in a counter."""
-        number, base, span = len(versions) + 1, max(self._max_changes, 2), 1
-        while number % (span * base) == 0:
-            span *= base
-        return [version for version in _live(versions) if int(version.number) > number - span]
-
-    def _write(self, rows: DataFrame, versions: list[Version], kind: str, batch: str) -> Version:
-        number = int(versions[-1].number) + 1 if versions else 1
-        version = Version(f"{number:010d}", kind, batch, uuid.uuid4().hex[:8])
-        write_folder(rows.to(self._schema), self._path(version), "parquet")
+        kept, due = self._due_for_merging(self._manifest.live())
+        if due:
+            older, rows = self._combine(due), rows.to(self._schema)
+            rows = self._overlay(older, rows) if self._key else older.union(rows)
+        self._write(rows, kept, SNAPSHOT if due and not kept else CHANGES, batch)
+
+    def _due_for_merging(self, live: list[Version]) -> tuple[list[Version], list[Version]]:
+        """The versions that stay, and the newer ones that the next takes in."""
+        if len(live) <= self._max_changes:
+            return live, []
+        first = len(live) // 2
+        while first and live[first - 1].rows <= MERGE_RATIO * sum(version.rows for version in live[first:]):
+            first -= 1
+        return live[:first], live[first:]
+
+    def _write(self, rows: DataFrame, kept: list[Version], kind: str, batch: str) -> Version:
+        number = self._manifest.last_number() + 1
+        name = f"{number:010d}.{kind}.{batch}.{uuid.uuid4().hex[:8]}"
+        version = Version(name, batch, *self._write_files(rows.to(self._schema), self._folder / name))
+        self._manifest.commit(number, [*kept, version])
         return version
 
-    def _versions(self) -> list[Version]:
-        return [Version(*name.split(".")) for name in self._folder.complete_children()]
-
-    def _path(self, version: Version) -> str:
-        return (self._folder / ".".join(version)).path
-
-    def _scan(self, *versions: Version) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*map(self._path, versions))
+    def _write_files(self, rows: DataFrame, folder: Folder) -> tuple[int, int, list[int]]:
+        """The numbers of rows and of buckets, and the buckets that stayed empty."""
+        write = partial(write_folder, path=folder.path, file_format="parquet")
+        if not self._bucket_by:
+            return save_measured(rows, write, count=F.count("*"))[1]["count"], 1, []
+        with Workspace(self._spark, "version") as work:
+            rows, count = work.store_counted(rows)
+            buckets = min(2 ** (count // bucket_rows(self._spark)).bit_length(), MAX_BUCKETS)
+            if buckets == 1:
+                write(rows)
+                return count, 1, []
+            # Rebalancing has several tasks write the bucket of a hot key.
+            dealt = rows.withColumn(BUCKET, self._bucket(buckets)).hint("rebalance", BUCKET)
+            write(dealt.sortWithinPartitions(BUCKET, *self._bucket_by), partition_by=[BUCKET])
+        filled = set(folder.children(f"{BUCKET}=*"))
+        return count, buckets, [bucket for bucket in range(buckets) if f"{BUCKET}={bucket}" not in filled]
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(name).cast(self._schema[name].dataType) for name in self._bucket_by)), buckets)
+
+    def _paths(self, version: Version, buckets: Collection[int] | None) -> list[str]:
+        """The folders that hold these buckets of a split that is as fine as the version's, or finer."""
+        folder = self._folder / version.folder
+        if buckets is None or version.buckets == 1:
+            return [folder.path]
+        wanted = {bucket % version.buckets for bucket in buckets}.difference(version.empty_buckets)
+        return [(folder / f"{BUCKET}={bucket}").path for bucket in sorted(wanted)]
+
+    def _scan(self, versions: list[Version], buckets: Collection[int] | None = None) -> DataFrame:
+        paths = [path for version in versions for path in self._paths(version, buckets)]
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _combine(self, versions: list[Version]) -> DataFrame:
+        if not self._key or len(versions) <= 1:
+            return self._scan(versions)
+        return self._overlay(self._scan(versions[:1]), self._newest(versions[1:]))
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         return older.join(newer, self._key, "left_anti").unionByName(newer).select(*self._schema.names)
 
-    def _newest(self, versions: list[Version], keys: DataFrame | None = None) -> DataFrame:
+    def _newest(
+        self, versions: list[Version], keys: DataFrame | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
             return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
 
-        if len(versions) <= 1:
-            return wanted(self._scan(*versions)).select(*self._schema.names)
-        numbered = (self._scan(v).withColumn("_version", F.lit(int(v.number))) for v in versions)
+        if not self._key or len(versions) <= 1:
+            return wanted(self._scan(versions, buckets)).select(*self._schema.names)
+        scans = (self._scan([version], buckets) for version in versions)
+        numbered = (scan.withColumn("_version", F.lit(place)) for place, scan in enumerate(scans))
         age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("_version")))
         rows = wanted(reduce(DataFrame.union, numbered))
         return rows.withColumn("_age", age).where("_age = 1").select(*self._schema.names)
@@ -138,15 +177,3 @@ def _checked_label(batch: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", batch):
         raise ValueError(f"A batch label holds only letters, digits, '-' and '_', not {batch!r}")
     return batch
-
-
-def _live(versions: list[Version]) -> list[Version]:
-    """The versions that no later one has taken the place of."""
-    live: list[Version] = []
-    for version in versions:
-        if version.kind == SNAPSHOT:
-            live = []
-        elif version.kind.startswith(SINCE):
-            live = [older for older in live if older.number < version.kind.removeprefix(SINCE)]
-        live.append(version)
-    return live

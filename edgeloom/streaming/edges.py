@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from edgeloom.operators.degrees import degrees, follower_count
 from edgeloom.operators.edges import as_edges, simple_edges
 from edgeloom.operators.events import triangle_changes
-from edgeloom.plans.skew import broadcast_if_small
 from edgeloom.plans.workspace import Workspace
 from edgeloom.sources.edge_files import EDGE_SCHEMA
 from edgeloom.sources.literals import literal_rows
@@ -55,7 +54,7 @@ class PathCountStream(RunningTotalStream):
     """Keeps ``(edges, paths)`` current from the degrees of the accounts that each batch touches."""
 
     SCHEMA = "id bigint, in_degree bigint, out_degree bigint"
-    KEY = ("id",)
+    KEY = BUCKET_BY = ("id",)
     MEASURE = "paths"
 
     def write(self, rows: DataFrame, batch: str) -> None:
@@ -78,19 +77,25 @@ class PathCountStream(RunningTotalStream):
 class TriangleCountStream(RunningTotalStream):
     """Keeps the distinct ``(edges, triangles)`` current, searching only around each batch's new edges.
 
-    For a batch that is small enough to broadcast, the stored edges are scanned but not shuffled.
+    The edges are stored twice, in buckets of either end, so a batch reads only the buckets of its accounts.
     """
 
     SCHEMA = EDGE_SCHEMA
+    BUCKET_BY = ("src",)
     MEASURE = "triangles"
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._incoming = StoredTable(spark, f"{folder}/incoming", EDGE_SCHEMA, bucket_by=["dst"])
+
     def write(self, rows: DataFrame, batch: str) -> None:
         with Workspace(self.spark, "triangle-stream") as work:
-            known = self.table.read()
-            arrived, count = work.store_counted(simple_edges(rows))
-            repeated = known.join(broadcast_if_small(arrived, count), ["src", "dst"], "left_semi")
-            new, new_count = work.store_counted(arrived.join(repeated, ["src", "dst"], "left_anti"))
+            arrived = work.store(simple_edges(rows))
+            new, new_count = work.store_counted(arrived.join(self.table.lookup(arrived), ["src", "dst"], "left_anti"))
+            onward = self.table.lookup(new.selectExpr("dst AS src"))
+            known = onward.union(self._incoming.lookup(new.selectExpr("src AS dst"))).distinct()
             changes = known.withColumn("before", F.lit(True)).unionByName(new.withColumn("before", F.lit(False)))
-            found = triangle_changes(changes.withColumn("after", F.lit(True)), triangles_before=0).first()
+            found = triangle_changes(changes.withColumn("after", F.lit(True))).first()
             self.add_to_totals(new_count, found.created, batch)
+            self._incoming.merge(new, batch)
             self.table.merge(new, batch)

@@ -35,7 +35,7 @@ class DailyFollowStream(StreamJob):
     """
 
     SCHEMA = "id bigint, event_date date, follow_count bigint, unfollow_count bigint, net bigint"
-    KEY = ("id", "event_date")
+    KEY = BUCKET_BY = ("id", "event_date")
     OUTPUT_MODE = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -102,7 +102,8 @@ class TrendingStream(TimedFollowStream):
 
     def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None) -> None:
         super().__init__(spark, folder, max_lateness)
-        self._hours = StoredTable(spark, f"{folder}/hours", "id bigint, hour bigint, src bigint", ["id", "hour", "src"])
+        schema, key = "id bigint, hour bigint, src bigint", ["id", "hour", "src"]
+        self._hours = StoredTable(spark, f"{folder}/hours", schema, key, bucket_by=["id", "hour"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         follows = self.follows(stream).where("src <> dst")
@@ -169,7 +170,8 @@ class FollowBurstStream(TimedFollowStream):
 
     def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None) -> None:
         super().__init__(spark, folder, max_lateness)
-        self._slots = StoredTable(spark, f"{folder}/slots", f"slot timestamp, {self.SCHEMA}", key=["id", "slot"])
+        schema = f"slot timestamp, {self.SCHEMA}"
+        self._slots = StoredTable(spark, f"{folder}/slots", schema, key=["id", "slot"], bucket_by=["id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         slots = self.distinct_follows(stream).groupBy("src", F.window("event_time", f"{self.GAP_SECONDS} seconds"))

@@ -32,12 +32,13 @@ class StreamJob(ABC):
 
     SCHEMA: str
     KEY: tuple[str, ...] = ()
+    BUCKET_BY: tuple[str, ...] = ()
     OUTPUT_MODE = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.table = StoredTable(spark, f"{folder}/table", self.SCHEMA, self.KEY)
+        self.table = StoredTable(spark, f"{folder}/table", self.SCHEMA, self.KEY, bucket_by=self.BUCKET_BY)
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -81,7 +81,17 @@ def scratch_entries(spark: SparkSession) -> set[Path]:
 
 
 def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The rows that the jobs of an action write to shuffles, from an event log that is kept meanwhile."""
+    """The rows that the jobs of an action write to shuffles."""
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in task_metrics(spark, action))
+
+
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that the jobs of an action read from files."""
+    return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, action))
+
+
+def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """The metrics of an action's tasks, from an event log that is kept meanwhile."""
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -97,7 +107,7 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
             context.removeSparkListener(log)
             log.stop()
         tasks = (json.loads(line).get("Task Metrics") for line in Path(folder, "events").read_text().splitlines())
-        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks if task)
+        return list(filter(None, tasks))
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

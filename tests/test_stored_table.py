@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
-from edgeloom.sources.filesystem import UnusablePathError
+from edgeloom.session import BUCKET_ROWS
+from edgeloom.sources.filesystem import Folder, UnusablePathError
 from edgeloom.sources.literals import literal_rows
 from edgeloom.sources.stored_table import StoredTable
 from tests.support import tuples
@@ -81,3 +84,50 @@ def test_failed_and_half_written_versions_stay_invisible(spark, rows, tmp_path):
 def test_a_label_cannot_leave_the_folder(spark, rows, tmp_path):
     with pytest.raises(ValueError, match="label"):
         StoredTable(spark, str(tmp_path), SCHEMA).merge(rows((1, "a")), "../elsewhere")
+
+
+@pytest.fixture
+def bucketing(spark):
+    session = spark.newSession()
+    session.conf.set(BUCKET_ROWS, "100")
+    return session
+
+
+def test_a_lookup_opens_only_its_keys_buckets_in_versions_of_any_size(bucketing, tmp_path):
+    table = StoredTable(bucketing, str(tmp_path), SCHEMA, key=["id"], bucket_by=["id"])
+    for name, count in {"old": 3000, "newer": 300, "newest": 3}.items():
+        table.merge(bucketing.range(count).selectExpr("id", f"'{name}' AS name"), name)
+    found = table.lookup(literal_rows(bucketing, [(1,), (100,), (1000,), (-1,)], "id int"))
+    assert tuples(found) == [(1, "newest"), (100, "newer"), (1000, "old")]
+    assert bucketing.read.parquet(*found.inputFiles()).count() < 800
+    assert tuples(table.read().groupBy("name").count()) == [("newer", 297), ("newest", 3), ("old", 2700)]
+
+
+def test_a_hot_key_leaves_other_buckets_empty(bucketing, tmp_path):
+    table = StoredTable(bucketing, str(tmp_path), SCHEMA, bucket_by=["id"])
+    table.merge(bucketing.range(500).selectExpr("7L AS id", "string(id) AS name"), "hot")
+    assert table.lookup(bucketing.range(50)).count() == 500
+    assert tuples(table.lookup(literal_rows(bucketing, [("3",)], "name string"))) == [(7, "3")]
+
+
+def test_small_batches_neither_rewrite_a_large_version_nor_list_the_old_ones(spark, rows, tmp_path, monkeypatch):
+    table, listed, matches = StoredTable(spark, str(tmp_path), SCHEMA, key=["id"], max_changes=2), [], Folder._matches
+    first = table.replace(spark.range(1000).selectExpr("id", "'old' AS name")).inputFiles()
+    monkeypatch.setattr(Folder, "_matches", lambda *arguments: listed.extend(found := matches(*arguments)) or found)
+    for number in range(6):
+        table.merge(rows((number, "new")), f"batch-{number}")
+    reopened = StoredTable(spark, str(tmp_path), SCHEMA, key=["id"])
+    assert set(first) <= set(reopened.read().inputFiles())
+    assert tuples(reopened.read().groupBy("name").count()) == [("new", 6), ("old", 994)]
+    assert reopened.has_batch("batch-0") and len(listed) == 1
+
+
+@pytest.mark.parametrize("damage", [Path.unlink, lambda entry: entry.write_text('[{"folder": "00')])
+def test_a_version_counts_only_with_its_whole_manifest_entry(spark, rows, tmp_path, damage):
+    for batch in ("one", "two"):
+        StoredTable(spark, str(tmp_path), SCHEMA).merge(rows((1, batch)), batch)
+    next(tmp_path.glob("_manifest/.*2.json.crc")).unlink()
+    damage(next(tmp_path.glob("_manifest/*2.json")))
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    table.merge(rows((1, "three")), "three")
+    assert tuples(table.read()) == [(1, "one"), (1, "three")] and not table.has_batch("two")

@@ -12,13 +12,23 @@ from pyspark.sql import functions as F
 from edgeloom.cli import main
 from edgeloom.plans.partitioning import with_shuffle_partitions
 from edgeloom.queries import streams
+from edgeloom.session import BUCKET_ROWS
 from edgeloom.sources import tables
 from edgeloom.sources.literals import literal_rows
 from edgeloom.sources.tables import EVENT_SCHEMA
 from edgeloom.streaming import edges, events
 from edgeloom.streaming.replay import replay, watch_parquet
 from tests.awkward_tables import START
-from tests.support import assert_same_table, edge_frame, run_sql, scratch_entries, shuffled_rows, text_folder, tuples
+from tests.support import (
+    assert_same_table,
+    edge_frame,
+    run_sql,
+    scanned_rows,
+    scratch_entries,
+    shuffled_rows,
+    text_folder,
+    tuples,
+)
 
 
 def crash_before_commit(folder: Path, lose_main_table: bool) -> None:
@@ -105,6 +115,32 @@ def test_tiny_batches_neither_shuffle_the_stored_graph_nor_leave_scratch_files(s
     assert tuples(job.result()) == [(200_003, total)]
 
 
+@pytest.mark.parametrize(
+    ("job_type", "columns"),
+    [
+        (edges.TriangleCountStream, ["id AS src", "id + step AS dst"]),
+        (edges.PathCountStream, ["id AS src", "id + step AS dst"]),
+        (events.TrendingStream, ["id", "0L AS hour", "step AS src"]),
+        (events.FollowBurstStream, ["id", "at AS slot", "at AS first_time", "at AS last_time", "step AS follow_count"]),
+        (
+            events.DailyFollowStream,
+            ["id AS event_id", "step AS src", "id AS dst", "true AS is_follow", "at AS event_time", "at AS logged_at"],
+        ),
+    ],
+)
+def test_a_tiny_batch_reads_only_its_own_buckets(spark, tmp_path, job_type, columns):
+    session = spark.newSession()
+    session.conf.set(BUCKET_ROWS, "1000")
+    job = job_type(session, str(tmp_path))
+
+    def write(accounts: int, step: int) -> None:
+        rows = session.range(accounts).selectExpr("id", f"{step}L AS step", "timestamp_seconds(0) AS at")
+        job.write(rows.selectExpr(*columns), f"batch-{step}")
+
+    write(accounts=40_000, step=1)
+    assert 0 < scanned_rows(session, partial(write, accounts=1, step=2)) < 8000
+
+
 def test_events_over_a_day_late_go_to_the_side_output(spark, tmp_path):
     delays = {1: timedelta(days=1), 2: timedelta(days=1, microseconds=1)}
     rows = [(number, number, 9, "follow", START, START + delay, 0) for number, delay in delays.items()] * 2
