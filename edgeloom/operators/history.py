@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.degrees import degrees
 from edgeloom.operators.events import valid_events
-from edgeloom.plans.ordering import with_row_number
+from edgeloom.plans.ordering import with_row_number, with_sum_before
 from edgeloom.plans.skew import fan_out_join, find_hot_keys
 from edgeloom.plans.workspace import Workspace
 
 PAIR = ["src", "dst"]
-# Whether a period spans a ``moment``. Moments are (time, event id) pairs, and a null time is the beginning.
-IS_OPEN = "opened < moment AND (closed IS NULL OR moment < closed)"
 
 
 def follow_periods(edges: DataFrame, events: DataFrame) -> DataFrame:
@@ -39,16 +37,21 @@ def new_follow_origins(edges: DataFrame, events: DataFrame) -> DataFrame:
         periods = work.store(periods.drop("period_no"))
         new = periods.where("opened.time IS NOT NULL").selectExpr(*PAIR, "opened AS moment")
         asked = new.selectExpr("moment", "stack(2, true, src, dst, false, dst, src) AS (onward, start, end)")
-        counts = F.expr("count_if(onward) AS via_count"), F.expr("count_if(NOT onward) AS triangles_closed")
-        between = _open_paths(asked, periods, work).groupBy("moment").agg(*counts)
-        answers = new.join(periods.toDF("dst", "src", "opened", "closed"), PAIR).where(IS_OPEN)
-        facts = new.join(answers.selectExpr("moment", "true AS follows_back"), "moment", "left")
-        facts = facts.join(between, "moment", "left").fillna(False).fillna(0)
+        paths = _possible_paths(asked, periods.select(*PAIR).distinct(), work)
+        hops = paths.selectExpr("moment", "onward", "mid", "stack(2, start, mid, mid, end) AS (src, dst)")
+        questions = hops.unionByName(new.selectExpr("moment", "dst AS src", "src AS dst"), allowMissingColumns=True)
+        found = _existing(work.store(questions), periods, work).groupBy("moment", "onward", "mid").count()
+        facts = found.groupBy("moment").agg(
+            F.expr("bool_or(mid IS NULL) AS follows_back"),
+            F.expr("count_if(count = 2 AND onward) AS via_count"),
+            F.expr("count_if(count = 2 AND NOT onward) AS triangles_closed"),
+        )
+        facts = new.join(facts, "moment", "left").fillna(False).fillna(0)
         return work.keep(work.store(facts.selectExpr("moment.id AS event_id", "* EXCEPT (moment)")))
 
 
 def _periods(edges: DataFrame, events: DataFrame, work: Workspace) -> DataFrame:
-    """``(src, dst, period_no, opened, closed)``.
+    """``(src, dst, period_no, opened, closed)``. Moments are (time, event id) pairs, and a null time is the beginning.
 
     Neighbouring events are matched by their numbers in one global order, so no task has to hold all
     events of a pair.
@@ -73,15 +76,30 @@ def _periods(edges: DataFrame, events: DataFrame, work: Workspace) -> DataFrame:
     return changed.unionByName(untouched, allowMissingColumns=True)
 
 
-def _open_paths(asked: DataFrame, periods: DataFrame, work: Workspace) -> DataFrame:
-    """A row for each two-hop path from ``start`` to ``end`` that exists at ``moment``, found from its quieter end."""
-    asked = work.store(find_hot_keys(periods, *PAIR).attach(asked, work.store(degrees(periods)), "start", "end"))
+def _possible_paths(asked: DataFrame, edges: DataFrame, work: Workspace) -> DataFrame:
+    """``asked`` with a row for each ``mid`` between ``start`` and ``end``, found once per pair from its quieter end."""
+    edges, asked = work.store(edges), asked.withColumn("ends", F.xxhash64("start", "end"))
+    pairs = asked.select("ends", "start", "end").distinct()
+    pairs = work.store(find_hot_keys(edges, *PAIR).attach(pairs, work.store(degrees(edges)), "start", "end"))
     from_start = F.expr("start_out_degree <= end_in_degree")
-    first_hops, second_hops = (periods.toDF(*ends, "opened", "closed") for ends in (("start", "mid"), ("mid", "end")))
+    hops = {"start": edges.toDF("start", "mid"), "end": edges.toDF("mid", "end")}
 
-    def search(questions: DataFrame, near: str, near_hops: DataFrame, far: str, far_hops: DataFrame) -> DataFrame:
-        halfway = fan_out_join(questions.select("moment", "onward", "start", "end"), near_hops, near).where(IS_OPEN)
-        return halfway.drop("opened", "closed").join(far_hops, ["mid", far]).where(IS_OPEN).select("moment", "onward")
+    def search(wanted: DataFrame, near: str, far: str) -> DataFrame:
+        closed = fan_out_join(wanted.select("ends", "start", "end"), hops[near], near).join(hops[far], ["mid", far])
+        return closed.selectExpr("ends", "start AS first", "mid", "end AS last")
 
-    forward = search(asked.where(from_start), "start", first_hops, "end", second_hops)
-    return forward.union(search(asked.where(~from_start), "end", second_hops, "start", first_hops))
+    mids = search(pairs.where(from_start), "start", "end").union(search(pairs.where(~from_start), "end", "start"))
+    return fan_out_join(asked, work.store(mids), "ends").where("start = first AND end = last")
+
+
+def _existing(questions: DataFrame, periods: DataFrame, work: Workspace) -> DataFrame:
+    """The ``questions`` whose edge ``(src, dst)`` exists at their ``moment``.
+
+    Questions and flips are put in one order, in which a period adds 1 when it opens and takes it back
+    when it closes or its pair ends. So a pair costs as much as it has questions and periods together.
+    """
+    asked = periods.join(questions.select(*PAIR).distinct(), PAIR, "left_semi")
+    flips = asked.selectExpr(*PAIR, "stack(2, opened, 1L, closed, -1L) AS (moment, change)")
+    timeline = work.store(questions.selectExpr("*", "0L AS change").unionByName(flips, allowMissingColumns=True))
+    summed = with_sum_before(timeline, "open", "change", *PAIR, F.asc_nulls_last("moment"))
+    return summed.where("change = 0 AND open = 1")

@@ -35,9 +35,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         decided = []
         for seed in itertools.count():
             labels = _first_in_reach(undecided, seed, work)
-            found = labels.where("ancestor = descendant")
-            names = found.groupBy("ancestor").agg(F.min("id").alias("member"))
-            decided.append(lookup(found, names, "ancestor").select("id", "member"))
+            decided.append(_decided(labels))
 
             hot = find_hot_keys(undecided, "src", "dst")
             ends = hot.attach(undecided, labels.where("ancestor <> descendant"), "src", "dst")
@@ -49,11 +47,31 @@ def strong_components(edges: DataFrame) -> DataFrame:
         return name_groups(everyone.selectExpr("id", "coalesce(member, id) AS label"), "component")
 
 
-def _first_in_reach(edges: DataFrame, seed: int, outer: Workspace) -> DataFrame:
+def terminal_candidates(edges: DataFrame, work: Workspace) -> DataFrame:
+    """``(id, label)`` for some components, among them all of several accounts that no edge leaves.
+
+    Such a component's first account is the first that its members reach, and so also the first of all
+    accounts with that answer. Among these it is found by one more search, however the graph is shaped.
+    """
+    edges = work.store(simple_edges(edges))
+    labels = _first_in_reach(edges, 0, work, favour_pivot=False).select("id", "descendant")
+    ends = find_hot_keys(edges, "src", "dst").attach(edges, labels, "src", "dst")
+    alike = work.store(ends.where("src_descendant = dst_descendant").select("src", "dst"))
+    return _decided(_first_in_reach(alike, 0, work, favour_pivot=False)).toDF("id", "label")
+
+
+def _decided(labels: DataFrame) -> DataFrame:
+    """``(id, member)`` for the accounts whose two answers are the same."""
+    found = labels.where("ancestor = descendant")
+    names = found.groupBy("ancestor").agg(F.min("id").alias("member"))
+    return lookup(found, names, "ancestor").select("id", "member")
+
+
+def _first_in_reach(edges: DataFrame, seed: int, outer: Workspace, favour_pivot: bool = True) -> DataFrame:
     """``(id, ancestor, descendant)``: the lowest labels upstream and downstream of each account.
 
     Accounts that lack incoming or outgoing edges lie on no cycle and take no part. The best
-    connected account gets the lowest label, so that the largest component is found first.
+    connected account may get the lowest label, so that the largest component is found first.
     """
     with Workspace(outer.spark, "reach-labels") as work:
         on_paths, found = work.measure(
@@ -61,7 +79,9 @@ def _first_in_reach(edges: DataFrame, seed: int, outer: Workspace) -> DataFrame:
             count=F.count("*"),
             pivot=F.max_by("id", F.least("in_degree", "out_degree")),
         )
-        own_label = F.when(F.col("id") == found["pivot"], LOWEST_LABEL).otherwise(scramble("id", seed=seed))
+        own_label = scramble("id", seed=seed)
+        if favour_pivot:
+            own_label = F.when(F.col("id") == found["pivot"], LOWEST_LABEL).otherwise(own_label)
         both_directions = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, downstream)")
         router = EdgeRouter(both_directions, work)
         labels = on_paths.select(

@@ -42,6 +42,11 @@ def with_row_number(rows: DataFrame, name: str, *order: Column | str) -> DataFra
     return _with_rows_before(rows.withColumn("_rows", F.lit(1).cast("bigint")), name, order)
 
 
+def with_sum_before(rows: DataFrame, name: str, column: str, *order: Column | str) -> DataFrame:
+    """Add the sum of a bigint ``column`` over the earlier rows of an order."""
+    return _with_rows_before(rows.withColumn("_rows", F.col(column)), name, order).withColumn(name, F.col(name) - 1)
+
+
 def _positions(rows: DataFrame, column: str, name: str) -> DataFrame:
     """The position of each distinct value."""
     return _with_rows_before(rows.groupBy(column).agg(F.count("*").alias("_rows")), name, [F.desc(column)])

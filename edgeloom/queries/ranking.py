@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from edgeloom.jobs import ranking
 from edgeloom.jobs.errors import ValidationError
-from edgeloom.operators import influence, pagerank, rank_reports
+from edgeloom.operators import influence, pagerank, rank_reports, traps
 from edgeloom.operators.edges import weighted_edges
 from edgeloom.plans.skew import find_hot_keys
 from edgeloom.queries.folders import export_rank_input, output_folder
@@ -148,6 +148,29 @@ def pagerank_rank_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.rank_from_files(spark, export_rank_input(spark, data_dir), output_folder(spark), on_error="drop")
 
 
+RANK_TRAPS_SQL = f"""
+WITH RECURSIVE {LINKS}, {rank_iterations(10, alpha=0, sink=SINK, start=_GIVEN_START)},
+draining(id) AS (
+    SELECT dst FROM edges WHERE dst NOT IN (SELECT src FROM edges)
+    UNION SELECT src FROM edges JOIN draining ON dst = id),
+reach(src, dst) AS (
+    SELECT src, dst FROM edges WHERE src NOT IN (FROM draining)
+    UNION SELECT reach.src, edges.dst FROM reach JOIN edges ON edges.src = reach.dst),
+trapped AS (
+    SELECT x.src AS id, min(x.dst) AS trap_id FROM reach x LEFT JOIN reach y ON y.src = x.dst AND y.dst = x.src
+    GROUP BY x.src HAVING count(y.src) = count(*)),
+entries AS (SELECT dst AS id, count(*) AS links FROM edges WHERE src NOT IN (SELECT id FROM trapped) GROUP BY dst)
+SELECT trap_id, count(*) AS pages, coalesce(sum(links), 0)::BIGINT AS entry_links,
+       sum(given.rank) AS start_mass, sum(ranked.rank) AS end_mass
+FROM trapped JOIN edges_rank0 given USING (id) JOIN edges_rank10 ranked USING (id) LEFT JOIN entries USING (id)
+GROUP BY trap_id"""
+
+
+def rank_trap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closed groups of pages, and the rank they gather in ten iterations without jumps from the starting ranks."""
+    return traps.audit_traps(tables.page_links(spark, data_dir), tables.start_ranks(spark, data_dir), sink=SINK)
+
+
 RANK_INPUT_SQL = f"""
 WITH {FOLLOWS},
 pages AS (

@@ -73,6 +73,7 @@ SQL = {
     ranking.pagerank_history: ranking.RANK_HISTORY_SQL,
     ranking.pagerank_one_step: ranking.ONE_STEP_SQL,
     ranking.pagerank_rank_file_job: ranking.RANKS_FROM_FILE_SQL,
+    ranking.rank_trap_audit: ranking.RANK_TRAPS_SQL,
     ranking.ranking_input_job: ranking.RANK_INPUT_SQL,
     ranking.rank_file_validation: ranking.RANK_PROBLEMS_SQL,
     ranking.pagerank_by_topic: ranking.TOPIC_RANKS_SQL,
