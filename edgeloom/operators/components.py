@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.hashing import scramble
 from edgeloom.operators.edges import both_ways
-from edgeloom.plans.skew import find_hot_keys, lookup
+from edgeloom.plans.skew import HotKeys, find_hot_keys, lookup
 from edgeloom.plans.workspace import Workspace, materialize
 
+FindKeys = Callable[..., HotKeys]
+
 
 def weak_components(edges: DataFrame) -> DataFrame:
     """``(id, component, component_size)``, ignoring direction. A component is named by its lowest id."""
@@ -20,7 +23,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
         return name_groups(connected_groups(pairs, work), "component")
 
 
-def connected_groups(pairs: DataFrame, work: Workspace) -> DataFrame:
+def connected_groups(pairs: DataFrame, work: Workspace, find_hot: FindKeys = find_hot_keys) -> DataFrame:
     """``(id, label)`` for the ids in ``(low, high)`` pairs; connected ids share a member's id as label.
 
     The graph is contracted until no edge is left. Each id points to its neighbour that comes
@@ -31,7 +34,7 @@ def connected_groups(pairs: DataFrame, work: Workspace) -> DataFrame:
     merges = []
     pairs = work.store(_distinct_pairs(pairs, "low", "high"))
     for seed in itertools.count():
-        hot = find_hot_keys(pairs, "low", "high")
+        hot = find_hot(pairs, "low", "high")
         choices = both_ways(pairs).groupBy("src").agg(F.min_by("dst", scramble("dst", seed=seed)).alias("choice"))
         chained = hot.lookup(choices, choices.toDF("choice", "onward"), "choice")
         first = F.when(scramble("choice", seed=seed) < scramble("onward", seed=seed), F.col("choice"))
@@ -40,14 +43,14 @@ def connected_groups(pairs: DataFrame, work: Workspace) -> DataFrame:
         relabelled = hot.attach(pairs, merged, "low", "high").where("low_label <> high_label")
         pairs, remaining = work.store_counted(_distinct_pairs(relabelled, "low_label", "high_label"))
         if not remaining:
-            return compose_labels(merges)
+            return compose_labels(merges, find_hot)
 
 
-def compose_labels(levels: list[DataFrame]) -> DataFrame:
+def compose_labels(levels: list[DataFrame], find_hot: FindKeys = find_hot_keys) -> DataFrame:
     """Follow stored ``(id, label)`` tables, each labelling the labels of the one before, to the end."""
     *finer, labels = levels
     for level in reversed(finer):
-        joined = lookup(level, labels.toDF("label", "final"), "label", "left")
+        joined = find_hot(level, "label").lookup(level, labels.toDF("label", "final"), "label", "left")
         labels = joined.selectExpr("id", "coalesce(final, label) AS label")
     return labels
 
