@@ -103,6 +103,14 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[opens], reach[np.roll(opens, -1)]
 
 
+def subtract_spans(
+    starts: np.ndarray, ends: np.ndarray, hole_starts: np.ndarray, hole_ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """What is left of disjoint half-open spans without disjoint holes that lie inside them."""
+    starts, ends = np.sort(np.append(starts, hole_ends)), np.sort(np.append(ends, hole_starts))
+    return starts[starts < ends], ends[starts < ends]
+
+
 def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """The sequences as an Arrow list column."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

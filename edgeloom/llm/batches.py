@@ -4,8 +4,8 @@ Working arrays take tens of bytes for each byte of text, so Spark's Arrow batche
 their bytes. A row is never cut: a task's memory follows the slice size or its longest text,
 whichever is more. The code keeps no state that a result depends on, so tasks can be retried.
 
-A batch is held several times over, outside the executor's heap and in Python. Using this module
-therefore lowers the session's limit on Arrow batches to 8 MB, unless the session has set one.
+A batch is held several times over, outside the executor's heap and in Python, so a session for these
+operators should keep batches small. ``limit_batches`` sees to that.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +33,13 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 Compute = Callable[[pa.RecordBatch], Columns]
 
 
+def limit_batches(spark: SparkSession) -> SparkSession:
+    """Set up a session for corpus work: Arrow batches of 8 MB, unless it has a limit of its own."""
+    if spark.conf.get(ARROW_BATCH_LIMIT, None) is None:
+        spark.conf.set(ARROW_BATCH_LIMIT, BATCH_BYTES)
+    return spark
+
+
 def map_slices(
     rows: DataFrame, compute: Compute, schema: str, payload: str = "text", slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
@@ -121,9 +128,6 @@ def map_cogroups(
 
 
 def _map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
-    if rows.sparkSession.conf.get(ARROW_BATCH_LIMIT, None) is None:
-        rows.sparkSession.conf.set(ARROW_BATCH_LIMIT, BATCH_BYTES)
-
     def run_and_release(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from run(batches)
         # Workers are reused, and would keep the memory of their largest task.
@@ -146,9 +150,10 @@ def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Re
 
 
 def _slices(batch: pa.RecordBatch, cuts: np.ndarray, payload: str, slice_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch at some of the rows ``cuts``, about every ``slice_bytes`` of its payload."""
-    column = batch[payload]
-    sizes = pc.list_value_length(column) if pa.types.is_list(column.type) else pc.binary_length(column)
+    """Cut a batch at some of the rows ``cuts``, about every ``slice_bytes`` of its payload: strings, lists or sizes."""
+    sizes = batch[payload]
+    if not pa.types.is_integer(sizes.type):
+        sizes = pc.list_value_length(sizes) if pa.types.is_list(sizes.type) else pc.binary_length(sizes)
     before = bounds_of(sizes.fill_null(0).to_numpy() + ROW_BYTES)
     chosen = cuts[run_bounds(before[cuts[:-1]] // slice_bytes)]
     for first, last in itertools.pairwise(chosen.tolist()):

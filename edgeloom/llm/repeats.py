@@ -1,19 +1,13 @@
 """Finding and removing every long byte string that a corpus repeats, with a partitioned suffix array.
 
-1. Each window of ``min_length`` bytes gets an *anchor*, the least hash of the short grams in it.
-   Equal windows have equal anchors. Neighbouring windows with one anchor form a *passage*.
-2. Anchors are counted. A passage whose anchor occurs nowhere else is done with; no text has moved.
-3. The other passages are shuffled by anchor, so all copies of a window meet. A task sorts their
-   suffixes and scans the interval tree for maximal repeats, each with all its occurrences.
-4. An anchor with too many passages for a task is split by content, down to single windows. The
-   interval tree of equal strings is one node, so Spark finds it by an aggregation that combines
-   before the shuffle, and a salted join.
-
-Hashes only route strings. Whether two are equal is always decided on their bytes.
+``passages`` brings all copies of a window into one bucket of bounded size. Equal passages are folded
+into their first, by Spark before the shuffle where they are frequent and otherwise in the task. Every
+bucket's suffixes are then sorted, and its interval tree is scanned for maximal repeats, each with all
+its occurrences. ``stitching`` joins these across buckets. ``bucket_rows`` never changes a result.
 
 Rows that are equal in id and text are one document, and each gets its result. Different texts under
-one id are different documents, in a fixed order. A row without an id takes no part and loses
-nothing. A null text is empty.
+one id are different documents, in a fixed order. A row without an id takes no part and loses nothing.
+A null text is empty, a text of any length is searched whole, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -28,26 +22,21 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.llm.arrays import fold_windows, ranges, window_hashes
-from edgeloom.llm.batches import Columns, add_columns, map_groups, map_slices
-from edgeloom.llm.maximal_repeats import RepeatGroups, maximal_repeats
-from edgeloom.llm.spans import SPANS, bytes_outside, maximal_spans, span_lists, text_outside
-from edgeloom.llm.steps import DOCUMENT, DOCUMENT_SCHEMA, Steps, attach, keyed_texts
+from edgeloom.llm.arrays import list_array, merge_spans, ranges, run_bounds, subtract_spans, window_starts
+from edgeloom.llm.batches import Columns, add_columns, map_groups
+from edgeloom.llm.maximal_repeats import maximal_repeats
+from edgeloom.llm.passages import cut_passages, shared_cuts, split_large_buckets
+from edgeloom.llm.spans import SPANS, bytes_outside, span_lists, text_outside
+from edgeloom.llm.steps import DOCUMENT, DOCUMENT_SCHEMA, Steps, keyed_texts, pack, unpack
+from edgeloom.llm.stitching import stitch
 from edgeloom.llm.words import utf8_bytes
-from edgeloom.plans.skew import broadcast_if_small, lookup
-from edgeloom.plans.workspace import save_measured
+from edgeloom.plans.skew import even_lookup
 
 MIN_LENGTH = 100
 # The most passages of one anchor that a task sorts; at the default length they take up to 250 MB.
 BUCKET_ROWS = 8192
-
-BYTE_HASHES = np.array([xxhash.xxh3_64_intdigest(bytes([value])) for value in range(256)], np.uint64)
-# Slices small enough for their working arrays to stay in the processor's cache.
-ANCHOR_SLICE_BYTES = 2**18
-SORT_SLICE_BYTES = 2**16
-
-SPAN_SCHEMA = f"{DOCUMENT_SCHEMA}, start int, end int"
-OCCURRENCE_SCHEMA = f"{SPAN_SCHEMA}, group_id bigint, is_first boolean"
+SORT_SLICE_BYTES = 2**17
+CUTS = ("ordinary", "frequent")
 
 
 def mark_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -58,11 +47,12 @@ def mark_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_rows: int
     """
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        spans = maximal_spans(batch["repeated_spans"])
-        return spans, bytes_outside(batch["text"], spans)
+        spans = _repeated_spans(batch, min_length)
+        return [""] * len(batch), spans, bytes_outside(batch["text"], spans)
 
-    marked = attach(docs, _later_spans(docs, min_length, bucket_rows))
-    return add_columns(marked, cut, f"repeated_spans {SPANS}, kept_bytes binary", drop=["text"])
+    schema = f"text string, repeated_spans {SPANS}, kept_bytes binary"
+    marked = add_columns(_with_windows(docs, min_length, bucket_rows), cut, schema, drop=[*CUTS, "new"])
+    return unpack(marked, "repeated_spans", "kept_bytes").drop("text")
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -72,156 +62,112 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_rows: i
     """
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        spans = maximal_spans(batch["repeated_spans"])
+        spans = _repeated_spans(batch, min_length)
         return text_outside(batch["text"], spans), spans
 
-    marked = attach(docs, _later_spans(docs, min_length, bucket_rows))
-    return add_columns(marked, cut, f"text string, repeated_spans {SPANS}")
+    schema = f"text string, repeated_spans {SPANS}"
+    marked = add_columns(_with_windows(docs, min_length, bucket_rows), cut, schema, drop=[*CUTS, "new"])
+    return unpack(marked, "repeated_spans")
 
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """``(group_id, doc_id, start, end, is_first)``: every occurrence of every repeat, as a range of bytes.
+    """``(group_id, doc_id, start, end, is_first)``: maximal repeats of any length, with all their occurrences.
 
-    A repeat is maximal within its passages, so a longer one comes as a chain of overlapping groups.
+    Each repeated window of ``min_length`` bytes belongs to one group: the longest string that surrounds
+    it wherever it occurs. A maximal repeat in which every window is more frequent than the whole is only
+    an overlap of such groups. These can be quadratically many, cover nothing more, and are not listed.
     """
     with Steps(docs.sparkSession, "repeat-groups") as work:
-        passages, crowded = _shared_passages(docs, min_length, bucket_rows, work)
-        scan = partial(_list_occurrences, min_length=min_length)
-        found = map_groups(passages, "anchor", scan, OCCURRENCE_SCHEMA, "passage", SORT_SLICE_BYTES)
-        occurrences = found if crowded is None else found.unionByName(crowded)
-        return work.keep(work.store(occurrences.select("group_id", "doc_id", "start", "end", "is_first").distinct()))
-
-
-def _later_spans(docs: DataFrame, min_length: int, bucket_rows: int) -> DataFrame:
-    """For each document that has any, the unmerged ``repeated_spans``."""
+        texts, (shared, frequent) = keyed_texts(docs), shared_cuts(docs, min_length, bucket_rows, work)
+        passages = cut_passages(texts.join(shared, list(DOCUMENT)), "ordinary")
+        if frequent is not None:
+            passages = passages.unionByName(split_large_buckets(frequent, min_length, bucket_rows, work))
+        passages, count = work.store_counted(passages.distinct().withColumn("key", F.xxhash64("passage")))
+
+        folded, scan = passages.groupBy("anchor", "key", "passage").count(), partial(_fragments, min_length=min_length)
+        schema = "key bigint, scanned binary, fragments array<struct<fragment: bigint, offset: int, length: int>>"
+        found = map_groups(folded, "anchor", scan, schema, "passage", SORT_SLICE_BYTES)
+        unfolded = even_lookup(passages, found, "key", count=count).where("passage = scanned")
+        unfolded = unfolded.select(*DOCUMENT, "start", F.inline("fragments"))
+        fragments = work.store(unfolded.selectExpr("fragment", *DOCUMENT, "start + offset AS start", "length"))
+        work.release(passages)
+        return work.keep(work.store(stitch(fragments, texts, work)))
+
+
+def _with_windows(docs: DataFrame, min_length: int, bucket_rows: int) -> DataFrame:
+    """The packed documents with their shared cuts, and the ranges of those cuts' windows that are ``new``.
+
+    Only first occurrences are reported back, so nothing is ever joined on a frequent string.
+    """
     with Steps(docs.sparkSession, "repeats") as work:
-        passages, crowded = _shared_passages(docs, min_length, bucket_rows, work)
-        scan = partial(_cover_later_occurrences, min_length=min_length)
-        spans = map_groups(passages, "anchor", scan, SPAN_SCHEMA, "passage", SORT_SLICE_BYTES)
-        if crowded is not None:
-            spans = spans.unionByName(crowded.where("NOT is_first").select(*spans.columns))
-        per_document = spans.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("repeated_spans"))
-        return work.keep(work.store(per_document))
-
-
-def _shared_passages(
-    docs: DataFrame, min_length: int, bucket_rows: int, work: Steps
-) -> tuple[DataFrame, DataFrame | None]:
-    """The passages for the suffix arrays, and the occurrences under crowded anchors if there are any."""
-    if min_length < 1:
-        raise ValueError("min_length must be positive")
-    texts = keyed_texts(docs).where("doc_id IS NOT NULL")
-    schema = f"{DOCUMENT_SCHEMA}, anchor bigint, start int, length int, periodic boolean"
-    cuts = work.store(map_slices(texts, partial(_anchor, min_length=min_length), schema, "text", ANCHOR_SLICE_BYTES))
-    # A periodic passage counts twice, since it may repeat a window within itself.
-    counts = cuts.groupBy("anchor").agg(F.sum(F.col("periodic").cast("int") + 1).alias("count"))
-    anchors = work.store(counts.where("count > 1").selectExpr("anchor", f"count > {bucket_rows} AS is_crowded"))
-    cut = F.struct("anchor", "start", "length")
-    per_document = lookup(cuts.drop("periodic"), anchors, "anchor").groupBy(*DOCUMENT)
-    per_document = per_document.agg(
-        F.collect_set(F.when(~F.col("is_crowded"), cut)).alias("ordinary"),
-        F.collect_set(F.when(F.col("is_crowded"), cut)).alias("crowded"),
-    )
-    shared, measured = save_measured(per_document, work.store, crowded=F.count_if(F.size("crowded") > 0))
-    work.release(cuts, anchors)
-
-    def passages(source: DataFrame, kind: str) -> DataFrame:
-        wanted = shared.select(*DOCUMENT, F.col(kind).alias("cuts")).where("size(cuts) > 0")
-        columns = f"{DOCUMENT_SCHEMA}, anchor bigint, start int, passage binary"
-        return map_slices(source.join(wanted, list(DOCUMENT)), _cut_passages, columns, "text", ANCHOR_SLICE_BYTES)
-
-    if not measured["crowded"]:
-        return passages(texts, "ordinary"), None
-    affected = broadcast_if_small(shared.where("size(crowded) > 0").select("doc_id"), measured["crowded"])
-    crowded = passages(texts.join(affected, "doc_id", "left_semi"), "crowded").drop("anchor")
-    return passages(texts, "ordinary"), _crowded_occurrences(crowded, min_length, work)
-
-
-def _crowded_occurrences(passages: DataFrame, min_length: int, work: Steps) -> DataFrame:
-    """Group equal passages, then the equal windows of the passages that came first."""
-    passages = work.store(passages)
-    whole = work.store(_equal_strings(passages))
-    offset = F.explode(F.sequence(F.lit(0), F.length("passage") - min_length)).alias("offset")
-    window = "start + offset AS start", f"substr(passage, offset + 1, {min_length}) AS passage"
-    windows = whole.where("is_first").select("*", offset).selectExpr(*DOCUMENT, *window)
-    repeated = whole.unionByName(_equal_strings(windows)).where("is_repeated")
-    occurrences = work.store(
-        repeated.selectExpr(*DOCUMENT, "start", "start + length(passage) AS end", "group_id", "is_first")
-    )
-    work.release(passages, whole)
-    return occurrences
-
-
-def _equal_strings(strings: DataFrame) -> DataFrame:
-    """Add ``group_id``, ``is_first`` and ``is_repeated`` to occurrences of the strings in ``passage``."""
-    place = F.struct(*DOCUMENT, "start")
-    strings = strings.withColumn("group_id", F.xxhash64("passage"))
-    groups = strings.groupBy("group_id", F.col("passage").alias("string"))
-    groups = groups.agg(F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("is_repeated"))
-    joined = lookup(strings, groups, "group_id").where("passage = string")
-    return joined.withColumn("is_first", place == F.col("first")).drop("string", "first")
-
-
-def _anchor(batch: pa.RecordBatch, min_length: int) -> Columns:
-    """Cut texts into passages. A run of one anchor that is longer than a single gram can cause is split."""
-    data, bounds = utf8_bytes(batch["text"])
-    gram = max(1, min_length // 3)
-    reach = min_length - gram + 1
-    grams = window_hashes(BYTE_HASHES[np.frombuffer(data, np.uint8)], gram)
-    anchors = fold_windows(grams, reach, lambda left, right, _: np.minimum(left, right))
-
-    starts = np.union1d(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, bounds[bounds < len(anchors)])
-    rows = np.searchsorted(bounds, starts, side="right") - 1
-    ends = np.minimum(np.append(starts[1:], len(anchors)), bounds[rows + 1] - min_length + 1)
-    parts = np.maximum(ends - starts + reach - 1, 0) // reach
-    rows, ends = np.repeat(rows, parts), np.repeat(ends, parts)
-    starts = np.repeat(starts, parts) + reach * ranges(np.zeros_like(parts), parts)
-    windows = np.minimum(ends - starts, reach)
-
-    # Two equal windows of a passage both hold the gram that ends its first window, at different places.
-    lengths = windows + min_length - 1
-    periodic = [
-        data.find(data[start + reach - 1 : start + min_length], start + reach, start + length) >= 0
-        for start, length in zip(starts.tolist(), lengths.tolist(), strict=True)
-    ]
-    documents = (batch[name].take(rows) for name in DOCUMENT)
-    return *documents, anchors[starts].view(np.int64), starts - bounds[rows], lengths, periodic
-
-
-def _cut_passages(batch: pa.RecordBatch) -> Columns:
-    data, bounds = utf8_bytes(batch["text"])
-    rows = pc.list_parent_indices(batch["cuts"]).to_numpy()
-    anchors, starts, lengths = batch["cuts"].flatten().flatten()
-    firsts = bounds[rows] + starts.to_numpy()
-    lasts = firsts + lengths.to_numpy()
-    passages = [data[first:last] for first, last in zip(firsts.tolist(), lasts.tolist(), strict=True)]
-    return *(batch[name].take(rows) for name in DOCUMENT), anchors, starts, passages
-
-
-def _scan(batch: pa.RecordBatch, min_length: int) -> Iterator[tuple[RepeatGroups, np.ndarray, np.ndarray]]:
-    """The repeats among passages, with each occurrence's start in its document and whether it is the earliest."""
+        shared, frequent = shared_cuts(docs, min_length, bucket_rows, work)
+        keys = {"doc_id": F.col("document.doc_id").cast("bigint"), "text_hash": F.hash("text")}
+        # Both readers of these rows take all their columns, so Spark shuffles the texts once for both.
+        texts = pack(docs).withColumns(keys).join(work.keep(shared), list(DOCUMENT), "left")
+        passages = cut_passages(texts, "ordinary")
+        if frequent is not None:
+            frequent = _fold(split_large_buckets(_fold(frequent), min_length, bucket_rows, work))
+            passages = passages.unionByName(work.keep(work.store(frequent)))
+    scan, schema = partial(_new_windows, min_length=min_length), f"{DOCUMENT_SCHEMA}, start int, end int"
+    new = map_groups(passages, "anchor", scan, schema, "passage", SORT_SLICE_BYTES).groupBy(*DOCUMENT)
+    return texts.join(new.agg(F.collect_list(F.struct("start", "end")).alias("new")), list(DOCUMENT), "left")
+
+
+def _fold(passages: DataFrame) -> DataFrame:
+    """The first occurrence of each passage."""
+    firsts = passages.groupBy("anchor", "passage").agg(F.min(F.struct(*DOCUMENT, "start")).alias("first"))
+    return firsts.select("first.*", "anchor", "passage")
+
+
+def _new_windows(batch: pa.RecordBatch, min_length: int) -> Iterator[Columns]:
+    """The ranges of the starts of windows that start nowhere earlier."""
+    batch = batch.sort_by([(name, "ascending") for name in (*DOCUMENT, "start")])
+    batch = batch.take(np.unique(batch["passage"].dictionary_encode().indices, return_index=True)[1])
     data, bounds = utf8_bytes(batch["passage"])
-    _, documents = np.unique(np.column_stack([batch[name] for name in DOCUMENT]), axis=0, return_inverse=True)
+    is_new = np.zeros(len(data), bool)
+    is_new[window_starts(bounds, min_length)] = True
+    for groups in maximal_repeats(np.frombuffer(data, np.uint8), bounds, min_length):
+        places = bounds[groups.sequences] + groups.offsets
+        is_later = places > np.repeat(np.minimum.reduceat(places, groups.bounds[:-1]), np.diff(groups.bounds))
+        starts, ends = merge_spans(places[is_later], (places + groups.lengths - min_length + 1)[is_later])
+        is_new[ranges(starts, ends - starts)] = False
+    runs = np.union1d(run_bounds(is_new), bounds)
+    starts, ends = runs[:-1][is_new[runs[:-1]]], runs[1:][is_new[runs[:-1]]]
+    rows = np.searchsorted(bounds, starts, side="right") - 1
+    shift = batch["start"].to_numpy()[rows] - bounds[rows]
+    yield *(batch[name].take(rows) for name in DOCUMENT), starts + shift, ends + shift
+
+
+def _repeated_spans(batch: pa.RecordBatch, min_length: int) -> pa.ListArray:
+    """The bytes under the shared windows that are not new."""
+
+    def places(column: str, field: str) -> np.ndarray:
+        rows = pc.list_parent_indices(batch[column]).to_numpy()
+        return (rows << 32) + batch[column].flatten().field(field).to_numpy()
+
+    starts = np.concatenate([places(column, "start") for column in CUTS])
+    windows = np.concatenate([batch[column].flatten().field("length") for column in CUTS]) - min_length + 1
+    starts, ends = subtract_spans(starts, starts + windows, places("new", "start"), places("new", "end"))
+    return span_lists(starts >> 32, starts.astype(np.int32), ends.astype(np.int32) + min_length - 1, len(batch))
+
+
+def _fragments(batch: pa.RecordBatch, min_length: int) -> Iterator[Columns]:
+    """Cut each passage's repeated windows into runs that belong to one repeat, named by their first window.
+
+    Of the repeats that cover a window, the one with the most occurrences has exactly the window's.
+    """
+    # A passage with copies is scanned twice, which makes it a repeat as a whole.
+    scanned = np.append(np.arange(len(batch)), np.flatnonzero(batch["count"].to_numpy() > 1))
+    data, bounds = utf8_bytes(batch["passage"].take(scanned))
+    covering = np.zeros(len(data), np.int64)
     for groups in maximal_repeats(np.frombuffer(data, np.uint8), bounds, min_length):
-        starts = batch["start"].to_numpy()[groups.sequences] + groups.offsets
-        places = documents[groups.sequences] << 32 | starts
-        earliest = np.minimum.reduceat(places, groups.bounds[:-1])
-        yield groups, starts, places == np.repeat(earliest, np.diff(groups.bounds))
-
-
-def _cover_later_occurrences(batch: pa.RecordBatch, min_length: int) -> Iterator[Columns]:
-    for groups, starts, is_first in _scan(batch, min_length):
-        later = ~is_first
-        spans = span_lists(groups.sequences[later], starts[later], (starts + groups.lengths)[later], len(batch))
-        rows = pc.list_parent_indices(spans)
-        yield *(batch[name].take(rows) for name in DOCUMENT), *spans.flatten().flatten()
-
-
-def _list_occurrences(batch: pa.RecordBatch, min_length: int) -> Iterator[Columns]:
-    passages = batch["passage"].to_pylist()
-    for groups, starts, is_first in _scan(batch, min_length):
-        examples = (values[groups.bounds[:-1]] for values in (groups.sequences, groups.offsets, groups.lengths))
-        strings = (passages[row][offset : offset + length] for row, offset, length in zip(*examples, strict=True))
-        names = np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64).view(np.int64)
-        documents = (batch[name].take(groups.sequences) for name in DOCUMENT)
-        yield *documents, starts, starts + groups.lengths, np.repeat(names, np.diff(groups.bounds)), is_first
+        places, windows = bounds[groups.sequences] + groups.offsets, groups.lengths - min_length + 1
+        sizes = np.diff(groups.bounds)
+        np.maximum.at(covering, ranges(places, windows), np.repeat(np.repeat(sizes, sizes) << 32 | places, windows))
+    runs = run_bounds(covering[: bounds[len(batch)]])
+    is_repeated = covering[runs[:-1]] > 0
+    starts, lengths = runs[:-1][is_repeated], np.diff(runs)[is_repeated] + min_length - 1
+    names = np.fromiter((xxhash.xxh3_64_intdigest(data[start : start + min_length]) for start in starts), np.uint64)
+    offsets = starts - bounds[np.searchsorted(bounds, starts, side="right") - 1]
+    fragments = pa.StructArray.from_arrays([names.view(np.int64), offsets, lengths], ["fragment", "offset", "length"])
+    yield batch["key"], batch["passage"], list_array(fragments, np.searchsorted(starts, bounds[: len(batch) + 1]))

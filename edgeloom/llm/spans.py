@@ -24,12 +24,6 @@ def span_lists(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, row_count
     return list_array(spans, np.searchsorted(starts >> 32, np.arange(row_count + 1)))
 
 
-def maximal_spans(spans: pa.ListArray) -> pa.ListArray:
-    """Sort and merge the spans of each row. Null becomes the empty list."""
-    starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
-    return span_lists(pc.list_parent_indices(spans).to_numpy(), starts, ends, len(spans))
-
-
 def bytes_outside(texts: pa.Array, spans: pa.ListArray) -> list[bytes]:
     """Exactly the bytes of each text that lie outside its maximal ``spans``."""
     return [b"".join(runs) for runs in _runs_outside(texts, spans)]

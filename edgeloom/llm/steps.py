@@ -1,13 +1,20 @@
-"""What the operators with several Spark jobs share: stored steps, and joining results back to documents."""
+"""What the operators with several Spark jobs share: stored steps, and keys and wrapping for documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.plans.workspace import Workspace
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SWITCHING = threading.Lock()
+_SETTINGS_TO_RESTORE: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 # Names a document in intermediate tables. The hash tells apart different texts under one id.
 DOCUMENT = ("doc_id", "text_hash")
@@ -21,12 +28,21 @@ class Steps(Workspace):
     """
 
     def store(self, rows: DataFrame) -> DataFrame:
-        before = self.spark.conf.get(SHUFFLE_CLEANUP)
-        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
-        try:
+        with _freeing_shuffles(self.spark):
             return super().store(rows)
-        finally:
-            self.spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark reads this setting from the session, so the last of any concurrent steps restores it."""
+    with _SWITCHING:
+        _SETTINGS_TO_RESTORE.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _SWITCHING:
+            spark.conf.set(SHUFFLE_CLEANUP, _SETTINGS_TO_RESTORE[spark].pop())
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -34,19 +50,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("text_hash"), "text")
 
 
-def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add to ``docs`` the other columns of ``results``, which has at most one row for each ``DOCUMENT``."""
-    added = [name for name in results.columns if name not in DOCUMENT]
-    same = F.expr("document.doc_id = result.doc_id AND hash(document.text) = result.text_hash")
-    joined = docs.drop(*added).alias("document").join(results.alias("result"), same, "left")
-    return joined.select("document.*", *(f"result.{name}" for name in added))
-
-
 def pack(docs: DataFrame) -> DataFrame:
     """``text``, with the other columns in one struct, where no column that an operator adds can replace them."""
     return docs.select("text", F.struct("*").withField("text", F.lit("")).alias("document"))
 
 
-def unpack(packed: DataFrame) -> DataFrame:
-    """The columns that were packed, in their order, with the present ``text``."""
-    return packed.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
+def unpack(packed: DataFrame, *added: str) -> DataFrame:
+    """The columns that were packed, in their order, with the present ``text`` and the ``added`` columns."""
+    document = F.col("document")
+    for name in ("text", *added):
+        document = document.withField(name, F.col(name))
+    return packed.select(document.alias("document")).select("document.*")

@@ -1,30 +1,36 @@
-"""The corpus tables of a data folder."""
+"""The corpus tables of a data folder. Opening one sets the session up for corpus work."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from edgeloom.llm.batches import limit_batches
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(doc_id, text, lang, source, n_chars)``."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet")
+    return _read(spark, data_dir, "documents")
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw web pages as ``(page_id, url, html)``."""
-    return spark.read.parquet(f"{data_dir}/pages.parquet")
+    return _read(spark, data_dir, "pages")
 
 
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(vec_id, embedding, label)``."""
-    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return _read(spark, data_dir, "embeddings")
 
 
 def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation items that must stay out of training data, as ``(item_id, text)``."""
-    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return _read(spark, data_dir, "benchmark")
 
 
 def labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """``(doc_id, label)`` from the verdicts of one ``kind``: ``quality`` or ``toxic``."""
-    return spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", kind).toDF("doc_id", "label")
+    return _read(spark, data_dir, "labels").select("doc_id", kind).toDF("doc_id", "label")
+
+
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return limit_batches(spark).read.parquet(f"{data_dir}/{name}.parquet")

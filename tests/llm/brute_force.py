@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
 import re
+import statistics
+import unicodedata
 from collections import Counter, defaultdict
 
 Document = tuple[int | None, str | None]
@@ -69,21 +72,31 @@ def maximal_repeats(sequences: list[bytes], min_length: int) -> dict[bytes, set[
     return {string: found for string, found in places.items() if is_maximal(string, found)}
 
 
-def benchmark_hits(docs: list[Document], items: list[Document], width: int) -> list[tuple]:
-    """``(doc_id, n_words, n_hit, sorted item ids)``."""
+def window_closures(docs: list[Document], length: int) -> set[frozenset[tuple[int, int, int]]]:
+    """The ``(doc_id, start, end)`` of each repeated window, extended for as long as all its occurrences agree."""
+    data, places, groups = {doc_id: text.encode() for doc_id, text in docs}, defaultdict(list), set()
+    for doc_id, text in data.items():
+        for start in range(len(text) - length + 1):
+            places[text[start : start + length]].append((doc_id, start))
+    for found in places.values():
+        if len(found) > 1:
+            left = len(os.path.commonprefix([data[doc_id][:start][::-1] for doc_id, start in found]))
+            right = len(os.path.commonprefix([data[doc_id][start:] for doc_id, start in found]))
+            groups.add(frozenset((doc_id, start - left, start + right) for doc_id, start in found))
+    return groups
 
-    def words_of(text: str | None) -> list[str]:
-        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
 
+def benchmark_hits(docs: list[Document], items: list[Document], width: int) -> list[tuple]:
+    """``(doc_id, n_words, n_hit, sorted item ids)``."""
     windows = defaultdict(set)
     for item_id, text in items:
-        words = words_of(text)
+        words = plain_words(text)
         for start in range(max(len(words) - width + 1, bool(words))):
             windows[tuple(words[start : start + width])].add(item_id)
     sizes = {len(window) for window in windows}
     result = []
     for doc_id, text in docs:
-        words, hit, found = words_of(text), set(), set()
+        words, hit, found = plain_words(text), set(), set()
         for size in sizes:
             for start in range(len(words) - size + 1):
                 if owners := windows.get(tuple(words[start : start + size])):
@@ -105,6 +118,50 @@ def base_statistics(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def plain_words(text: str | None) -> list[str]:
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
+
+
+def class_counts(text: str | None) -> list[int]:
+    """Letters, capitals, digits, spaces, punctuation, exclamations, symbols and all others."""
+
+    def number(character: str) -> int:
+        own = [place for place, members in ((3, " \t\n\v\f\r"), (5, "!?"), (6, "#*$%&|<>")) if character in members]
+        category = unicodedata.category(character)
+        return own[0] if own else 1 if category == "Lu" else {"L": 0, "M": 0, "N": 2, "P": 4}.get(category[0], 7)
+
+    counts = Counter(map(number, text or ""))
+    return [counts[place] for place in range(8)]
+
+
+def language_reference(texts: list[str]) -> tuple[list[float], list[str], list[int]]:
+    """The weights of the classes, the twenty commonest words, and the uses of each and of all others."""
+    thousandths = [[round(1000 * count / len(text)) for count in class_counts(text)] for text in texts if text]
+    uses = Counter(word for text in texts for word in plain_words(text))
+    common = sorted(uses, key=lambda word: (-uses[word], word.encode()))[:20]
+    counts = [uses[word] for word in common]
+    return [statistics.median(own) + 1 for own in zip(*thousandths)], common, [*counts, uses.total() - sum(counts)]
+
+
+def quality_verdict(text: str | None, references: list[tuple]) -> tuple[bool, float | None, float | None]:
+    """``(kept, character_distance, word_distance)`` under the default limits."""
+
+    def distance(*histograms: list[float]) -> float:
+        pairs = zip(*([count / sum(own) for count in own] for own in histograms))
+        return math.sqrt(sum(share * math.log2(2 * share / sum(pair)) for pair in pairs for share in pair if share) / 2)
+
+    words, classes, by_classes, by_words = plain_words(text), class_counts(text), None, None
+    kept = not base_statistics(text)[-1]
+    if sum(classes) >= 200:
+        by_classes = min(distance(classes, weights) for weights, _, _ in references)
+        kept &= by_classes**2 <= 0.18**2 + 8 / (4 * math.log(2) * sum(classes))
+    if len(words) >= 50:
+        counted = (([words.count(word) for word in common], uses) for _, common, uses in references)
+        by_words = min(distance([*counts, len(words) - sum(counts)], uses) for counts, uses in counted)
+        kept &= by_words**2 <= 0.33**2 + 21 / (4 * math.log(2) * len(words))
+    return kept, by_classes, by_words
+
+
 def best_fit_decreasing(lengths: list[int], size: int) -> list[tuple[int, int]]:
     """The ``(window, offset)`` of each piece, placed one by one."""
     used, places = [], {}
@@ -133,7 +190,6 @@ def k_means(points: list[list[int]], centres: list[list[int]], rounds: int) -> t
         members = defaultdict(list)
         for point in points:
             members[nearest(point)[1]].append(point)
-        centres = [
-            [sum(column) // len(column) for column in zip(*members[number])] or own for number, own in enumerate(centres)
-        ]
+        means = ([sum(column) // len(column) for column in zip(*members[number])] for number in range(len(centres)))
+        centres = [mean or own for mean, own in zip(means, centres)]
     return centres, list(map(nearest, points))
