@@ -5,12 +5,16 @@ from __future__ import annotations
 import html
 import re
 import zlib
-from collections import Counter
-from dataclasses import dataclass
+from collections import defaultdict
 from typing import NamedTuple
 
-# What the markup declares a block to be. Later zones are surer to be the main text.
-FURNITURE, FORM, UNDECLARED, MAIN, ARTICLE = range(5)
+# What a block is: prose, nothing but links, or declared by its element to be no content.
+TEXT, LINKS, FURNITURE = range(3)
+# What the markup declares a box to be.
+UNDECLARED, MAIN, ARTICLE = range(3)
+# How many times it halves a box's weight that its name hints at furniture in part, or wholly, or that it is
+# an article inside another, which is how the HTML standard marks a reader's comment.
+WEAK_HINT, SURE_HINT, COMMENT_HINT = 1, 3, 5
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -20,6 +24,7 @@ MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+TELLING_ATTRIBUTE = re.compile("class|id|role|style|itemprop", re.IGNORECASE)
 # Numbers of this many digits are no characters, and Python refuses to convert very long ones.
 HUGE_REFERENCE = re.compile(r"&#[0-9]{20,};?")
 
@@ -28,6 +33,8 @@ BLOCK_TAGS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary table td th tr ul".split()
 )
+TAG_NUMBERS = {tag: number for number, tag in enumerate(sorted(BLOCK_TAGS))}
+PARAGRAPH = TAG_NUMBERS["p"]
 BOX_TAGS = frozenset("article div main td".split())
 HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 NO_HEADING = 7
@@ -46,139 +53,193 @@ FURNITURE_NAMES = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share "
     "sidebar social sponsor sponsored subscribe".split()
 )
+# Words that say where or what kind of thing a box is, and add nothing to its meaning.
+LAYOUT_NAMES = frozenset(
+    "area articles bar block bottom box button buttons container form inner item left link links list page post posts "
+    "reader right section site slot top unit user widget wrap wrapper".split()
+)
 # Class names such as "has-sidebar" describe a wrapper, not the thing itself.
-WRAPPER_NAME = re.compile(r"\S*\b(?:has|no|with)[-_]\S*")
-
-BLOCK_SCHEMA = "struct<slot bigint, zone int, text string, heading int, box_slot bigint, box_start int, box_end int>"
+WRAPPER_NAMES = frozenset(["has", "no", "with"])
+# A reader remembers the meaning of at most this many different start tags.
+REMEMBERED_TAGS = 4096
 
 
 class Block(NamedTuple):
-    """``slot`` is a hash of the elements around the block, equal wherever a site's template is.
-
-    Its box is the innermost layout element around it, or else the page, and holds the page's blocks
-    ``box_start:box_end``. A declared article is one box.
-    """
+    """``slot`` is a hash of the elements around the block, equal wherever a site's template is."""
 
     slot: int
-    zone: int
-    text: str
+    box: int
+    tag: int
     heading: int
-    box_slot: int
-    box_start: int
-    box_end: int
+    is_declared: bool
+    role: int
+
 
+class Box(NamedTuple):
+    """A layout element, or the page as box 0, that holds the blocks ``start:end``. A parent comes before its boxes.
+
+    ``shape`` tells boxes of one slot apart by how they begin. A declared article has only hinted boxes inside.
+    """
 
-@dataclass
-class _Box:
     slot: int
+    shape: int
+    parent: int
     start: int
-    end: int = 0
+    end: int
+    declares: int
+    hint: int
+
+
+class Page(NamedTuple):
+    texts: list[str]
+    blocks: list[Block]
+    boxes: list[Box]
+
+
+class _Meaning(NamedTuple):
+    label: bytes
+    is_furniture: bool
+    is_header: bool
+    declares: int
+    hint: int
 
 
 class _Element(NamedTuple):
-    tag: str
-    slot: int
-    zone: int
-    heading: int
-    box: _Box
+    """Of a block's parts only those with the least ``remoteness`` count: hinted inline ones have 1, furniture 2."""
 
+    tag: str
+    remoteness: int
+    declared: int
+    block: Block
 
-def read_blocks(page: str) -> list[Block]:
-    """The visible text between block-level tags, with references decoded and white space reduced."""
-    reader, position = _Reader(), 0
-    for match in MARKUP.finditer(page):
-        reader.add_text(page[position : match.start()])
-        position = match.end()
-        if match["closing"]:
-            reader.close(match["tag"].lower())
-        elif match["tag"]:
-            reader.open(match["tag"].lower(), match["attributes"])
-    reader.add_text(page[position:])
-    return reader.finish()
 
+class PageReader:
+    """Gives the visible text between block-level tags, with references decoded and white space reduced."""
 
-class _Reader:
     def __init__(self) -> None:
-        self._blocks: list[tuple[_Element, int, str]] = []
-        self._stack = [_Element("", 0, UNDECLARED, NO_HEADING, _Box(0, 0))]
-        self._open: Counter[str] = Counter()
+        self._meanings: dict[tuple[str, str], _Meaning] = {}
+        self._start_page()
+
+    def read(self, page: str) -> Page:
+        pieces = MARKUP.split(page)
+        self._add_text(pieces[0])
+        for closing, tag, attributes, text in zip(*(pieces[group :: MARKUP.groups + 1] for group in range(2, 6))):
+            if closing:
+                self._close(tag.lower())
+            elif tag:
+                self._open(tag.lower(), attributes)
+            if text:
+                self._add_text(text)
+        self._end_block()
+        finished = Page(self._texts, self._blocks, self._measured_boxes())
+        self._start_page()
+        return finished
+
+    def _start_page(self) -> None:
+        self._texts: list[str] = []
+        self._blocks: list[Block] = []
+        self._boxes = [(0, 0, UNDECLARED, 0)]
+        self._stack = [_Element("", 0, UNDECLARED, Block(0, 0, TAG_NUMBERS["body"], NO_HEADING, False, TEXT))]
+        self._depths: defaultdict[str, int] = defaultdict(int)
         self._parts: list[tuple[_Element, bool, str]] = []
 
-    def add_text(self, text: str) -> None:
-        if text:
-            decoded = html.unescape(HUGE_REFERENCE.sub("�", text))
-            self._parts.append((self._stack[-1], self._open["a"] > 0, decoded))
-
-    def open(self, tag: str, attribute_text: str) -> None:
-        if tag in BLOCK_TAGS:
-            self.end_block()
-            if tag != "br" and self._open["p"]:
-                self.close("p")
+    def _add_text(self, text: str) -> None:
+        if "&" in text:
+            text = html.unescape(HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+        self._parts.append((self._stack[-1], self._depths["a"] > 0, text))
+
+    def _open(self, tag: str, attributes: str) -> None:
+        is_block = tag in BLOCK_TAGS
+        if is_block:
+            self._end_block()
+            if tag != "br" and self._depths["p"]:
+                self._close("p")
             while tag in CLOSED_BY.get(self._stack[-1].tag, ()):
-                self.close(self._stack[-1].tag)
-        if tag in VOID_TAGS or (attribute_text.endswith("/") and tag not in BLOCK_TAGS and tag != "a"):
+                self._close(self._stack[-1].tag)
+        if tag in VOID_TAGS or (attributes.endswith("/") and not is_block and tag != "a"):
             return
-        parent, attributes, label = self._stack[-1], {}, f"<{tag} "
-        if attribute_text:
-            attributes = {name: "".join(values) for name, *values in ATTRIBUTE.findall(attribute_text.lower())}
-            label += re.sub("[0-9]+", "", attributes.get("class", attributes.get("id", "")))
-        slot = zlib.crc32(label.encode(), parent.slot) if tag in BLOCK_TAGS else parent.slot
-        box = _Box(slot, len(self._blocks)) if tag in BOX_TAGS and parent.zone != ARTICLE else parent.box
-        heading = HEADING_LEVELS.get(tag, parent.heading)
-        self._stack.append(_Element(tag, slot, _zone(tag, attributes, parent.zone), heading, box))
-        self._open[tag] += 1
-
-    def close(self, tag: str) -> None:
+        label, is_furniture, is_header, declares, hint = self._meaning(tag, attributes)
+        _, remoteness, declared, (slot, box, block_tag, heading, _, _) = self._stack[-1]
+        if declared == ARTICLE and declares:
+            declares, hint = (ARTICLE, COMMENT_HINT) if tag == "article" else (UNDECLARED, 0)
+        # An article's own header holds its title.
+        if is_header and not declared:
+            hint = SURE_HINT
+        if is_furniture or (remoteness == FURNITURE and declares != MAIN):
+            remoteness = FURNITURE
+        elif is_block or declares:
+            remoteness = 0
+        elif hint == SURE_HINT and not self._depths["pre"]:
+            remoteness = 1
+        if is_block:
+            slot, block_tag, heading = zlib.crc32(label, slot), TAG_NUMBERS[tag], HEADING_LEVELS.get(tag, heading)
+        if remoteness != FURNITURE and (declares or hint or (tag in BOX_TAGS and declared != ARTICLE)):
+            self._boxes.append((slot, box, declares, hint))
+            box, declared = len(self._boxes) - 1, max(declared, declares)
+        block = Block(slot, box, block_tag, heading, declared > 0, FURNITURE if remoteness == FURNITURE else TEXT)
+        self._stack.append(_Element(tag, remoteness, declared, block))
+        self._depths[tag] += 1
+
+    def _close(self, tag: str) -> None:
         """Close the innermost such element and all within it. A stray end tag closes nothing."""
         if tag in BLOCK_TAGS:
-            self.end_block()
-        while self._open[tag]:
-            closed = self._stack.pop()
-            closed.box.end = len(self._blocks)
-            self._open[closed.tag] -= 1
-            if closed.tag == tag:
+            self._end_block()
+        while self._depths[tag]:
+            closed = self._stack.pop().tag
+            self._depths[closed] -= 1
+            if closed == tag:
                 break
 
-    def finish(self) -> list[Block]:
-        self.end_block()
-        for element in self._stack:
-            element.box.end = len(self._blocks)
-        return [
-            Block(slot, zone, text, heading, box.slot, box.start, box.end)
-            for (_, slot, _, heading, box), zone, text in self._blocks
-        ]
-
-    def end_block(self) -> None:
-        """Inline furniture, such as a button in a paragraph, is left out. An undeclared line of links is a menu."""
+    def _end_block(self) -> None:
+        """Inline furniture, such as a button in a paragraph, is left out."""
         if not self._parts:
             return
         parts, self._parts = self._parts, []
-        worded = [(element, is_link) for element, is_link, text in parts if text.strip()]
-        if worded:
-            owner = max((element for element, _ in worded), key=lambda element: element.zone)
-            text = " ".join("".join(text for element, _, text in parts if element.zone >= owner.zone).split())
-            is_menu = owner.zone == UNDECLARED and all(is_link for _, is_link in worded)
-            self._blocks.append((owner, FURNITURE if is_menu else owner.zone, text))
-            owner.box.end = len(self._blocks)
-
-
-def _zone(tag: str, attributes: dict[str, str], outer: int) -> int:
+        if worded := [(element[1:], is_link) for element, is_link, text in parts if text.strip()]:
+            (remoteness, _, block), _ = min(worded)
+            texts = [text for element, _, text in parts if element.remoteness <= remoteness]
+            is_menu = block.role == TEXT and all(is_link for _, is_link in worded)
+            self._texts.append(" ".join("".join(texts).split()))
+            self._blocks.append(block._replace(role=LINKS) if is_menu else block)
+
+    def _measured_boxes(self) -> list[Box]:
+        starts, ends = [len(self._blocks)] * len(self._boxes), [0] * len(self._boxes)
+        for number, block in enumerate(self._blocks):
+            starts[block.box], ends[block.box] = min(starts[block.box], number), number + 1
+        boxes = []
+        for number, (slot, parent, declares, hint) in reversed(list(enumerate(self._boxes))):
+            start, end = starts[number], ends[number]
+            starts[parent], ends[parent] = min(starts[parent], start), max(ends[parent], end)
+            shape = zlib.crc32(self._blocks[start].slot.to_bytes(4), slot) if end else 0
+            boxes.append(Box(slot, shape, parent, min(start, end), end, declares, hint))
+        return boxes[::-1]
+
+    def _meaning(self, tag: str, attributes: str) -> _Meaning:
+        key = tag, attributes if attributes and TELLING_ATTRIBUTE.search(attributes) else ""
+        if key not in self._meanings:
+            if len(self._meanings) >= REMEMBERED_TAGS:
+                self._meanings.clear()
+            self._meanings[key] = _read_tag(*key)
+        return self._meanings[key]
+
+
+def _read_tag(tag: str, attribute_text: str) -> _Meaning:
+    attributes = {name: "".join(values) for name, *values in ATTRIBUTE.findall(attribute_text.lower())}
+    label = f"<{tag} {re.sub('[0-9]+', '', attributes.get('class', attributes.get('id', '')))}".encode()
     if tag == "main" or attributes.get("role") == "main":
-        return max(MAIN, outer)
+        return _Meaning(label, False, False, MAIN, 0)
     if tag in ("html", "body"):
-        return outer
-    if outer == FURNITURE or tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES:
-        return FURNITURE
-    names = set()
-    if attributes:
-        labels = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-        names = {name for label in labels if not WRAPPER_NAME.match(label) for name in re.findall("[a-z]+", label)}
-        is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-        if is_hidden or names & FURNITURE_NAMES:
-            return FURNITURE
-    if tag == "article" or attributes.get("itemprop") == "articlebody":
-        return ARTICLE
-    # An article's own header holds its title.
-    if (tag == "header" or "header" in names) and outer < MAIN:
-        return FURNITURE
-    return FORM if tag == "form" else outer
+        return _Meaning(label, False, False, UNDECLARED, 0)
+    is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    is_furniture = is_hidden or tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES
+    declares = ARTICLE if tag == "article" or attributes.get("itemprop") == "articlebody" else UNDECLARED
+    names = [set(re.findall("[a-z]+", name)) for key in ("class", "id") for name in attributes.get(key, "").split()]
+    is_header = tag == "header" or any(name - LAYOUT_NAMES == {"header"} for name in names)
+    # Some sites wrap a whole page in a form.
+    return _Meaning(label, is_furniture, is_header, declares, max([SURE_HINT * (tag == "form"), *map(_hint, names)]))
+
+
+def _hint(name: set[str]) -> int:
+    if name.isdisjoint(FURNITURE_NAMES) or not name.isdisjoint(WRAPPER_NAMES):
+        return 0
+    return SURE_HINT if name <= FURNITURE_NAMES | LAYOUT_NAMES else WEAK_HINT

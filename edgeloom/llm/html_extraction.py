@@ -1,24 +1,20 @@
 """Extracting the main text of web pages by finding what a host repeats on its pages.
 
-Pages are parsed into blocks and shuffled by host, a large host in shards of bounded size. Three
-passes read that one shuffle, and between them only counts are summed over the host's shards:
-
-1. A suffix array over the token streams of a shard's distinct pages counts the pages of every run.
-   The counts are summed in as many buckets as the host has shards, which gives its repeats exactly.
-2. Repeated and new text is summed for each slot of the host's layout.
-3. Blocks that repeats cover are the host's template and are removed; unique runs stay.
-
-The result therefore does not depend on the shards. A task is told only of the repeats and slots that
-its shard holds, and of the slot of the host's articles, however many pages there are.
-
-Repetition cannot expose everything (a reader's comment is unique, and a host may have one page), so
-a check of the markup follows: what it declares as furniture goes, and so does whatever lies outside
-a declared article or in a box beside the one that holds the host's articles.
+1. Each page is reduced to an outline: its layout and its stream of token hashes.
+2. Near copies of a page are marked, so that an article does not pass for a template by being served twice.
+3. A suffix array over a host's token streams counts the pages of every run. Blocks that repeats cover
+   are the host's template, and the unique runs tell ``html_layout`` where the main text is.
+4. The verdicts are joined to the pages, which are shuffled this once, compressed.
+
+Many small hosts share a task and need one pass. A large host is dealt into shards, whose counts of runs
+and then of slots are summed exactly and sent back to the shards that hold them. The result therefore
+does not depend on the shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -26,144 +22,182 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.llm.arrays import bounds_of, list_array, run_bounds, sums
-from edgeloom.llm.batches import ROW_BYTES, Columns, add_columns, map_cogroups
-from edgeloom.llm.html_blocks import BLOCK_SCHEMA, read_blocks
-from edgeloom.llm.html_templates import Runs, Shard, Slots, TemplateRules
+from edgeloom.llm.arrays import bounds_of, list_array, ranges, run_bounds, sums
+from edgeloom.llm.batches import ROW_BYTES, Columns, add_columns, map_cogroups, map_groups, map_slices
+from edgeloom.llm.html_blocks import PageReader
+from edgeloom.llm.html_outlines import Outline, outline_pages
+from edgeloom.llm.html_templates import ASIDE, KEPT, TEMPLATE, Runs, Shard, Slots, TemplateRules
+from edgeloom.llm.minhash import COORDINATES, bit_planes
 from edgeloom.llm.steps import Steps
 from edgeloom.llm.words import strings, utf8_bytes
-from edgeloom.plans.skew import broadcast_if_small, lookup
+from edgeloom.plans.skew import broadcast_if_small, even_lookup, find_uneven_keys
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-# A rough reading of markup, which only sizes pages and tells copies from distinct pages.
-RAW_ELEMENT = r"(?:script|style)[\s/>].*?(?:</(?:script|style)[^>]*+>|\z)"
-INVISIBLE = rf"<(?:{RAW_ELEMENT}|!--.*?(?:-->|\z)|[a-z!?/][^>]*+>?)\s*+"
+# Near copies are looked for in this many bands of MinHash coordinates, and compared on this many bits of each.
+BANDS, BAND_WIDTH, PLANES = 10, 3, 4
 
-SHARD = ("host", "part")
+PAGE, SHARD = ["host", "row"], ["host", "part"]
+OUTLINE_SCHEMA = "host bigint, row bigint, outline binary, bands array<bigint>, planes array<bigint>"
+# ``pages`` belong to the first ``hashes``; the others are on one page.
 RUN_SCHEMA = "host bigint, part bigint, bucket bigint, hashes array<bigint>, pages array<bigint>"
-SLOT_COUNTS = ("slot", *Slots._fields[1:])
+VERDICT_SCHEMA = "host bigint, row bigint, verdicts binary"
+TEXT_COLUMNS = {"text": "string", "n_chars": "bigint", "n_template_blocks": "int", "n_markup_blocks": "int"}
 
 
-def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules(), shard_bytes: int = 2**21) -> DataFrame:
-    """``(page_id, url, text, n_chars, n_template_blocks, n_markup_blocks)`` for each ``(page_id, url, html)`` row.
+def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules(), shard_bytes: int = 2**20) -> DataFrame:
+    """Replace the ``html`` of rows with ``page_id`` and ``url`` by the ``TEXT_COLUMNS``.
 
     The kept blocks are joined by line feeds. The counts are the blocks removed as template, and after
-    that for their markup. A null page is empty and has the empty text. A page whose URL is null or
-    names no host is judged alone. Repeated rows, and pages that differ only in their markup, each get
-    their result and count as one page. ``shard_bytes`` only shapes the plan.
+    that for their markup or place. A null page is empty and has the empty text, and a page of any
+    length is read whole. A page whose URL is null or names no host is judged alone. Repeated rows and
+    near copies each get their result and count as one page. An empty table gives no rows.
+    ``shard_bytes`` only shapes the plan.
     """
-    parsed, shards = _deal(pages, shard_bytes)
-
+    row = F.xxhash64("page_id", "url", "html")
+    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1))
+    keys = F.when(host == "", row).otherwise(F.xxhash64(host)).alias("host"), row.alias("row")
+    keyed = pages.select(*keys, "html", F.struct("*").dropFields("html").alias("page"))
+    with Steps(pages.sparkSession, "main-texts") as work:
+        outline = partial(_outline, rules=rules, reader=PageReader())
+        outlines, count = work.store_counted(map_slices(keyed.drop("page"), outline, OUTLINE_SCHEMA, "html"))
+        distinct = _mark_near_copies(outlines, count, rules, work)
+        work.release(outlines)
+        verdicts = work.keep(work.store(_judge(distinct, rules, shard_bytes, work)))
+
+    judged = add_columns(keyed, _compress, "html binary, bytes bigint", "html").join(verdicts, PAGE)
+    schema = ", ".join(map(" ".join, TEXT_COLUMNS.items()))
+    extracted = add_columns(judged, partial(_extract, reader=PageReader()), schema, "bytes", drop=["html", "verdicts"])
+    page = F.col("page")
+    for name in TEXT_COLUMNS:
+        page = page.withField(name, F.col(name))
+    return extracted.select(page.alias("page")).select("page.*")
+
+
+def _mark_near_copies(outlines: DataFrame, count: int, rules: TemplateRules, work: Steps) -> DataFrame:
+    """``(host, row, outline, counted)`` for each distinct row. A page like the first in one of its bands is a copy."""
+    banded = outlines.select(*PAGE, "planes", F.explode("bands").alias("band"))
+    firsts = banded.groupBy("band").agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    firsts = work.store(firsts.where("first <> last").drop("last"))
+    pairs = even_lookup(banded.drop("planes"), firsts, "band", count=BANDS * count).where("row <> first")
+    planes = outlines.select(*PAGE, "planes").distinct()
+    pairs = work.store(pairs.drop("band").distinct().join(planes, PAGE))
+    compared = even_lookup(pairs, planes.selectExpr("row AS first", "planes AS theirs"), "first")
+    differing = " | ".join(f"(planes[{plane}] ^ theirs[{plane}])" for plane in range(PLANES))
+    copies = compared.where(f"100 * bit_count({differing}) <= {(100 - rules.copy_percent) * COORDINATES}")
+    copies = work.store(copies.selectExpr(*PAGE, "false AS counted").distinct())
+    return work.store(outlines.select(*PAGE, "outline").dropDuplicates(PAGE).join(copies, PAGE, "left").fillna(True))
+
+
+def _judge(outlines: DataFrame, rules: TemplateRules, shard_bytes: int, work: Steps) -> DataFrame:
+    """The rows of ``VERDICT_SCHEMA``."""
+    parts = F.ceil(F.sum(F.length("outline") + ROW_BYTES) / shard_bytes).alias("parts")
+    hosts = outlines.groupBy("host").agg(F.count_if("counted").alias("host_pages"), parts)
+    large, count = work.store_counted(hosts.where("parts > 1"))
+
+    def judge_whole(rows: DataFrame) -> DataFrame:
+        return map_groups(rows, "host", partial(_judge_hosts, rules=rules), VERDICT_SCHEMA, "outline")
+
+    if not count:
+        return judge_whole(outlines)
+    hot, sizes = find_uneven_keys(outlines, "host"), broadcast_if_small(large, count)
+    dealt = hot.lookup(outlines, sizes, "host").selectExpr(*outlines.columns, "pmod(row, parts) AS part")
+    shards = large.withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+    small = hot.lookup(outlines, sizes, "host", "left_anti")
+    return judge_whole(small).union(_judge_shards(dealt, shards, rules, work))
+
+
+def _judge_shards(dealt: DataFrame, shards: DataFrame, rules: TemplateRules, work: Steps) -> DataFrame:
     def each_shard(step: Callable[..., Columns], schema: str, *known: DataFrame) -> DataFrame:
         facts = shards
         for lists in known:
-            facts = facts.join(lists, list(SHARD), "left")
-        return map_cogroups(parsed, facts, SHARD, partial(step, rules=rules), schema)
+            facts = facts.join(lists, SHARD, "left")
+        return map_cogroups(dealt, facts, SHARD, partial(step, rules=rules), schema)
 
-    repeats = _repeats_by_shard(each_shard(_count_runs, RUN_SCHEMA))
-    slot_schema = ", ".join(f"{name} bigint" for name in (*SHARD, *SLOT_COUNTS))
-    slots = _slots_by_shard(each_shard(_sum_slots, slot_schema, repeats), shards)
-    id_type = pages.schema["page_id"].dataType.simpleString()
-    schema = f"page_id {id_type}, url string, text string, n_chars bigint, n_template_blocks int, n_markup_blocks int"
-    return each_shard(_extract, schema, repeats, slots)
+    repeats = each_shard(_count_runs, RUN_SCHEMA).groupBy("host", "bucket").applyInArrow(_keep_repeats, RUN_SCHEMA)
+    listed = F.flatten(F.collect_list(F.arrays_zip(*Runs._fields))).alias("repeats")
+    repeats = work.store(repeats.groupBy(*SHARD).agg(listed))
 
+    counts = each_shard(_sum_slots, ", ".join(f"{name} bigint" for name in (*SHARD, *Slots._fields)), repeats)
+    counts, count = work.store_counted(counts.withColumn("key", F.xxhash64("host", "slots")))
+    summed = F.struct("slots", *(F.sum(name).alias(name) for name in Slots._fields[1:])).alias("totals")
+    totals = counts.groupBy("key", "host", "slots").agg(summed)
+    newest = totals.groupBy("host").agg(F.min(F.struct(-F.col("totals.novelty"), "totals"))["totals"].alias("totals"))
+    held = even_lookup(counts.select("key", *SHARD), totals.select("key", "totals"), "key", count=count).drop("key")
+    told = held.unionByName(even_lookup(shards.select(SHARD), newest, "host"))
+    slots = told.groupBy(*SHARD).agg(F.sort_array(F.collect_set("totals")).alias("slots"))
+    return each_shard(_judge_shard, VERDICT_SCHEMA, repeats, slots)
 
-def _repeats_by_shard(counts: DataFrame) -> DataFrame:
-    """For each shard, the ``repeats`` that it holds, with their pages on the whole host."""
-    repeats = counts.groupBy("host", "bucket").applyInArrow(_keep_repeats, RUN_SCHEMA)
-    return repeats.groupBy(*SHARD).agg(F.flatten(F.collect_list(F.arrays_zip(*Runs._fields))).alias("repeats"))
 
+def _outline(batch: pa.RecordBatch, rules: TemplateRules, reader: PageReader) -> Columns:
+    pages = list(map(reader.read, strings(*utf8_bytes(batch["html"]))))
+    outlines, signatures, headings = outline_pages(pages, rules.min_tokens)
+    bands = signatures[:, : BANDS * BAND_WIDTH].reshape(-1, BANDS, BAND_WIDTH).sum(axis=2).view(np.int64)
+    bands += (headings ^ batch["host"].to_numpy())[:, None]
+    planes = np.column_stack(bit_planes(signatures, PLANES))
+    lists = (list_array(matrix.ravel(), matrix.shape[1] * np.arange(len(batch) + 1)) for matrix in (bands, planes))
+    return batch["host"], batch["row"], [outline.to_bytes() for outline in outlines], *lists
 
-def _slots_by_shard(counts: DataFrame, shards: DataFrame) -> DataFrame:
-    """For each shard, the host's totals of the ``slots`` that it holds and of the one with the most new text."""
-    summed = F.struct("slot", *(F.sum(name).alias(name) for name in SLOT_COUNTS[1:]))
-    slots = counts.groupBy("host", "slot").agg(summed.alias("totals"), F.collect_list("part").alias("holders"))
-    held = slots.select("host", F.explode("holders").alias("part"), "totals")
-    # Both branches read the same columns, so Spark sums the slots once.
-    newest = slots.groupBy("host").agg(F.min(F.struct(-F.col("totals.novelty"), "totals", "holders")).alias("newest"))
-    told = held.union(lookup(shards, newest, "host", "left").select(*SHARD, "newest.totals"))
-    return told.groupBy(*SHARD).agg(F.sort_array(F.collect_set("totals")).alias("slots"))
 
+def _shard(rows: pa.RecordBatch, rules: TemplateRules) -> Shard:
+    return Shard(list(map(Outline.from_bytes, rows["outline"].to_pylist())), np.asarray(rows["counted"]), rules)
 
-def _deal(pages: DataFrame, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The parsed pages, partitioned by ``SHARD``, and a row for each shard with ``host_pages`` and ``parts``.
 
-    Copies meet in one shard, where the first counts. A group of them that is too large for that is
-    spread, and only the row that is known to be its first ``may_count``.
-    """
-    row = F.xxhash64("page_id", "url", "html")
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), HOST, 1))
-    # A run of markup mostly begins a block, which takes about the room of a row.
-    visible = F.regexp_replace(F.coalesce("html", F.lit("")), f"(?is){INVISIBLE}(?:{INVISIBLE})*+", " " * ROW_BYTES)
-    pages = pages.select(
-        "page_id",
-        "url",
-        "html",
-        row.alias("row"),
-        F.when(host == "", row).otherwise(F.xxhash64(host)).alias("host"),
-        F.xxhash64(visible).alias("content"),
-        (F.octet_length(visible) + ROW_BYTES).alias("bytes"),
-    )
-    with Steps(pages.sparkSession, "hosts") as work:
-        copies = pages.groupBy("host", "content").agg(F.sum("bytes").alias("bytes"), F.min("row").alias("first"))
-        copies = work.store(copies)
-        sizes = F.count("*").alias("host_pages"), F.ceil(F.sum("bytes") / shard_bytes).alias("parts")
-        shards = copies.groupBy("host").agg(*sizes).withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
-        shards = work.keep(work.store(shards))
-        large_hosts = shards.where("part = 1").select("host", "parts")
-        large_groups = copies.where(F.col("bytes") > shard_bytes / 8).drop("bytes")
-        for large, keys in ((large_hosts, ["host"]), (large_groups, ["host", "content"])):
-            stored, count = work.store_counted(large)
-            pages = pages.join(broadcast_if_small(work.keep(stored), count), keys, "left")
-
-    part = "pmod(if(first IS NULL, content, row), coalesce(parts, 1)) AS part"
-    may_count = "row = coalesce(first, row) AS may_count"
-    dealt = pages.selectExpr("host", part, "page_id", "url", "html", "row", "content", may_count)
-    return add_columns(dealt, _parse, f"blocks array<{BLOCK_SCHEMA}>", "html", ["html"]).repartition(*SHARD), shards
-
-
-def _parse(batch: pa.RecordBatch) -> Columns:
-    return [[read_blocks(page) for page in strings(*utf8_bytes(batch["html"]))]]
-
-
-def _count_runs(rows: pa.RecordBatch, host: pa.RecordBatch, rules: TemplateRules) -> Columns:
-    """A shard's runs with their pages, as one row for each bucket of hashes."""
-    parts = host["parts"][0].as_py()
-    # A run on a single page matters only if other shards can add to it.
-    runs = Shard(_distinct_pages(rows), rules).frequent_runs(2 if parts == 1 else 1)
-    buckets = runs.hashes % parts
-    order = np.argsort(buckets)
-    filled, sizes = np.unique(buckets, return_counts=True)
-    return _of_shard(host, [filled, *(list_array(column[order], bounds_of(sizes)) for column in runs)])
+def _judge_hosts(batch: pa.RecordBatch, rules: TemplateRules) -> Iterator[Columns]:
+    verdicts = []
+    for first, last in itertools.pairwise(run_bounds(batch["host"].to_numpy())):
+        shard = _shard(batch[first:last], rules)
+        support = shard.support(shard.frequent_runs(min_pages=2))
+        verdicts += shard.verdicts(support, shard.slot_totals(support), batch["counted"][first:last].true_count)
+    yield batch["host"], batch["row"], verdicts
+
+
+def _count_runs(rows: pa.RecordBatch, facts: pa.RecordBatch, rules: TemplateRules) -> Columns:
+    """All runs of a shard, as one row for each bucket of hashes."""
+    hashes, pages = _shard(rows, rules).frequent_runs(min_pages=1)
+    buckets = hashes % facts["parts"][0].as_py()
+    order = np.lexsort([pages == 1, buckets])
+    bounds, pages = run_bounds(buckets[order]), pages[order]
+    counts = list_array(pages[pages > 1], bounds_of(sums(pages > 1, bounds)))
+    return _of_shard(facts, [buckets[order[bounds[:-1]]], list_array(hashes[order], bounds), counts])
 
 
 def _keep_repeats(bucket: pa.Table) -> pa.Table:
     """The same rows with the pages summed over them all, and without the runs that are on one page only."""
-    listed = bucket["hashes"].combine_chunks()
-    hashes, bounds = listed.flatten(), bounds_of(listed.value_lengths().to_numpy())
-    numbers = hashes.dictionary_encode().indices.to_numpy()
-    pages = np.bincount(numbers, bucket["pages"].combine_chunks().flatten().to_numpy()).astype(np.int64)[numbers]
-    is_repeat = pages > 1
-    kept = bounds_of(sums(is_repeat, bounds))
-    lists = [list_array(column[is_repeat], kept).cast(listed.type) for column in (hashes.to_numpy(), pages)]
+    hashes, given = (bucket[name].combine_chunks() for name in Runs._fields)
+    bounds = bounds_of(hashes.value_lengths().to_numpy())
+    pages = np.ones(bounds[-1])
+    pages[ranges(bounds[:-1], given.value_lengths().to_numpy())] = given.flatten().to_numpy()
+    numbers = hashes.flatten().dictionary_encode().indices.to_numpy()
+    pages = np.bincount(numbers, pages).astype(np.int64)[numbers]
+    kept = bounds_of(sums(pages > 1, bounds))
+    lists = [list_array(column[pages > 1], kept).cast(hashes.type) for column in (hashes.flatten().to_numpy(), pages)]
     return pa.table([*bucket.drop_columns(list(Runs._fields)).columns, *lists], names=bucket.column_names)
 
 
-def _sum_slots(rows: pa.RecordBatch, host: pa.RecordBatch, rules: TemplateRules) -> Columns:
-    return _of_shard(host, Shard(_distinct_pages(rows), rules).slot_totals(Runs(*_columns(host["repeats"]))))
+def _sum_slots(rows: pa.RecordBatch, facts: pa.RecordBatch, rules: TemplateRules) -> Columns:
+    shard = _shard(rows, rules)
+    return _of_shard(facts, shard.slot_totals(shard.support(Runs(*_columns(facts["repeats"])))))
+
+
+def _judge_shard(rows: pa.RecordBatch, facts: pa.RecordBatch, rules: TemplateRules) -> Columns:
+    shard = _shard(rows, rules)
+    support, totals = shard.support(Runs(*_columns(facts["repeats"]))), Slots(*_columns(facts["slots"]))
+    return rows["host"], rows["row"], list(shard.verdicts(support, totals, facts["host_pages"][0].as_py()))
 
 
-def _extract(rows: pa.RecordBatch, host: pa.RecordBatch, rules: TemplateRules) -> Columns:
-    known = Runs(*_columns(host["repeats"])), Slots(*_columns(host["slots"])), host["host_pages"][0].as_py()
-    results = Shard(rows["blocks"], rules).main_texts(*known)
-    return rows["page_id"], rows["url"], *map(list, zip(*results, strict=True))
+def _compress(batch: pa.RecordBatch) -> Columns:
+    (data, bounds), codec = utf8_bytes(batch["html"]), pa.Codec("zstd")
+    packed = [codec.compress(data[first:last], asbytes=True) for first, last in itertools.pairwise(bounds)]
+    return packed, np.diff(bounds)
 
 
-def _distinct_pages(rows: pa.RecordBatch) -> pa.ListArray:
-    contents = rows["content"].to_numpy()
-    order = np.lexsort([rows["row"].to_numpy(), contents])
-    firsts = order[run_bounds(contents[order])[:-1]]
-    return rows["blocks"].take(firsts[np.asarray(rows["may_count"])[firsts]])
+def _extract(batch: pa.RecordBatch, reader: PageReader) -> Columns:
+    codec, results = pa.Codec("zstd"), []
+    for packed, size, verdicts in zip(*batch.select(["html", "bytes", "verdicts"]).to_pydict().values(), strict=True):
+        page = reader.read(codec.decompress(packed, size, asbytes=True).decode(errors="replace"))
+        text = "\n".join(text for text, verdict in zip(page.texts, verdicts) if verdict == KEPT)
+        results.append((text, len(text), verdicts.count(TEMPLATE), verdicts.count(ASIDE)))
+    return list(map(list, zip(*results, strict=True)))
 
 
 def _columns(listed: pa.ListArray) -> list[np.ndarray]:
@@ -171,5 +205,5 @@ def _columns(listed: pa.ListArray) -> list[np.ndarray]:
     return [field.to_numpy() for field in listed.flatten().flatten()]
 
 
-def _of_shard(host: pa.RecordBatch, counts: Columns) -> Columns:
-    return *(np.repeat(host[name].to_numpy(), len(counts[0])) for name in SHARD), *counts
+def _of_shard(facts: pa.RecordBatch, counts: Columns) -> Columns:
+    return *(np.repeat(facts[name].to_numpy(), len(counts[0])) for name in SHARD), *counts

@@ -3,36 +3,35 @@
 from __future__ import annotations
 
 import itertools
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from edgeloom.llm.arrays import bounds_of, fold_windows, string_hashes, sums, window_hashes, window_starts
-from edgeloom.llm.html_blocks import MAIN, UNDECLARED, Block
+from edgeloom.llm.arrays import HASH_MULTIPLIER, bounds_of, fold_windows, owners, sums, window_hashes, window_starts
+from edgeloom.llm.html_blocks import TEXT, Block, Box
+from edgeloom.llm.html_layout import FULL_NOVELTY, Layout
+from edgeloom.llm.html_outlines import Outline
 from edgeloom.llm.suffix_array import suffix_array
-from edgeloom.llm.words import utf8_bytes
 
-# The novelty of a token that is on one page. The pages of a repeat share this much among them.
-FULL_NOVELTY = 2**16
-FILTER_BITS = 18
+# What becomes of a block.
+KEPT, TEMPLATE, ASIDE = range(3)
 
 
 @dataclass(frozen=True)
 class TemplateRules:
     """What counts as a host's template.
 
-    A repeat is a run of ``min_tokens`` tokens on two or more of the host's distinct pages, however
-    many it has. A block is template if repeats that are on ``page_share`` of the pages cover it.
-    So is every block of a slot whose tokens are repeats to ``slot_share``, which catches rotating
-    adverts and footers with a date, unless that slot holds the host's articles.
+    Pages with the same headings whose prose is ``copy_percent`` per cent alike, by MinHash, count as
+    one. A repeat is a run of ``min_tokens`` tokens on two or more pages of the host, however many it
+    has. A block is template if repeats that are on ``page_share`` of the pages cover it. So is every
+    block of a slot whose words are repeats to ``slot_share``, which catches rotating adverts and footers
+    with a date, unless it is the slot with the most unique text; of several such, that of the least hash.
 
-    Articles quote each other, so one that the markup declares loses a block only to repeats on
-    ``article_page_share`` of the pages and at least ``article_min_pages``, and not where the host's
+    Articles quote each other, so it takes ``article_min_pages`` pages to show that a block in an article's
+    box is template, unless it frames every page of the host. What the markup declares as content loses a
+    block only to repeats on so many pages and on ``article_page_share`` of them, and not where the host's
     articles are mostly copies.
     """
 
@@ -41,6 +40,7 @@ class TemplateRules:
     slot_share: float = 0.6
     article_page_share: float = 0.9
     article_min_pages: int = 5
+    copy_percent: int = 60
 
     def __post_init__(self) -> None:
         if self.min_tokens < 1 or min(self.page_share, self.article_page_share) <= 0:
@@ -55,143 +55,107 @@ class Runs(NamedTuple):
 
 
 class Slots(NamedTuple):
-    """Totals for each slot, in ascending order. ``boxed`` sums the novelty of each page's fullest box there."""
+    """Totals for each slot of blocks and shape of boxes, in ascending order.
+
+    ``boxed`` sums the novelty of each page's fullest box of that shape, so that comments count singly.
+    """
 
     slots: np.ndarray
-    pages: np.ndarray
-    tokens: np.ndarray
+    words: np.ndarray
     repeated: np.ndarray
     novelty: np.ndarray
+    pages: np.ndarray
     boxed: np.ndarray
 
 
 class Shard:
-    """Pages, given as lists of blocks, with their tokens laid end to end. A block's tokens are its slot and words."""
-
-    def __init__(self, pages: pa.ListArray, rules: TemplateRules) -> None:
-        self._rules = rules
-        self._blocks = pages.flatten()
-        self._slots, self._zones = (self._blocks.field(name).to_numpy() for name in ("slot", "zone"))
-        self._page_blocks = bounds_of(pages.value_lengths().to_numpy())
-        slots, texts = (self._blocks.field(name).cast(pa.string()) for name in ("slot", "text"))
-        # White space is already reduced, so exactly one space ends each token.
-        data, block_bytes = utf8_bytes(pc.binary_join_element_wise("<", slots, "> ", texts, " ", ""))
-        data = np.frombuffer(data, np.uint8)
-        token_bytes = np.append(0, np.flatnonzero(data == ord(" ")) + 1)
-        self._tokens = string_hashes(data, token_bytes)
-        self._block_tokens = np.searchsorted(token_bytes, block_bytes)
-        self._page_tokens = self._block_tokens[self._page_blocks]
-        self._runs = window_hashes(self._tokens, rules.min_tokens).view(np.int64)
-
-    def frequent_runs(self, min_pages: float) -> Runs:
+    """Outlines with their tokens laid end to end. All are judged, but those of near copies are not ``counted``."""
+
+    def __init__(self, outlines: Sequence[Outline], counted: np.ndarray, rules: TemplateRules) -> None:
+        self._outlines, self._counted, self._rules = outlines, counted, rules
+        parts = Outline(*zip(*outlines, strict=True))
+        self._page_blocks, self._page_boxes, self._page_tokens, _ = (bounds_of(list(map(len, part))) for part in parts)
+        blocks, boxes, self._tokens, words = map(np.concatenate, parts)
+        self._blocks, self._boxes = Block(*blocks.T.astype(np.int64)), Box(*boxes.T.astype(np.int64))
+        self._words = words.astype(np.int64)
+        self._block_tokens = np.append(np.flatnonzero(words == 0), len(words))
+        mixed = (self._tokens + np.uint64(1)) * np.uint64(HASH_MULTIPLIER)
+        self._runs = window_hashes(mixed ^ mixed >> np.uint64(32), rules.min_tokens).view(np.int64)
+
+    def frequent_runs(self, min_pages: int) -> Runs:
         """The runs on at least ``min_pages`` of these pages, read off their suffix array."""
         width = self._rules.min_tokens
-        symbols = pa.array(self._tokens).dictionary_encode().indices.to_numpy().astype(np.uint32)
-        index = suffix_array(symbols, self._page_tokens, depth=width, min_length=width)
+        index = suffix_array(self._tokens, self._page_tokens, depth=width, min_length=width)
         equal = np.append(0, np.flatnonzero(index.common_prefixes() < width) + 1)
         # Equal suffixes keep their text order, so a run's pages are counted where the page changes.
         is_new_page = np.diff(index.sequences, prepend=-1) != 0
         is_new_page[equal[:-1]] = True
-        pages = sums(is_new_page, equal)
+        pages = sums(is_new_page & self._counted[index.sequences], equal)
         frequent = np.flatnonzero(pages >= min_pages)
-        hashes, order = np.unique(self._runs[index.starts[equal[frequent]]], return_index=True)
-        return Runs(hashes, pages[frequent[order]])
-
-    def count(self, runs: Runs) -> Runs:
-        """Those of ``runs`` that occur here, with their pages here."""
-        starts, numbers = self._occurrences(runs)
-        uses = np.unique(numbers << 32 | np.searchsorted(self._page_tokens, starts, side="right"))
-        found, pages = np.unique(uses >> 32, return_counts=True)
-        return Runs(runs.hashes[found], pages)
-
-    def slot_totals(self, repeats: Runs) -> Slots:
-        """How much of the text in each slot is covered by the host's ``repeats``, and how much is new."""
-        support = self.support(repeats)
-        novelty = self._novelty(support)
-        pages, boxed = Counter(), Counter()
-        for page, own in self._pages():
-            fullest = _fullest_boxes(page, novelty[own].tolist())
-            boxed.update(fullest)
-            pages.update({*fullest, *(block.slot for block in page)})
-        slots = sorted(pages)
-        numbers = np.searchsorted(slots, self._slots)
-        measures = np.diff(self._block_tokens), sums(support > 1, self._block_tokens), novelty
-        totals = (np.bincount(numbers, measure, len(slots)) for measure in measures)
-        columns = slots, [pages[slot] for slot in slots], *totals, [boxed[slot] for slot in slots]
-        return Slots(*(np.array(column, np.int64) for column in columns))
-
-    def main_texts(self, repeats: Runs, totals: Slots, host_pages: int) -> Iterator[tuple[str, int, int, int]]:
-        """Each page's text, its length, and the blocks removed as template and then for their markup."""
-        support = self.support(repeats)
-        novelty, is_unique = self._novelty(support), ~self._template_blocks(support, totals, host_pages)
-        usual = dict(zip(totals.slots.tolist(), (totals.boxed // totals.pages).tolist(), strict=True))
-        for page, own in self._pages():
-            unique = np.flatnonzero(is_unique[own]).tolist()
-            main_zone = max([UNDECLARED, *(block.zone for block in page)])
-            fullest = _fullest_boxes(page, novelty[own].tolist())
-            weights = {slot: usual.get(slot, weight) for slot, weight in fullest.items()}
-            kept = _article({number: page[number] for number in unique if page[number].zone == main_zone}, weights)
-            text = "\n".join(kept)
-            yield text, len(text), len(page) - len(unique), len(unique) - len(kept)
+        return Runs(self._runs[index.starts[equal[frequent]]], pages[frequent])
 
     def support(self, repeats: Runs) -> np.ndarray:
         """For each token, the most pages of any of the ``repeats`` that covers it, or else 1."""
         width = self._rules.min_tokens
-        starts, numbers = self._occurrences(repeats)
         pages_from = np.ones(len(self._tokens) + width - 1, np.int64)
-        pages_from[starts + width - 1] = repeats.pages[numbers]
+        if len(repeats.hashes):
+            starts, order = window_starts(self._page_tokens, width), np.argsort(repeats.hashes)
+            nearest = order.take(np.searchsorted(repeats.hashes[order], self._runs[starts]), mode="clip")
+            found = repeats.hashes[nearest] == self._runs[starts]
+            pages_from[starts[found] + width - 1] = repeats.pages[nearest[found]]
         return fold_windows(pages_from, width, lambda left, right, _: np.maximum(left, right))
 
-    def _occurrences(self, runs: Runs) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens at which one of the ``runs`` starts, and which one."""
-        starts = window_starts(self._page_tokens, self._rules.min_tokens)
-        # The leading bits rule out nearly all starts more cheaply than a lookup.
-        is_possible = np.zeros(2**FILTER_BITS, bool)
-        is_possible[runs.hashes >> 64 - FILTER_BITS] = True
-        starts = starts[is_possible[self._runs >> 64 - FILTER_BITS][starts]]
-        numbers = pc.index_in(pa.array(self._runs[starts]), pa.array(runs.hashes)).fill_null(-1).to_numpy()
-        return starts[numbers >= 0], numbers[numbers >= 0].astype(np.int64)
+    def slot_totals(self, support: np.ndarray) -> Slots:
+        """How much of the text in each slot is covered by the host's repeats, and how much is new."""
+        novelty, block_pages, box_pages = self._novelty(support), owners(self._page_blocks), owners(self._page_boxes)
+        in_boxes = np.bincount(self._page_boxes[block_pages] + self._blocks.box, novelty, len(box_pages))
+        blocks, boxes = self._counted[block_pages], self._counted[box_pages]
+        page_shapes, numbers = np.unique((box_pages << 32 | self._boxes.shape)[boxes], return_inverse=True)
+        fullest = np.zeros(len(page_shapes))
+        np.maximum.at(fullest, numbers, in_boxes[boxes])
+
+        slots, places = np.unique(np.append(self._blocks.slot[blocks], page_shapes % 2**32), return_inverse=True)
+        of_blocks, of_boxes = np.split(places, [np.count_nonzero(blocks)])
+        measures = self._per_block(self._words), self._per_block(self._words * (support > 1)), novelty
+        totals = [np.bincount(of_blocks, measure[blocks], len(slots)) for measure in measures]
+        totals += [np.bincount(of_boxes, measure, len(slots)) for measure in (None, fullest)]
+        return Slots(slots, *(total.astype(np.int64) for total in totals))
+
+    def verdicts(self, support: np.ndarray, totals: Slots, host_pages: int) -> Iterator[bytes]:
+        """For each page, a byte for each block that says what becomes of it."""
+        is_template = self._template_blocks(support, totals, host_pages)
+        measures = [own.tolist() for own in (self._per_block(self._words), self._novelty(support), is_template)]
+        usual = dict(zip(totals.slots.tolist(), (totals.boxed // np.maximum(totals.pages, 1)).tolist(), strict=True))
+        fates = np.where(is_template, TEMPLATE, ASIDE).astype(np.uint8)
+        for outline, (first, last) in zip(self._outlines, itertools.pairwise(self._page_blocks.tolist()), strict=True):
+            boxes = list(map(Box._make, outline.boxes.tolist()))
+            blocks = list(map(Block._make, outline.blocks.tolist()))
+            fates[first:last][Layout(boxes, blocks, *(own[first:last] for own in measures)).main_blocks(usual)] = KEPT
+            yield fates[first:last].tobytes()
+
+    def _per_block(self, values: np.ndarray) -> np.ndarray:
+        return sums(values, self._block_tokens)
 
     def _novelty(self, support: np.ndarray) -> np.ndarray:
-        return sums(FULL_NOVELTY // support, self._block_tokens) * (self._zones >= UNDECLARED)
-
-    def _pages(self) -> Iterator[tuple[list[Block], slice]]:
-        """Each page's blocks, and where they lie among all."""
-        columns = (column.to_numpy(zero_copy_only=False).tolist() for column in self._blocks.flatten())
-        blocks = map(Block, *columns)
-        for first, last in itertools.pairwise(self._page_blocks.tolist()):
-            yield list(itertools.islice(blocks, last - first)), slice(first, last)
+        return self._per_block(FULL_NOVELTY // support * self._words) * (self._blocks.role == TEXT)
 
     def _template_blocks(self, support: np.ndarray, totals: Slots, host_pages: int) -> np.ndarray:
-        rules = self._rules
+        rules, slots = self._rules, self._blocks.slot
         block_support = np.minimum.reduceat(support, self._block_tokens[:-1])
-        repetitive = totals.slots[totals.repeated >= np.maximum(1, rules.slot_share * totals.tokens)]
+        repetitive = totals.slots[totals.repeated >= np.maximum(1, rules.slot_share * totals.words)]
         article_slot = totals.slots[totals.novelty.argmax()] if len(totals.slots) else -1
 
-        in_template_slot = np.isin(self._slots, repetitive) & (self._slots != article_slot)
-        is_widespread = block_support >= max(2, rules.page_share * host_pages)
+        in_template_slot = np.isin(slots, repetitive) & (slots != article_slot)
+        is_template = in_template_slot | (block_support >= max(2, rules.page_share * host_pages))
+        evidence = np.where(in_template_slot, host_pages, block_support)
+        boxes = self._page_boxes[owners(self._page_blocks)] + self._blocks.box
+        is_frame = (block_support >= host_pages) & ~self._amid(~is_template & (self._blocks.role == TEXT))
+        is_template &= (evidence >= rules.article_min_pages) | is_frame | ~np.isin(boxes, boxes[slots == article_slot])
         is_everywhere = block_support >= max(rules.article_min_pages, rules.article_page_share * host_pages)
-        is_notice = is_everywhere & (article_slot not in repetitive)
-        return np.where(self._zones >= MAIN, is_notice, is_widespread | in_template_slot)
+        return np.where(self._blocks.is_declared, is_everywhere & (article_slot not in repetitive), is_template)
 
-
-def _fullest_boxes(page: Sequence[Block], novelty: Sequence[int]) -> dict[int, int]:
-    """For each slot of boxes, the most novelty that one of them holds directly. Comments thus count singly."""
-    boxes: Counter[tuple[int, int]] = Counter()
-    for block, own in zip(page, novelty, strict=True):
-        boxes[block.box_slot, block.box_start] += own
-    return {slot: total for (slot, _), total in reversed(boxes.most_common())}
-
-
-def _article(blocks: Mapping[int, Block], weights: Mapping[int, int]) -> list[str]:
-    """The texts of numbered blocks, without the boxes that end before the title or begin after the body.
-
-    The body is the boxes of the weightiest slot, and the title the highest heading that leads up to it.
-    """
-    if not blocks:
-        return []
-    body_slot = max((block.box_slot for block in blocks.values()), key=weights.get)
-    body = [block for block in blocks.values() if block.box_slot == body_slot]
-    first = next(number for number in blocks if number >= body[0].box_start)
-    title = min((number for number in reversed(blocks) if number <= first), key=lambda number: blocks[number].heading)
-    return [block.text for block in blocks.values() if block.box_end > title and block.box_start < body[-1].box_end]
+    def _amid(self, flags: np.ndarray) -> np.ndarray:
+        """Whether a block's page has flagged blocks both before and after it."""
+        pages, before = owners(self._page_blocks), bounds_of(flags)
+        at_page = before[self._page_blocks]
+        return (at_page[pages] < before[:-1]) & (before[1:] < at_page[pages + 1])
