@@ -14,6 +14,25 @@ class Template:
     text: str
 
 
+# The kinds of Creative Commons licences: their category, and their names in full.
+CREATIVE_COMMONS = {
+    "BY": ("permissive", "Attribution"),
+    "BY-SA": ("copyleft", "Attribution-ShareAlike"),
+    "BY-NC": ("restricted", "Attribution-NonCommercial"),
+    "BY-ND": ("restricted", "Attribution-NoDerivatives", "Attribution-NoDerivs"),
+    "BY-NC-SA": ("restricted", "Attribution-NonCommercial-ShareAlike"),
+    "BY-NC-ND": ("restricted", "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"),
+}
+# The GNU licences: their kind and version.
+GNU = {
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+    "AGPL-3.0": ("Affero General", "3"),
+}
+
 # Each licence's category, and the names that notices call it by.
 LICENSES = {
     "MIT": ("permissive", "the MIT License"),
@@ -21,29 +40,31 @@ LICENSES = {
     "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
     "ISC": ("permissive", "the ISC License"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "CC0-1.0": ("public_domain", "CC0 1.0"),
     "Unlicense": ("public_domain", "the Unlicense"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License 2.0"),
-    "GPL-2.0": ("copyleft", "the GNU General Public License, version 2"),
-    "GPL-3.0": ("copyleft", "the GNU General Public License, version 3"),
-    "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
-    "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
-    "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": (
-        "restricted",
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": (
-        "restricted",
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": ("restricted", "CC BY-NC-SA 4.0"),
-    "CC-BY-NC-ND-4.0": ("restricted", "CC BY-NC-ND 4.0"),
 }
-NOTICE_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
+LICENSES |= {
+    name: ("copyleft", f"the GNU {kind} Public License, version {version}", f"the {name}")
+    for name, (kind, version) in GNU.items()
+}
+LICENSES |= {
+    f"CC-{kind}-{version}": (
+        category,
+        f"CC {kind} {version}",
+        *(f"a Creative Commons {name} {version}" for name in names),
+    )
+    for kind, (category, *names) in CREATIVE_COMMONS.items()
+    for version in ("2.0", "3.0", "4.0")
+}
+NOTICE_OPENINGS = ("Licensed under", "Released under", "Under the terms of")
+
+# The words, as normalised, in which licences with nearly the same wording differ.
+DECIDING_WORDS = frozenset(
+    "affero agpl alike apache bsd cc commercial commons derivatives derivs endorse gnu gpl isc lesser lgpl mit mozilla "
+    "mpl nc nd sa unlicense".split()
+)
+VERSIONS = frozenset("1 1.1 2 2.1 2.5 3 4".split())
 
 # The published texts and standard headers, without their copyright lines.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -111,10 +132,7 @@ WORDINGS = {
     "BSD-2-Clause": f"{BSD_CONDITIONS}\n\n{BSD_DISCLAIMER}",
     "BSD-3-Clause": f"{BSD_CONDITIONS}\n\n{BSD_NO_ENDORSEMENT}\n\n{BSD_DISCLAIMER}",
     "Apache-2.0": APACHE_HEADER,
-    "GPL-2.0": GNU_HEADER.format(kind="General", version=2),
-    "GPL-3.0": GNU_HEADER.format(kind="General", version=3),
-    "LGPL-3.0": GNU_HEADER.format(kind="Lesser General", version=3),
-    "AGPL-3.0": GNU_HEADER.format(kind="Affero General", version=3),
+    **{name: GNU_HEADER.format(kind=kind, version=version) for name, (kind, version) in GNU.items()},
     "MPL-2.0": MPL_HEADER,
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }

@@ -1,15 +1,18 @@
 """Finding licence statements in documents, with Spark column expressions only and no shuffle.
 
-A statement is usually a small part of its document, so each sentence, run of lines and run of
-paragraphs is compared with the templates, as is the whole text. Texts are normalised to lower-case
-words of letters and digits, and compared by the Dice coefficient of their sets of word bigrams. Three
-exact bounds spare most of that work:
+A text is normalised to words once, and its bigrams are numbered. For a template, a *passage* runs from
+where the template's bigrams begin to where they end, anywhere in the text and over at most twice the
+template's length. Its Dice coefficient is 2 s / (s + f + t), for s distinct bigrams that it shares with
+the template, f that are foreign to it, and the template's t. Three exact bounds spare most of the work:
 
-- *Size.* Sets of a and b bigrams reach at most 2 min(a, b) / (a + b), which leaves few templates
-  for any passage.
 - *Cues.* A match lacks only so many of a template's bigrams, so it has one of a few telling words.
-  Documents and passages without any such word are not compared.
-- *Parts.* A run of lines shares no more with a template than any text around it does.
+  A document without any such word is not compared.
+- *Size.* A passage shares no more than the whole document does, which leaves few templates.
+- *Running counts.* A hit's place among the template's hits counts those before it, so two subtractions
+  give a passage's hits and foreign bigrams. Only a passage that could match has its bigrams read.
+
+Licences that differ in one word have nearly the same wording, so a match must also have exactly the
+template's deciding words, in order, and must not be negated. Of overlapping matches the best fit stands.
 """
 
 from __future__ import annotations
@@ -17,69 +20,104 @@ from __future__ import annotations
 import itertools
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.llm.license_templates import Template, standard_templates
+from edgeloom.llm.license_templates import DECIDING_WORDS, VERSIONS, Template, standard_templates
 
 # Words too frequent to be worth looking for.
 POOR_CUES = frozenset(
     "a all an and any as at be by for from in is it of on or other shall that the this to under with work".split()
 )
+# "Version 2.0", "v2" and "2" are one word, and "NonCommercial" is two. A negator that ends a clause keeps its mark.
+WORD = (
+    r"(?:v(?:ersion)?\W+(?=[0-9])|v(?=[0-9]))?"
+    r"([0-9]+(?:\.[1-9][0-9]*)?|no(?:t[.,;:!?]|n(?=commercial)|(?=deriv))|share(?=alike)|{letter}+)(?:\.0\b)?"
+)
+# The words that may stand between a negator and the statement that it denies.
+NEGATION = (
+    r"(?:\b(?:not|never|nor|neither|no longer)|n t)"
+    r"(?: (?:be|been|being|yet|currently|made|licensed|released|distributed|available|provided|published|covered))*$"
+)
+NEGATION_WORDS = 5
+SPARK_HASH_SEED = 42
 
-SENTENCE_BREAK = r"(?<=[.!?])\s|\n"
-# A line without a word, which in source code may still hold comment marks.
-PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
-TEMPLATE_SCHEMA = "array<struct<license:string,category:string,bigrams:array<string>>>"
-MATCH_SCHEMA = "array<struct<shared:int,dice:double,license:string,category:string>>"
+TEMPLATE_SCHEMA = (
+    "array<struct<number:bigint,license:string,category:string,length:int,halvings:array<int>,"
+    "bigrams:array<bigint>,deciding:array<string>,is_versioned:boolean>>"
+)
+MATCH = "struct<fit:int,dice:double,license:string,category:string,first:int,last:int>"
+MATCH_SCHEMA = f"array<{MATCH}>"
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, min_percent: int = 80) -> DataFrame:
-    """Add the ``license``, ``category`` and ``dice`` of a document's longest match, and all its ``licenses``.
-
-    A passage matches the template with the highest Dice coefficient, if that is at least
-    ``min_percent`` per cent. Ties go to the licence whose name sorts last. A document without a match,
-    as one with a null or empty text, has nulls and an empty list. Only the text counts, so repeated
-    rows and null ids need no special care.
+    """Add the ``license``, ``category`` and ``dice`` of a document's best-fitting match, and all its ``licenses``.
+
+    A passage matches a template if their Dice coefficient is at least ``min_percent`` per cent. Its fit
+    is its shared bigrams less all its others, so a whole licence outweighs a notice. Ties go to the closer
+    match, and then to the licence whose name sorts last. A document without a match, as one with a null
+    or empty text, has nulls and an empty list. A text of any length is searched whole, in time
+    proportional to it. Only the text counts, so repeated rows and null ids need no special care, and an
+    empty table gives no rows.
     """
     templates = standard_templates() if templates is None else templates
-    if not 0 < min_percent <= 100 or not all(_bigrams(template.text) for template in templates):
+    if not 0 < min_percent <= 100 or not all(len(normal_words(template.text)) > 1 for template in templates):
         raise ValueError("min_percent must be from 1 to 100, and a template needs two words")
     cues = _literal(sorted({cue for own in templates for cue in _cues(own.text, min_percent)}), "array<string>")
-    entries = [
-        {"license": own.license, "category": own.category, "bigrams": list(map(" ".join, _bigrams(own.text)))}
-        for own in templates
-    ]
-    paragraphs = max((own.text.count("\n\n") + 1 for own in templates), default=1)
-
-    def has_cue(words: Column) -> Column:
-        return F.arrays_overlap(words, cues)
-
-    passages = F.filter(F.transform(_passages(F.col("text"), paragraphs), _words), has_cue)
-    table = _literal(entries, TEMPLATE_SCHEMA)
-    best = F.transform(F.transform(passages, _bigram_set), lambda own: _best_match(own, table, min_percent))
-    matches = F.concat(F.array_compact(best), _line_matches(F.col("text"), table, min_percent))
-    matches = F.when(has_cue(_words(F.col("text"))), matches).otherwise(F.array().cast(MATCH_SCHEMA))
+    entries = list(itertools.starmap(_entry, enumerate(templates)))
+
+    def matches(words: Column) -> Column:
+        return F.when(F.arrays_overlap(words, cues), _standing(_matches(words, entries, min_percent)))
+
+    spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
+    found = _let(F.regexp_extract_all(spelled, F.lit(WORD.format(letter=r"\p{L}")), 1), matches)
     # A generator's argument is computed once, however many of its columns are used later.
-    found = F.inline(F.transform(F.array(matches), _summary))
-    return docs.drop("license", "category", "dice", "licenses").select("*", found)
+    summary = F.inline(F.transform(F.array(F.coalesce(found, F.array().cast(MATCH_SCHEMA))), _summary))
+    return docs.drop("license", "category", "dice", "licenses").select("*", summary)
+
 
+def normal_words(text: str) -> list[str]:
+    """The words that a text is compared by."""
+    return re.findall(WORD.format(letter=r"[^\W\d_]"), text.lower().replace("licence", "license"))
 
-def _bigrams(text: str) -> list[tuple[str, str]]:
-    return sorted(set(itertools.pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license")))))
+
+def _entry(number: int, template: Template) -> dict:
+    """An element of ``TEMPLATE_SCHEMA``. Several numbers in a wording count its clauses and are no version."""
+    words = normal_words(template.text)
+    is_versioned = len(VERSIONS.intersection(words)) == 1
+    deciding = DECIDING_WORDS | VERSIONS if is_versioned else DECIDING_WORDS
+    return {
+        "number": number,
+        "license": template.license,
+        "category": template.category,
+        "length": len(words) - 1,
+        "halvings": [2**power for power in reversed(range(len(words).bit_length()))],
+        "bigrams": sorted(set(itertools.starmap(_bigram_number, itertools.pairwise(words)))),
+        "deciding": [word for word in dict.fromkeys(words) if word in deciding],
+        "is_versioned": is_versioned,
+    }
+
+
+def _bigram_number(first: str, second: str) -> int:
+    """What Spark's ``xxhash64`` gives for the two words."""
+    digest = xxhash.xxh64_digest(second.encode(), xxhash.xxh64_intdigest(first.encode(), SPARK_HASH_SEED))
+    return int.from_bytes(digest, signed=True)
 
 
 def _cues(text: str, min_percent: int) -> list[str]:
     """Words, long ones first, without which too few of a template's bigrams are left for a match."""
-    left = _bigrams(text)
-    size, words, cues = len(left), {word for pair in left for word in pair}, []
-    for word in sorted(words, key=lambda word: (word in POOR_CUES, -len(word), word)):
+    words, cues = normal_words(text), []
+    left = set(itertools.pairwise(words))
+    size = len(left)
+    for word in sorted(set(words), key=lambda word: (word in POOR_CUES, -len(word), word)):
         if 200 * len(left) < min_percent * (len(left) + size):
             break
         cues.append(word)
-        left = [pair for pair in left if word not in pair]
+        left = {pair for pair in left if word not in pair}
     return cues
 
 
@@ -93,122 +131,151 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def _words(text: Column) -> Column:
-    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
+def _reaches(shared: Column, foreign: Column | int, template: Column, min_percent: int) -> Column:
+    return 200 * shared >= min_percent * (shared + foreign + F.size(template["bigrams"]))
+
 
+def _matches(words: Column, entries: list[dict], min_percent: int) -> Column:
+    """All matches in a text that has a word, as ``MATCH_SCHEMA``."""
+    pairs = [(entry["number"], bigram) for entry in entries for bigram in entry["bigrams"]]
 
-def _bigram_set(words: Column) -> Column:
-    firsts, seconds = (F.slice(words, start, F.size(words) - 1) for start in (1, 2))
-    return F.array_distinct(F.zip_with(firsts, seconds, lambda first, second: F.concat_ws(" ", first, second)))
+    def numbered(word: Column, place: Column) -> Column:
+        return F.struct(place.alias("place"), F.xxhash64(word, F.get(words, place + 1)).alias("bigram"))
 
+    def search(known: Column, bigrams: Column, present: Column) -> Column:
+        def is_possible(template: Column) -> Column:
+            has_words = F.forall(template["deciding"], lambda word: F.array_contains(present, word))
+            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+            return has_words & _let(shared, lambda count: _reaches(count, 0, template, min_percent))
 
-def _passages(text: Column, paragraphs: int) -> Column:
-    """The distinct sentences, lines and runs of up to so many ``paragraphs``, and the whole text."""
+        def passages(template: Column) -> Column:
+            # With the template's number mixed in, one hash set says which template has which bigram.
+            salt = template["number"]
+            mixed = F.transform(known, lambda hit: hit.withField("bigram", hit["bigram"].bitwiseXOR(salt)))
+            hits = _among(mixed, (bigram ^ number for number, bigram in pairs))
+            return _let(hits, lambda own: _Search(words, own, template, min_percent).matches())
 
-    def runs(parts: Column) -> Column:
-        def from_place(_: Column, place: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.least(F.lit(paragraphs), F.size(parts) - place))
-            return F.transform(lengths, lambda length: F.array_join(F.slice(parts, place + 1, length), " "))
+        return F.flatten(F.transform(F.filter(_literal(entries, TEMPLATE_SCHEMA), is_possible), passages))
 
-        return F.flatten(F.transform(parts, from_place))
+    def with_known(known: Column) -> Column:
+        facts = F.array_distinct(known["bigram"]).alias("bigrams"), _deciding(words, F.lit(True)).alias("words")
+        return _let(F.struct(*facts), lambda own: search(known, own["bigrams"], own["words"]))
 
-    paragraph_runs = _let(F.split(text, PARAGRAPH_BREAK), runs)
-    return F.array_distinct(F.concat(F.split(text, SENTENCE_BREAK), F.split(text, "\n"), paragraph_runs, F.array(text)))
+    return _let(_among(F.transform(words, numbered), (bigram for _, bigram in pairs)), with_known)
 
 
-def _line_matches(text: Column, table: Column, min_percent: int) -> Column:
-    """The matches of runs of consecutive lines, as ``MATCH_SCHEMA``, for a text that has a word."""
+def _deciding(words: Column, is_versioned: Column) -> Column:
+    """The distinct deciding words, in the order in which they first appear."""
+    with_versions, without = (_literal(sorted(DECIDING_WORDS | own), "array<string>") for own in (VERSIONS, set()))
+    return F.array_intersect(words, F.when(is_versioned, with_versions).otherwise(without))
 
-    def matches(lines: Column) -> Column:
-        def runs(possible: Column) -> Column:
-            found = F.transform(lines, lambda _, first: _runs_from(lines, first, possible, min_percent))
-            return F.when(F.size(possible) > 0, F.flatten(found)).otherwise(F.array())
 
-        return _unbeaten(_let(_possible(_let(F.flatten(lines), _bigram_set), table, min_percent), runs))["match"]
+def _among(hits: Column, bigrams: Iterable[int]) -> Column:
+    """The hits with one of these bigrams. As SQL text, thousands of constants reach Spark in one call."""
+    listed = ", ".join(f"{bigram}L" for bigram in sorted(set(bigrams))) or "NULL"
+    return F.call_function("filter", hits, F.expr(f"hit -> hit.bigram IN ({listed})"))
 
-    return _let(F.filter(F.transform(F.split(text, "\n"), _words), lambda words: F.size(words) > 0), matches)
 
+def _part(values: Column, first: Column, last: Column) -> Column:
+    """The elements at these places, null outside the list. Spark's ``slice`` would copy the whole list each time."""
+    return F.transform(F.sequence(first, last), lambda place: F.get(values, place))
 
-def _possible(bigrams: Column, table: Column, min_percent: int) -> Column:
-    """The templates of which ``bigrams`` hold so much that some part of them could match."""
 
-    def suffices(known: Column, template: Column) -> Column:
-        shared = F.size(F.array_intersect(template["bigrams"], known))
-        return (200 - min_percent) * shared >= min_percent * F.size(template["bigrams"])
+@dataclass(frozen=True)
+class _Search:
+    """The passages for one template. ``hits`` are its bigrams in the text, at least one, and are named by number."""
 
-    in_templates = F.array_intersect(bigrams, F.flatten(table["bigrams"]))
-    return _let(in_templates, lambda known: F.filter(table, lambda own: suffices(known, own)))
+    words: Column
+    hits: Column
+    template: Column
+    min_percent: int
 
+    def matches(self) -> Column:
+        """The best match from each start, unless it overlaps a better one."""
 
-def _runs_from(lines: Column, first: Column, table: Column, min_percent: int) -> Column:
-    """``(first, end, match)`` for the matching runs that begin at one of the ``lines``, which are lists of words."""
-    left = F.size(lines) - first
-    largest = F.array_max(F.transform(table, lambda own: F.size(own["bigrams"])))
+        def from_each_start(ends: Column) -> Column:
+            return F.array_compact(F.transform(self._edges(-1), lambda start, run: self._best_from(start, run, ends)))
 
-    def bigrams(length: Column) -> Column:
-        return _let(F.flatten(F.slice(lines, first + 1, length)), _bigram_set)
+        def unbeaten(matches: Column) -> Column:
+            def is_beaten(match: Column, place: Column) -> Column:
+                reach = F.least(self.template["length"], F.size(matches))
+                near, first, last = _part(matches, place - reach, place + reach), match["first"], match["last"]
+                return F.array_max(F.filter(near, lambda own: (own["first"] <= last) & (first <= own["last"]))) > match
 
-    def first_too_long(found: Column, length: Column) -> Column:
-        is_too_long = min_percent * F.size(bigrams(length)).cast("bigint") > (200 - min_percent) * largest
-        return F.coalesce(found, F.when(length >= left, left).when(is_too_long, length))
+            return F.filter(matches, lambda match, place: ~is_beaten(match, place))
 
-    def runs(longest: Column, possible: Column) -> Column:
-        def run(length: Column) -> Column:
-            match = _let(bigrams(length), lambda own: _best_match(own, possible, min_percent))
-            return F.struct(first.alias("first"), (first + length).alias("end"), match.alias("match"))
+        return _let(_let(self._edges(1), from_each_start), unbeaten)
 
-        found = F.filter(F.transform(F.sequence(F.lit(1), longest), run), lambda own: own["match"].isNotNull())
-        return F.when(F.size(possible) > 0, _unbeaten(found)).otherwise(F.array())
+    def _place(self, hit: Column) -> Column:
+        return F.get(self.hits, hit)["place"]
 
-    def up_to(longest: Column) -> Column:
-        return _let(_possible(bigrams(longest), table, min_percent), lambda possible: runs(longest, possible))
+    def _edges(self, step: int) -> Column:
+        """The hits that have none beside them in this direction."""
+        numbers = F.sequence(F.lit(0), F.size(self.hits) - 1)
+        return F.filter(numbers, lambda hit: ~self._place(hit + step).eqNullSafe(self._place(hit) + step))
 
-    # A run only gains bigrams as it grows, so doubling it finds a length past which none can match.
-    doublings = _literal([2**power for power in range(31)], "array<int>")
-    reach = F.aggregate(doublings, F.lit(None).cast("int"), first_too_long)
-    # A run whose beginning shares nothing with a template matches at least as well without its first line.
-    may_begin = F.arrays_overlap(bigrams(F.lit(2)), F.flatten(table["bigrams"]))
-    return F.when(may_begin, _let(reach, up_to)).otherwise(F.array())
+    def _foreign(self, start: Column, end: Column) -> Column:
+        return self._place(end) - self._place(start) - (end - start)
 
+    def _reaches(self, shared: Column, foreign: Column | int) -> Column:
+        return _reaches(F.least(shared, F.size(self.template["bigrams"])), foreign, self.template, self.min_percent)
 
-def _unbeaten(runs: Column) -> Column:
-    """The runs that overlap no closer match of at least their length. Part of a licence may resemble another."""
+    def _best_from(self, start: Column, run: Column, ends: Column) -> Column:
+        """Length and foreign bigrams only grow, so a binary search finds the last run that a match can take in."""
 
-    def beats(other: Column, run: Column) -> Column:
-        overlaps = (other["first"] < run["end"]) & (run["first"] < other["end"])
-        theirs, own = other["match"], run["match"]
-        return overlaps & (theirs["dice"] > own["dice"]) & (theirs["shared"] >= own["shared"])
+        def further(found: Column, step: Column) -> Column:
+            end, length = F.get(ends, found + step), self.template["length"]
+            is_short = self._place(end) - self._place(start) < 2 * length
+            return F.when(is_short & self._reaches(length, self._foreign(start, end)), found + step).otherwise(found)
 
-    return _let(runs, lambda found: F.filter(found, lambda run: ~F.exists(found, lambda other: beats(other, run))))
+        def better(found: Column, end: Column) -> Column:
+            """A passage is read only if, with all its hits shared, it would fit as well as the best so far."""
+            most = F.least(end - start + 1, F.size(self.template["bigrams"]))
+            is_hopeless = 2 * most - (self._place(end) - self._place(start) + 1) < found["fit"]
+            return F.when(is_hopeless, found).otherwise(F.greatest(found, self._match(start, end)))
 
+        def best(last: Column) -> Column:
+            match = F.aggregate(_part(ends, run, last), F.lit(None).cast(MATCH), better)
+            return F.when(self._reaches(F.get(ends, last) - start + 1, 0), match)
 
-def _best_match(bigrams: Column, table: Column, min_percent: int) -> Column:
-    """A passage's best template as an element of ``MATCH_SCHEMA``, or null."""
+        return _let(F.aggregate(self.template["halvings"], run, further), best)
 
-    def total(template: Column) -> Column:
-        return F.size(bigrams).cast("bigint") + F.size(template["bigrams"])
+    def _match(self, start: Column, end: Column) -> Column:
+        template, first, last, foreign = self.template, self._place(start), self._place(end), self._foreign(start, end)
+        is_negated = F.array_join(_part(self.words, first - NEGATION_WORDS, first - 1), " ").rlike(NEGATION)
+        agrees = _deciding(_part(self.words, first, last + 1), template["is_versioned"]) == template["deciding"]
 
-    def reaches(shared: Column, template: Column) -> Column:
-        return 200 * shared.cast("bigint") >= min_percent * total(template)
+        def confirmed(shared: Column) -> Column:
+            fit, dice = 2 * shared - (last - first + 1), 2 * shared / (shared + foreign + F.size(template["bigrams"]))
+            match = F.struct(fit, dice, template["license"], template["category"], first, last).cast(MATCH)
+            return F.when(self._reaches(shared, foreign) & ~is_negated & agrees, match)
 
-    def with_shared(template: Column) -> Column:
-        return template.withField("shared", F.size(F.array_intersect(bigrams, template["bigrams"])))
+        distinct = F.size(F.array_distinct(_part(self.hits, start, end)["bigram"]))
+        return F.when(self._reaches(end - start + 1, foreign), _let(distinct, confirmed))
+
+
+def _standing(matches: Column) -> Column:
+    """Sweep the matches in order of place; one that overlaps the last replaces it if it fits better, or else goes.
+
+    Only the best match of each licence is remembered, so the sweep's state does not grow with the text.
+    """
 
-    def by_dice(match: Column) -> Column:
-        fields = (match[name].alias(name) for name in ("shared", "license", "category"))
-        return F.struct((2 * match["shared"] / total(match)).alias("dice"), *fields)
+    def remember(standing: Column) -> Column:
+        last = F.get(standing, 0)
+        same = F.filter(standing, lambda own: own["license"] == last["license"])
+        return F.array_append(F.array_except(standing, same), F.array_max(same))
 
-    def by_length(match: Column) -> Column:
-        fields = (match[name].alias(name) for name in ("shared", "dice", "license", "category"))
-        return F.when(match.isNotNull(), F.struct(*fields))
+    def step(standing: Column, placed: Column) -> Column:
+        last, match = F.get(standing, 0), placed["match"]
+        replaced = F.array_prepend(F.slice(standing, 2, F.size(standing)), F.greatest(last, match))
+        following = F.when(match["first"] <= last["last"], replaced).when(last.isNull(), F.array(match))
+        return following.otherwise(F.array_prepend(remember(standing), match))
 
-    candidates = F.filter(table, lambda own: reaches(F.least(F.size(bigrams), F.size(own["bigrams"])), own))
-    matches = F.filter(F.transform(candidates, with_shared), lambda own: reaches(own["shared"], own))
-    return _let(F.array_max(F.transform(matches, by_dice)), by_length)
+    in_order = F.sort_array(F.transform(matches, lambda match: F.struct(match["first"], match.alias("match"))))
+    return F.aggregate(in_order, F.array().cast(MATCH_SCHEMA), step)
 
 
 def _summary(matches: Column) -> Column:
-    longest = F.array_max(matches)
+    best = F.array_max(matches)
     licenses = F.sort_array(F.array_distinct(matches["license"])).alias("licenses")
-    return F.struct(*(longest[name].alias(name) for name in ("license", "category", "dice")), licenses)
+    return F.struct(*(best[name].alias(name) for name in ("license", "category", "dice")), licenses)

@@ -4,20 +4,37 @@ from __future__ import annotations
 
 import itertools
 import random
-import re
 import textwrap
 
 import pytest
 
 from edgeloom.llm import queries
-from edgeloom.llm.license_templates import MIT, WORDINGS, Template, standard_templates
-from edgeloom.llm.licenses import scan_licenses
+from edgeloom.llm.license_templates import DECIDING_WORDS, MIT, VERSIONS, WORDINGS, Template, standard_templates
+from edgeloom.llm.licenses import normal_words, scan_licenses
 from tests.llm.support import ODD_TEXTS, assert_same_rows, documents, edited, numbered, prose, table_rows, with_clashes
 from tests.support import physical_plan
 
 
-def bigrams(text: str) -> set[tuple[str, str]]:
-    return set(itertools.pairwise(re.findall(r"[^\W_]+", text.lower())))
+def best_fit(text: str, templates: list[Template], min_percent: int) -> tuple:
+    """The ``(dice, license)`` of the best of all ranges of words, each compared with every template."""
+    words, matches = normal_words(text), []
+    bigrams = list(itertools.pairwise(words))
+    for template in templates:
+        theirs = normal_words(template.text)
+        known, deciding = set(itertools.pairwise(theirs)), DECIDING_WORDS
+        deciding |= VERSIONS if len(VERSIONS.intersection(theirs)) == 1 else set()
+        wanted = [word for word in dict.fromkeys(theirs) if word in deciding]
+        hits = {place for place, bigram in enumerate(bigrams) if bigram in known}
+        for first, last in itertools.combinations_with_replacement(sorted(hits), 2):
+            if first - 1 in hits or last + 1 in hits or last - first >= 2 * (len(theirs) - 1):
+                continue
+            passage = bigrams[first : last + 1]
+            shared = len(known.intersection(passage))
+            total = shared + sum(bigram not in known for bigram in passage) + len(known)
+            ours = [word for word in dict.fromkeys(words[first : last + 2]) if word in deciding]
+            if 200 * shared >= min_percent * total and ours == wanted:
+                matches.append((2 * shared - len(passage), 2 * shared / total, template.license))
+    return max(matches, default=(None,) * 3)[1:]
 
 
 def test_every_template_is_recognised_as_its_own_licence(spark):
@@ -28,22 +45,44 @@ def test_every_template_is_recognised_as_its_own_licence(spark):
 
 
 @pytest.mark.parametrize("min_percent", [50, 80])
-def test_pruning_loses_nothing_against_comparing_with_every_template(spark, min_percent):
+def test_the_search_equals_comparing_every_range_with_every_template(spark, min_percent):
     draw, templates = random.Random(min_percent), standard_templates()
-    sets = [bigrams(template.text) for template in templates]
     texts = []
-    for seed, template in enumerate(templates * 3):
-        words = re.findall(r"[^\W_]+", template.text)
+    for seed, template in enumerate(templates + [own for own in templates if len(own.text) > 100] * 8):
+        words = template.text.split()
         words = words[draw.randint(0, len(words) // 3) :] + ["more"] * draw.randint(0, 2)
-        texts.append(edited(" ".join(words), seed, draw.randint(0, len(words) // 5)))
+        statement = edited(" ".join(words), seed, draw.randint(0, len(words) // 8))
+        texts.append(f"{prose(seed, 20)} {statement} {prose(-seed, seed % 5)} {draw.choice(templates).text[:40]}")
+    found = scan_licenses(documents(spark, numbered(texts)), min_percent=min_percent)
+    expected = [(doc_id, *best_fit(text, templates, min_percent)) for doc_id, text in numbered(texts)]
+    assert_same_rows(found.select("doc_id", "dice", "license"), expected)
 
-    def best_dice(text: str) -> float | None:
-        own = bigrams(text)
-        pairs = [(2 * len(own & other), len(own) + len(other)) for other in sets]
-        return max((twice / total for twice, total in pairs if 100 * twice >= min_percent * total), default=None)
 
-    found = scan_licenses(documents(spark, numbered(texts)), min_percent=min_percent)
-    assert_same_rows(found.select("doc_id", "dice"), numbered(map(best_dice, texts)))
+def test_one_word_decides_between_licences_and_a_negator_denies_them(spark):
+    commons = "This work is licensed under a Creative Commons Attribution-{} International License."
+    lesser = """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+        Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the
+        License, or (at your option) any later version."""
+    cases = {
+        commons.format("NonCommercial-ShareAlike 4.0"): ("restricted", ["CC-BY-NC-SA-4.0"]),
+        commons.format("NonCommercial-NoDerivatives 4.0"): ("restricted", ["CC-BY-NC-ND-4.0"]),
+        commons.format("Non-Commercial 3.0"): ("restricted", ["CC-BY-NC-3.0"]),
+        lesser: ("copyleft", ["LGPL-2.1"]),
+        "This project is licensed under the MIT License.": ("permissive", ["MIT"]),
+        "Like it or not. Distributed under the Apache License v2": ("permissive", ["Apache-2.0"]),
+        "Copyright 2020 Acme Inc, all rights reserved.": ("restricted", ["LicenseRef-All-Rights-Reserved"]),
+        "Do not copy. All rights reserved.": ("restricted", ["LicenseRef-All-Rights-Reserved"]),
+        "Not licensed under the MIT License.": (None, []),
+        "It isn't released under the MIT License, and is no longer available under CC BY 4.0.": (None, []),
+        "Licensed under the Eclipse Public License 2.0 or under the terms of the Apache License 1.1": (None, []),
+    }
+    found = scan_licenses(documents(spark, numbered(cases))).collect()
+    assert {row.text: (row.category, row.licenses) for row in found} == cases
+
+
+def test_a_long_file_of_notices_names_each_licence(spark):
+    notices = "\n".join(f"Package {name} (c) Somebody\n{text}" for name, text in enumerate([*WORDINGS.values()] * 100))
+    assert scan_licenses(documents(spark, [(1, notices)])).first().licenses == sorted(WORDINGS)
 
 
 def test_statements_are_found_inside_longer_documents(spark):
