@@ -30,6 +30,10 @@ class ShingleSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def between(self, first: int, last: int) -> ShingleSets:
+        bounds = self.bounds[first : last + 1]
+        return ShingleSets(self.hashes[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def digests(self) -> list[bytes]:
         """A 128-bit name for each set."""
         return [xxhash.xxh3_128_digest(self.hashes[first:last]) for first, last in itertools.pairwise(self.bounds)]

@@ -9,7 +9,9 @@
 5. The lists that remain are gathered into neighbourhoods under their most typical member, and cut
    into tiles of bounded size. A tile counts collisions, skips partners that are already connected,
    and confirms the others on their full sets. It puts out a spanning forest, never all pairs.
-6. Connected components of these links are the groups.
+6. Documents of one template collide often without being similar. The exact ``prefix_filter`` keeps them
+   apart: within a tile, and by cutting a neighbourhood of many blocks along its members' rare shingles.
+7. Connected components of the links are the groups.
 
 Prefix and skip merging follow Li, Lu and Lu, "Efficient merging and filtering algorithms for
 approximate string searches" (2008).
@@ -29,10 +31,11 @@ from pyspark.sql import functions as F
 
 from edgeloom.llm.arrays import list_array, run_bounds
 from edgeloom.llm.batches import Columns, map_groups, map_slices
-from edgeloom.llm.minhash import COORDINATES, bit_planes, match_threshold, shingle_sets
+from edgeloom.llm.minhash import COORDINATES, ShingleSets, bit_planes, match_threshold, shingle_sets
+from edgeloom.llm.prefix_filter import PrefixIndex, rare_postings
 from edgeloom.llm.steps import DOCUMENT, DOCUMENT_SCHEMA, Steps, keyed_texts
 from edgeloom.operators.components import connected_groups
-from edgeloom.plans.skew import broadcast_if_small, lookup
+from edgeloom.plans.skew import HotKeys, broadcast_if_small, even_lookup, find_uneven_keys
 from edgeloom.plans.workspace import save_measured
 
 # A posting carries this many bits of each coordinate. Chance agreement only adds candidates.
@@ -76,20 +79,26 @@ def near_duplicate_groups(docs: DataFrame, matching: Matching = Matching()) -> D
     A text with fewer words than a shingle is one shingle. A null text or one without words has none
     and is linked with nothing. Rows that share an id are one member of a group, with the links of
     all their texts. A row without an id is linked with nothing, has no ``component_id`` and is kept.
+    A text of any length counts whole, and an empty table gives no rows.
     """
     with Steps(docs.sparkSession, "near-duplicates") as work:
         sketch = partial(_sketch, shingle_words=matching.shingle_words)
-        sketches = work.store(map_slices(keyed_texts(docs), sketch, SKETCH_SCHEMA))
-        sets, copies = _fold_equal_sets(sketches, work)
-        prefixes = _prefixes(sets, matching.threshold, work)
-        members, largest = _neighbourhoods(_colliding_postings(prefixes, matching, work), matching, work)
-        work.release(sets, prefixes)
-
-        links = work.store(_link(docs, _within_blocks(members), matching, work))
-        if largest > 1:
-            components = _join_blocks(docs, members.where("blocks > 1"), links, copies, matching, work)
-        else:
-            components = _components([copies, links], work)
+        sketches, count = work.store_counted(map_slices(keyed_texts(docs), sketch, SKETCH_SCHEMA))
+        sets, copies = _fold_equal_sets(sketches, count, work)
+        prefixes = _prefixes(sets, count, matching.threshold, work)
+        described = prefixes.groupBy("doc_id").agg(F.sum("n_shingles"), F.max("typicality"))
+        described = described.toDF("doc_id", "n_shingles", "typicality")
+        members, largest = _neighbourhoods(_colliding_postings(prefixes, matching, work), described, matching, work)
+        work.release(sets)
+
+        components, unsettled = _connect(docs, members, largest, copies, matching, work)
+        if unsettled is not None:
+            postings = _rare_postings(docs, unsettled, matching, work)
+            members, largest = _neighbourhoods(postings, described, matching, work)
+            components, unsettled = _connect(docs, members, largest, components.toDF("low", "high"), matching, work)
+        if unsettled is not None:
+            rest = _link(docs, _across_blocks(unsettled), matching, work)
+            components = _components([rest, components.toDF("low", "high")], work)
 
         groups = sketches.join(components, "doc_id", "left")
         groups = groups.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
@@ -107,18 +116,18 @@ def drop_near_duplicates(docs: DataFrame, matching: Matching = Matching()) -> Da
     return kept if ids_are_unique else kept.dropDuplicates(["doc_id", "text"])
 
 
-def _fold_equal_sets(sketches: DataFrame, work: Steps) -> tuple[DataFrame, DataFrame]:
+def _fold_equal_sets(sketches: DataFrame, count: int, work: Steps) -> tuple[DataFrame, DataFrame]:
     """One sketch for each distinct set, and ``(low, high)`` links from it to the other documents with that set."""
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     named = usable.select(*DOCUMENT, "digest", F.xxhash64("digest").alias("set_key"))
     firsts = named.groupBy("set_key", F.col("digest").alias("set")).agg(F.min(F.struct(*DOCUMENT)).alias("first"))
     firsts = work.store(firsts)
-    copies = lookup(named, firsts, "set_key").where("digest = set AND doc_id <> first.doc_id")
+    copies = even_lookup(named, firsts, "set_key", count=count).where("digest = set AND doc_id <> first.doc_id")
     sets = usable.drop("digest").join(firsts.select("first.*"), list(DOCUMENT), "left_semi").distinct()
     return work.store(sets), copies.selectExpr("first.doc_id AS low", "doc_id AS high")
 
 
-def _prefixes(sets: DataFrame, threshold: int, work: Steps) -> DataFrame:
+def _prefixes(sets: DataFrame, count: int, threshold: int, work: Steps) -> DataFrame:
     """The sets that can reach the threshold at all, each with the shortest lists that it shares as ``prefix``.
 
     ``typicality`` is high for a set whose values many others have, like the original among its variants.
@@ -128,7 +137,7 @@ def _prefixes(sets: DataFrame, threshold: int, work: Steps) -> DataFrame:
     # One small number orders a set's lists by length and names the coordinate of each.
     ranks = postings.groupBy("list", "coordinate").count().where("count > 1")
     ranks = work.store(ranks.selectExpr("list", f"count * {COORDINATES} + coordinate AS rank"))
-    shared = lookup(postings.drop("coordinate"), ranks, "list").groupBy(*DOCUMENT)
+    shared = even_lookup(postings.drop("coordinate"), ranks, "list", count=COORDINATES * count).groupBy(*DOCUMENT)
     shared = shared.agg(F.collect_list("rank").alias("ranks")).where(f"size(ranks) >= {threshold}")
     shortest, coordinate = f"slice(sort_array(ranks), 1, size(ranks) - {threshold} + 1)", f"int(rank % {COORDINATES})"
     prefixes = shared.join(sets, list(DOCUMENT)).selectExpr(
@@ -158,37 +167,65 @@ def _colliding_postings(prefixes: DataFrame, matching: Matching, work: Steps) ->
             >= {matching.min_percent} * greatest(one.n_shingles, other.n_shingles)"""
     )
     colliding = mergeable.alias("one").join(mergeable.alias("other"), partners, "left_semi")
-    colliding = colliding.unionByName(postings.join(long_lists, "list", "left_semi")).select("list", "doc_id")
-    described = prefixes.groupBy("doc_id").agg(F.sum("n_shingles"), F.max("typicality"))
-    return work.store(colliding.join(described.toDF("doc_id", "n_shingles", "typicality"), "doc_id"))
+    return colliding.unionByName(postings.join(long_lists, "list", "left_semi")).select("list", "doc_id")
 
 
-def _neighbourhoods(postings: DataFrame, matching: Matching, work: Steps) -> tuple[DataFrame, int]:
+def _rare_postings(docs: DataFrame, members: DataFrame, matching: Matching, work: Steps) -> DataFrame:
+    """``(list, doc_id)`` by the rare shingles that ``members`` of different components share."""
+    texts = _with_texts(docs, members.select("doc_id", "component_id").distinct(), work)
+    listing = partial(_list_shingles, shingle_words=matching.shingle_words)
+    sets = work.store(map_slices(texts, listing, f"{DOCUMENT_SCHEMA}, component_id bigint, shingles array<bigint>"))
+    postings = rare_postings(sets, matching.min_percent, work)
+    work.release(sets)
+    return postings
+
+
+def _neighbourhoods(
+    postings: DataFrame, described: DataFrame, matching: Matching, work: Steps
+) -> tuple[DataFrame, int]:
     """``(leader, doc_id, weight, typicality, blocks)``, and the most blocks of any neighbourhood.
 
     A list's head is its most typical member, and its leader is the best head among that member's
     lists. Lists with the same leader become one neighbourhood, so near copies, which share many
     lists, are compared once. Every candidate pair lies within some neighbourhood.
     """
+    postings, count = work.store_counted(postings.join(described, "doc_id"))
+    hot = find_uneven_keys(postings, "list", count=count)
     heads = postings.groupBy("list").agg(F.max(F.struct("typicality", "doc_id")).alias("head"))
-    best = lookup(postings, heads, "list").groupBy("doc_id").agg(F.max("head")["doc_id"].alias("leader"))
+    best = hot.lookup(postings, heads, "list").groupBy("doc_id").agg(F.max("head")["doc_id"].alias("leader"))
     leaders = heads.select("list", "head.doc_id").join(best, "doc_id").drop("doc_id")
     weight = (F.col("n_shingles") + COORDINATES).alias("weight")
-    members = work.store(lookup(postings, leaders, "list").select("leader", "doc_id", weight, "typicality").distinct())
+    members = hot.lookup(postings, leaders, "list").select("leader", "doc_id", weight, "typicality")
+    members, count = work.store_counted(members.distinct())
     sizes = members.groupBy("leader").agg(F.ceil(F.sum("weight") / matching.block_shingles).alias("blocks"))
-    sized, measured = save_measured(lookup(members, sizes, "leader"), work.store, largest=F.max("blocks"))
+    sized = even_lookup(members, sizes, "leader", count=count)
+    sized, measured = save_measured(sized, work.store, largest=F.max("blocks"))
+    work.release(postings, members)
     return sized, measured["largest"] or 0
 
 
-def _join_blocks(
-    docs: DataFrame, members: DataFrame, links: DataFrame, copies: DataFrame, matching: Matching, work: Steps
-) -> DataFrame:
-    """The components once the pairs that lie in different blocks of a neighbourhood are settled too."""
-    spokes = _link(docs, _around_hubs(members, links), matching, work)
-    components = _components([copies, links, spokes], work)
-    tiles = _across_blocks(members, components, matching, work)
-    rest, found = work.store_counted(_link(docs, tiles, matching, work))
-    return _components([rest, components.toDF("low", "high")], work) if found else components
+def _connect(
+    docs: DataFrame, members: DataFrame, largest: int, known: DataFrame, matching: Matching, work: Steps
+) -> tuple[DataFrame, DataFrame | None]:
+    """The components after the steps whose cost is linear, and the members of the neighbourhoods that they leave open.
+
+    Those have several blocks and several components, of which the heaviest is ``main``.
+    """
+    links = work.store(_link(docs, _within_blocks(members), matching, work))
+    if largest <= 1:
+        return _components([known, links], work), None
+    members = members.where("blocks > 1")
+    hot = find_uneven_keys(members, "leader")
+    components = _components([known, links, _link(docs, _around_hubs(members, links, hot), matching, work)], work)
+    members = members.join(components, "doc_id", "left")
+    members = members.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    weights = members.groupBy("leader", "component_id").agg(F.sum("weight").alias("weight"))
+    mixed = weights.groupBy("leader").agg(
+        F.max(F.struct("weight", "component_id"))["component_id"].alias("main"),
+        F.ceil((F.sum("weight") - F.max("weight")) / matching.block_shingles).alias("outer_blocks"),
+    )
+    unsettled, count = work.store_counted(hot.lookup(members, mixed.where("outer_blocks > 0"), "leader"))
+    return components, unsettled if count else None
 
 
 def _block(blocks: str, seed: int) -> Column:
@@ -220,7 +257,7 @@ def _within_blocks(members: DataFrame) -> DataFrame:
     return _tile_rows(dealt, F.col("block"), F.col("block"), probes=True, probed=True)
 
 
-def _around_hubs(members: DataFrame, links: DataFrame) -> DataFrame:
+def _around_hubs(members: DataFrame, links: DataFrame, hot: HotKeys) -> DataFrame:
     """Tiles in which the member that linked the most within its block meets all blocks of its neighbourhood.
 
     This connects variants that are close to their original but not to each other.
@@ -228,23 +265,18 @@ def _around_hubs(members: DataFrame, links: DataFrame) -> DataFrame:
     degrees = links.groupBy(F.col("low").alias("doc_id")).agg(F.max("degree").alias("degree"))
     hubs = members.where("doc_id <> leader").join(degrees, "doc_id").groupBy("leader")
     hubs = hubs.agg(F.max(F.struct("degree", "doc_id"))["doc_id"].alias("hub"))
-    members = lookup(members, hubs, "leader").withColumn("component_id", F.col("doc_id"))
+    members = hot.lookup(members, hubs, "leader").withColumn("component_id", F.col("doc_id"))
     probes = members.where("doc_id = hub").withColumn("block", F.explode(_every_block(F.col("blocks"))))
     return _tile_rows(probes, F.lit(0), F.col("block"), probes=True, probed=False).unionByName(
         _tile_rows(members, F.lit(0), _block("blocks", seed=0), probes=False, probed=True)
     )
 
 
-def _across_blocks(members: DataFrame, components: DataFrame, matching: Matching, work: Steps) -> DataFrame:
-    """Tiles in which the members outside a large neighbourhood's main component meet all its members."""
-    members = members.join(components, "doc_id", "left")
-    members = work.store(members.withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    weights = members.groupBy("leader", "component_id").agg(F.sum("weight").alias("weight"))
-    unsettled = weights.groupBy("leader").agg(
-        F.max(F.struct("weight", "component_id"))["component_id"].alias("main"),
-        F.ceil((F.sum("weight") - F.max("weight")) / matching.block_shingles).alias("outer_blocks"),
-    )
-    members = lookup(members, work.store(unsettled.where("outer_blocks > 0")), "leader")
+def _across_blocks(members: DataFrame) -> DataFrame:
+    """Tiles in which the members outside a neighbourhood's main component meet all its members.
+
+    Only documents come here that collide and share rare shingles with more than a block of others.
+    """
     outer = members.where("component_id <> main").withColumn("block", F.explode(_every_block(F.col("blocks"))))
     everyone = members.withColumn("outer_block", F.explode(_every_block(F.col("outer_blocks"))))
     return _tile_rows(outer, _block("outer_blocks", seed=0), F.col("block"), probes=True, probed=False).unionByName(
@@ -257,19 +289,23 @@ def _link(docs: DataFrame, tiles: DataFrame, matching: Matching, work: Steps) ->
 
     ``degree`` is the number of links that ``low`` made in that tile.
     """
-    tiles, count = work.store_counted(tiles)
-    wanted = broadcast_if_small(tiles.select("doc_id"), count)
-    texts = keyed_texts(docs).select("doc_id", "text").join(wanted, "doc_id", "left_semi").distinct()
     link = partial(_link_tiles, matching=matching)
-    return map_groups(tiles.join(texts, "doc_id"), "tile", link, "low bigint, high bigint, degree int", "text")
+    return map_groups(_with_texts(docs, tiles, work), "tile", link, "low bigint, high bigint, degree int", "text")
+
+
+def _with_texts(docs: DataFrame, rows: DataFrame, work: Steps) -> DataFrame:
+    rows, count = work.store_counted(rows)
+    wanted = broadcast_if_small(rows.select("doc_id"), count)
+    return rows.join(keyed_texts(docs).join(wanted, "doc_id", "left_semi").distinct(), "doc_id")
 
 
 def _components(links: list[DataFrame], work: Steps) -> DataFrame:
     """``(doc_id, component_id)`` for the documents in any of the tables of links."""
     pairs = reduce(DataFrame.union, (table.select("low", "high") for table in links))
-    labels = work.store(connected_groups(pairs, work))
+    labels, count = work.store_counted(connected_groups(pairs, work, find_uneven_keys))
     names = labels.groupBy("label").agg(F.min("id").alias("component_id"))
-    return work.store(lookup(labels, names, "label").select(F.col("id").alias("doc_id"), "component_id"))
+    named = even_lookup(labels, names, "label", count=count)
+    return work.store(named.select(F.col("id").alias("doc_id"), "component_id"))
 
 
 def _sketch(batch: pa.RecordBatch, shingle_words: int) -> Columns:
@@ -280,27 +316,52 @@ def _sketch(batch: pa.RecordBatch, shingle_words: int) -> Columns:
     return *(batch[name] for name in DOCUMENT), sets.sizes, sets.digests(), listed, *planes
 
 
+def _list_shingles(batch: pa.RecordBatch, shingle_words: int) -> Columns:
+    sets = shingle_sets(batch["text"], shingle_words)
+    return *(batch[name] for name in (*DOCUMENT, "component_id")), list_array(sets.hashes.view(np.int64), sets.bounds)
+
+
 def _link_tiles(batch: pa.RecordBatch, matching: Matching) -> Iterator[Columns]:
-    """Probe each tile's rows against its later ones, typical rows first, since they connect the most."""
+    """Typical rows probe first, since they connect the most."""
     batch = batch.sort_by([("tile", "ascending"), ("probes", "descending"), ("typicality", "descending")])
     sets = shingle_sets(batch["text"], matching.shingle_words)
-    signatures, sizes, threshold = sets.signatures(), sets.sizes, matching.threshold
-    ids, labels = batch["doc_id"].to_pylist(), np.array(batch["component_id"])
-    probes, probed = (np.array(batch[name]) & (sizes > 0) for name in ("probes", "probed"))
+    signatures, ids, labels = sets.signatures(), batch["doc_id"].to_pylist(), np.array(batch["component_id"])
+    probes, probed = (np.array(batch[name]) & (sets.sizes > 0) for name in ("probes", "probed"))
     lows, highs, degrees = [], [], []
     for first, last in itertools.pairwise(run_bounds(batch["tile"].to_numpy())):
-        tile_labels = labels[first:last]
-        for row in first + np.flatnonzero(probes[first : last - 1]):
-            later = slice(row + 1, last)
-            others = row + 1 + np.flatnonzero(probed[later] & (labels[later] != labels[row]))
-            others = others[np.count_nonzero(signatures[others] == signatures[row], axis=1) >= threshold]
-            if not len(others):
-                continue
-            common = sets.overlaps(row, others)
-            similar = 100 * common >= matching.min_percent * (sizes[row] + sizes[others] - common)
-            reached = np.unique(labels[others[similar]])
-            lows += [ids[row]] * len(reached)
+        tile = (column[first:last] for column in (signatures, labels, probes, probed))
+        for row, reached in _probe(sets.between(first, last), *tile, matching):
+            lows += [ids[first + row]] * len(reached)
             highs += reached.tolist()
             degrees += [len(reached)] * len(reached)
-            tile_labels[np.isin(tile_labels, reached)] = labels[row]
     yield lows, highs, degrees
+
+
+def _probe(
+    sets: ShingleSets,
+    signatures: np.ndarray,
+    labels: np.ndarray,
+    probes: np.ndarray,
+    waiting: np.ndarray,
+    matching: Matching,
+) -> Iterator[tuple[int, np.ndarray]]:
+    """For each probing row of a tile, the labels that it newly reaches among the rows still ``waiting``.
+
+    The first row meets all. Those that it connects need not probe, because all others probe them.
+    """
+    sizes, threshold, index = sets.sizes, matching.threshold, None
+    for row in np.flatnonzero(probes).tolist():
+        if row and waiting[row] and labels[row] == labels[0]:
+            continue
+        waiting[row] = False
+        if row:
+            index = index or PrefixIndex(sets, matching.min_percent)
+        others = index.partners(row, labels) if row else np.flatnonzero(labels != labels[0])
+        others = others[waiting[others]]
+        others = others[np.count_nonzero(signatures[others] == signatures[row], axis=1) >= threshold]
+        if len(others):
+            common = sets.overlaps(row, others)
+            similar = 100 * common >= matching.min_percent * (sizes[row] + sizes[others] - common)
+            reached = np.unique(labels[others[similar]])
+            labels[np.isin(labels, reached)] = labels[row]
+            yield row, reached

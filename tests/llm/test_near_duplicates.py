@@ -7,10 +7,13 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from edgeloom.llm import near_duplicates, queries
-from edgeloom.llm.minhash import COORDINATES, match_threshold, shingle_sets
+from edgeloom.llm.minhash import COORDINATES, ShingleSets, match_threshold, shingle_sets
 from edgeloom.llm.near_duplicates import Matching, drop_near_duplicates, near_duplicate_groups
+from edgeloom.llm.prefix_filter import PrefixIndex
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, assert_same_rows, documents, edited, numbered, prose, table_rows, with_clashes
 
@@ -52,7 +55,45 @@ def test_a_large_group_of_variants_costs_in_proportion_to_its_size(spark, monkey
     groups = near_duplicate_groups(documents(spark, docs), Matching(2, list_rows=100, block_shingles=10_000))
     assert {row.component_id for row in groups.collect()} == {0}
     assert max(tile_rows) < 3 * len(docs)
-    assert tile_rows[-1] == 0
+    assert len(tile_rows) == 2
+
+
+def templated(count: int) -> list[brute_force.Document]:
+    """160 shared words and 40 of their own make any two 67% alike. Every tenth has a near copy."""
+    texts = [f"{prose(-1, 160)} {prose(seed + 1000, 40)}" for seed in range(count)]
+    return numbered(texts + [edited(text, seed, 3) for seed, text in enumerate(texts[::10])])
+
+
+def test_twice_the_templated_documents_need_about_twice_the_confirmations(monkeypatch):
+    confirmations, overlaps = [], ShingleSets.overlaps
+
+    def counting_overlaps(sets, one, others):
+        confirmations[-1] += len(others)
+        return overlaps(sets, one, others)
+
+    monkeypatch.setattr(ShingleSets, "overlaps", counting_overlaps)
+    for count in (500, 1000):
+        confirmations.append(0)
+        fields = {"tile": 0, "typicality": 0, "probes": True, "probed": True}
+        rows = [{"doc_id": own, "component_id": own, "text": text, **fields} for own, text in templated(count)]
+        ((lows, highs, _),) = near_duplicates._link_tiles(pa.RecordBatch.from_pylist(rows), Matching(2))
+        assert sorted(map(sorted, zip(lows, highs))) == [[10 * copy, count + copy] for copy in range(count // 10)]
+    assert confirmations[1] < 2.5 * confirmations[0] < 2500
+
+
+def test_the_blocks_of_a_templated_neighbourhood_do_not_meet_each_other(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_across_blocks")
+    result = near_duplicate_groups(documents(spark, templated(300)), Matching(2, block_shingles=5000))
+    assert_same_rows(result, brute_force.near_duplicate_groups(templated(300), 2))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.sets(st.sampled_from("abcdefghijkl"), min_size=1), min_size=1, max_size=12), st.integers(30, 100))
+def test_the_prefix_filter_loses_no_similar_pair(sets, percent):
+    index = PrefixIndex(shingle_sets(pa.array(map(" ".join, sets)), 1), percent)
+    for one, ours in enumerate(sets):
+        similar = {other for other, own in enumerate(sets) if 100 * len(ours & own) >= percent * len(ours | own)}
+        assert similar - {one} <= set(index.partners(one, np.arange(len(sets))))
 
 
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
