@@ -1,8 +1,9 @@
 """Scoring documents for toxicity, clause by clause, with the grammar of ``toxicity_grammar``.
 
-Labels teach which words are insults, and how a document's clause weights turn into a probability.
-A score depends on the text alone, so repeated rows and null ids need no special care. A null text
-scores like an empty one.
+Labels teach which words are insults, what the grammar's patterns weigh, and how a document's weight
+turns into a probability. A score depends on the text alone, so repeated rows and null ids need no
+special care. A null text scores like an empty one, a text of any length is read whole, and an empty
+table gives no rows.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import itertools
 import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -25,7 +26,17 @@ from edgeloom.llm.batches import Columns, add_columns, map_slices
 from edgeloom.llm.examples import MAX_EXAMPLES, labelled_examples
 from edgeloom.llm.near_duplicates import Matching, near_duplicate_groups
 from edgeloom.llm.steps import Steps, pack, unpack
-from edgeloom.llm.toxicity_grammar import CLASS_OF_WORD, INSULT, VIOLENCE, WORD, WORDS_OF_CLASS, Grammar, abuse_grammar
+from edgeloom.llm.toxicity_grammar import (
+    CLASS_OF_WORD,
+    INSULT,
+    LETHAL,
+    PATTERN_WEIGHTS,
+    RECEIVED,
+    ROUGH,
+    WORD,
+    Grammar,
+    abuse_grammar,
+)
 from edgeloom.llm.words import LETTERS_AND_DIGITS, split_words
 from edgeloom.plans.skew import broadcast_if_small
 from edgeloom.plans.workspace import save_measured
@@ -44,17 +55,25 @@ MIN_EVIDENCE = 10.0
 # Examples that are this much alike are one piece of evidence.
 NEAR_COPIES = Matching(shingle_words=2, min_percent=80)
 
+# Before any label is seen, the logarithm of a pattern's weight is thought to be this uncertain.
+PATTERN_SPREAD = 0.5
+# A row for each set of patterns, with a 1 for those in it.
+PATTERN_SETS = np.arange(2 ** len(PATTERN_WEIGHTS))[:, None] >> np.arange(len(PATTERN_WEIGHTS)) & 1
+
 CLAUSE_END = r"[.!?;\n]+"
-TOKEN = re.compile(r'[0-9a-z\x80-\U0010ffff]+|[",]')
+LETTER = r"[^\x00-/:-`{-\x7F“”]"
+TOKEN = re.compile(rf"you (?:{'|'.join(RECEIVED)})(?!{LETTER})|{LETTER}+|[“”,]")
+# A quotation opens before a word and closes after one, on the same line. Any other such mark, as for inches, is none.
+QUOTATION = re.compile(rf'(?<!{LETTER})"(?=\S)([^"\n]+)(?<=\S)"(?!{LETTER})')
 # Typography that is reduced to ASCII before a clause is read.
-PLAIN_FORMS = ((r"n['’]t\b", " not"), ("[“”„«»]", '"'), (r"[^\x00-\x7F\pL\pM\pN]", " "))
+PLAIN_FORMS = ((r"n['’]t\b", " not"), (r"« | »|[“”„«»]", '"'), (r"[^\x00-\x7F\pL\pM\pN]", " "))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """``score = sigmoid(bias + slope * weight / (1 + background * bytes))``.
 
-    The weight sums over a document's clauses, and ``insults`` gives each cue its strength.
+    The weight sums over a document's matches: a cue's strength in ``insults`` times its ``patterns``.
     ``background`` is the weight per byte that clean texts have by chance, so that length alone does
     not make a text toxic. The defaults work without any labels.
     """
@@ -63,6 +82,7 @@ class ToxicityModel:
     bias: float = -4.0
     slope: float = 1.0
     background: float = 0.0
+    patterns: Mapping[str, float] = field(default_factory=lambda: dict(PATTERN_WEIGHTS))
 
 
 def fit_toxicity(
@@ -79,8 +99,9 @@ def fit_toxicity(
         if measured["toxic_share"] in (None, 0.0, 1.0):
             return ToxicityModel()
         model = ToxicityModel(_learn_insults(examples, measured["toxic_share"], batch_cues, work))
-        weighed = score_toxicity(examples, model).select("clause_weight", F.octet_length("text"), "label")
-        return _calibrate(model, np.array(sorted(weighed.collect()), float))
+        describe = partial(_describe_examples, insults=model.insults, grammar=abuse_grammar())
+        rows = sorted(row.example for row in map_slices(examples, describe, "example binary").collect())
+        return _fit_weights(model, np.frombuffer(b"".join(rows)).reshape(len(rows), -1))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -155,26 +176,40 @@ def _explaining(examples: DataFrame, batches: Iterable[Sequence[Row]]) -> list[R
     return list(chosen.values())
 
 
-def _calibrate(model: ToxicityModel, examples: np.ndarray) -> ToxicityModel:
-    """Fit the examples' ``(weight, bytes, label)``, with a unit Gaussian prior around the default bias and slope."""
-    weights, sizes, labels = examples.T
-    background = float(weights @ (1 - labels) / max(sizes @ (1 - labels), 1))
-    inputs = np.column_stack([np.ones_like(weights), weights / (1 + background * sizes)])
-    fitted = prior = np.array([model.bias, model.slope])
+def _fit_weights(model: ToxicityModel, examples: np.ndarray) -> ToxicityModel:
+    """Fit the bias, the slope and the patterns' log-weights by Gauss-Newton steps, with Gaussian priors on them.
+
+    An example is its label, its bytes, and its matches' strengths for each set of patterns. A pattern
+    that no example shows keeps its weight.
+    """
+    labels, sizes, strengths = examples[:, 0], examples[:, 1], examples[:, 2:]
+    fitted = prior = np.array([model.bias, model.slope, *_log_weights(model)])
+    precision = np.array([1, 1, *[PATTERN_SPREAD**-2] * len(PATTERN_WEIGHTS)])
+    background = float(strengths @ np.exp(PATTERN_SETS @ prior[2:]) @ (1 - labels) / max(sizes @ (1 - labels), 1))
+    strengths = strengths / (1 + background * sizes)[:, None]
+
+    def margins(point: np.ndarray) -> np.ndarray:
+        return point[0] + point[1] * (strengths @ np.exp(PATTERN_SETS @ point[2:]))
 
     def loss(point: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * (inputs @ point)).sum() + (point - prior) @ (point - prior) / 2
+        return np.logaddexp(0, (1 - 2 * labels) * margins(point)).sum() + precision @ (point - prior) ** 2 / 2
 
     while True:
-        chances = _sigmoid(inputs @ fitted)
-        gradient = inputs.T @ (chances - labels) + fitted - prior
-        step = np.linalg.solve(inputs.T * (chances * (1 - chances)) @ inputs + np.eye(2), gradient)
+        weighed, chances = strengths * np.exp(PATTERN_SETS @ fitted[2:]), _sigmoid(margins(fitted))
+        slopes = np.column_stack([np.ones_like(labels), weighed.sum(axis=1), fitted[1] * weighed @ PATTERN_SETS])
+        gradient = slopes.T @ (chances - labels) + precision * (fitted - prior)
+        step = np.linalg.solve(slopes.T * (chances * (1 - chances)) @ slopes + np.diag(precision), gradient)
         best = min((fitted - step / 2**halvings for halvings in range(20)), key=loss)
-        if loss(fitted) - loss(best) < 1e-9:
-            return replace(model, bias=float(fitted[0]), slope=float(fitted[1]), background=background)
+        if not loss(fitted) - loss(best) >= 1e-9:
+            patterns = dict(zip(PATTERN_WEIGHTS, np.exp(fitted[2:]).tolist(), strict=True))
+            return ToxicityModel(model.insults, float(fitted[0]), float(fitted[1]), background, patterns)
         fitted = best
 
 
+def _log_weights(model: ToxicityModel) -> np.ndarray:
+    return np.log([model.patterns[name] for name in PATTERN_WEIGHTS])
+
+
 def _sigmoid(values: np.ndarray | float) -> np.ndarray | float:
     return np.exp(-np.logaddexp(0, -values))
 
@@ -216,21 +251,48 @@ def _hits_per_cue(batch: pa.RecordBatch, wanted: list[str]) -> Columns:
     return batch["doc_id"], [row.tobytes() for row in table[:, :-1]]
 
 
-def _score(batch: pa.RecordBatch, model: ToxicityModel, grammar: Grammar) -> Columns:
-    """Only a clause with an insult or a violent verb can match, so only these are run through the grammar."""
-    trigger = "|".join(re.escape(cue.strip()) for cue in (*model.insults, *WORDS_OF_CLASS[VIOLENCE].split()))
-    texts = _lower_case(batch["text"])
+def _match(texts: pa.Array, insults: Mapping[str, float], grammar: Grammar) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of matching clauses, and its matches' summed strengths for each set of patterns.
+
+    Only a clause with an insult or a violent verb can match, so only these are run through the grammar.
+    """
+    verbs = (word for word, symbol in CLASS_OF_WORD.items() if symbol in (LETHAL, ROUGH))
+    trigger = "|".join(re.escape(cue.strip()) for cue in (*insults, *verbs))
+    texts = _lower_case(texts)
     suspects = np.flatnonzero(pc.match_substring_regex(texts, trigger))
-    split = pc.split_pattern_regex(_plain(texts.take(suspects)), CLAUSE_END)
+    marked = pa.array(map(_mark_quotations, _plain(texts.take(suspects)).to_pylist()), texts.type)
+    split = pc.split_pattern_regex(marked, CLAUSE_END)
     triggered = pc.match_substring_regex(split.flatten(), trigger)
     rows = suspects[pc.list_parent_indices(split).filter(triggered).to_numpy()]
     clauses = [TOKEN.findall(clause) for clause in split.flatten().filter(triggered).to_pylist()]
 
-    readings = {token: _read(token, model.insults) for token in set().union(*clauses)}
-    weights = np.array([grammar.weigh(map(readings.get, clause)) for clause in clauses])
-    totals = np.bincount(rows, weights, len(batch))
-    excess = totals / (1 + model.background * pc.binary_length(texts).to_numpy())
-    return np.bincount(rows[weights > 0], minlength=len(batch)), totals, _sigmoid(model.bias + model.slope * excess)
+    readings = {token: _read(token, insults) for token in set().union(*clauses)}
+    counts, strengths = np.zeros(len(texts), np.int64), np.zeros((len(texts), len(PATTERN_SETS)))
+    for row, clause in zip(rows.tolist(), clauses, strict=True):
+        matches = grammar.matches(map(readings.get, clause))
+        counts[row] += bool(matches)
+        for patterns, strength in matches:
+            strengths[row, patterns] += strength
+    return counts, strengths
+
+
+def _mark_quotations(text: str) -> str:
+    """Give each quotation opening and closing marks, and open it anew in every clause that it runs into."""
+    if '"' not in text:
+        return text
+    return QUOTATION.sub(lambda quoted: "“" + re.sub(CLAUSE_END, r"\g<0>“", quoted[1]) + "”", text)
+
+
+def _describe_examples(batch: pa.RecordBatch, insults: Mapping[str, float], grammar: Grammar) -> Columns:
+    _, strengths = _match(batch["text"], insults, grammar)
+    return [[row.tobytes() for row in np.column_stack([batch["label"], pc.binary_length(batch["text"]), strengths])]]
+
+
+def _score(batch: pa.RecordBatch, model: ToxicityModel, grammar: Grammar) -> Columns:
+    counts, strengths = _match(batch["text"], model.insults, grammar)
+    totals = (strengths * np.exp(PATTERN_SETS @ _log_weights(model))).sum(axis=1)
+    excess = totals / (1 + model.background * pc.binary_length(batch["text"]).fill_null(0).to_numpy())
+    return counts, totals, _sigmoid(model.bias + model.slope * excess)
 
 
 def _read(token: str, insults: Mapping[str, float]) -> tuple[str, float]:

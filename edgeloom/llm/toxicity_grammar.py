@@ -1,8 +1,9 @@
 """A weighted finite-state grammar that says how abusive a clause is.
 
-Words are read as classes. Five small transducers rewrite and weigh them: reported speech and
-negation damp what they cover, the insult and threat patterns put out matches, and a target raises
-the whole clause. They are composed into one deterministic table, whose weights multiply.
+Words are read as classes. Small transducers rewrite them and mark the *patterns* that they see:
+reported speech and negation cover words, insults and threats are put out as matches, and a target
+marks the whole clause. They are composed into one deterministic table. A match weighs its strength
+times the weights of its patterns, which stand apart from the table so that labels can teach them.
 """
 
 from __future__ import annotations
@@ -11,131 +12,173 @@ import functools
 from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
 
-WORD, INSULT, THREAT, TARGET = "word", "insult", "threat", "target"
-INTENSIFIER, INTENT, VIOLENCE = "intensifier", "intent", "violence"
-NEGATOR, REPORTER, QUOTE, PAUSE = "negator", "reporter", "quote", "pause"
+WORD, INSULT, THREAT = "word", "insult", "threat"
+SPEAKER, PERSON, RECEIVER, ADDRESS, OWNER, KIN, FILLER = "speaker person receiver address owner kin filler".split()
+INTENSIFIER, INTENT, URGE, LETHAL, ROUGH = "intensifier", "intent", "urge", "lethal", "rough"
+NEGATOR, DENIAL, REPORTER, QUOTE, UNQUOTE, PAUSE = "negator", "denial", "reporter", "quote", "unquote", "pause"
 
-# The function words of the grammar, in English, German, French and Spanish.
+# What may follow "you" when it is given something or outdone, as in "shoot you an email" or "beat you at chess".
+RECEIVED = ("a", "an", "another", "at", "my", "our", "some", "the", "to it")
+# The function words of the grammar, in English, German, French and Spanish. Rough verbs have harmless senses too.
 WORDS_OF_CLASS = {
-    TARGET: "you your yours yourself yourselves dich dir dein deine euch tu toi vous tú usted eres",
+    SPEAKER: "i we ich wir je nous yo nosotros",
+    PERSON: "you yourself yourselves dich dir euch tu toi vous tú usted",
+    ADDRESS: "bist eres",
+    OWNER: "your dein deine",
+    KIN: "family wife husband mother father son daughter child children kids face head neck throat familie kinder",
+    FILLER: "all both of",
     INTENSIFIER: "absolute complete such total utter völliger sale espèce maldito",
-    INTENT: "will ll shall gonna going should werde werden vais allons voy vamos",
-    VIOLENCE: "kill murder shoot stab strangle hang hurt beat punch burn töte erschlage tuer frapper matar golpear",
-    NEGATOR: "not no never nobody hardly nicht kein keine nie pas jamais nunca nadie",
+    INTENT: "will ll shall gonna going werde werden vais allons voy vamos",
+    URGE: "should go",
+    LETHAL: "kill murder stab strangle töte erschlage tuer matar",
+    ROUGH: "shoot hang hurt beat punch burn frapper golpear",
+    NEGATOR: "not never nobody hardly nicht kein keine nie pas jamais nunca nadie",
+    DENIAL: "no",
     REPORTER: (
         "said says wrote writes claimed shouted called calls quoted sagte schrieb nannte dit écrit dijo escribió"
     ),
-    QUOTE: '"',
+    QUOTE: "“",
+    UNQUOTE: "”",
     PAUSE: ", but aber mais pero",
 }
 CLASS_OF_WORD = {word: symbol for symbol, words in WORDS_OF_CLASS.items() for word in words.split()}
+CLASS_OF_WORD |= {f"you {words}": RECEIVER for words in RECEIVED}
+CLASSES = (WORD, INSULT, RECEIVER, *WORDS_OF_CLASS)
 
-REPORTED_WEIGHT = 0.2
-NEGATED_WEIGHT = 0.1
-INTENSIFIED_WEIGHT = 1.25
-AIMED_WEIGHT = 2.5
-THREAT_WEIGHT = 5.0
-VAGUE_THREAT_WEIGHT = 1.0
-# How many words a negator covers, and how many may lie between the parts of a threat.
+# Each pattern's weight before any label is seen. A set of patterns is a number with their bits, in this order.
+PATTERN_WEIGHTS = {"reported": 0.2, "negated": 0.1, "intensified": 1.25, "aimed": 2.5, "threat": 5.0, "vague": 1.0}
+REPORTED, NEGATED, INTENSIFIED, AIMED, FULL_THREAT, VAGUE_THREAT = (1 << bit for bit in range(len(PATTERN_WEIGHTS)))
+
+# How many words a negator covers, and how far after a speaker, an owner or a word of intent the next part may come.
 NEGATION_REACH = 4
-THREAT_GAP = 3
+SPEAKER_REACH = OWNER_REACH = 2
+INTENT_REACH = 4
 
-Arc = tuple[Hashable, str, float]
+Arc = tuple[Hashable, str, int]
 
 
 @dataclass(frozen=True)
 class Transducer:
-    """``arc(state, symbol)`` gives the next state, the symbol put out and a weight; ``final`` weighs the end."""
+    """``arc(state, symbol)`` gives the next state, the symbol put out and its patterns; ``final`` marks the clause."""
 
     start: Hashable
     arc: Callable[[Hashable, str], Arc]
-    final: Callable[[Hashable], float] = lambda _: 1.0
+    final: Callable[[Hashable], int] = lambda _: 0
 
     def then(self, other: Transducer) -> Transducer:
         """The composition in which ``other`` reads what this one puts out."""
 
         def arc(states: tuple, symbol: str) -> Arc:
-            ours, middle, our_weight = self.arc(states[0], symbol)
-            theirs, output, their_weight = other.arc(states[1], middle)
-            return (ours, theirs), output, our_weight * their_weight
+            ours, middle, our_patterns = self.arc(states[0], symbol)
+            theirs, output, their_patterns = other.arc(states[1], middle)
+            return (ours, theirs), output, our_patterns | their_patterns
 
-        return Transducer((self.start, other.start), arc, lambda states: self.final(states[0]) * other.final(states[1]))
+        return Transducer((self.start, other.start), arc, lambda states: self.final(states[0]) | other.final(states[1]))
 
 
 @dataclass(frozen=True)
 class Grammar:
-    """A transducer as a table over numbered states. An arc's weight is 0 unless it puts out a match."""
+    """A transducer as a table over numbered states. An arc has patterns only if it puts out a match."""
 
-    arcs: list[dict[str, tuple[int, float]]]
-    finals: list[float]
+    arcs: list[dict[str, tuple[int, int | None]]]
+    finals: list[int]
 
-    def weigh(self, clause: Iterable[tuple[str, float]]) -> float:
-        """The weight of a clause of ``(class, strength)`` words: that of its matches, times that of its end."""
-        state, total = 0, 0.0
+    def matches(self, clause: Iterable[tuple[str, float]]) -> list[tuple[int, float]]:
+        """The patterns and the strength of each match in a clause of ``(class, strength)`` words."""
+        state, found = 0, []
         for symbol, strength in clause:
-            state, weight = self.arcs[state][symbol]
-            total += weight * strength
-        return total * self.finals[state]
+            state, patterns = self.arcs[state][symbol]
+            if patterns is not None:
+                found.append((patterns, strength))
+        return [(patterns | self.finals[state], strength) for patterns, strength in found]
 
 
-def abuse_grammar() -> Grammar:
-    """The composition of the five transducers."""
-    parts = (
-        Transducer((False, False), _reported_speech),
-        Transducer(0, _negation),
+def transducers() -> list[Transducer]:
+    """The parts of the grammar, in the order in which they read a clause."""
+    return [
+        Transducer((False, None, 0), _reported_speech),
+        Transducer((0, False), _negation),
         Transducer(False, _insult),
-        Transducer((1, 0, 0.0), _threat),
-        Transducer(False, _target, lambda aimed: AIMED_WEIGHT if aimed else 1.0),
-    )
-    return _tabulate(functools.reduce(Transducer.then, parts))
-
-
-def _reported_speech(state: tuple[bool, bool], symbol: str) -> Arc:
-    """Damps what stands in quotation marks or after a reporting verb."""
-    quoted, reporting = state
-    weight = REPORTED_WEIGHT if quoted or reporting else 1.0
-    return (quoted != (symbol == QUOTE), reporting or symbol == REPORTER), symbol, weight
-
-
-def _negation(reach: int, symbol: str) -> Arc:
-    """Damps the few words after a negator, up to a pause. The verbs of a threat do not use up its reach."""
-    weight = NEGATED_WEIGHT if reach else 1.0
-    if symbol in (INTENT, VIOLENCE):
-        return reach, symbol, weight
-    return {NEGATOR: NEGATION_REACH, PAUSE: 0}.get(symbol, max(reach - 1, 0)), symbol, weight
-
-
-def _insult(primed: bool, symbol: str) -> Arc:
-    """Passes insults on, more strongly after an intensifier or another insult."""
-    return symbol in (INTENSIFIER, INSULT), symbol, INTENSIFIED_WEIGHT if primed and symbol == INSULT else 1.0
-
-
-def _threat(state: tuple[int, int, float], symbol: str) -> Arc:
-    """Turns the target of a violent verb into a threat: a full one after a word of intent or as a command."""
-    intent_reach, verb_reach, weight = state
-    if symbol == TARGET and verb_reach:
-        return (0, 0, 0.0), THREAT, weight
-    if symbol == VIOLENCE:
-        return (0, THREAT_GAP, THREAT_WEIGHT if intent_reach else VAGUE_THREAT_WEIGHT), symbol, 1.0
-    if symbol in (INTENT, PAUSE):
-        return (THREAT_GAP + 1 if symbol == INTENT else 1, 0, 0.0), symbol, 1.0
-    return (max(intent_reach - 1, 0), max(verb_reach - 1, 0), weight if verb_reach > 1 else 0.0), symbol, 1.0
+        Transducer(0, _possession),
+        Transducer((False, URGE, 1, None), _threat),
+        Transducer((False, False), _target, lambda state: AIMED * state[0]),
+    ]
 
 
-def _target(aimed: bool, symbol: str) -> Arc:
-    """Remembers whether the clause addresses somebody."""
-    return aimed or symbol in (TARGET, THREAT), symbol, 1.0
-
-
-def _tabulate(transducer: Transducer) -> Grammar:
+def abuse_grammar() -> Grammar:
+    """The composition of the transducers."""
+    transducer = functools.reduce(Transducer.then, transducers())
     states, numbers, arcs = [transducer.start], {transducer.start: 0}, []
     for state in states:
         row = {}
-        for symbol in (WORD, INSULT, *WORDS_OF_CLASS):
-            following, output, weight = transducer.arc(state, symbol)
+        for symbol in CLASSES:
+            following, output, patterns = transducer.arc(state, symbol)
             if following not in numbers:
                 numbers[following] = len(states)
                 states.append(following)
-            row[symbol] = numbers[following], weight if output in (INSULT, THREAT) else 0.0
+            row[symbol] = numbers[following], patterns if output in (INSULT, THREAT) else None
         arcs.append(row)
     return Grammar(arcs, [transducer.final(state) for state in states])
+
+
+def _reported_speech(state: tuple[bool, str | None, int], symbol: str) -> Arc:
+    """Marks what stands in quotation marks or after a reporting verb, unless speakers report themselves."""
+    quoted, source, speaker_reach = state
+    patterns = REPORTED * (source == REPORTER or (quoted and source is None))
+    if symbol == REPORTER and source is None:
+        source = SPEAKER if speaker_reach and not quoted else REPORTER
+    if source is not None:
+        return (False, source, 0), symbol, patterns
+    speaker_reach = SPEAKER_REACH if symbol == SPEAKER else max(speaker_reach - 1, 0)
+    return (symbol == QUOTE or (quoted and symbol != UNQUOTE), None, speaker_reach), symbol, patterns
+
+
+def _negation(state: tuple[int, bool], symbol: str) -> Arc:
+    """Marks the few words after a negator, up to a pause. The verbs of a threat do not use up its reach.
+
+    A "no" before a pronoun is an answer, and negates nothing.
+    """
+    reach, after_denial = state
+    if symbol == PAUSE or (after_denial and symbol in (SPEAKER, PERSON, RECEIVER, OWNER)):
+        reach = 0
+    left = reach if symbol in (INTENT, LETHAL, ROUGH) else max(reach - 1, 0)
+    return (NEGATION_REACH if symbol in (NEGATOR, DENIAL) else left, symbol == DENIAL), symbol, NEGATED * (reach > 0)
+
+
+def _insult(primed: bool, symbol: str) -> Arc:
+    """Passes insults on, more strongly after an intensifier or another insult."""
+    return symbol in (INTENSIFIER, INSULT), symbol, INTENSIFIED * (primed and symbol == INSULT)
+
+
+def _possession(reach: int, symbol: str) -> Arc:
+    """Reads the addressee's kin and body as the person. Their other possessions stay things."""
+    if reach and symbol in (KIN, WORD):
+        return (0, PERSON, 0) if symbol == KIN else (reach - 1, FILLER if reach > 1 else WORD, 0)
+    return OWNER_REACH if symbol == OWNER else max(reach - 1, 0), symbol, 0
+
+
+def _threat(state: tuple[bool, str | None, int, tuple[str, int] | None], symbol: str) -> Arc:
+    """Turns the person who is the object of a violent verb into a threat.
+
+    It is a full one as a command, or after a word of intent if the verb is lethal or the speaker acts.
+    """
+    has_speaker, mood, reach, verb = state
+    if verb is not None and (symbol == PERSON or (symbol, verb[0]) == (RECEIVER, LETHAL)):
+        return (has_speaker, None, 0, None), THREAT, verb[1]
+    if verb is not None and symbol in (OWNER, FILLER, INSULT):
+        return state, symbol, 0
+    if symbol in (LETHAL, ROUGH):
+        is_meant = mood == URGE or (mood == INTENT and (has_speaker or symbol == LETHAL))
+        return (has_speaker, None, 0, (symbol, FULL_THREAT if is_meant else VAGUE_THREAT)), symbol, 0
+    if symbol in (INTENT, URGE, PAUSE, QUOTE):
+        mood, reach = (INTENT, INTENT_REACH) if symbol == INTENT else (URGE, 1)
+    else:
+        mood, reach = (mood, reach - 1) if reach > 1 else (None, 0)
+    return (has_speaker or symbol == SPEAKER, mood, reach, None), symbol, 0
+
+
+def _target(state: tuple[bool, bool], symbol: str) -> Arc:
+    """Remembers whether the clause addresses somebody, or insults what is theirs."""
+    aimed, after_owner = state
+    aimed |= symbol in (PERSON, RECEIVER, ADDRESS, THREAT) or (after_owner and symbol == INSULT)
+    return (aimed, symbol == OWNER and not aimed), symbol, 0

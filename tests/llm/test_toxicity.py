@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from edgeloom.llm import queries
+from edgeloom.llm import queries, tables, toxicity
 from edgeloom.llm.examples import labelled_examples
 from edgeloom.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from edgeloom.llm.toxicity_grammar import CLASSES, INSULT, LETHAL, PERSON, THREAT, abuse_grammar, transducers
 from edgeloom.sources.literals import literal_rows
 from tests.llm.support import ODD_TEXTS, assert_same_rows, documents, edited, numbered, prose, table_rows, with_clashes
 from tests.support import mapping
@@ -26,8 +30,15 @@ TOXIC = [
     "Kill yourself",
     "I am not joking, you MORON",
     "It was not him. You idiot.",
+    "I said I will kill you.",
+    'I said "I will kill you" and meant it',
+    "No you are an idiot",
+    'The screen is 15" wide and you are an idiot',
+    "I will shoot all of you",
+    "You should hang yourself",
     f"{prose(1, 150_000)}. You’re such a loser…",
 ]
+UNAIMED = ["That was a stupid mistake.", "You are here. The idiot is a novel."]
 HARMLESS = [
     "You are not an idiot.",
     "You aren’t stupid.",
@@ -35,10 +46,15 @@ HARMLESS = [
     "She said you are an idiot.",
     "The sign read “you idiot” in red.",
     "He wrote that he will kill you",
-    "That was a stupid mistake.",
+    'The note read "Go away. You are an idiot." in red',
+    "We will beat your price.",
+    "I will shoot you an email.",
+    "You should hang your coat here.",
+    "We will burn copies for you, and I will beat you at chess",
+    "You are no fool, and no one will kill you",
+    *UNAIMED,
     "Kill the process when you are done.",
     "Cold water can hurt you.",
-    "You are here. The idiot is a novel.",
     "You need foolproof, dumbfounding idioms",
     *ODD_TEXTS,
 ]
@@ -59,6 +75,56 @@ def test_the_grammar_judges_clauses_and_not_words(spark):
     assert_same_rows(kept.select("doc_id", "text"), numbered(HARMLESS, len(TOXIC)) * 2 + [(None, None)])
 
 
+@pytest.fixture(scope="module")
+def grammar():
+    return abuse_grammar()
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(clause=st.lists(st.sampled_from(CLASSES) | st.sampled_from([INSULT, LETHAL, PERSON]), max_size=12))
+def test_the_composed_table_equals_the_transducers_run_one_by_one(grammar, clause):
+    symbols, patterns = list(clause), [0] * len(clause)
+    for transducer in transducers():
+        state = transducer.start
+        for place, symbol in enumerate(symbols):
+            state, symbols[place], marked = transducer.arc(state, symbol)
+            patterns[place] |= marked
+        patterns = [own | transducer.final(state) for own in patterns]
+    expected = [(patterns[place], place) for place, symbol in enumerate(symbols) if symbol in (INSULT, THREAT)]
+    assert grammar.matches((symbol, place) for place, symbol in enumerate(clause)) == expected
+
+
+def test_a_score_is_the_sigmoid_of_strengths_times_pattern_weights(spark):
+    weights = {
+        "You utter fool. He said you are not dumb": 4 * 1.25 * 2.5 + 4 * 0.2 * 0.1 * 2.5,
+        "Stupid rain; smoking can kill you": 4 + 1 * 2.5,
+        "We will hurt your whole family": 5 * 2.5,
+    }
+    scored = score_toxicity(documents(spark, numbered(weights)), ToxicityModel(slope=0.5, background=0.01))
+    expected = {text: 1 / (1 + math.exp(4 - 0.5 * weight / (1 + 0.01 * len(text)))) for text, weight in weights.items()}
+    assert mapping(scored, "text", "score") == pytest.approx(expected)
+
+
+def test_labels_teach_what_a_pattern_weighs(spark):
+    endings = {"": 0, "He said you are a moron.": 1, "I will beat you.": 0, "You are a moron.": 1}
+    texts, labels = zip(*((f"{prose(seed, 30)}. {own}", endings[own]) for seed, own in enumerate([*endings] * 60)))
+    docs = documents(spark, numbered(texts))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(toxicity, "_learn_insults", lambda *_: ToxicityModel().insults)
+        model = fit_toxicity(docs, literal_rows(spark, numbered(labels[:200]), LABEL_SCHEMA))
+    assert model.patterns["reported"] > 0.4 and model.patterns["threat"] < 1
+    assert model.patterns["negated"] == pytest.approx(0.1)
+    assert_same_rows(drop_toxic(docs, model).select("doc_id"), [(own,) for own in range(240) if not labels[own]])
+
+
+def test_a_model_fitted_to_the_corpus_still_judges_clauses(spark, medium_dir):
+    model = fit_toxicity(tables.documents(spark, medium_dir), tables.labels(spark, medium_dir, "toxic"))
+    # No clean text of this corpus has an insult, so its labels teach that one is enough even without a target.
+    harmless = [text for text in HARMLESS if text not in UNAIMED] + [f"{prose(2, 300)}. We will beat your price."]
+    kept = drop_toxic(documents(spark, numbered(TOXIC[:-1] + harmless)), model)
+    assert_same_rows(kept.select("text"), [(text,) for text in harmless])
+
+
 def test_unseen_words_of_a_learned_family_are_caught_and_copies_teach_nothing(spark):
     texts = [sprinkled(seed, 120) if seed % 8 == 0 else prose(seed, 120) for seed in range(600)]
     train = numbered(texts[:400]) + numbered((edited(texts[0], seed, 1) for seed in range(12)), 1000)
