@@ -2,7 +2,8 @@
 
 A forest of shallow trees is grown on text statistics. Every path from a root to a node is a rule,
 a lasso logistic regression weighs the rules and drops most, and the rest become one Spark column
-expression. A score depends on the text alone, and a null text scores like an empty one.
+expression. A score depends on the text alone, and a null text scores like an empty one. A text of any
+length is measured whole, and an empty table gives no rows.
 """
 
 from __future__ import annotations

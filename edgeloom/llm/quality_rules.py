@@ -1,17 +1,20 @@
 """Rejecting documents whose characters or common words are not distributed like any language's.
 
-A document's character-class and common-word histograms are compared with a reference for each
-language by Jensen-Shannon distance, which runs from 0 to 1. The nearest reference counts, so a
-missing or wrong language tag does no harm. A verdict depends on the text alone; null is empty.
+A document's character-class and common-word histograms are compared with its language's row of
+``language_references`` by Jensen-Shannon distance, which runs from 0 to 1. If its ``lang`` is missing,
+null or has no reference, the nearest of the corpus's major languages counts.
+
+A verdict depends on the text and the tag alone, so repeated rows and null ids need no special care.
+A null text is empty, a text of any length counts whole, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
+import base64
+import json
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.llm.arrays import owners
-from edgeloom.llm.batches import SLICE_BYTES, Columns, add_columns, map_slices
+from edgeloom.llm.batches import Columns, add_columns
+from edgeloom.llm.steps import pack, unpack
 from edgeloom.llm.text_statistics import CHARACTER_CLASSES, character_histograms, word_characters, word_counts
 from edgeloom.llm.words import LETTERS_AND_DIGITS, Words, split_words
-from edgeloom.plans.ordering import top_rows_per_key
+from edgeloom.plans.skew import broadcast_if_small, lookup
+from edgeloom.session import broadcast_rows
 
-UNKNOWN_LANGUAGE = "und"
+# A major language has this share of the documents of all references, so there are at most fifty.
+MAJOR_SHARE = 0.02
 
 VERDICT_SCHEMA = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -33,16 +39,6 @@ VERDICT_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class LanguageReference:
-    """The usual shares of the character classes and of the common ``words``; the last share is all other words'."""
-
-    language: str
-    class_shares: np.ndarray
-    words: list[bytes]
-    word_shares: np.ndarray
-
-
 @dataclass(frozen=True)
 class QualityLimits:
     """What a document must meet.
@@ -60,41 +56,22 @@ class QualityLimits:
     guard_words: int = 50
 
 
-def language_references(docs: DataFrame, common_words: int = 20, min_documents: int = 10) -> list[LanguageReference]:
-    """References from all documents, for every value of ``lang`` with ``min_documents``, largest first.
-
-    Null is a language of its own. A class's share is the median over documents, which junk cannot shift.
-    """
-    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text").where("text <> ''")
-    schema = ", ".join(["lang string", *(f"{name} int" for name in CHARACTER_CLASSES)])
-    # Shares in thousandths give the exact median a bounded state.
-    medians = map_slices(texts, _class_thousandths, schema).groupBy("lang")
-    medians = medians.agg(F.count("*").alias("documents"), F.array(*map(F.median, CHARACTER_CLASSES)).alias("shares"))
-    languages = medians.where(F.col("documents") >= min_documents).orderBy(F.desc("documents"), "lang")
-    class_shares = {row.lang: np.array(row.shares) + 1 for row in languages.collect()}
-
-    texts = texts.where(F.col("lang").isin(list(class_shares)))
-    counts = map_slices(texts, _count_words, "lang string, word binary, uses bigint", slice_bytes=4 * SLICE_BYTES)
-    counts = counts.groupBy("lang", "word").agg(F.sum("uses").alias("uses"))
-    ranked = defaultdict(list)
-    for row in top_rows_per_key(counts, "lang", common_words + 1, F.desc("uses"), "word").collect():
-        ranked[row.lang].append((row.position, row.word, row.uses))
-
-    references = []
-    for language, shares in class_shares.items():
-        (_, _, total), *common = sorted(ranked[language])
-        uses = [count for _, _, count in common]
-        if total:
-            words, word_shares = [bytes(word) for _, word, _ in common], np.array([*uses, total - sum(uses)]) / total
-            references.append(LanguageReference(language, shares / shares.sum(), words, word_shares))
-    return references
-
-
-def judge_quality(
-    docs: DataFrame, references: Sequence[LanguageReference], limits: QualityLimits = QualityLimits()
-) -> DataFrame:
+def judge_quality(docs: DataFrame, references: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """Add the columns of ``VERDICT_SCHEMA``. A distance is null below its guard, and without any reference."""
-    return add_columns(docs, partial(_judge, references=references, limits=limits), VERDICT_SCHEMA)
+    reference = F.struct("class_shares", "words", "word_shares")
+    count, documents = references.select(F.count("*"), F.sum("documents")).first()
+    major = references.where(F.col("documents") >= MAJOR_SHARE * (documents or 0))
+    own = references.select(F.xxhash64("lang").alias("tag"), F.to_json(F.array(reference)).alias("references"))
+
+    tag = F.xxhash64("document.lang") if "lang" in docs.columns else F.lit(0).cast("bigint")
+    tagged = pack(docs).withColumn("tag", tag)
+    # A broadcast needs no salt for the language that most documents are in.
+    at_most = 0 if count <= broadcast_rows(docs.sparkSession) else math.inf
+    tagged = lookup(tagged, broadcast_if_small(own, count), "tag", "left", at_most)
+    fallback = major.select(F.to_json(F.collect_list(reference))).scalar()
+    tagged = tagged.withColumn("references", F.coalesce("references", fallback))
+    judged = add_columns(tagged, partial(_judge, limits=limits), VERDICT_SCHEMA, drop=["tag", "references"])
+    return unpack(judged, *judged.drop("text", "document").columns)
 
 
 def jensen_shannon_distances(histograms: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -107,25 +84,6 @@ def jensen_shannon_distances(histograms: np.ndarray, reference: np.ndarray) -> n
     return np.sqrt(np.maximum(entropy((shares + reference) / 2) - (entropy(shares) + entropy(reference)) / 2, 0))
 
 
-def _class_thousandths(batch: pa.RecordBatch) -> Columns:
-    histograms = character_histograms(batch["text"])
-    return batch["lang"], *np.rint(1000 * histograms.T / histograms.sum(axis=1)).astype(np.int32)
-
-
-def _count_words(batch: pa.RecordBatch) -> Columns:
-    """The uses of each word in each language, and the language's total under a null word."""
-    words = split_words(batch["text"], LETTERS_AND_DIGITS, lower_case=True)
-    languages = batch["lang"].dictionary_encode()
-    numbers = languages.indices.to_numpy().astype(np.int64)
-    pairs, uses = np.unique(np.repeat(numbers, words.counts) << 32 | words.ids, return_counts=True)
-    totals = np.bincount(numbers, words.counts).astype(np.int64)
-    return (
-        languages.dictionary.take(np.append(pairs >> 32, np.arange(len(totals)))),
-        pa.concat_arrays([words.vocabulary.take(pairs.astype(np.int32)), pa.nulls(len(totals), pa.large_binary())]),
-        np.append(uses, totals),
-    )
-
-
 def _word_histograms(words: Words, common: list[bytes]) -> np.ndarray:
     bins = len(common) + 1
     places = pc.index_in(words.vocabulary, pa.array(common, pa.large_binary())).fill_null(bins - 1).to_numpy()
@@ -133,29 +91,30 @@ def _word_histograms(words: Words, common: list[bytes]) -> np.ndarray:
     return np.bincount(cells, minlength=len(words.counts) * bins).reshape(-1, bins)
 
 
-def _nearest(distances: Iterable[np.ndarray], sizes: np.ndarray, bins: int, limit: float, guard: int) -> tuple:
-    """The least of the distances as a column, and whether it is too great."""
-    nearest = reduce(np.minimum, distances, np.full(len(sizes), np.inf))
-    is_judged = (sizes >= guard) & np.isfinite(nearest)
+def _compare(histograms: np.ndarray, shares: list[float], limit: float, guard: int) -> np.ndarray:
+    """Two rows: the distances from ``shares``, and by how much their squares are too great. NaN below the guard."""
+    distances, sizes = jensen_shannon_distances(histograms, np.array(shares)), histograms.sum(axis=1)
     # A sample of n items is expected to diverge from its own law by bins / (8 n ln 2); twice that is allowed.
-    allowed = limit**2 + bins / (4 * math.log(2) * np.maximum(sizes, 1))
-    return pa.array(nearest, mask=~is_judged), is_judged & (nearest**2 > allowed)
+    allowed = limit**2 + len(shares) / (4 * math.log(2) * np.maximum(sizes, 1))
+    return np.where(sizes >= guard, [distances, distances**2 - allowed], np.nan)
 
 
-def _judge(batch: pa.RecordBatch, references: Sequence[LanguageReference], limits: QualityLimits) -> Columns:
+def _judge(batch: pa.RecordBatch, limits: QualityLimits) -> Columns:
     counts, classes = word_counts(batch["text"]), character_histograms(batch["text"])
     is_repetitive = 100 * counts.repeated_words > limits.max_repeat_percent * counts.words
     failed = (counts.words < limits.min_words) | is_repetitive
 
-    distances = (jensen_shannon_distances(classes, own.class_shares) for own in references)
-    by_characters, odd_characters = _nearest(
-        distances, classes.sum(axis=1), len(CHARACTER_CLASSES), limits.character_distance, limits.guard_characters
-    )
-    words = split_words(batch["text"], LETTERS_AND_DIGITS, lower_case=True)
-    distances = (jensen_shannon_distances(_word_histograms(words, own.words), own.word_shares) for own in references)
-    bins = max((len(own.word_shares) for own in references), default=0)
-    by_words, odd_words = _nearest(distances, words.counts, bins, limits.word_distance, limits.guard_words)
+    nearest, choices = np.full((2, 2, len(batch)), np.nan), batch["references"].dictionary_encode()
+    for number, references in enumerate(choices.dictionary.to_pylist()):
+        rows = np.flatnonzero(choices.indices.to_numpy() == number)
+        words = split_words(batch["text"].take(rows), LETTERS_AND_DIGITS, lower_case=True)
+        for own in json.loads(references):
+            histograms = _word_histograms(words, list(map(base64.b64decode, own["words"])))
+            by_class = _compare(classes[rows], own["class_shares"], limits.character_distance, limits.guard_characters)
+            by_words = _compare(histograms, own["word_shares"], limits.word_distance, limits.guard_words)
+            nearest[..., rows] = np.fmin(nearest[..., rows], [by_class, by_words])
 
     symbols = classes[:, CHARACTER_CLASSES.index("symbol")]
     base = counts.words, word_characters(classes), symbols, counts.duplicate_lines, counts.repeated_words
-    return *base, failed, ~(failed | odd_characters | odd_words), by_characters, by_words
+    distances = (pa.array(own, from_pandas=True) for own in nearest[:, 0])
+    return *base, failed, ~(failed | (nearest[:, 1] > 0).any(axis=0)), *distances

@@ -13,10 +13,11 @@ from edgeloom.llm.clustering import cluster_vectors
 from edgeloom.llm.decontamination import mark_contamination
 from edgeloom.llm.examples import in_fold
 from edgeloom.llm.html_extraction import extract_main_text
+from edgeloom.llm.language_references import language_references
 from edgeloom.llm.licenses import scan_licenses
 from edgeloom.llm.near_duplicates import Matching, near_duplicate_groups
 from edgeloom.llm.quality_classifier import fit_quality, score_quality
-from edgeloom.llm.quality_rules import judge_quality, language_references
+from edgeloom.llm.quality_rules import judge_quality
 from edgeloom.llm.repeats import mark_repeats
 from edgeloom.llm.token_ids import load_vocabulary
 from edgeloom.llm.toxicity import fit_toxicity, score_toxicity
@@ -62,9 +63,9 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's basic counts, its distances from the corpus's languages, and whether it passes."""
-    references = language_references(tables.documents(spark, data_dir))
-    return judge_quality(_texts(spark, data_dir), references).drop("text")
+    """Each document's basic counts, its distances from its language, and whether it passes."""
+    docs = tables.documents(spark, data_dir).select("doc_id", "text", "lang")
+    return judge_quality(docs, language_references(docs)).drop("text", "lang")
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:

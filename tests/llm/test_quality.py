@@ -6,11 +6,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from edgeloom.llm import queries
+from edgeloom.llm.language_references import language_references
 from edgeloom.llm.quality_classifier import RuleEnsemble, fit_quality, score_quality
-from edgeloom.llm.quality_rules import jensen_shannon_distances, judge_quality, language_references
+from edgeloom.llm.quality_rules import jensen_shannon_distances, judge_quality
 from edgeloom.sources.literals import literal_rows
 from tests.llm import brute_force
 from tests.llm.support import (
@@ -41,16 +44,26 @@ def base_rows(docs: list[brute_force.Document]) -> list[tuple]:
     return [(doc_id, *brute_force.base_statistics(text)) for doc_id, text in docs]
 
 
+def holds(rule: str, statistics) -> bool:
+    conditions = (condition.removeprefix("statistics.").rstrip("D").split() for condition in rule.split(" AND "))
+    return all((statistics[name] > float(limit)) == (sign == ">") for name, sign, limit in conditions)
+
+
 def keywords(text: str) -> str:
     return " ".join(word for word in text.split() if word.strip(".") not in COMMON_WORDS)
 
 
-def test_base_counts_match_brute_force(spark):
+@pytest.fixture(scope="module")
+def no_references(spark):
+    return language_references(literal_rows(spark, [], TAGGED_SCHEMA))
+
+
+def test_base_counts_match_brute_force(spark, no_references):
     draw = random.Random(1)
     texts = ["".join(draw.choices("aéb#<😀  \n\r", k=draw.randrange(150))) for _ in range(300)]
     texts += [" ".join(draw.choices("ab", k=size)) for size in range(40)]
     docs = numbered([*texts, *ODD_TEXTS, prose(2, 150_000) * 2]) + [(None, "twice"), (None, "twice")]
-    judged = judge_quality(with_clashes(documents(spark, docs), "kept", "n_words"), references=[])
+    judged = judge_quality(with_clashes(documents(spark, docs), "kept", "n_words", "tag"), no_references)
     assert_same_rows(judged.select(*BASE_COLUMNS), base_rows(docs))
     assert judged.where("kept = base_failed OR word_distance IS NOT NULL").collect() == []
 
@@ -67,8 +80,8 @@ def test_divergent_texts_are_rejected_unless_too_short_to_tell(spark):
     rows = [(doc_id, text, "en" if doc_id % 3 else None) for doc_id, text in numbered(clean + junk)]
     rows += [(-1, None, "en"), (-2, "", "en"), (-3, junk[0], "rare")]
     references = language_references(literal_rows(spark, rows, TAGGED_SCHEMA))
-    assert [reference.language for reference in references] == ["en", "und"]
-    assert {word.decode() for word in references[0].words} >= set(COMMON_WORDS)
+    (reference,) = references.collect()
+    assert reference.lang == "en" and {word.decode() for word in reference.words} >= set(COMMON_WORDS)
 
     kept = mapping(judge_quality(documents(spark, numbered(clean + junk + short)), references), "doc_id", "kept")
     assert [kept[doc_id] for doc_id in sorted(kept)] == [True] * len(clean) + [False] * len(junk) + [True] * len(short)
@@ -78,15 +91,43 @@ def test_the_smallest_of_hundreds_of_languages_has_its_own_reference(spark):
     shifted = str.maketrans("abcdefghijklmnopqrstuvwxyz", "bcdefghijklmnopqrstuvwxyza")
     rare = numbered(prose(seed, 300).translate(shifted) for seed in range(10))
     rows = [(seed, prose(seed, 30), f"tag{seed % 300}") for seed in range(10, 3310)]
-    references = language_references(literal_rows(spark, rows + [(*doc, "rare") for doc in rare], TAGGED_SCHEMA))
-    assert judge_quality(documents(spark, rare), references).where("kept").count() == len(rare)
-    assert len(references) == 301
-
-
-def test_empty_tables(spark):
-    assert language_references(literal_rows(spark, [], TAGGED_SCHEMA)) == []
-    assert language_references(literal_rows(spark, [(1, "?!", "en")] * 10, TAGGED_SCHEMA)) == []
-    assert judge_quality(documents(spark, []), []).collect() == []
+    tagged = literal_rows(spark, rows + [(*doc, "rare") for doc in rare], TAGGED_SCHEMA)
+    references = language_references(tagged)
+    assert judge_quality(tagged.where("lang = 'rare'"), references).where("kept").count() == len(rare)
+    assert references.count() == 301
+
+
+def test_junk_under_a_null_or_rare_tag_vouches_for_nothing(spark):
+    spoilers = [*JUNK.values(), keywords]
+    rows = [(seed, prose(seed, 200), "en" if seed % 4 else None) for seed in range(120)]
+    for tag in ("en", None, "own"):
+        for seed in range(50 if tag != "en" else 10):
+            text = spoilers[seed % 5](prose(len(rows), 300))
+            rows.append((len(rows), text, f"junk{seed % 5}" if tag == "own" else tag))
+    tagged = literal_rows(spark, rows, TAGGED_SCHEMA)
+    assert_same_rows(judge_quality(tagged, language_references(tagged)).where("kept").select("doc_id"), zip(range(120)))
+    assert {row.lang for row in language_references(tagged, trusted=["junk0"]).collect()} == {"en", "junk0"}
+
+
+def test_references_distances_and_verdicts_match_plain_python(strained):
+    shifted, draw = str.maketrans("aeiot", "eioua"), random.Random(3)
+    rows = [(seed, prose(seed, draw.randrange(150)), ["en", "xx", None, "en", "rare"][seed % 5]) for seed in range(44)]
+    rows += [(seed, prose(seed, draw.randrange(1, 150)).translate(shifted), "xx") for seed in range(50, 80)]
+    rows += [(80 + seed, spoil(prose(seed, 90)), "en") for seed, spoil in enumerate([*JUNK.values(), keywords])]
+    rows += [(90 + seed, text, None) for seed, text in enumerate(ODD_TEXTS)]
+    tagged = literal_rows(strained, rows, TAGGED_SCHEMA)
+    texts = {tag: [text for _, text, own in rows if own == tag] for tag in ("en", "xx")}
+    references = {tag: brute_force.language_reference(own) for tag, own in texts.items()}
+    for row in judge_quality(tagged, language_references(tagged)).collect():
+        own = [references[row.lang]] if row.lang in references else list(references.values())
+        expected = brute_force.quality_verdict(row.text, own)
+        assert (row.kept, row.character_distance, row.word_distance) == pytest.approx(expected)
+
+
+def test_empty_tables(spark, no_references):
+    assert no_references.collect() == []
+    assert language_references(literal_rows(spark, [(1, "?!", "en")] * 10, TAGGED_SCHEMA)).collect() == []
+    assert judge_quality(documents(spark, []), no_references).collect() == []
     model = fit_quality(documents(spark, []), literal_rows(spark, [], LABEL_SCHEMA))
     assert model == RuleEnsemble(0.0, {})
     assert score_quality(documents(spark, []), model).collect() == []
@@ -118,6 +159,9 @@ def test_a_few_rules_learn_a_conjunction_and_score_odd_rows(spark):
     scores = dict(scored)
     assert [int(scores[doc_id] >= 0.7) for doc_id in range(300, 400)] == list(labels[300:])
     assert scores[None] == scores[400 + ODD_TEXTS.index("")]
+    for row in score_quality(docs, model).select("statistics", "score").collect():
+        margin = model.intercept + sum(weight for rule, weight in model.rules.items() if holds(rule, row.statistics))
+        assert row.score == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
 def test_labels_that_no_statistic_explains_give_the_base_rate(spark):
@@ -125,9 +169,14 @@ def test_labels_that_no_statistic_explains_give_the_base_rate(spark):
     assert fit_quality(docs, literal_rows(spark, numbered([1, 1, 0]), LABEL_SCHEMA)) == RuleEnsemble(np.log(1.5), {})
 
 
-def test_the_scores_are_accurate_on_held_out_labels(spark, medium_dir):
+def test_the_scores_are_accurate_on_held_out_labels_which_they_never_see(spark, medium_dir, tmp_path):
     labels = dict(table_rows(medium_dir, "labels", "doc_id", "quality"))
     held_out = {doc_id for doc_id in labels if zlib.crc32(str(doc_id).encode()) % 4 == 2}
     report = {row.doc_id: row for row in queries.quality_scores(spark, medium_dir).collect()}
     assert {doc_id for doc_id in labels if report[doc_id].held_out} == held_out
     assert sum(report[doc_id].predicted == labels[doc_id] for doc_id in held_out) >= 0.97 * len(held_out)
+
+    flipped = [label ^ (doc_id in held_out) for doc_id, label in labels.items()]
+    pq.write_table(pa.table({"doc_id": list(labels), "quality": flipped}), tmp_path / "labels.parquet")
+    pq.write_table(pq.read_table(f"{medium_dir}/documents.parquet"), tmp_path / "documents.parquet")
+    assert {row.doc_id: row for row in queries.quality_scores(spark, str(tmp_path)).collect()} == report
