@@ -2,13 +2,14 @@
 
 A record's text hashes to one of thousands of virtual slots, and a stored, versioned map says which
 shard holds each slot. Rebalancing edits the map, so only the records of the edited slots move.
-Equal texts share a slot, unless that slot alone outweighs a shard; its records are then spread over
-all slots by their ids.
+Equal texts share a slot and so a shard, however many they are. If the copies of a text outweigh a
+shard, the shards cannot also be equal; only a caller who prefers that has such a text spread by id.
 
 Everything that touches records is a Spark column expression. The map has one row per slot whatever
 the corpus size, and is the only thing that is edited in Python.
 
-A null text has no bytes and hashes like an empty one. Null ids and repeated rows are placed like any others.
+A null text has no bytes and hashes like an empty one, and a text of any length counts whole. Null ids
+and repeated rows are placed like any others. An empty table gets a map, and no rows.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ LANES = 1024
 
 @dataclass(frozen=True)
 class SlotMap:
-    """``shards[slot]`` holds a virtual slot. The records whose text hashes to a ``spread`` slot go by their id."""
+    """``shards[slot]`` holds a virtual slot. The records whose ``text_key`` is in ``spread`` go by their id."""
 
     version: int
     shard_count: int
@@ -40,7 +41,7 @@ class SlotMap:
     def virtual_slot(self, text_key: Column) -> Column:
         home = F.pmod(text_key, len(self.shards))
         by_id = F.pmod(F.xxhash64(text_key, "doc_id"), len(self.shards))
-        return F.when(home.isin(sorted(self.spread)), by_id).otherwise(home).cast("int")
+        return F.when(text_key.isin(sorted(self.spread)), by_id).otherwise(home).cast("int")
 
     def shard(self, virtual_slot: Column) -> Column:
         return F.get(_array_literal(self.shards, "int"), virtual_slot)
@@ -59,7 +60,7 @@ class SlotMapStore:
 
     def read(self, version: int) -> SlotMap:
         rows = sorted(self.spark.read.parquet(f"{self.path}/version-{version}").collect())
-        spread = frozenset(row.virtual_slot for row in rows if row.is_spread)
+        spread = frozenset(key for row in rows for key in row.spread)
         return SlotMap(version, rows[0].shard_count, tuple(row.shard for row in rows), spread)
 
     def add(self, slot_map: SlotMap, slot_bytes: Sequence[int]) -> SlotMap:
@@ -67,10 +68,11 @@ class SlotMapStore:
         version = 1 + max(map(_version_number, Folder(self.spark, self.path).children("version-*")), default=0)
         slots = F.posexplode(_array_literal(slot_map.shards, "int")).alias("virtual_slot", "shard")
         rows = self.spark.range(1, numPartitions=1).select(slots)
+        spread = _array_literal(sorted(slot_map.spread), "bigint")
         rows = rows.withColumns(
             {
                 "bytes": F.get(_array_literal(slot_bytes, "bigint"), "virtual_slot"),
-                "is_spread": F.col("virtual_slot").isin(sorted(slot_map.spread)),
+                "spread": F.filter(spread, lambda key: F.pmod(key, len(slot_map.shards)) == F.col("virtual_slot")),
                 "shard_count": F.lit(slot_map.shard_count),
             }
         )
@@ -86,22 +88,26 @@ def manifest(docs: DataFrame) -> DataFrame:
 
 
 def rebalance(
-    records: DataFrame, store: SlotMapStore, shard_count: int, tolerance: float = 0.001, slots: int = VIRTUAL_SLOTS
+    records: DataFrame,
+    store: SlotMapStore,
+    shard_count: int,
+    tolerance: float = 0.001,
+    slots: int = VIRTUAL_SLOTS,
+    spread_copies: bool = False,
 ) -> SlotMap:
     """Edit the latest map for the ``manifest`` rows ``records``, and store it as the next version.
 
     Slots move until the shards differ by at most ``tolerance`` of their mean, or no move helps.
-    ``slots`` counts only for the first version.
+    Of equally loaded shards, and of equally fitting slots, the lowest is chosen. ``slots`` counts only
+    for the first version. With ``spread_copies``, the texts whose copies outweigh a shard, of which
+    there are fewer than shards, are dealt over all slots. No other text is affected.
     """
     versions = store.versions()
     latest = store.read(versions[-1]) if versions else SlotMap(0, shard_count, tuple(range(slots)))
     if not 0 < shard_count <= len(latest.shards):
         raise ValueError(f"shard_count must be from 1 to {len(latest.shards)}")
+    latest = replace(latest, spread=_oversized_texts(records, shard_count) if spread_copies else frozenset())
     slot_bytes = _slot_bytes(records, latest)
-    fair_share = sum(slot_bytes) / shard_count
-    if crowded := {slot for slot, size in enumerate(slot_bytes) if size > fair_share} - latest.spread:
-        latest = replace(latest, spread=latest.spread | crowded)
-        slot_bytes = _slot_bytes(records, latest)
     shards = _move_slots(latest.shards, slot_bytes, shard_count, tolerance)
     return store.add(replace(latest, shard_count=shard_count, shards=shards), slot_bytes)
 
@@ -141,6 +147,12 @@ def _version_number(folder_name: str) -> int:
     return int(folder_name.removeprefix("version-"))
 
 
+def _oversized_texts(records: DataFrame, shard_count: int) -> frozenset[int]:
+    texts = records.groupBy("text_key").agg(F.sum("size").alias("bytes"))
+    oversized = texts.where(F.col("bytes") > records.select(F.sum("size") / shard_count).scalar())
+    return frozenset(row.text_key for row in oversized.collect())
+
+
 def _slot_bytes(records: DataFrame, slot_map: SlotMap) -> list[int]:
     measured = dict(records.groupBy(slot_map.virtual_slot(F.col("text_key"))).agg(F.sum("size")).collect())
     return [measured.get(slot, 0) for slot in range(len(slot_map.shards))]

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from edgeloom.llm import queries
 from edgeloom.llm.sharding import SlotMapStore, manifest, place, rebalance, write_shards
@@ -20,9 +21,9 @@ def store(spark, tmp_path):
     return SlotMapStore(spark, str(tmp_path / "maps"))
 
 
-def placed_rows(spark, docs, store, shard_count):
+def placed_rows(spark, docs, store, shard_count, **options):
     records = manifest(with_clashes(documents(spark, docs), "size", "shard", "lane"))
-    return place(records, rebalance(records, store, shard_count)).collect()
+    return place(records, rebalance(records, store, shard_count, **options)).collect()
 
 
 def loads(rows):
@@ -63,12 +64,29 @@ def test_rebalancing_moves_little_and_keeps_old_versions(spark, store):
     assert store.versions() == [1, 2, 3, 4] and store.read(1) == first
 
 
-def test_copies_that_outweigh_a_shard_are_spread(strained, store):
+def test_copies_that_outweigh_a_shard_stay_together_unless_told_to_spread(strained, store):
     docs = DOCS + numbered([prose(1, 25)] * 1500, 10_000) + [(None, "no id"), (7, "twice"), (7, "twice")]
-    rows = placed_rows(strained, docs, store, 8)
-    assert len(rows) == len(docs) and len(store.read(1).spread) == 1
+    together = placed_rows(strained, docs, store, 8)
+    assert len({(row.text_key, row.shard) for row in together}) == len({row.text_key for row in together})
+
+    rows = placed_rows(strained, docs, store, 8, spread_copies=True)
+    shards_per_text = Counter(text_key for text_key, _ in {(row.text_key, row.shard) for row in rows})
+    assert {text_key for text_key, count in shards_per_text.items() if count > 1} == store.read(2).spread
+    assert len(rows) == len(docs) and len(store.read(2).spread) == 1
     assert_balanced(rows, 8)
     assert_gapless((row.shard, row.position) for row in rows)
+    assert not rebalance(manifest(documents(strained, DOCS)), store, 8, spread_copies=True).spread
+
+
+def test_the_first_map_gives_the_largest_slots_to_the_lightest_shards_and_ties_to_the_lowest(spark, store):
+    docs = numbered(f"text {number}" for number in range(10, 70))
+    slots = {doc_id: xxhash.xxh64_intdigest(text.encode(), seed=42) % 32 for doc_id, text in docs}
+    sizes, shards = Counter(slots.values()), {0: 0, 1: 1, 2: 2}
+    for slot in sorted(sizes.keys() - shards.keys(), key=lambda slot: (-sizes[slot], slot)):
+        shards[slot] = min(range(3), key=lambda shard: sum(sizes[own] for own in shards if shards[own] == shard))
+    rows = placed_rows(spark, docs, store, 3, slots=32, tolerance=1.0)
+    expected = {doc_id: (slot, shards[slot]) for doc_id, slot in slots.items()}
+    assert {row.doc_id: (row.virtual_slot, row.shard) for row in rows} == expected
 
 
 def test_a_huge_record_gets_a_shard_to_itself(spark, store):
