@@ -62,7 +62,7 @@ def cluster_vectors(
     ``block_rows`` only shapes the plan.
     """
     if min(dimension, k, scale) < 1 or rounds < 0 or not 0 < block_rows <= MAX_BLOCK_ROWS:
-        raise ValueError(f"dimension, k and scale must be positive, rounds not negative, block_rows 1 to {MAX_BLOCK_ROWS}")
+        raise ValueError(f"Sizes must be positive, rounds not negative, and block_rows at most {MAX_BLOCK_ROWS}")
     gridded = with_components(vectors.select(F.col("vec_id").cast("bigint"), "embedding"), scale, dimension)
     draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     firsts = gridded.withColumn("draw", draw).orderBy(F.asc_nulls_last("draw"), "embedding").take(k)

@@ -6,7 +6,8 @@ documents, looks the hash up and verifies a hit word by word, so the corpus is n
 Texts are lower-cased (A to Z), and words are the runs of ASCII letters, digits and non-ASCII
 characters. An item with fewer words than the window, but not none, is one window. A null text has
 no words. Rows are judged one by one, so repeated rows and null ids need no special care; an item
-without an id contaminates like any other but is not listed.
+without an id contaminates like any other but is not listed. A text of any length is scanned whole. An
+empty corpus gives no rows, and an empty benchmark no hits.
 """
 
 from __future__ import annotations

@@ -75,7 +75,9 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
         in_order = with_row_number(sizes, "turn", F.desc("length"), "doc_id", "start", "row")
         in_run = in_order.join(plan, "length").withColumn("place", F.expr("turn - 1 - first_piece"))
         places = in_run.where("place >= 0 AND place < pieces").selectExpr(
-            "row", "first_window + place div per_window AS sequence_id", "offset + place % per_window * length AS offset"
+            "row",
+            "first_window + place div per_window AS sequence_id",
+            "offset + place % per_window * length AS offset",
         )
         placed = work.keep(work.store(places)).join(work.keep(stored), "row")
     return placed.select("piece.*", "sequence_id", "offset")

@@ -3,6 +3,7 @@
 The ids are those of the ``sentencepiece`` library, which here only reads the model and normalises
 text; the segmentation is that of ``piece_lattice``. Both directions work row by row without a
 shuffle, so ids and repeated rows play no part. Null stays null, and an empty text has no pieces.
+A text of any length is encoded whole, and an empty table gives no rows.
 """
 
 from __future__ import annotations

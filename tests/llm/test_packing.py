@@ -61,7 +61,8 @@ def expected_pieces(docs: list[brute_force.Document], library, window: int) -> l
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.data(), st.integers(1, 33))
 def test_runs_place_pieces_as_one_by_one(data, size):
-    lengths = sorted(data.draw(st.lists(st.integers(1, size), max_size=20)) * data.draw(st.integers(1, 6)), reverse=True)
+    lengths = data.draw(st.lists(st.integers(1, size), max_size=20)) * data.draw(st.integers(1, 6))
+    lengths.sort(reverse=True)
     places = [
         (run.first_window + place // run.per_window, run.offset + place % run.per_window * run.length)
         for run in best_fit_decreasing(Counter(lengths), size)

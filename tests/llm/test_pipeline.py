@@ -26,7 +26,7 @@ CUT = {20: (f"{prose(9, 150)} ({PASSAGE})", f"{prose(9, 150)} ()")}
 
 def write_tables(spark, folder, texts):
     rows = [(doc_id, text, None, "web", None if text is None else len(text)) for doc_id, text in texts]
-    clashing = "score", "kept", "document", "repeated_spans", "n_hit", "ids"
+    clashing = "score", "kept", "document", "repeated_spans", "n_hit", "ids", "n_tokens"
     with_clashes(literal_rows(spark, rows, SCHEMA), *clashing).write.parquet(f"{folder}/documents.parquet")
     literal_rows(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
     literal_rows(spark, [(1, 0), (2, 0), (12, 1)], "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
@@ -61,6 +61,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, planted_d
         (key, None, None) if text is None else (key, library.encode(text), len(text)) for key, text in texts.items()
     ]
     assert_same_rows(result.select("doc_id", "ids", "n_chars"), expected)
+    assert all(row.n_tokens == len(row.ids or []) and row.score == "extra" for row in result.collect())
 
 
 def test_an_empty_corpus_gives_no_rows(spark, tmp_path):
