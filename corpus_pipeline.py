@@ -5,7 +5,8 @@ tables ``documents``, ``labels`` and ``benchmark``.
 
 Each stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns of ``docs``,
 whatever they are. Null and empty texts pass through every stage. Of rows equal in id and text one
-stays. A row without an id is filtered and encoded, but not compared with other documents.
+stays. A row without an id is filtered and encoded, but not compared with other documents. Every
+stage reads a text of any length whole, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def as_piece_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by its SentencePiece ``ids`` and their number, ``n_tokens``."""
+    """Replace ``text`` by its SentencePiece ``ids`` and their number, ``n_tokens``, which replace any such columns."""
     encoded = sentence_pieces.encode(docs, sentence_pieces.load_model())
     return encoded.drop("text").withColumn("n_tokens", F.coalesce(F.array_size("ids"), F.lit(0)).cast("bigint"))
 
