@@ -1,4 +1,4 @@
-"""Follow periods, the origins of new follows, rank traps and the input of a rank file run, against plain Python."""
+"""Follow periods, the origins of new follows, rank traps and the inputs of file jobs, against plain Python."""
 
 from __future__ import annotations
 
@@ -12,10 +12,11 @@ import pytest
 from edgeloom.jobs.ranking import rank_from_files, write_rank_input
 from edgeloom.operators.history import follow_periods, new_follow_origins
 from edgeloom.operators.traps import audit_traps
+from edgeloom.queries.files import unreadable_line_stop_job
 from edgeloom.sources.edge_files import RANK_SCHEMA
 from edgeloom.sources.literals import literal_rows
 from edgeloom.sources.tables import EVENT_SCHEMA
-from tests import brute_force
+from tests import awkward_tables, brute_force
 from tests.awkward_tables import START
 from tests.support import Edge, edge_frame, mapping, random_edges, shuffled_chain, shuffled_rows, tuples
 
@@ -101,3 +102,9 @@ def test_the_written_rank_input_ranks_like_the_graph_itself(spark, tmp_path):
     ranks = rank_from_files(spark, str(tmp_path / "input"), str(tmp_path / "ranks"), iterations=2)
     expected = next(islice(brute_force.rank_iterations(edges, alpha=0), 2, None))
     assert mapping(ranks.toDF("page", "rank").join(pages, "page"), "id", "rank") == pytest.approx(expected)
+
+
+def test_each_strict_job_stops_exactly_if_its_own_input_has_an_unreadable_line(spark, tmp_path):
+    rows = {"edge_lines": list(enumerate(["1,2", "2,03,extra", "+3,1"])), "page_links": [(1, 2), (2, 0), (None, 2)]}
+    outcomes = unreadable_line_stop_job(spark, awkward_tables.write(tmp_path, rows))
+    assert tuples(outcomes) == [("ranking", 3, 1, True, 0), ("triangles", 3, 0, False, 2)]

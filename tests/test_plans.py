@@ -14,7 +14,7 @@ from edgeloom.plans.introspection import checkpoint_path, estimated_bytes
 from edgeloom.plans.ordering import top_rows, top_rows_per_key, with_position
 from edgeloom.plans.partitioning import partitions_for, with_shuffle_partitions
 from edgeloom.plans.routing import EdgeRouter
-from edgeloom.plans.skew import broadcast_if_small, fan_out_join, find_hot_keys, lookup
+from edgeloom.plans.skew import broadcast_if_small, fan_out_join, find_hot_keys, find_uneven_keys, lookup
 from edgeloom.plans.workspace import CHECKPOINT_DIR, RUNAWAY_ESTIMATE, Workspace, shared_folder
 from edgeloom.session import BROADCAST_ROWS, shuffle_partitions
 from tests.support import physical_plan, tuples
@@ -125,3 +125,9 @@ def test_positions_are_right_across_ranges_and_ties(strained):
 def test_top_rows_are_cut_before_any_shuffle(spark):
     assert "TakeOrderedAndProject" in physical_plan(top_rows(skewed(spark), 3, "src"))
     assert "Partial" in physical_plan(top_rows_per_key(skewed(spark), "src", 3, "dst")).split("Exchange")[-1]
+
+
+def test_a_key_that_outweighs_a_mean_partition_is_uneven_long_before_it_is_hot(spark):
+    assert not find_hot_keys(skewed(spark), "src").salts
+    assert find_uneven_keys(skewed(spark), "src").salts.keys() == {-1}
+    assert not find_uneven_keys(skewed(spark), "dst").salts
