@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.llm import sentence_pieces, tables
+from edgeloom.llm.batches import limit_batches
 from edgeloom.llm.decontamination import drop_contaminated
 from edgeloom.llm.near_duplicates import Matching, drop_near_duplicates
 from edgeloom.llm.repeats import remove_repeats
@@ -32,11 +33,13 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group whose five-word shingles overlap by 80% or more."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, Matching(shingle_words=5, min_percent=80))
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what repeats 100 or more earlier bytes, update ``n_chars``, and drop documents of which nothing is left."""
+    limit_batches(spark)
     cut = remove_repeats(pack(docs).withColumn("doc_id", F.col("document.doc_id")), min_length=100)
     was_cut = F.size("repeated_spans") > 0
     if "n_chars" in docs.columns:
@@ -53,6 +56,7 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def as_piece_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by its SentencePiece ``ids`` and their number, ``n_tokens``, which replace any such columns."""
+    limit_batches(spark)
     encoded = sentence_pieces.encode(docs, sentence_pieces.load_model())
     return encoded.drop("text").withColumn("n_tokens", F.coalesce(F.array_size("ids"), F.lit(0)).cast("bigint"))
 
