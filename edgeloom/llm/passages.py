@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.llm.arrays import fold_windows, ranges, window_hashes
 from edgeloom.llm.batches import Columns, map_slices
-from edgeloom.llm.steps import DOCUMENT, DOCUMENT_SCHEMA, Steps, keyed_texts
+from edgeloom.llm.steps import DOCUMENT, DOCUMENT_SCHEMA, Steps, corpus_sized, keyed_texts
 from edgeloom.llm.words import utf8_bytes
 from edgeloom.plans.skew import broadcast_if_small, even_lookup, find_uneven_keys
 from edgeloom.plans.workspace import save_measured
@@ -50,8 +50,8 @@ def shared_cuts(docs: DataFrame, min_length: int, bucket_rows: int, work: Steps)
     counts = cuts.groupBy("anchor").agg(F.sum(F.col("periodic").cast("int") + 1).alias("count"))
     anchors = work.store(counts.where("count > 1").selectExpr("anchor", f"count > {bucket_rows} AS is_frequent"))
     cut = F.struct("anchor", "start", "length")
-    per_document = even_lookup(cuts.drop("periodic"), anchors, "anchor", count=count).groupBy(*DOCUMENT)
-    per_document = per_document.agg(
+    per_document = even_lookup(cuts.drop("periodic"), corpus_sized(anchors), "anchor", count=count)
+    per_document = per_document.groupBy(*DOCUMENT).agg(
         F.collect_set(F.when(~F.col("is_frequent"), cut)).alias("ordinary"),
         F.collect_set(F.when(F.col("is_frequent"), cut)).alias("frequent"),
     )

@@ -27,7 +27,7 @@ from edgeloom.llm.batches import Columns, add_columns, map_groups
 from edgeloom.llm.maximal_repeats import maximal_repeats
 from edgeloom.llm.passages import cut_passages, shared_cuts, split_large_buckets
 from edgeloom.llm.spans import SPANS, bytes_outside, span_lists, text_outside
-from edgeloom.llm.steps import DOCUMENT, DOCUMENT_SCHEMA, Steps, keyed_texts, pack, unpack
+from edgeloom.llm.steps import DOCUMENT, DOCUMENT_SCHEMA, Steps, corpus_sized, keyed_texts, pack, unpack
 from edgeloom.llm.stitching import stitch
 from edgeloom.llm.words import utf8_bytes
 from edgeloom.plans.skew import even_lookup
@@ -103,7 +103,7 @@ def _with_windows(docs: DataFrame, min_length: int, bucket_rows: int) -> DataFra
         shared, frequent = shared_cuts(docs, min_length, bucket_rows, work)
         keys = {"doc_id": F.col("document.doc_id").cast("bigint"), "text_hash": F.hash("text")}
         # Both readers of these rows take all their columns, so Spark shuffles the texts once for both.
-        texts = pack(docs).withColumns(keys).join(work.keep(shared), list(DOCUMENT), "left")
+        texts = pack(docs).withColumns(keys).join(corpus_sized(work.keep(shared)), list(DOCUMENT), "left")
         passages = cut_passages(texts, "ordinary")
         if frequent is not None:
             frequent = _fold(split_large_buckets(_fold(frequent), min_length, bucket_rows, work))

@@ -45,6 +45,11 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(SHUFFLE_CLEANUP, _SETTINGS_TO_RESTORE[spark].pop())
 
 
+def corpus_sized(table: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a table that grows with the corpus, so a trial run has the plan of a full one."""
+    return table.hint("merge")
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_hash, text)``."""
     return docs.select(F.col("doc_id").cast("bigint"), F.hash("text").alias("text_hash"), "text")
