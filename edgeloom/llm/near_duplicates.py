@@ -33,7 +33,7 @@ from edgeloom.llm.arrays import list_array, run_bounds
 from edgeloom.llm.batches import Columns, map_groups, map_slices
 from edgeloom.llm.minhash import COORDINATES, ShingleSets, bit_planes, match_threshold, shingle_sets
 from edgeloom.llm.prefix_filter import PrefixIndex, rare_postings
-from edgeloom.llm.steps import DOCUMENT, DOCUMENT_SCHEMA, Steps, keyed_texts
+from edgeloom.llm.steps import DOCUMENT, DOCUMENT_SCHEMA, Steps, corpus_sized, keyed_texts
 from edgeloom.operators.components import connected_groups
 from edgeloom.plans.skew import HotKeys, broadcast_if_small, even_lookup, find_uneven_keys
 from edgeloom.plans.workspace import save_measured
@@ -85,6 +85,8 @@ def near_duplicate_groups(docs: DataFrame, matching: Matching = Matching()) -> D
         sketch = partial(_sketch, shingle_words=matching.shingle_words)
         sketches, count = work.store_counted(map_slices(keyed_texts(docs), sketch, SKETCH_SCHEMA))
         sets, copies = _fold_equal_sets(sketches, count, work)
+        sizes = work.store(sketches.select("doc_id", "n_shingles"))
+        work.release(sketches)
         prefixes = _prefixes(sets, count, matching.threshold, work)
         described = prefixes.groupBy("doc_id").agg(F.sum("n_shingles"), F.max("typicality"))
         described = described.toDF("doc_id", "n_shingles", "typicality")
@@ -100,7 +102,7 @@ def near_duplicate_groups(docs: DataFrame, matching: Matching = Matching()) -> D
             rest = _link(docs, _across_blocks(unsettled), matching, work)
             components = _components([rest, components.toDF("low", "high")], work)
 
-        groups = sketches.join(components, "doc_id", "left")
+        groups = sizes.join(components, "doc_id", "left")
         groups = groups.selectExpr("doc_id", "n_shingles", "coalesce(component_id, doc_id) AS component_id")
         return work.keep(work.store(groups.withColumn("kept", F.expr("doc_id <=> component_id"))))
 
@@ -124,7 +126,7 @@ def _fold_equal_sets(sketches: DataFrame, count: int, work: Steps) -> tuple[Data
     firsts = work.store(firsts)
     copies = even_lookup(named, firsts, "set_key", count=count).where("digest = set AND doc_id <> first.doc_id")
     sets = usable.drop("digest").join(firsts.select("first.*"), list(DOCUMENT), "left_semi").distinct()
-    return work.store(sets), copies.selectExpr("first.doc_id AS low", "doc_id AS high")
+    return work.store(sets), work.store(copies.selectExpr("first.doc_id AS low", "doc_id AS high"))
 
 
 def _prefixes(sets: DataFrame, count: int, threshold: int, work: Steps) -> DataFrame:
@@ -137,10 +139,10 @@ def _prefixes(sets: DataFrame, count: int, threshold: int, work: Steps) -> DataF
     # One small number orders a set's lists by length and names the coordinate of each.
     ranks = postings.groupBy("list", "coordinate").count().where("count > 1")
     ranks = work.store(ranks.selectExpr("list", f"count * {COORDINATES} + coordinate AS rank"))
-    shared = even_lookup(postings.drop("coordinate"), ranks, "list", count=COORDINATES * count).groupBy(*DOCUMENT)
-    shared = shared.agg(F.collect_list("rank").alias("ranks")).where(f"size(ranks) >= {threshold}")
+    shared = even_lookup(postings.drop("coordinate"), corpus_sized(ranks), "list", count=COORDINATES * count)
+    shared = shared.groupBy(*DOCUMENT).agg(F.collect_list("rank").alias("ranks")).where(f"size(ranks) >= {threshold}")
     shortest, coordinate = f"slice(sort_array(ranks), 1, size(ranks) - {threshold} + 1)", f"int(rank % {COORDINATES})"
-    prefixes = shared.join(sets, list(DOCUMENT)).selectExpr(
+    prefixes = shared.join(corpus_sized(sets), list(DOCUMENT)).selectExpr(
         "doc_id",
         "n_shingles",
         *PLANES,

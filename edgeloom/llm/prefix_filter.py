@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.llm.arrays import bounds_of, owners, ranges, run_bounds, sums
 from edgeloom.llm.minhash import ShingleSets
-from edgeloom.llm.steps import DOCUMENT, Steps
+from edgeloom.llm.steps import DOCUMENT, Steps, corpus_sized
 from edgeloom.plans.skew import even_lookup
 
 
@@ -67,7 +67,7 @@ def rare_postings(sets: DataFrame, min_percent: int, work: Steps) -> DataFrame:
     shingles = sets.withColumn("n_shingles", F.size("shingles")).select(*described, F.explode("shingles").alias("list"))
     counts = work.store(shingles.groupBy("list").count().where("count > 1"))
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "list")), asc=False)["list"].alias("lists")
-    shared = even_lookup(shingles, counts, "list").groupBy(*described).agg(commonest_first)
+    shared = even_lookup(shingles, corpus_sized(counts), "list").groupBy(*described).agg(commonest_first)
     postings = shared.select(*described, F.posexplode("lists").alias("later", "list"))
     postings = postings.where(f"100L * (later + 1) >= {min_percent}L * n_shingles")
     room = F.expr(f"{100 + min_percent}L * (later + 1) div {min_percent} - n_shingles")
