@@ -28,7 +28,7 @@ from edgeloom.llm.html_blocks import PageReader
 from edgeloom.llm.html_outlines import Outline, outline_pages
 from edgeloom.llm.html_templates import ASIDE, KEPT, TEMPLATE, Runs, Shard, Slots, TemplateRules
 from edgeloom.llm.minhash import COORDINATES, bit_planes
-from edgeloom.llm.steps import Steps
+from edgeloom.llm.steps import Steps, corpus_sized
 from edgeloom.llm.words import strings, utf8_bytes
 from edgeloom.plans.skew import broadcast_if_small, even_lookup, find_uneven_keys
 
@@ -64,7 +64,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules(),
         work.release(outlines)
         verdicts = work.keep(work.store(_judge(distinct, rules, shard_bytes, work)))
 
-    judged = add_columns(keyed, _compress, "html binary, bytes bigint", "html").join(verdicts, PAGE)
+    judged = add_columns(keyed, _compress, "html binary, bytes bigint", "html").join(corpus_sized(verdicts), PAGE)
     schema = ", ".join(map(" ".join, TEXT_COLUMNS.items()))
     extracted = add_columns(judged, partial(_extract, reader=PageReader()), schema, "bytes", drop=["html", "verdicts"])
     page = F.col("page")
@@ -107,6 +107,9 @@ def _judge(outlines: DataFrame, rules: TemplateRules, shard_bytes: int, work: St
 
 
 def _judge_shards(dealt: DataFrame, shards: DataFrame, rules: TemplateRules, work: Steps) -> DataFrame:
+    """Three passes read one shuffle of the outlines, and between them only counts travel."""
+    dealt = work.cache(dealt.repartition(*SHARD))
+
     def each_shard(step: Callable[..., Columns], schema: str, *known: DataFrame) -> DataFrame:
         facts = shards
         for lists in known:
