@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import json
+import re
 from typing import NamedTuple
 
 from edgeloom.sources.filesystem import Folder
 
+# How versions were named before tables had a manifest. One "since" a number holds the rows of all from that one on.
+UNLISTED_VERSION = re.compile(r"\d{10}\.(?P<kind>snapshot|changes|since-(?P<since>\d{10}))\.(?P<batch>[\w-]+)\.\w{8}")
+# The entry under which the batches of such versions are recorded.
+UNLISTED_ENTRY = 0
+
 
 class Version(NamedTuple):
     """A subfolder with ``rows`` rows, in ``buckets`` subfolders of its own unless there is just one."""
@@ -23,6 +29,8 @@ class Manifest:
 
     Writing the entry commits the version. An entry that is cut short, or whose version is not marked as
     complete, is passed over. Reading takes a few requests however many versions there have been.
+
+    A table from before there were manifests is read by its folder names, until its next write lists them.
     """
 
     def __init__(self, table: Folder) -> None:
@@ -40,17 +48,28 @@ class Manifest:
         return self._seen
 
     def live(self) -> list[Version]:
-        return next(filter(None, map(self._read, range(self.last_number(), 0, -1))), [])
+        return self._listed() or _still_live(self._unlisted())
 
     def has_batch(self, batch: str) -> bool:
-        attempts = (self._read(int(number)) for number in self._attempts(batch).children("*"))
-        return any(versions and versions[-1].batch == batch for versions in attempts)
+        if not self._listed():
+            return any(name["batch"] == batch for name in self._unlisted())
+        numbers = [int(number) for number in self._attempts(batch).children("*")]
+        return UNLISTED_ENTRY in numbers or any(live and live[-1].batch == batch for live in map(self._read, numbers))
 
     def commit(self, number: int, versions: list[Version]) -> None:
         """Add the entry. This fails if another writer has taken the number."""
+        if not self._listed():
+            for name in self._unlisted():
+                (self._attempts(name["batch"]) / str(UNLISTED_ENTRY)).touch()
         (self._attempts(versions[-1].batch) / str(number)).touch()
         self._entry(number).write_text(json.dumps([version._asdict() for version in versions]))
 
+    def _listed(self) -> list[Version]:
+        return next(filter(None, map(self._read, range(self.last_number(), 0, -1))), [])
+
+    def _unlisted(self) -> list[re.Match]:
+        return list(filter(None, map(UNLISTED_VERSION.fullmatch, self._table.complete_children())))
+
     def _read(self, number: int) -> list[Version]:
         entry = self._entry(number)
         try:
@@ -64,3 +83,15 @@ class Manifest:
 
     def _attempts(self, batch: str) -> Folder:
         return self._table / f"_manifest/batches/{batch}"
+
+
+def _still_live(names: list[re.Match]) -> list[Version]:
+    """The unlisted versions that no later one took in. They count as empty in size, so the next merge buckets them."""
+    live: list[Version] = []
+    for name in names:
+        if name["kind"] == "snapshot":
+            live = []
+        elif name["since"]:
+            live = [version for version in live if version.folder < name["since"]]
+        live.append(Version(name.string, name["batch"], rows=0, buckets=1, empty_buckets=[]))
+    return live

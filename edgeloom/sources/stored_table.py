@@ -113,7 +113,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kept: list[Version], kind: str, batch: str) -> Version:
         number = self._manifest.last_number() + 1
-        name = f"{number:010d}.{kind}.{batch}.{uuid.uuid4().hex[:8]}"
+        # The letter keeps a version whose entry was never written from passing for one that predates the manifest.
+        name = f"v{number:010d}.{kind}.{batch}.{uuid.uuid4().hex[:8]}"
         version = Version(name, batch, *self._write_files(rows.to(self._schema), self._folder / name))
         self._manifest.commit(number, [*kept, version])
         return version

@@ -131,3 +131,29 @@ def test_a_version_counts_only_with_its_whole_manifest_entry(spark, rows, tmp_pa
     table = StoredTable(spark, str(tmp_path), SCHEMA)
     table.merge(rows((1, "three")), "three")
     assert tuples(table.read()) == [(1, "one"), (1, "three")] and not table.has_batch("two")
+
+
+@pytest.mark.parametrize(
+    ("key", "kinds", "names"),
+    [
+        (["id"], ["changes", "snapshot", "changes"], ["b3"]),
+        ([], ["changes", "snapshot", "changes"], ["b2", "b3"]),
+        ([], ["changes", "changes", "since-0000000002"], ["b1", "b3"]),
+    ],
+)
+def test_a_table_without_a_manifest_keeps_its_rows_and_batches(spark, rows, tmp_path, key, kinds, names):
+    for number, kind in enumerate(kinds, 1):
+        rows((1, f"b{number}")).write.parquet(str(tmp_path / f"{number:010d}.{kind}.b{number}.0123abcd"))
+    (tmp_path / "0000000004.snapshot.stopped.0123abcd").mkdir()
+    table, before = StoredTable(spark, str(tmp_path), SCHEMA, key, bucket_by=["id"]), [(1, name) for name in names]
+    assert tuples(table.read()) == before and table.last_batch() == "b3"
+    for batch in ("b1", "stopped", "b2"):
+        table.merge(rows((2, batch)), batch)
+    assert tuples(StoredTable(spark, str(tmp_path), SCHEMA, key).read()) == [*before, (2, "stopped")]
+
+
+def test_a_first_version_without_its_entry_stays_invisible(spark, rows, tmp_path):
+    StoredTable(spark, str(tmp_path), SCHEMA).merge(rows((1, "one")), "one")
+    next(tmp_path.glob("_manifest/*1.json")).unlink()
+    table = StoredTable(spark, str(tmp_path), SCHEMA)
+    assert not table.exists() and not table.has_batch("one")
