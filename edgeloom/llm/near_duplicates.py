@@ -11,6 +11,7 @@
    and confirms the others on their full sets. It puts out a spanning forest, never all pairs.
 6. Documents of one template collide often without being similar. The exact ``prefix_filter`` keeps them
    apart: within a tile, and by cutting a neighbourhood of many blocks along its members' rare shingles.
+   Stragglers that fit one block meet their neighbourhood directly, which is linear and as exact.
 7. Connected components of the links are the groups.
 
 Prefix and skip merging follow Li, Lu and Lu, "Efficient merging and filtering algorithms for
@@ -93,12 +94,12 @@ def near_duplicate_groups(docs: DataFrame, matching: Matching = Matching()) -> D
         members, largest = _neighbourhoods(_colliding_postings(prefixes, matching, work), described, matching, work)
         work.release(sets)
 
-        components, unsettled = _connect(docs, members, largest, copies, matching, work)
-        if unsettled is not None:
-            postings = _rare_postings(docs, unsettled, matching, work)
+        components, unsettled, outer_blocks = _connect(docs, members, largest, copies, matching, work)
+        if outer_blocks > 1:
+            postings, known = _rare_postings(docs, unsettled, matching, work), components.toDF("low", "high")
             members, largest = _neighbourhoods(postings, described, matching, work)
-            components, unsettled = _connect(docs, members, largest, components.toDF("low", "high"), matching, work)
-        if unsettled is not None:
+            components, unsettled, outer_blocks = _connect(docs, members, largest, known, matching, work)
+        if outer_blocks:
             rest = _link(docs, _across_blocks(unsettled), matching, work)
             components = _components([rest, components.toDF("low", "high")], work)
 
@@ -208,14 +209,15 @@ def _neighbourhoods(
 
 def _connect(
     docs: DataFrame, members: DataFrame, largest: int, known: DataFrame, matching: Matching, work: Steps
-) -> tuple[DataFrame, DataFrame | None]:
+) -> tuple[DataFrame, DataFrame | None, int]:
     """The components after the steps whose cost is linear, and the members of the neighbourhoods that they leave open.
 
-    Those have several blocks and several components, of which the heaviest is ``main``.
+    Those have several blocks and several components, of which the heaviest is ``main``. The last value is
+    the most blocks that the members outside ``main`` fill in any neighbourhood, and 0 if none is open.
     """
     links = work.store(_link(docs, _within_blocks(members), matching, work))
     if largest <= 1:
-        return _components([known, links], work), None
+        return _components([known, links], work), None, 0
     members = members.where("blocks > 1")
     hot = find_uneven_keys(members, "leader")
     components = _components([known, links, _link(docs, _around_hubs(members, links, hot), matching, work)], work)
@@ -226,8 +228,9 @@ def _connect(
         F.max(F.struct("weight", "component_id"))["component_id"].alias("main"),
         F.ceil((F.sum("weight") - F.max("weight")) / matching.block_shingles).alias("outer_blocks"),
     )
-    unsettled, count = work.store_counted(hot.lookup(members, mixed.where("outer_blocks > 0"), "leader"))
-    return components, unsettled if count else None
+    unsettled = hot.lookup(members, mixed.where("outer_blocks > 0"), "leader")
+    unsettled, measured = save_measured(unsettled, work.store, outer_blocks=F.max("outer_blocks"))
+    return components, unsettled, measured["outer_blocks"] or 0
 
 
 def _block(blocks: str, seed: int) -> Column:
@@ -277,7 +280,7 @@ def _around_hubs(members: DataFrame, links: DataFrame, hot: HotKeys) -> DataFram
 def _across_blocks(members: DataFrame) -> DataFrame:
     """Tiles in which the members outside a neighbourhood's main component meet all its members.
 
-    Only documents come here that collide and share rare shingles with more than a block of others.
+    These are one block of stragglers, or else they collide and share rare shingles with more than a block of others.
     """
     outer = members.where("component_id <> main").withColumn("block", F.explode(_every_block(F.col("blocks"))))
     everyone = members.withColumn("outer_block", F.explode(_every_block(F.col("outer_blocks"))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,17 @@ def test_a_large_group_of_variants_costs_in_proportion_to_its_size(spark, monkey
     assert len(tile_rows) == 2
 
 
+def test_a_block_of_stragglers_meets_its_neighbourhood_without_counting_shingles(spark, monkeypatch):
+    across_blocks = Mock(wraps=near_duplicates._across_blocks)
+    monkeypatch.setattr(near_duplicates, "_across_blocks", across_blocks)
+    monkeypatch.delattr(near_duplicates, "_rare_postings")
+    base = prose(4, 100)
+    docs = numbered(edited(base, seed, edits) for seed, edits in enumerate([1] * 150 + [5, 6, 7, 8] * 4))
+    result = near_duplicate_groups(documents(spark, docs), Matching(2, block_shingles=5000))
+    assert_same_rows(result, brute_force.near_duplicate_groups(docs, 2))
+    across_blocks.assert_called_once()
+
+
 def templated(count: int) -> list[brute_force.Document]:
     """160 shared words and 40 of their own make any two 67% alike. Every tenth has a near copy."""
     texts = [f"{prose(-1, 160)} {prose(seed + 1000, 40)}" for seed in range(count)]
