@@ -9,6 +9,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from edgeloom.llm.arrays import window_starts
 
+# Most suffixes differ within this many bytes, which are compared as one number.
+HEAD_BYTES = 8
+
 
 @dataclass(frozen=True)
 class SuffixArray:
@@ -25,9 +28,12 @@ class SuffixArray:
 
     def common_prefixes(self) -> np.ndarray:
         """How many leading symbols each suffix shares with the next, up to the depth; 0 for the last."""
-        differs = np.ones((len(self.keys), self.keys.shape[1] + 1), bool)
-        np.not_equal(self.keys[:-1], self.keys[1:], out=differs[:-1, :-1])
-        return np.minimum(differs.argmax(axis=1), np.minimum(self.lengths, np.roll(self.lengths, -1)))
+        head = self.keys[:, : HEAD_BYTES // self.keys.itemsize]
+        shared = np.zeros(len(head), np.int64)
+        shared[:-1] = _equal_symbols(head[:-1], head[1:])
+        tied = np.flatnonzero(shared == head.shape[1])
+        shared[tied] = _equal_symbols(self.keys[tied], self.keys[tied + 1])
+        return np.minimum(shared, np.minimum(self.lengths, np.roll(self.lengths, -1)))
 
     def find(self, patterns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Binary-search the range of suffixes that begin with ``patterns[i, :lengths[i]]``, for each ``i``."""
@@ -51,11 +57,33 @@ def suffix_array(symbols: np.ndarray, bounds: np.ndarray, depth: int, min_length
     windows = sliding_window_view(terminated.astype(symbols.dtype.newbyteorder(">")), depth)
     starts = window_starts(bounds, min_length)
     sequences = np.repeat(np.arange(len(bounds) - 1), np.maximum(np.diff(bounds) - min_length + 1, 0))
-    order = np.argsort(_as_bytes(windows[starts + sequences]), kind="stable")
+    order = _stable_order(windows, starts + sequences)
     starts, sequences = starts[order], sequences[order]
     return SuffixArray(starts, sequences, bounds[1:][sequences] - starts, windows[starts + sequences])
 
 
+def _stable_order(windows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The order of the windows at ``places``. Only those whose first bytes are equal are compared in full."""
+    width = HEAD_BYTES // windows.itemsize
+    if windows.shape[1] < width:
+        return np.argsort(_as_bytes(windows[places]), kind="stable")
+    heads = windows[:, :width].view(f">u{HEAD_BYTES}")[places, 0].astype(np.uint64)
+    order = np.argsort(heads)
+    is_tied = np.zeros(len(order), bool)
+    is_tied[1:] = np.diff(heads[order]) == 0
+    is_tied[:-1] |= is_tied[1:]
+    tied = np.sort(order[is_tied])
+    order[is_tied] = tied[np.argsort(_as_bytes(windows[places[tied]]), kind="stable")]
+    return order
+
+
+def _equal_symbols(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many leading symbols each pair of rows shares."""
+    differs = np.ones((len(ones), ones.shape[1] + 1), bool)
+    np.not_equal(ones, others, out=differs[:, :-1])
+    return differs.argmax(axis=1)
+
+
 def _as_bytes(keys: np.ndarray) -> np.ndarray:
     """Rows of big-endian symbols as single values that compare like the rows."""
     return keys.view(f"V{keys.shape[1] * keys.itemsize}").ravel()
