@@ -2,47 +2,18 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
-from weakref import WeakKeyDictionary
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.plans.workspace import Workspace
-
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SWITCHING = threading.Lock()
-_SETTINGS_TO_RESTORE: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+from edgeloom.plans.workspace import LeanWorkspace
 
 # Names a document in intermediate tables. The hash tells apart different texts under one id.
 DOCUMENT = ("doc_id", "text_hash")
 DOCUMENT_SCHEMA = "doc_id bigint, text_hash int"
 
 
-class Steps(Workspace):
-    """A workspace that has Spark free each step's shuffle files as soon as the step's table is written.
-
-    The shuffles of a corpus job are as large as the corpus, and nothing reads them again.
-    """
-
-    def store(self, rows: DataFrame) -> DataFrame:
-        with _freeing_shuffles(self.spark):
-            return super().store(rows)
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Spark reads this setting from the session, so the last of any concurrent steps restores it."""
-    with _SWITCHING:
-        _SETTINGS_TO_RESTORE.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP))
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        with _SWITCHING:
-            spark.conf.set(SHUFFLE_CLEANUP, _SETTINGS_TO_RESTORE[spark].pop())
+class Steps(LeanWorkspace):
+    """The workspace of a corpus job, whose shuffles are as large as the corpus and are not read again."""
 
 
 def corpus_sized(table: DataFrame) -> DataFrame:
