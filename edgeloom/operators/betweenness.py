@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.functions.hashing import scramble
-from edgeloom.functions.vectors import summed, vector
 from edgeloom.operators.edges import accounts, reverse_edges, simple_edges
+from edgeloom.operators.pivot_values import KEY, SCHEMA, Groups, bit_rows, packed, summed
+from edgeloom.plans.grouping import Reduce, combine_hot, reduce_groups
 from edgeloom.plans.ordering import top_rows
 from edgeloom.plans.routing import EdgeRouter
-from edgeloom.plans.workspace import Workspace
+from edgeloom.plans.workspace import LeanWorkspace, Workspace, save_measured
 
-# Pivots are searched from in batches, and which of a batch have reached an account is kept in one bigint.
-BATCH_PIVOTS = 63
-# The frontiers of this many hops are summed up into one table of what has been reached.
-HOPS_PER_SUMMARY = 8
-SEARCH_KEY = ["forward", "id"]
+# Pivots are searched from in batches, which bounds the size of an account's row.
+BATCH_PIVOTS = 128
 
 
 def approx_betweenness(edges: DataFrame, error: float = 0.1, seed: int = 0) -> DataFrame:
@@ -27,14 +27,14 @@ def approx_betweenness(edges: DataFrame, error: float = 0.1, seed: int = 0) -> D
 
     Shortest paths are counted from and to a random sample of 1 / ``error``² pivot accounts, which
     gives a share b a standard error of about ``error`` * sqrt(b) or less. A batch of pivots shares
-    its passes, with one array slot each (Brandes, 2001). A path credits an account by how far it
+    its passes, with one slot each (Brandes, 2001). A path credits an account by how far it
     lies from the pivot, so that a pivot's neighbours are not overrated; the two directions together
     make the credit whole (Geisberger, Sanders and Schultes, 2008). With every account as a pivot
     the result is exact. Repeats and self-follows are ignored.
     """
     if error <= 0:
         raise ValueError(f"error must be positive, not {error}")
-    with Workspace(edges.sparkSession, "betweenness") as work:
+    with LeanWorkspace(edges.sparkSession, "betweenness") as work:
         follows = work.store(simple_edges(edges))
         credits = work.store(accounts(follows).selectExpr("id", "0D AS credit"))
         pivots, count = work.store_counted(top_rows(credits, max(round(error**-2), 1), scramble("id", seed=seed)))
@@ -42,7 +42,7 @@ def approx_betweenness(edges: DataFrame, error: float = 0.1, seed: int = 0) -> D
         batches, connected_pairs = math.ceil(count / BATCH_PIVOTS), 0
         for batch in range(batches):
             chosen = pivots.where(f"position % {batches} = {batch}")
-            with Workspace(work.spark, "pivots") as passes:
+            with LeanWorkspace(work.spark, "pivots") as passes:
                 search = _Search(*routers, math.ceil(count / batches), passes)
                 levels, reached = search.outward(chosen.selectExpr("id", f"int((position - 1) div {batches}) AS slot"))
                 credited = reduce(DataFrame.unionByName, search.inward(levels), credits)
@@ -58,69 +58,76 @@ class _Search:
     def __init__(self, along: EdgeRouter, against: EdgeRouter, width: int, work: Workspace) -> None:
         self._along = along
         self._against = against
-        self._width = width
+        self._slot_bytes = math.ceil(width / 8)
         self._work = work
 
     def outward(self, pivots: DataFrame) -> tuple[list[DataFrame], int]:
-        """For each distance from 1, the accounts there with their shortest ``paths`` per pivot ``slot``.
+        """For each distance from 1, the accounts there with their numbers of shortest paths per pivot ``slot``.
 
-        Only these frontiers are stored. In each, ``fresh`` has a bit for the pivots that have just
-        reached the account. Also returns the number of pairs of a search and an account it reached.
+        A pivot's number crosses each edge once, at the distance at which it reaches the edge. Also returns
+        the number of pairs of a search and an account it reached.
         """
-        frontier = pivots.selectExpr(
-            "explode(array(true, false)) AS forward",
-            "id",
-            "0 AS hops",
-            "shiftleft(1L, slot) AS fresh",
-            f"{vector('double(slot = {i})', self._width)} AS paths",
-        )
-        arrived = summed("if(sums[{i}] > 0, shiftleft(1L, {i}), 0L)", self._width)
-        new_paths = f"{vector('sums[{i}] * getbit(fresh, {i})', self._width)} AS paths"
+        own_byte = "lpad(hex(shiftright(128, slot % 8)), 2, '0')"
+        own_slot = f"unhex(rpad(repeat('00', int(slot div 8)) || {own_byte}, {2 * self._slot_bytes}, '0'))"
+        level = pivots.selectExpr("id", "explode(array(true, false)) AS forward", f"{own_slot} AS slots")
+        level = level.withColumns({"numbers": F.lit(np.float64(1).tobytes()), "seen": F.col("slots")})
         levels, reached = [], 0
-        summary, recent = None, frontier.drop("hops", "paths")
         while True:
-            seen = recent.groupBy(*SEARCH_KEY).agg(F.bit_or("fresh").alias("fresh"))
-            if levels and len(levels) % HOPS_PER_SUMMARY == 0:
-                seen = recent = summary = self._work.advance(summary, seen)[0]
-            sums = self._pass_on(frontier, "paths", away_from_pivot=True)
-            joined = sums.join(seen.withColumnRenamed("fresh", "seen"), SEARCH_KEY, "left")
-            marked = joined.withColumn("fresh", F.expr(f"{arrived} & ~coalesce(seen, 0L)")).where("fresh <> 0")
-            frontier = marked.selectExpr(*SEARCH_KEY, "sender_hops + 1 AS hops", "fresh", new_paths)
-            frontier, measured = self._work.measure(frontier, new=F.sum(F.bit_count("fresh")))
+            seen = level.select(*KEY, F.col("seen").alias("slots"), F.lit(b"").alias("numbers"))
+            following = self._meet(seen, level, True, _first_arrivals, "seen binary")
+            level, measured = save_measured(following, self._work.store, new=F.expr("sum(length(numbers) div 8)"))
             if not measured["new"]:
                 return levels, reached
-            levels.append(frontier.drop("fresh"))
-            recent = recent.unionByName(frontier.drop("hops", "paths"))
+            levels.append(level)
             reached += measured["new"]
 
     def inward(self, levels: list[DataFrame]) -> list[DataFrame]:
-        """``(id, credit)`` for each level, from the farthest in.
-
-        An account's ``worth`` is what one shortest path to it earns per hop from the pivot: a share
-        of its own pair, plus the worth of its successors.
-        """
-        worth = vector("if(paths[{i}] > 0, 1 / (paths[{i}] * hops) + coalesce(sums[{i}], 0), 0)", self._width)
-        credit = summed("hops * paths[{i}] * sums[{i}]", self._width)
+        """``(id, credit)`` for each level, from the farthest in. The levels are released on the way."""
         by_level = []
         farther = None
-        for level in reversed(levels):
-            if farther is None:
-                joined = level.withColumn("sums", F.lit(None).cast("array<double>"))
-            else:
-                joined = level.join(self._pass_on(farther, "worth", away_from_pivot=False), SEARCH_KEY, "left")
-            valued = joined.selectExpr(*SEARCH_KEY, "hops", f"{worth} AS worth", f"{credit} AS credit")
-            farther = self._work.checkpoint(valued)
-            by_level.append(farther.where("credit > 0").select("id", "credit"))
+        for hops, level in reversed(list(enumerate(levels, 1))):
+            own = level.where(_has_numbers()).drop("seen")
+            valued = self._work.store(self._meet(own, farther, False, partial(_worth, hops=hops), "credit double"))
+            by_level.append(self._work.store(valued.where("credit > 0").select("id", "credit")))
+            self._work.release(level, farther)
+            farther = valued
         return by_level
 
-    def _pass_on(self, rows: DataFrame, column: str, away_from_pivot: bool) -> DataFrame:
-        """Send an array one hop and add up what arrives, slot by slot, as ``sums``.
+    def _meet(
+        self, own: DataFrame, senders: DataFrame | None, away_from_pivot: bool, compute: Reduce, added: str
+    ) -> DataFrame:
+        """Send numbers one hop, and ``compute`` on what arrives at each account together with its ``own`` row."""
+        rows = own.withColumn("own", F.lit(True))
+        ways = (self._along, self._against, away_from_pivot), (self._against, self._along, not away_from_pivot)
+        for router, opposite, forward in ways if senders is not None else ():
+            sent = router.send(senders.where(_has_numbers() & (F.col("forward") == forward)))
+            arrivals = sent.selectExpr("dst AS id", "forward", "slots", "numbers")
+            rows = rows.unionByName(combine_hot(arrivals, KEY, opposite.hot, summed).withColumn("own", F.lit(False)))
+        return reduce_groups(rows, KEY, compute, f"{SCHEMA}, {added}")
 
-        The distance travels as data and not as a constant, so that all hops share their generated code.
-        """
-        senders = rows.select(*SEARCH_KEY, "hops", column)
-        along = self._along.send(senders.where(F.col("forward") == away_from_pivot))
-        against = self._against.send(senders.where(F.col("forward") != away_from_pivot))
-        arrivals = along.unionByName(against, allowMissingColumns=True).groupBy("forward", F.col("dst").alias("id"))
-        sums = F.expr(vector(f"sum({column}[{{i}}])", self._width))
-        return arrivals.agg(sums.alias("sums"), F.max("hops").alias("sender_hops"))
+
+def _has_numbers() -> Column:
+    return F.length("numbers") > 0
+
+
+def _first_arrivals(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The paths from the pivots that an account has not ``seen`` before, and all that it has seen now."""
+    groups, own = Groups(batch), np.asarray(batch["own"])
+    seen, paths = groups.slots(own), groups.sums(~own)
+    fresh = (paths > 0) & ~seen
+    return packed(groups.keys, fresh, paths[fresh]).append_column("seen", bit_rows(seen | fresh))
+
+
+def _worth(batch: pa.RecordBatch, hops: int) -> pa.RecordBatch:
+    """The worth and the ``credit`` of the accounts that are ``hops`` from their pivots.
+
+    An account's worth is what one shortest path to it earns per hop from the pivot: a share of its own
+    pair, plus the worth of its successors.
+    """
+    groups, own = Groups(batch), np.asarray(batch["own"])
+    here = groups.slots(own)
+    places = np.flatnonzero(here)
+    paths, onward = groups.sums(own).take(places), groups.sums(~own).take(places)
+    credit = pa.array(np.bincount(places // here.shape[1], hops * paths * onward, len(here)), pa.float64())
+    valued = packed(groups.keys, here, 1 / (paths * hops) + onward)
+    return valued.append_column("credit", credit).filter(here.any(axis=1))
