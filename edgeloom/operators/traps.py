@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.operators.chains import Chains
 from edgeloom.operators.components import name_groups
 from edgeloom.operators.edges import weighted_edges
 from edgeloom.operators.pagerank import ITERATIONS, RankGraph, without_sink
 from edgeloom.operators.strong_components import terminal_candidates
 from edgeloom.plans.skew import find_hot_keys, lookup
-from edgeloom.plans.workspace import Workspace
+from edgeloom.plans.workspace import LeanWorkspace, Workspace
+
+# Most pages are this close to a dead end. The search for components takes shortcuts, and deals with the others.
+DRAINING_STEPS = 24
 
 
 def trapped_pages(links: DataFrame, sink: int | None = None) -> DataFrame:
@@ -18,17 +22,44 @@ def trapped_pages(links: DataFrame, sink: int | None = None) -> DataFrame:
 
     The pages of a trap all reach each other, have at least one link, and have none to the sink or to
     any other page. A page that links only to itself is a trap, and a dead end is none.
+
+    Chains of pages with one link each are never walked. Those that close a ring are traps. A link into
+    any other chain is taken as a link to its end, and the chain is in a trap if such a link starts there.
     """
-    links = without_sink(links, sink, "src")
-    with Workspace(links.sparkSession, "traps") as work:
-        groups = terminal_candidates(links, work)
-        loners = links.where("src = dst").selectExpr("src AS id", "src AS label").distinct()
-        labels = work.store(groups.unionByName(loners.join(groups, "id", "left_anti")))
-        hot = find_hot_keys(links, "src", "dst")
-        starts = hot.lookup(links, labels.toDF("src", "label"), "src")
-        ends = hot.lookup(starts, labels.toDF("dst", "to"), "dst", "left")
-        leaking = ends.where("NOT label <=> to").select("label").distinct()
-        return name_groups(lookup(labels, leaking, "label", "left_anti"), "trap_id").select("id", "trap_id")
+    links = without_sink(links, sink, "src").select("src", "dst")
+    with LeanWorkspace(links.sparkSession, "traps") as work:
+        hot, chains = find_hot_keys(links, "src", "dst"), Chains(links, work)
+        branches = work.store(hot.lookup(links, chains.pages.toDF("src"), "src", "left_anti"))
+        skipping = hot.lookup(branches, chains.ends().toDF("dst", "end"), "dst", "left")
+        closed = _closed_groups(_undrained(skipping.selectExpr("src", "coalesce(end, dst) AS dst"), work), work)
+        # Every page of a trap is linked from within it, so this also finds the group itself again.
+        entered = hot.lookup(branches, closed.toDF("src", "label"), "src").selectExpr("dst AS id", "label")
+        return name_groups(chains.downstream(entered).union(chains.rings()), "trap_id").select("id", "trap_id")
+
+
+def _undrained(links: DataFrame, work: Workspace) -> DataFrame:
+    """``links`` without those of pages near a dead end. A page that links to one is in no trap, and becomes one."""
+    links, count = work.store_counted(links.distinct())
+    for _ in range(DRAINING_STEPS):
+        previous, before, hot = links, count, find_hot_keys(links, "src", "dst", at_most=count)
+        draining = hot.lookup(links, links.selectExpr("src AS dst").distinct(), "dst", "left_anti")
+        links, count = work.store_counted(hot.lookup(links, draining.select("src").distinct(), "src", "left_anti"))
+        work.release(previous)
+        if count in (0, before):
+            break
+    return links
+
+
+def _closed_groups(links: DataFrame, work: Workspace) -> DataFrame:
+    """``(id, label)`` for the strong components that have a link and none that leaves them."""
+    groups = terminal_candidates(links, work)
+    loners = links.where("src = dst").selectExpr("src AS id", "src AS label").distinct()
+    labels = work.store(groups.unionByName(loners.join(groups, "id", "left_anti")))
+    hot = find_hot_keys(links, "src", "dst")
+    starts = hot.lookup(links, labels.toDF("src", "label"), "src")
+    ends = hot.lookup(starts, labels.toDF("dst", "to"), "dst", "left")
+    leaking = ends.where("NOT label <=> to").select("label").distinct()
+    return work.store(lookup(labels, leaking, "label", "left_anti").select("id", "label"))
 
 
 def audit_traps(links: DataFrame, ranks: DataFrame, iterations: int = ITERATIONS, sink: int | None = None) -> DataFrame:
