@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.operators.levels import backed_levels, few_fell, follow_falls
 from edgeloom.operators.triangle_search import TriangleSearch
 from edgeloom.plans.skew import find_hot_keys
-from edgeloom.plans.workspace import Workspace
+from edgeloom.plans.workspace import LeanWorkspace, Workspace, save_measured
 
 TIE = ["low_id", "high_id"]
 SIDES = ("ab", "bc", "ac")
@@ -19,8 +20,9 @@ def truss_numbers(edges: DataFrame) -> DataFrame:
     In the k-truss every tie lies in k - 2 triangles of such ties. A tie's level starts at its support
     and falls to the h-index of its triangles' weakest levels until none changes (Sariyüce, Seshadhri
     and Pinar, 2018). Any triangle holds its ties at level 1, so one that has a tie there is done with.
+    Once few ties fall in a step, only those that share a triangle with them are looked at again.
     """
-    with Workspace(edges.sparkSession, "trusses") as work:
+    with LeanWorkspace(edges.sparkSession, "trusses") as work:
         search = TriangleSearch(edges, work)
         corners = work.store(search.triples().select("a", "b", "c"))
         sides = corners.select(F.inline(F.array(*(F.struct(*_tie(*side)) for side in SIDES))))
@@ -44,15 +46,16 @@ def _tie(one: str, other: str) -> tuple:
 
 def _settled_levels(triangles: DataFrame, levels: DataFrame, work: Workspace) -> DataFrame:
     """``(id, level)`` for the ties that end above level 1."""
-    hot, total = find_hot_keys(triangles, *SIDES), None
-    at_least = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("weakest")))
-    weakest = F.least(*(f"{side}_level" for side in SIDES)).alias("weakest")
+    hot = find_hot_keys(triangles, *SIDES)
+    metrics = {"count": F.count("*"), "fell": F.count_if("fell")}
     while True:
-        rated = hot.attach(triangles.select(*SIDES), levels.where("level > 1"), *SIDES)
-        triangles, _ = work.advance(triangles, rated.select(*SIDES, weakest))
-        counts = triangles.select(F.explode(F.array(*SIDES)).alias("id"), "weakest").groupBy("id", "weakest").count()
-        lowered = counts.select("id", F.least("weakest", at_least).alias("level")).groupBy("id").max("level")
-        levels, measured = work.advance(levels, lowered.toDF("id", "level").where("level > 1"), total=F.sum("level"))
-        if measured["total"] in (total, None):
-            return levels
-        total = measured["total"]
+        previous = triangles, levels
+        triangles = work.store(hot.attach(triangles.select(*SIDES), levels.where("level > 1").drop("fell"), *SIDES))
+        levels, measured = save_measured(backed_levels(triangles, SIDES), work.store, **metrics)
+        work.release(*previous)
+        if measured["fell"] and few_fell(work.spark, measured["fell"], measured["count"]):
+            moved, _ = follow_falls(triangles, SIDES, levels.where("fell"), work)
+            unmoved = levels.join(moved, "id", "left_anti").withColumn("fell", F.lit(False))
+            levels, measured = save_measured(unmoved.union(moved), work.store, **metrics)
+        if not measured["fell"]:
+            return levels.where("level > 1").drop("fell")
