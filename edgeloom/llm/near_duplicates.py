@@ -292,7 +292,7 @@ def _across_blocks(members: DataFrame) -> DataFrame:
 def _link(docs: DataFrame, tiles: DataFrame, matching: Matching, work: Steps) -> DataFrame:
     """``(low, high, degree)``: links that connect, in each tile, whatever its similar pairs connect.
 
-    ``degree`` is the number of links that ``low`` made in that tile.
+    ``low`` is the end with more links in that tile, whichever end found them, and ``degree`` is their number.
     """
     link = partial(_link_tiles, matching=matching)
     return map_groups(_with_texts(docs, tiles, work), "tile", link, "low bigint, high bigint, degree int", "text")
@@ -330,16 +330,17 @@ def _link_tiles(batch: pa.RecordBatch, matching: Matching) -> Iterator[Columns]:
     """Typical rows probe first, since they connect the most."""
     batch = batch.sort_by([("tile", "ascending"), ("probes", "descending"), ("typicality", "descending")])
     sets = shingle_sets(batch["text"], matching.shingle_words)
-    signatures, ids, labels = sets.signatures(), batch["doc_id"].to_pylist(), np.array(batch["component_id"])
+    signatures, labels = sets.signatures(), np.array(batch["component_id"])
     probes, probed = (np.array(batch[name]) & (sets.sizes > 0) for name in ("probes", "probed"))
-    lows, highs, degrees = [], [], []
+    links = []
     for first, last in itertools.pairwise(run_bounds(batch["tile"].to_numpy())):
         tile = (column[first:last] for column in (signatures, labels, probes, probed))
-        for row, reached in _probe(sets.between(first, last), *tile, matching):
-            lows += [ids[first + row]] * len(reached)
-            highs += reached.tolist()
-            degrees += [len(reached)] * len(reached)
-    yield lows, highs, degrees
+        for row, partners in _probe(sets.between(first, last), *tile, matching):
+            links += [(first + row, partner) for partner in (first + partners).tolist()]
+    ones, others = np.array(links, np.int64).reshape(-1, 2).T
+    degrees = np.bincount(np.append(ones, others))
+    lows, highs = np.where(degrees[ones] >= degrees[others], (ones, others), (others, ones))
+    yield *(batch["doc_id"].take(rows).to_pylist() for rows in (lows, highs)), degrees[lows]
 
 
 def _probe(
@@ -350,7 +351,7 @@ def _probe(
     waiting: np.ndarray,
     matching: Matching,
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """For each probing row of a tile, the labels that it newly reaches among the rows still ``waiting``.
+    """For each probing row of a tile, one similar row of each label that it newly reaches among those ``waiting``.
 
     The first row meets all. Those that it connects need not probe, because all others probe them.
     """
@@ -367,6 +368,6 @@ def _probe(
         if len(others):
             common = sets.overlaps(row, others)
             similar = 100 * common >= matching.min_percent * (sizes[row] + sizes[others] - common)
-            reached = np.unique(labels[others[similar]])
+            reached, firsts = np.unique(labels[others[similar]], return_index=True)
             labels[np.isin(labels, reached)] = labels[row]
-            yield row, reached
+            yield row, others[similar][firsts]
