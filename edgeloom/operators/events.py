@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.triangle_search import TriangleSearch
+from edgeloom.plans.partitioning import aggregate_evenly
 from edgeloom.plans.skew import HotKeys, broadcast_if_small, find_hot_keys
-from edgeloom.plans.workspace import Workspace
+from edgeloom.plans.workspace import Workspace, materialize
 from edgeloom.session import broadcast_rows
 from edgeloom.sources.literals import computed_now
 
@@ -58,13 +59,14 @@ def pair_states(events: DataFrame) -> DataFrame:
 def edge_changes(edges: DataFrame, events: DataFrame) -> DataFrame:
     """``(src, dst, before, after)`` for each distinct edge that exists before or after the events."""
     old = edges.selectExpr("src", "dst", "true AS before", "boolean(NULL) AS is_following")
-    decided = pair_states(events).selectExpr("src", "dst", "false AS before", "is_following")
-    return (
-        old.unionByName(decided)
-        .groupBy("src", "dst")
-        .agg(F.expr("bool_or(before) AS before"), F.expr("coalesce(bool_or(is_following), true) AS after"))
-        .where("before OR after")
-    )
+    latest = F.expr("max(struct(event_time, event_id, is_follow)).is_follow AS is_following")
+    decided = materialize(aggregate_evenly(valid_events(events), ["src", "dst"], latest), "deciding-events")
+    return aggregate_evenly(
+        old.unionByName(decided.withColumn("before", F.lit(False))),
+        ["src", "dst"],
+        F.expr("bool_or(before) AS before"),
+        F.expr("coalesce(bool_or(is_following), true) AS after"),
+    ).where("before OR after")
 
 
 def apply_events(edges: DataFrame, events: DataFrame) -> DataFrame:

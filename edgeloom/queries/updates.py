@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from edgeloom.jobs.maintenance import EdgeTable, FollowerCountTable, publish_follow_history
 from edgeloom.jobs.ranking import RankTable
 from edgeloom.operators import history
+from edgeloom.operators.edges import distinct_edges
 from edgeloom.operators.events import apply_events, edge_changes, triangle_changes
 from edgeloom.queries.folders import output_folder
 from edgeloom.queries.sql import EDGE_CHANGES, rank_iterations
@@ -65,7 +66,7 @@ def pagerank_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crawl's stored ranks, refreshed for the event log in five iterations instead of ten."""
     follows = tables.follows(spark, data_dir)
     table = RankTable(spark, output_folder(spark))
-    table.publish(follows.distinct())
+    table.publish(distinct_edges(follows))
     return table.refresh(apply_events(follows, tables.follow_events(spark, data_dir)), iterations=5)
 
 

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from edgeloom.session import BROADCAST_ROWS, HOT_KEY_ROWS, build_session
+from edgeloom.session import BROADCAST_ROWS, HOT_KEY_ROWS, TASK_ROWS, build_session
 from tests import awkward_tables
 
 
@@ -41,6 +41,16 @@ def strained(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def small_tasks(spark: SparkSession) -> SparkSession:
+    """A session whose tasks hold few rows, so that small inputs take many of them. It never broadcasts."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, "250")
+    session.conf.set(BROADCAST_ROWS, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
