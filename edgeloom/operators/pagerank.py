@@ -18,8 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.operators.edges import accounts, weighted_edges
-from edgeloom.plans.routing import EdgeRouter
+from edgeloom.operators.edges import accounts, as_edges
+from edgeloom.plans.link_blocks import LinkBlocks, id_ranges, total, unpack
+from edgeloom.plans.partitioning import aggregate_evenly
 from edgeloom.plans.workspace import Workspace, materialize, save_measured
 from edgeloom.sources.edge_files import RANK_SCHEMA
 from edgeloom.sources.literals import literal_rows
@@ -31,6 +32,8 @@ ITERATIONS = 10
 
 # Spark orders NaN above infinity, so this also turns NaN away.
 USABLE_RANK = "rank >= 0 AND rank < double('infinity')"
+# For each page of a block, the share of its rank that becomes dangling mass.
+LEAKS = "zip_with(lost, out_degree, (gone, sent) -> if(sent = 0, 1D, gone / sent))"
 
 
 @dataclass(frozen=True)
@@ -38,10 +41,12 @@ class Ranking:
     """The ``(id, rank)`` rows after an iteration, with the sums measured while writing them.
 
     ``dangling_mass`` is the D that the iteration used, and ``next_dangling_mass`` the D these ranks will
-    give. ``change`` is the sum of the absolute rank changes, if it was tracked.
+    give. ``change`` is the sum of the absolute rank changes, if it was tracked. ``vector`` holds the
+    same ranks in the blocks of the graph.
     """
 
     ranks: DataFrame
+    vector: DataFrame
     iteration: int
     total_rank: float
     next_dangling_mass: float
@@ -50,7 +55,7 @@ class Ranking:
 
 
 class RankGraph:
-    """A graph prepared for ranking. Its edges are shuffled once; iterations move only ranks."""
+    """A graph prepared for ranking. Its edges are laid out once; iterations move only arrays of ranks."""
 
     def __init__(
         self, edges: DataFrame, work: Workspace, alpha: float = JUMP_PROBABILITY, sink: int | None = None
@@ -59,30 +64,32 @@ class RankGraph:
             raise ValueError(f"alpha is a probability, not {alpha}")
         self._work = work
         self._alpha = alpha
-        links = work.store(weighted_edges(without_sink(edges, sink, "src")))
-        pages, measured = work.measure(_describe_pages(links, sink), size=F.count("*"), leak=F.avg("leak"))
-        self.size: int = measured["size"]
-        self._mean_leak: float = measured["leak"] or 0.0
-        self._router = EdgeRouter(without_sink(links, sink, "dst"), work, pages.select("id", "out_degree"))
-        self.pages = work.cache(pages.repartition(self._router.partitions, "id").sortWithinPartitions("id"))
+        links = work.store(without_sink(as_edges(edges), sink, "src"))
+        self._links = LinkBlocks(links, id_ranges(links), work, sink)
+        work.release(links)
+        self.pages = unpack(self._links.blocks, leak=LEAKS)
+        self.size, leaks = self._links.blocks.selectExpr("coalesce(sum(size(ids)), 0)", total(LEAKS)).first()
+        self._mean_leak = leaks / max(self.size, 1)
 
     def uniform_start(self) -> Ranking:
         """Every page at 1/N."""
-        ranks = self.pages.select("id", F.lit(1 / max(self.size, 1)).alias("rank"))
-        return Ranking(ranks, 0, 1.0, self._mean_leak)
+        vector = self._links.blocks.withColumn("values", F.array_repeat(F.lit(1 / max(self.size, 1)), F.size("ids")))
+        return Ranking(unpack(vector, rank="values"), vector, 0, 1.0, self._mean_leak)
 
     def start_from(self, ranks: DataFrame, iteration: int = 0) -> Ranking:
         """Start from given ranks, which must be exactly one finite, non-negative rank per page."""
-        given = ranks.groupBy("id").agg(F.count("*").alias("copies"), F.max("rank").alias("rank"))
+        ranks = ranks.select("id", "rank")
+        both = ranks.withColumn("copies", F.lit(1)).unionByName(self.pages, allowMissingColumns=True)
+        facts = F.expr("sum(copies) AS copies"), F.expr("max(rank) AS rank"), F.expr("max(leak) AS leak")
         sound = f"leak IS NOT NULL AND copies = 1 AND {USABLE_RANK}"
-        faults, total, dangling = (
-            self.pages.join(given, "id", "full")
+        faults, total_rank, dangling = (
+            aggregate_evenly(both, ["id"], *facts, count=2 * self.size)
             .selectExpr(f"count_if(({sound}) IS NOT TRUE)", "sum(rank)", "sum(rank * leak)")
             .first()
         )
         if faults:
             raise ValueError(f"Expected exactly one usable rank per page; this fails for {faults} ids")
-        return Ranking(ranks.select("id", "rank"), iteration, total or 0.0, dangling or 0.0)
+        return Ranking(ranks, self._links.pack(ranks), iteration, total_rank or 0.0, dangling or 0.0)
 
     def clean(self, ranks: DataFrame) -> DataFrame:
         """One rank per page from a dirty rank file: the sum of its distinct usable values, or 0."""
@@ -91,14 +98,7 @@ class RankGraph:
 
     def update(self, ranking: Ranking) -> DataFrame:
         """The plan of one iteration: ``(id, leak, received, rank)``."""
-        shares = self._router.send(ranking.ranks).groupBy(F.col("dst").alias("id"))
-        received = shares.agg(F.expr("sum(rank * weight / out_degree) AS received"))
-        follow = 1 - self._alpha
-        base = (self._alpha + follow * ranking.next_dangling_mass) / max(self.size, 1)
-        amount = F.expr("coalesce(received, 0D)")
-        return self.pages.join(received.hint("merge"), "id", "left").select(
-            "id", "leak", amount.alias("received"), (amount * follow + base).alias("rank")
-        )
+        return unpack(self._updated_blocks(ranking), leak="leaks", received="received", rank="values")
 
     def advance(
         self,
@@ -106,24 +106,31 @@ class RankGraph:
         save: Callable[[DataFrame], DataFrame] | None = None,
         track_change: bool = False,
     ) -> Ranking:
-        """Run one iteration as a single write, which also measures the next dangling mass.
+        """Run one iteration, whose write also measures the next dangling mass.
 
-        ``save`` writes ``(id, rank)`` rows and returns them as read back. By default they go to
-        the workspace, where they replace those of ``ranking``.
+        The new ranks replace those of ``ranking`` in the workspace. ``save`` writes ``(id, rank)`` rows
+        and returns them as read back; if it is given, the run goes on from those.
         """
-        updated = self.update(ranking)
-        metrics = {"total": F.sum("rank"), "dangling": F.expr("sum(rank * leak)")}
+        metrics = {"total": total("values"), "dangling": total("zip_with(values, leaks, (rank, leak) -> rank * leak)")}
         if track_change:
-            updated = updated.join(ranking.ranks.toDF("id", "previous").hint("merge"), "id")
-            metrics["change"] = F.expr("coalesce(sum(abs(rank - previous)), 0D)")
-        write = save or self._work.checkpoint
-        ranks, sums = save_measured(updated, lambda rows: write(rows.select("id", "rank")), **metrics)
-        self._work.release(ranking.ranks)
+            metrics["change"] = total("zip_with(values, previous, (rank, earlier) -> abs(rank - earlier))")
+        vector, sums = save_measured(
+            self._updated_blocks(ranking),
+            lambda blocks: self._work.checkpoint(blocks.select("block", "ids", "values")),
+            **{name: F.expr(metric) for name, metric in metrics.items()},
+        )
+        self._work.release(ranking.vector)
+        ranks = unpack(vector, rank="values")
+        if save is not None:
+            ranks = save(ranks)
+            self._work.release(vector)
+            vector = self._links.pack(ranks)
         result = Ranking(
             ranks,
+            vector,
             iteration=ranking.iteration + 1,
-            total_rank=sums["total"] or 0.0,
-            next_dangling_mass=sums["dangling"] or 0.0,
+            total_rank=sums["total"],
+            next_dangling_mass=sums["dangling"],
             dangling_mass=ranking.next_dangling_mass,
             change=sums.get("change"),
         )
@@ -132,6 +139,13 @@ class RankGraph:
         )
         return result
 
+    def _updated_blocks(self, ranking: Ranking) -> DataFrame:
+        follow = 1 - self._alpha
+        base = (self._alpha + follow * ranking.next_dangling_mass) / max(self.size, 1)
+        ranks = f"transform(received, amount -> amount * {follow}D + {base}D) AS values"
+        spread = self._links.spread(ranking.vector, divide=True)
+        return spread.selectExpr("block", "ids", f"{LEAKS} AS leaks", "values AS previous", "received", ranks)
+
 
 def pagerank(
     edges: DataFrame,
@@ -153,10 +167,10 @@ def pagerank(
         ranking = graph.uniform_start() if initial is None else graph.start_from(initial)
         for _ in range(iterations):
             ranking = graph.advance(ranking)
-        ranks = work.keep(ranking.ranks)
+        work.keep(ranking.vector)
     if keep_sink:
-        return ranks.union(literal_rows(work.spark, [(sink, ranking.dangling_mass)], RANK_SCHEMA))
-    return ranks
+        return ranking.ranks.union(literal_rows(work.spark, [(sink, ranking.dangling_mass)], RANK_SCHEMA))
+    return ranking.ranks
 
 
 def pagerank_converged(
@@ -173,7 +187,8 @@ def pagerank_converged(
         ranking = graph.advance(graph.uniform_start(), track_change=True)
         while ranking.change >= tolerance and ranking.iteration < max_iterations:
             ranking = graph.advance(ranking, track_change=True)
-        return work.keep(ranking.ranks).withColumn("iterations", F.lit(ranking.iteration))
+        work.keep(ranking.vector)
+    return ranking.ranks.withColumn("iterations", F.lit(ranking.iteration))
 
 
 def pagerank_history(
@@ -223,11 +238,3 @@ def require_iterations(iterations: int) -> None:
 def without_sink(rows: DataFrame, sink: int | None, column: str = "id") -> DataFrame:
     """The rows whose ``column`` is not the sink."""
     return rows if sink is None else rows.where(F.col(column) != sink)
-
-
-def _describe_pages(links: DataFrame, sink: int | None) -> DataFrame:
-    """``(id, out_degree, leak)``, where ``leak`` is the share of a page's rank that becomes dangling mass."""
-    ends = links.selectExpr("stack(2, src, weight, dst, 0L) AS (id, sent)", "dst")
-    lost = F.when(F.col("dst") == F.lit(sink), F.col("sent")).otherwise(0)
-    leak = F.coalesce(F.try_divide(F.sum(lost), F.sum("sent")), F.lit(1.0))
-    return without_sink(ends, sink).groupBy("id").agg(F.sum("sent").alias("out_degree"), leak.alias("leak"))
