@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 from edgeloom.functions.hashing import scramble
 from edgeloom.operators.components import name_groups
 from edgeloom.operators.degrees import degrees
-from edgeloom.operators.edges import accounts, simple_edges
+from edgeloom.operators.edges import accounts, as_edges, reverse_edges, simple_edges
+from edgeloom.plans.link_blocks import LinkBlocks, id_ranges, total, unpack
 from edgeloom.plans.routing import EdgeRouter
 from edgeloom.plans.skew import find_hot_keys, lookup
 from edgeloom.plans.workspace import Workspace
+from edgeloom.session import task_rows
 
 SIDES = ("ancestor", "descendant")
 LOWEST_LABEL = -(2**63)
 # Labels flood most of a social graph within this many steps; shortcuts only pay off on what is left.
 STEPS_BEFORE_SHORTCUTS = 8
+# The search for the core ends after this many steps, or with one that adds less than this share. Whatever
+# it has not reached by then is left to the general search.
+MAX_CORE_STEPS = 24
+MIN_CORE_GROWTH = 0.001
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -29,22 +35,70 @@ def strong_components(edges: DataFrame) -> DataFrame:
     those it reaches. If the two are the same, it shares that account's component. Otherwise its
     component lies among the accounts with the same two answers, so all other edges are cut and
     the search is repeated on what is left, in all pieces at once.
+
+    In a large graph, the core of the best connected account's component is first merged into that account.
     """
     with Workspace(edges.sparkSession, "strong-components") as work:
-        undecided = work.store(simple_edges(edges))
-        decided = []
-        for seed in itertools.count():
-            labels = _first_in_reach(undecided, seed, work)
-            decided.append(_decided(labels))
-
-            hot = find_hot_keys(undecided, "src", "dst")
-            ends = hot.attach(undecided, labels.where("ancestor <> descendant"), "src", "dst")
-            inside = ends.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
-            undecided, remaining = work.store_counted(inside.select("src", "dst"))
-            if not remaining:
-                break
-        everyone = accounts(edges).join(reduce(DataFrame.unionByName, decided), "id", "left")
-        return name_groups(everyone.selectExpr("id", "coalesce(member, id) AS label"), "component")
+        links, count = work.store_counted(as_edges(edges))
+        if 2 * count <= task_rows(work.spark):
+            everyone = accounts(edges).join(_members(links, work), "id", "left")
+            return name_groups(everyone.selectExpr("id", "coalesce(member, id) AS label"), "component")
+        roles, pivot = _find_core(links, work)
+        merged = roles.where("relays").selectExpr("id", f"if(in_core, {pivot}L, id) AS name")
+        ends = find_hot_keys(links, "src", "dst").attach(links, merged, "src", "dst")
+        members = work.store(_members(ends.selectExpr("src_name AS src", "dst_name AS dst"), work))
+        core_label = members.where(F.col("id") == pivot).selectExpr(f"coalesce(min(member), {pivot}L)").first()[0]
+        core = roles.where("in_core").selectExpr("id", f"{core_label}L AS label")
+        others = roles.where("NOT in_core").join(members, "id", "left")
+        return name_groups(core.union(others.selectExpr("id", "coalesce(member, id) AS label")), "component")
+
+
+def _members(edges: DataFrame, work: Workspace) -> DataFrame:
+    """``(id, member)``, which names each component by one of its accounts. Accounts on no cycle may have no row."""
+    undecided = work.store(simple_edges(edges))
+    decided = []
+    for seed in itertools.count():
+        labels = _first_in_reach(undecided, seed, work)
+        decided.append(_decided(labels))
+
+        hot = find_hot_keys(undecided, "src", "dst")
+        ends = hot.attach(undecided, labels.where("ancestor <> descendant"), "src", "dst")
+        inside = ends.where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
+        undecided, remaining = work.store_counted(inside.select("src", "dst"))
+        if not remaining:
+            return reduce(DataFrame.unionByName, decided)
+
+
+def _find_core(links: DataFrame, outer: Workspace) -> tuple[DataFrame, int]:
+    """``(id, relays, in_core)`` for every account, and the best connected one, the pivot.
+
+    An account relays if it has edges both in and out. Those in the core reach the pivot and are reached by it.
+    """
+    with Workspace(outer.spark, "core") as work:
+        ranges = id_ranges(links)
+        along, against = (LinkBlocks(rows, ranges, work, repeats=False) for rows in (links, reverse_edges(links)))
+        both = along.blocks.join(against.blocks.selectExpr("block", "out_degree AS in_degree").hint("merge"), "block")
+        lesser = "zip_with(in_degree, out_degree, (one, other) -> least(one, other)) AS degrees"
+        blocks = work.checkpoint(both.selectExpr("block", "ids", lesser))
+        pivot = unpack(blocks, degree="degrees").orderBy(F.desc("degree"), "id").first().id
+        for name, layout in (("downstream", along), ("upstream", against)):
+            reached = _reached_from(pivot, layout, work).selectExpr("block", f"values AS {name}")
+            blocks = blocks.join(reached.hint("merge"), "block")
+        rows = unpack(blocks, degree="degrees", down="downstream", up="upstream")
+        return outer.store(rows.selectExpr("id", "degree > 0 AS relays", "down * up > 0 AS in_core")), pivot
+
+
+def _reached_from(pivot: int, layout: LinkBlocks, work: Workspace) -> DataFrame:
+    """A vector that is 1 for the accounts found to be reached from the pivot, and 0 for the others."""
+    reached, count = layout.blocks.selectExpr("block", f"transform(ids, id -> double(id = {pivot}L)) AS values"), 1
+    further = "zip_with(values, received, (held, offered) -> sign(held + offered)) AS values"
+    for _ in range(MAX_CORE_STEPS):
+        following = layout.spread(reached).selectExpr("block", further)
+        reached, measured = work.advance(reached, following, count=F.expr(total("values")))
+        if measured["count"] <= count * (1 + MIN_CORE_GROWTH):
+            break
+        count = measured["count"]
+    return reached
 
 
 def terminal_candidates(edges: DataFrame, work: Workspace) -> DataFrame:
