@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.functions.fields import first_field, second_field
 from edgeloom.jobs.restarts import claim_folder
-from edgeloom.operators.degrees import degrees
-from edgeloom.operators.edges import cap_ids, weighted_edges
+from edgeloom.operators.edges import cap_ids
+from edgeloom.operators.hop_lists import HopLists
 from edgeloom.operators.paths import closing_edges
 from edgeloom.operators.triangles import triangle_count
 from edgeloom.plans.workspace import Workspace
-from edgeloom.session import broadcast_rows
 from edgeloom.sources.count_files import write_total
 from edgeloom.sources.edge_files import read_edges, read_edges_csv, read_lines, write_edges
 from edgeloom.sources.filesystem import Folder
@@ -25,6 +25,8 @@ from edgeloom.sources.literals import literal_rows
 logger = logging.getLogger(__name__)
 
 REPORT_LINE = "Triangle: %d"
+# From this many edges on, the closing edges are stored as gzipped text. They take many times the room of the input.
+COMPRESS_FROM_EDGES = 100_000
 
 
 def triangles_no_return(
@@ -60,10 +62,10 @@ def triangles_two_stage(
     output = Folder(spark, output_dir)
     temp, final = output / "temp", output / "final"
     with Workspace(spark, "two-stage-triangles") as work:
-        edges = work.store(cap_ids(read_edges(spark, input_dir, on_error), max_id))
+        edges, count = work.store_counted(cap_ids(read_edges(spark, input_dir, on_error), max_id))
         claim_folder(output, edges, max_id=max_id)
         if _needs_writing(temp):
-            write_edges(closing_edges(edges), temp.path)
+            write_edges(closing_edges(edges), temp.path, compression="gzip" if count >= COMPRESS_FROM_EDGES else "none")
         result = _match(read_lines(spark, temp.path), edges, work)
     if _needs_writing(final):
         write_total(result.select("triangles"), final.path, "csv")
@@ -80,21 +82,22 @@ def _count(edges: DataFrame, max_id: int | None, mode: str, strategy: str, repor
 
 def _match(stored_lines: DataFrame, edges: DataFrame, work: Workspace) -> DataFrame:
     """Count the stored lines, and their pairs with an equal edge. The job wrote them, so a plain cast reads them."""
-    ids = (field(F.col("line_text")).cast("bigint") for field in (first_field, second_field))
-    wanted = stored_lines.select(*ids).toDF("src", "dst")
-    copies, distinct = work.store_counted(weighted_edges(edges))
-    if distinct <= broadcast_rows(work.spark):
-        matched = wanted.join(F.broadcast(copies), ["src", "dst"], "left")
-        lines, pairs = matched.selectExpr("count(*)", "sum(weight)").first()
-    else:
-        # Both ends of a matched line lie on a cycle, so they follow and are followed.
-        relays, count = work.store_counted(degrees(copies).where("in_degree > 0 AND out_degree > 0").select("id"))
-        if count <= broadcast_rows(work.spark):
-            for end in ("src", "dst"):
-                wanted = wanted.join(F.broadcast(relays.toDF(end)), end, "left_semi")
-        matched = wanted.groupBy("src", "dst").count().join(copies, ["src", "dst"])
-        lines, pairs = stored_lines.count(), matched.selectExpr("sum(count * weight)").first()[0]
-    return literal_rows(work.spark, [(lines, (pairs or 0) // 3)], "closing_edges bigint, triangles bigint")
+
+    def as_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = pa.table(batch).group_by("src", use_threads=False).aggregate([("dst", "list")])
+            yield from pa.table({"src": lists["src"], "ends": lists["dst_list"]}).to_batches()
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        counts = F.expr("count_if(is_line) AS lines"), F.expr("count_if(NOT is_line) AS copies")
+        return rows.groupBy("src", "dst").agg(*counts)
+
+    # Lines and edges are turned around, so that they run like the paths and meet at a path's start.
+    ids = (field(F.col("line_text")).cast("bigint") for field in (second_field, first_field))
+    wanted = stored_lines.select(*ids).toDF("src", "dst").mapInArrow(as_lists, "src bigint, ends array<bigint>")
+    both = wanted.withColumn("is_line", F.lit(True)).union(edges.selectExpr("dst", "array(src)", "false"))
+    lines, pairs = HopLists(edges, work).gather(both, add_up).selectExpr("sum(lines)", "sum(lines * copies)").first()
+    return literal_rows(edges.sparkSession, [(lines or 0, (pairs or 0) // 3)], "closing_edges bigint, triangles bigint")
 
 
 def _needs_writing(stage: Folder) -> bool:

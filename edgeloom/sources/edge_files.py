@@ -36,9 +36,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _reader(spark).text(path).toDF("line_text")
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write ``line_text`` as text files in a new folder."""
-    write_folder(lines.select("line_text"), path, "text")
+def write_lines(lines: DataFrame, path: str, **options: str) -> None:
+    """Write ``line_text`` as text files in a new folder, with any ``options`` of Spark's text format."""
+    write_folder(lines.select("line_text"), path, "text", **options)
 
 
 def parse_edges(lines: DataFrame, on_error: str = "fail") -> DataFrame:
@@ -73,9 +73,9 @@ def as_lines(edges: DataFrame) -> DataFrame:
     return edges.select(_edge_line().alias("line_text"))
 
 
-def write_edges(edges: DataFrame, path: str) -> None:
+def write_edges(edges: DataFrame, path: str, **options: str) -> None:
     """Write ``src,dst`` lines in a new folder."""
-    write_lines(as_lines(edges), path)
+    write_lines(as_lines(edges), path, **options)
 
 
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:
