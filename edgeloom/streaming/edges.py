@@ -83,6 +83,8 @@ class TriangleCountStream(RunningTotalStream):
     SCHEMA = EDGE_SCHEMA
     BUCKET_BY = ("src",)
     MEASURE = "triangles"
+    # A batch of this share of the stored edges lies next to most of them, so picking those out does not pay.
+    WIDE_BATCH_SHARE = 1 / 4
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -92,8 +94,11 @@ class TriangleCountStream(RunningTotalStream):
         with Workspace(self.spark, "triangle-stream") as work:
             arrived = work.store(simple_edges(rows))
             new, new_count = work.store_counted(arrived.join(self.table.lookup(arrived), ["src", "dst"], "left_anti"))
-            onward = self.table.lookup(new.selectExpr("dst AS src"))
-            known = onward.union(self._incoming.lookup(new.selectExpr("src AS dst"))).distinct()
+            if new_count >= self.WIDE_BATCH_SHARE * self.result().first().edges:
+                known = self.table.read()
+            else:
+                onward = self.table.lookup(new.selectExpr("dst AS src"))
+                known = onward.union(self._incoming.lookup(new.selectExpr("src AS dst"))).distinct()
             changes = known.withColumn("before", F.lit(True)).unionByName(new.withColumn("before", F.lit(False)))
             found = triangle_changes(changes.withColumn("after", F.lit(True))).first()
             self.add_to_totals(new_count, found.created, batch)
