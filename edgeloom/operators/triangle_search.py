@@ -100,7 +100,16 @@ class TriangleSearch:
     def cycles(self) -> DataFrame:
         """Each cycle a->b->c->a of three different accounts, once: ``(a, b, c, ab, bc, ca)``."""
         both_directions = "stack(2, b, c, ab, bc, ca, c, b, ac, cb, ba) AS (b, c, ab, bc, ca)"
-        return self.triples().selectExpr("a", both_directions).where("least(ab, bc, ca) > 0")
+        return self.close(self._through_corners()).selectExpr("a", both_directions).where("least(ab, bc, ca) > 0")
+
+    def _through_corners(self) -> DataFrame:
+        """``corners`` with only those of ``a_others`` that a path through ``a`` joins to ``b``, in either direction."""
+        places = self.lists.selectExpr("*", "posexplode(slice(others, 1, size(others) - 1)) AS (place, b)")
+        is_path = "(sent[place] > 0 AND received[later] > 0) OR (received[place] > 0 AND sent[later] > 0)"
+        joined = F.expr(f"filter(sequence(place + 1, size(others) - 1), later -> {is_path})")
+        places = places.withColumn("joined", joined).where("size(joined) > 0")
+        kept = (f"transform(joined, later -> {name}[later]) AS a_{name}" for name in ("others", "sent", "received"))
+        return places.selectExpr("id AS a", "b", "sent[place] AS ab", "received[place] AS ba", *kept)
 
     def _list(self, pairs: DataFrame, busy: DataFrame) -> DataFrame:
         """``(id, others, sent, received)``: each account's busier neighbours in order, with their weights."""
