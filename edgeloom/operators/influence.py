@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.degrees import degrees
-from edgeloom.operators.edges import reverse_edges, simple_edges, weighted_edges
+from edgeloom.operators.edges import as_edges, reverse_edges, weighted_edges
 from edgeloom.operators.pagerank import ITERATIONS, JUMP_PROBABILITY, require_iterations
+from edgeloom.plans.link_blocks import LinkBlocks, id_ranges, total, unpack
 from edgeloom.plans.routing import EdgeRouter
 from edgeloom.plans.workspace import Workspace
 
@@ -53,24 +54,19 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = ITERATIONS) -> Data
     """
     require_iterations(iterations)
     with Workspace(edges.sparkSession, "hubs") as work:
-        follows = work.store(simple_edges(edges))
-        to_followed, to_followers = EdgeRouter(follows, work), EdgeRouter(reverse_edges(follows), work)
-        hubs = follows.selectExpr("src AS id", "1D AS score").distinct()
+        follows = work.store(as_edges(edges).where("src <> dst"))
+        ranges = id_ranges(follows)
+        to_followed = LinkBlocks(follows, ranges, work, repeats=False)
+        to_followers = LinkBlocks(reverse_edges(follows), ranges, work, repeats=False)
+        work.release(follows)
+        scores, hubs = None, to_followed.blocks.selectExpr("block", "array_repeat(1D, size(ids)) AS values")
+        totals = {name: F.expr(total(name)) for name in ("hub", "authority")}
         # Scaling the hubs also undoes any scale of the authorities, so only the last of those are scaled.
-        saved = None
-        for _ in range(iterations - 1):
-            saved, hubs = _scaled(saved, _gathered(to_followers, _gathered(to_followed, hubs)), work)
-        _, authorities = _scaled(saved, _gathered(to_followed, hubs), work)
-        _, hubs = _scaled(None, _gathered(to_followers, authorities), work)
-        scores = hubs.toDF("id", "hub").join(authorities.toDF("id", "authority"), "id", "full")
-        return work.keep(work.checkpoint(scores.fillna(0.0, ["hub", "authority"])))
-
-
-def _gathered(router: EdgeRouter, scores: DataFrame) -> DataFrame:
-    return router.send(scores).groupBy(F.col("dst").alias("id")).agg(F.sum("score").alias("score"))
-
-
-def _scaled(previous: DataFrame | None, scores: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """A checkpoint of the scores, which takes the place of ``previous``, and the same divided by their total."""
-    saved, measured = work.advance(previous, scores, total=F.sum("score"))
-    return saved, saved.withColumn("score", F.col("score") / (measured["total"] or 1.0))
+        for _ in range(iterations):
+            authorities = work.checkpoint(to_followed.spread(hubs).selectExpr("block", "received AS values"))
+            both = to_followers.spread(authorities).selectExpr("block", "ids", "received AS hub", "values AS authority")
+            scores, sums = work.advance(scores, both, **totals)
+            work.release(authorities)
+            scaled = {name: f"transform({name}, score -> score / {sums[name] or 1.0}D)" for name in totals}
+            hubs = scores.selectExpr("block", f"{scaled['hub']} AS values")
+        return unpack(work.keep(scores), **scaled)
