@@ -151,8 +151,9 @@ class ResumableRanking:
             ranking = graph.start_from(self._table(finished).read(), finished) if finished else graph.uniform_start()
             claim_folder(Folder(self._spark, self._folder), edges, alpha=float(alpha), sink=sink)
             for number in range(finished + 1, iterations + 1):
-                ranking = graph.advance(ranking, self._table(number).replace)
-        return ranking.ranks
+                ranking = graph.advance(ranking)
+                self._table(number).replace(ranking.ranks)
+        return self._table(iterations).read()
 
     def _table(self, iteration: int) -> StoredTable:
         return StoredTable(self._spark, f"{self._folder}/iteration-{iteration}", RANK_SCHEMA)
