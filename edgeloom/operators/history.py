@@ -34,17 +34,23 @@ def new_follow_origins(edges: DataFrame, events: DataFrame) -> DataFrame:
     """
     with Workspace(edges.sparkSession, "follow-origins") as work:
         periods = _periods(edges.where("src <> dst"), events.where("follower_id <> user_id"), work)
-        periods = work.store(periods.drop("period_no"))
+        periods = work.store(periods)
         new = periods.where("opened.time IS NOT NULL").selectExpr(*PAIR, "opened AS moment")
         asked = new.selectExpr("moment", "stack(2, true, src, dst, false, dst, src) AS (onward, start, end)")
-        paths = _possible_paths(asked, periods.select(*PAIR).distinct(), work)
-        hops = paths.selectExpr("moment", "onward", "mid", "stack(2, start, mid, mid, end) AS (src, dst)")
-        questions = hops.unionByName(new.selectExpr("moment", "dst AS src", "src AS dst"), allowMissingColumns=True)
-        found = _existing(work.store(questions), periods, work).groupBy("moment", "onward", "mid").count()
+        # A steady edge exists from the beginning to the end, so it never has to be looked up in time.
+        ever = periods.where("period_no = 1").selectExpr(*PAIR, "opened.time IS NULL AND closed IS NULL AS steady")
+        paths = work.store(_possible_paths(asked, ever, work))
+        both_hops = "stack(2, start, mid, start_steady, mid, end, end_steady) AS (src, dst, steady)"
+        hops = paths.selectExpr("moment", "onward", "mid", "int(start_steady OR end_steady) AS given", both_hops)
+        back = new.selectExpr("moment", "dst AS src", "src AS dst")
+        questions = hops.where("NOT steady").drop("steady").unionByName(back, allowMissingColumns=True)
+        found = _existing(questions, periods, work).groupBy("moment", "onward", "mid", "given").count()
+        found = found.where("mid IS NULL OR given + count = 2").select("moment", "onward", "mid")
+        found = found.union(paths.where("start_steady AND end_steady").select(*found.columns))
         facts = found.groupBy("moment").agg(
             F.expr("bool_or(mid IS NULL) AS follows_back"),
-            F.expr("count_if(count = 2 AND onward) AS via_count"),
-            F.expr("count_if(count = 2 AND NOT onward) AS triangles_closed"),
+            F.expr("count_if(onward) AS via_count"),
+            F.expr("count_if(NOT onward) AS triangles_closed"),
         )
         facts = new.join(facts, "moment", "left").fillna(False).fillna(0)
         return work.keep(work.store(facts.selectExpr("moment.id AS event_id", "* EXCEPT (moment)")))
@@ -78,18 +84,19 @@ def _periods(edges: DataFrame, events: DataFrame, work: Workspace) -> DataFrame:
 
 def _possible_paths(asked: DataFrame, edges: DataFrame, work: Workspace) -> DataFrame:
     """``asked`` with a row for each ``mid`` between ``start`` and ``end``, found once per pair from its quieter end."""
-    edges, asked = work.store(edges), asked.withColumn("ends", F.xxhash64("start", "end"))
-    pairs = asked.select("ends", "start", "end").distinct()
+    ends, pairs = F.xxhash64("start", "end"), asked.select("start", "end").distinct()
     pairs = work.store(find_hot_keys(edges, *PAIR).attach(pairs, work.store(degrees(edges)), "start", "end"))
     from_start = F.expr("start_out_degree <= end_in_degree")
-    hops = {"start": edges.toDF("start", "mid"), "end": edges.toDF("mid", "end")}
+    hops = {"start": edges.toDF("start", "mid", "start_steady"), "end": edges.toDF("mid", "end", "end_steady")}
 
     def search(wanted: DataFrame, near: str, far: str) -> DataFrame:
-        closed = fan_out_join(wanted.select("ends", "start", "end"), hops[near], near).join(hops[far], ["mid", far])
-        return closed.selectExpr("ends", "start AS first", "mid", "end AS last")
+        return fan_out_join(wanted.select("start", "end"), hops[near], near).join(hops[far], ["mid", far])
 
-    mids = search(pairs.where(from_start), "start", "end").union(search(pairs.where(~from_start), "end", "start"))
-    return fan_out_join(asked, work.store(mids), "ends").where("start = first AND end = last")
+    onward, backward = search(pairs.where(from_start), "start", "end"), search(pairs.where(~from_start), "end", "start")
+    mids = work.store(onward.unionByName(backward)).withColumn("ends", ends)
+    mids = mids.withColumnsRenamed({"start": "first", "end": "last"})
+    paths = fan_out_join(asked.withColumn("ends", ends), mids, "ends")
+    return paths.where("start = first AND end = last").drop("ends", "first", "last")
 
 
 def _existing(questions: DataFrame, periods: DataFrame, work: Workspace) -> DataFrame:
