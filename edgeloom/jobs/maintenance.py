@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.operators.degrees import follower_count
+from edgeloom.operators.edges import distinct_edges
 from edgeloom.operators.events import PAIR_STATE_SCHEMA, pair_states
 from edgeloom.operators.history import follow_periods
 from edgeloom.sources.stored_table import StoredTable
@@ -33,7 +34,7 @@ class EdgeTable:
 
     def create(self, edges: DataFrame) -> None:
         """Write the starting table, unless that has been done."""
-        crawled = edges.selectExpr("src", "dst", "true AS in_crawl", "true AS is_following").distinct()
+        crawled = distinct_edges(edges).selectExpr("src", "dst", "true AS in_crawl", "true AS is_following")
         self.pairs.merge(crawled.withColumns({"changed_at": F.lit(None), "last_event_id": F.lit(None)}), CRAWL_BATCH)
 
     def updates(self, events: DataFrame) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from edgeloom.plans.skew import broadcast_if_small
+from edgeloom.plans.matching import matching_rows
 from edgeloom.plans.workspace import Workspace, save_measured
 from edgeloom.session import bucket_rows
 from edgeloom.sources.filesystem import Folder, write_folder
@@ -85,8 +85,8 @@ class StoredTable:
         finest = max((version.buckets for version in live), default=1)
         if finest > 1 and set(self._bucket_by) <= set(keys.columns):
             buckets = dict(keys.groupBy(self._bucket(finest)).count().collect())
-            return self._newest(live, broadcast_if_small(keys.distinct(), sum(buckets.values())), buckets)
-        return self._newest(live, broadcast_if_small(keys.distinct(), keys.count()))
+            return self._newest(live, partial(matching_rows, keys=keys, count=sum(buckets.values())), buckets)
+        return self._newest(live, partial(matching_rows, keys=keys, count=keys.count()))
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -160,11 +160,11 @@ class StoredTable:
         return older.join(newer, self._key, "left_anti").unionByName(newer).select(*self._schema.names)
 
     def _newest(
-        self, versions: list[Version], keys: DataFrame | None = None, buckets: Collection[int] | None = None
+        self,
+        versions: list[Version],
+        wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        buckets: Collection[int] | None = None,
     ) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
-
         if not self._key or len(versions) <= 1:
             return wanted(self._scan(versions, buckets)).select(*self._schema.names)
         scans = (self._scan([version], buckets) for version in versions)
