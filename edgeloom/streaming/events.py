@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgeloom.operators.events import PAIR_STATE_SCHEMA, pair_states, valid_events
+from edgeloom.plans.partitioning import aggregate_evenly
 from edgeloom.plans.workspace import Workspace
 from edgeloom.sources.stored_table import StoredTable
 from edgeloom.streaming.job import StreamJob
@@ -114,14 +115,20 @@ class TrendingStream(TimedFollowStream):
         reach = self.WINDOW_HOURS - 1
         windows_around = f"explode(sequence(hour - {reach}, hour)) AS start"
         with Workspace(self.spark, "trending") as work:
-            added = work.store(rows)
+            added, added_count = work.store_counted(rows)
             self._hours.merge(added, batch)
-            touched = work.store(added.selectExpr("id", windows_around).distinct())
-            hours = touched.selectExpr("id", f"explode(sequence(start, start + {reach})) AS hour").distinct()
-            seen = self._hours.lookup(hours).selectExpr("id", "src", windows_around)
-            counts = seen.groupBy("id", "start").agg(F.count_distinct("src").alias("new_followers"))
+            hours = added.selectExpr("id", f"explode(sequence(hour - {reach}, hour + {reach})) AS hour")
+            nearby, nearby_count = work.store_counted(self._hours.lookup(hours))
+            seen = nearby.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+            counts = aggregate_evenly(
+                seen.selectExpr("id", "src", "is_new", windows_around),
+                ["id", "start"],
+                F.count_distinct("src").alias("new_followers"),
+                F.bool_or("is_new").alias("is_new"),
+                count=self.WINDOW_HOURS * (nearby_count + added_count),
+            )
             # Counts only grow, so a window that has been reported never has to be taken back.
-            found = counts.where(F.col("new_followers") >= self.MIN_FOLLOWERS).join(touched, ["id", "start"])
+            found = counts.where(f"is_new AND new_followers >= {self.MIN_FOLLOWERS}")
             window_start = F.timestamp_seconds(F.col("start") * SECONDS_PER_HOUR)
             self.table.merge(found.withColumn("window_start", window_start), batch)
 
