@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.degrees import degrees, degrees_with_returns
 from edgeloom.operators.edges import cap_ids, weighted_edges
+from edgeloom.operators.hop_lists import HopLists
 from edgeloom.plans.ordering import top_rows
 from edgeloom.plans.routing import EdgeRouter
 from edgeloom.plans.skew import find_fan_out
@@ -74,12 +75,18 @@ def closing_edges(edges: DataFrame, max_id: int | None = None) -> DataFrame:
 
 def closing_edge_counts(edges: DataFrame) -> DataFrame:
     """Per ordered pair: its real ``edges`` and the two-hop ``paths`` that such an edge would close."""
-    weighted = weighted_edges(edges)
-    real = weighted.selectExpr("src", "dst", "weight AS edges", "0L AS paths")
-    open_paths = join_hops(weighted, edges).where("src <> dst")
-    wanted = open_paths.selectExpr("dst AS src", "src AS dst", "0L AS edges", "first_weight * second_weight AS paths")
-    pairs = real.unionByName(wanted).groupBy("src", "dst")
-    return pairs.agg(F.sum("edges").alias("edges"), F.sum("paths").alias("paths"))
+    weighted, hops = weighted_edges(edges), HopLists(edges)
+    first, second = weighted.toDF("src", "mid", "first_weight"), hops.lists(weighted).withColumnRenamed("src", "mid")
+    paths = find_fan_out(edges.select("dst"), edges.select("src")).join(first, second, "mid")
+    wanted = paths.selectExpr("src", "ends", "0L AS edges", "first_weight * weight AS paths")
+    # A real edge runs against the paths that it closes.
+    real = weighted.selectExpr("dst AS src", "array(src) AS ends", "weight AS edges", "0L AS paths")
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        pairs = rows.where("src <> dst OR edges > 0").groupBy("src", "dst")
+        return pairs.agg(F.sum("edges").alias("edges"), F.sum("paths").alias("paths"))
+
+    return hops.gather(real.unionByName(wanted), add_up).selectExpr("dst AS src", "src AS dst", "edges", "paths")
 
 
 def walk_counts(edges: DataFrame, max_hops: int = 6) -> DataFrame:
