@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from edgeloom.llm.arrays import bounds_of, ranges
 from edgeloom.llm.vocabularies import vocabulary_file
-from edgeloom.llm.words import binary_array, byte_class, strings, utf8_bytes
+from edgeloom.llm.words import binary_array, byte_class, utf8_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
@@ -24,6 +25,11 @@ ASCII_SPACE = byte_class(rb"[\x20\x09-\x0D]")
 ASCII_GRAPHIC = byte_class(rb"[\x21-\x7E]")
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+# A word is remembered apart from the one of these that follows it, so that it is not encoded once for each.
+PUNCTUATION = ".,;:!?)"
+ASCII_ALPHANUMERIC = byte_class(rb"[0-9A-Za-z]")
+# In UTF-8, the letters from À to ÿ are this byte followed by one of the class.
+LATIN_LEAD, LATIN_LETTER = 0xC3, byte_class(rb"[\x80-\x96\x98-\xB6\xB8-\xBF]")
 
 
 @dataclass(frozen=True)
@@ -33,6 +39,7 @@ class Vocabulary:
     definition: str
     special_as_text: bool
     encodes_words_apart: bool
+    punctuation: bytes = b""
 
 
 def load_vocabulary(path: str | os.PathLike | None = None, special_as_text: bool = False) -> Vocabulary:
@@ -41,7 +48,10 @@ def load_vocabulary(path: str | os.PathLike | None = None, special_as_text: bool
     A special token that a text spells out gets its special id, unless ``special_as_text`` is set.
     """
     definition = vocabulary_file(path, DEFAULT_TOKENIZER).read_text(encoding="utf-8")
-    return Vocabulary(definition, special_as_text, _encodes_words_apart(json.loads(definition)))
+    parsed = json.loads(definition)
+    added = "".join(token["content"] for token in parsed["added_tokens"])
+    punctuation = "".join(mark for mark in PUNCTUATION if mark not in added).encode()
+    return Vocabulary(definition, special_as_text, _encodes_words_apart(parsed), punctuation)
 
 
 class Encoder:
@@ -58,6 +68,7 @@ class Encoder:
         is_cut[text_bounds] = True
         if self._vocabulary.encodes_words_apart:
             is_cut[_word_ends(data)] = True
+            is_cut[_marks_after_words(data, self._vocabulary.punctuation)] = True
         cuts = np.flatnonzero(is_cut)
         numbers = self._number(binary_array(data, cuts))
         lengths = np.diff(self._bounds)[numbers]
@@ -72,21 +83,26 @@ class Encoder:
         return tokenizer
 
     def _forget(self) -> None:
-        self._words, self._ids, self._bounds = pa.array([], pa.large_binary()), np.zeros(0, ID_TYPE), bounds_of([])
+        self._places: dict[bytes, int] = {}
+        self._remembered, self._ids, self._bounds = 0, np.zeros(0, ID_TYPE), bounds_of([])
 
     def _number(self, words: pa.Array) -> np.ndarray:
         """Each word's place among the remembered ones, to which the new ones are added."""
-        if self._words.nbytes > REMEMBERED_BYTES:
+        if self._remembered > REMEMBERED_BYTES:
             self._forget()
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        if new := list(strings(*utf8_bytes(self._words[known:]))):
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+        numbered = words.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, distinct, itertools.repeat(-1)), np.int64, len(distinct))
+        if new := distinct[places < 0].tolist():
+            places[places < 0] = len(self._places) + np.arange(len(new))
+            self._places.update(zip(new, itertools.count(len(self._places))))
+            self._remembered += sum(map(len, new))
+            texts = [word.decode(errors="replace") for word in new]
+            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
             lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(new))
             self._bounds = np.append(self._bounds, len(self._ids) + np.cumsum(lengths))
             self._ids = np.append(self._ids, np.array(encoding.ids, ID_TYPE))
-        return numbered.indices[known:].to_numpy()
+        return places[numbered.indices.to_numpy()]
 
 
 def _encodes_words_apart(definition: dict) -> bool:
@@ -108,3 +124,12 @@ def _word_ends(data: bytes) -> np.ndarray:
     last = codes[places - 1]
     is_wide_letter = (last >= 0x80) & ~np.isin(codes[places - 2], WIDE_SPACE_BYTES)
     return places[np.frombuffer(ASCII_GRAPHIC, bool)[last] | is_wide_letter]
+
+
+def _marks_after_words(data: bytes, marks: bytes) -> np.ndarray:
+    """The places of ``marks`` after a character that is certainly a letter or digit; no token spans the two."""
+    codes = np.frombuffer(data, np.uint8)
+    places = np.flatnonzero(np.frombuffer(data.translate(bytes(code in marks for code in range(256))), bool)[2:]) + 2
+    last = codes[places - 1]
+    is_latin = (codes[places - 2] == LATIN_LEAD) & np.frombuffer(LATIN_LETTER, bool)[last]
+    return places[np.frombuffer(ASCII_ALPHANUMERIC, bool)[last] | is_latin]
