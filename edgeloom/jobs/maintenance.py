@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.degrees import follower_count
 from edgeloom.operators.edges import distinct_edges
-from edgeloom.operators.events import PAIR_STATE_SCHEMA, pair_states
+from edgeloom.operators.events import PAIR_STATE_SCHEMA, pair_states, valid_events
 from edgeloom.operators.history import follow_periods
 from edgeloom.sources.stored_table import StoredTable
 
@@ -33,14 +33,17 @@ class EdgeTable:
         self.pairs = StoredTable(spark, folder, self.SCHEMA, key=["src", "dst"], bucket_by=["src", "dst"])
 
     def create(self, edges: DataFrame) -> None:
-        """Write the starting table, unless that has been done."""
-        crawled = distinct_edges(edges).selectExpr("src", "dst", "true AS in_crawl", "true AS is_following")
-        self.pairs.merge(crawled.withColumns({"changed_at": F.lit(None), "last_event_id": F.lit(None)}), CRAWL_BATCH)
+        """Write the starting table, unless that has been done. One shuffle drops repeats and fills the buckets."""
+        count = edges.count()
+        distinct = distinct_edges(edges, count, self.pairs.bucket_for(count))
+        crawled = distinct.selectExpr("src", "dst", "true AS in_crawl", "true AS is_following")
+        untouched = crawled.withColumns({"changed_at": F.lit(None), "last_event_id": F.lit(None)})
+        self.pairs.merge(untouched, CRAWL_BATCH, count, dealt=True)
 
     def updates(self, events: DataFrame) -> DataFrame:
         """The rows that ``events`` would write, each with the earlier state as ``was_following``."""
         incoming = pair_states(events)
-        stored = self.pairs.lookup(incoming).selectExpr(
+        stored = self.pairs.lookup(valid_events(events)).selectExpr(
             "src", "dst", "in_crawl", "is_following AS was_following", "struct(changed_at, last_event_id) AS stored"
         )
         newer = "stored.changed_at IS NULL OR struct(changed_at, last_event_id) > stored"
@@ -110,4 +113,4 @@ class FollowerCountTable:
             "followers + gains - losses AS followers",
         )
         self._counts.merge(counts, batch)
-        self._edges.pairs.merge(updates, batch)
+        self._edges.pairs.merge(updates, batch, updates.count())

@@ -24,8 +24,9 @@ def matching_rows(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
     limit = broadcast_rows(rows.sparkSession)
     if count <= limit:
         return rows.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+    keys = keys.select(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
     if count <= limit * MAX_KEYS_PER_WORD:
-        code = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+        code = F.xxhash64(*keys.columns)
         word = F.pmod(code, min(limit, count // KEYS_PER_WORD + 1))
         places = (F.pmod(F.hash(code, F.lit(number)), 64) for number in range(BITS_PER_KEY))
         masks = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
@@ -33,4 +34,5 @@ def matching_rows(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
         words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
         rows = rows.join(F.broadcast(words), is_marked, "left_semi")
-    return rows.join(aggregate_evenly(keys, keys.columns, count=count), keys.columns, "left_semi")
+    # The keys are distinct, so this equals a semi join, which Spark would repeat for each branch of a union.
+    return rows.join(aggregate_evenly(keys, keys.columns, count=count), keys.columns).select(*rows.columns)

@@ -92,15 +92,26 @@ class StoredTable:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._scan([self._write(rows, [], SNAPSHOT, UNLABELLED if batch is None else _checked_label(batch))])
 
-    def merge(self, rows: DataFrame, batch: str) -> None:
-        """Add or update ``rows``, unless a batch with this label has been merged before."""
+    def merge(self, rows: DataFrame, batch: str, count: int | None = None, dealt: bool = False) -> None:
+        """Add or update ``rows``, unless a batch with this label has been merged before.
+
+        To be split into buckets, rows are copied to be counted, and then shuffled. A ``count`` that bounds their
+        number spares the copy, and the shuffle too if they are already ``dealt`` to tasks by ``bucket_for(count)``.
+        Neither changes which rows the table holds.
+        """
         if self.has_batch(batch):
             return
         kept, due = self._due_for_merging(self._manifest.live())
         if due:
             older, rows = self._combine(due), rows.to(self._schema)
             rows = self._overlay(older, rows) if self._key else older.union(rows)
-        self._write(rows, kept, SNAPSHOT if due and not kept else CHANGES, batch)
+            count = None
+        self._write(rows, kept, SNAPSHOT if due and not kept else CHANGES, batch, count, dealt)
+
+    def bucket_for(self, count: int) -> Column | None:
+        """Each row's bucket in a version of ``count`` rows, or ``None`` if such a version is not split."""
+        buckets = self._bucket_count(count)
+        return self._bucket(buckets) if buckets > 1 else None
 
     def _due_for_merging(self, live: list[Version]) -> tuple[list[Version], list[Version]]:
         """The versions that stay, and the newer ones that the next takes in."""
@@ -111,30 +122,41 @@ class StoredTable:
             first -= 1
         return live[:first], live[first:]
 
-    def _write(self, rows: DataFrame, kept: list[Version], kind: str, batch: str) -> Version:
+    def _write(
+        self, rows: DataFrame, kept: list[Version], kind: str, batch: str, count: int | None = None, dealt: bool = False
+    ) -> Version:
         number = self._manifest.last_number() + 1
         # The letter keeps a version whose entry was never written from passing for one that predates the manifest.
         name = f"v{number:010d}.{kind}.{batch}.{uuid.uuid4().hex[:8]}"
-        version = Version(name, batch, *self._write_files(rows.to(self._schema), self._folder / name))
+        version = Version(name, batch, *self._write_files(rows.to(self._schema), self._folder / name, count, dealt))
         self._manifest.commit(number, [*kept, version])
         return version
 
-    def _write_files(self, rows: DataFrame, folder: Folder) -> tuple[int, int, list[int]]:
+    def _write_files(
+        self, rows: DataFrame, folder: Folder, count: int | None, dealt: bool
+    ) -> tuple[int, int, list[int]]:
         """The numbers of rows and of buckets, and the buckets that stayed empty."""
-        write = partial(write_folder, path=folder.path, file_format="parquet")
-        if not self._bucket_by:
+        if self._bucket_by and count is None:
+            with Workspace(self._spark, "version") as work:
+                rows, count = work.store_counted(rows)
+                return self._write_files(rows, folder, count, dealt=False)
+        write = partial(write_folder, path=folder.path, file_format="parquet", compression="zstd")
+        buckets = self._bucket_count(count or 0)
+        if buckets == 1:
             return save_measured(rows, write, count=F.count("*"))[1]["count"], 1, []
-        with Workspace(self._spark, "version") as work:
-            rows, count = work.store_counted(rows)
-            buckets = min(2 ** (count // bucket_rows(self._spark)).bit_length(), MAX_BUCKETS)
-            if buckets == 1:
-                write(rows)
-                return count, 1, []
-            # Rebalancing has several tasks write the bucket of a hot key.
-            dealt = rows.withColumn(BUCKET, self._bucket(buckets)).hint("rebalance", BUCKET)
-            write(dealt.sortWithinPartitions(BUCKET, *self._bucket_by), partition_by=[BUCKET])
+
+        def write_buckets(placed: DataFrame) -> None:
+            write(placed.sortWithinPartitions(BUCKET, *self._bucket_by), partition_by=[BUCKET])
+
+        rows = rows.withColumn(BUCKET, self._bucket(buckets))
+        # Rebalancing has several tasks write the bucket of a hot key.
+        placed = rows if dealt else rows.hint("rebalance", BUCKET)
+        written = save_measured(placed, write_buckets, count=F.count("*"))[1]["count"]
         filled = set(folder.children(f"{BUCKET}=*"))
-        return count, buckets, [bucket for bucket in range(buckets) if f"{BUCKET}={bucket}" not in filled]
+        return written, buckets, [bucket for bucket in range(buckets) if f"{BUCKET}={bucket}" not in filled]
+
+    def _bucket_count(self, count: int) -> int:
+        return min(2 ** (count // bucket_rows(self._spark)).bit_length(), MAX_BUCKETS) if self._bucket_by else 1
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*(F.col(name).cast(self._schema[name].dataType) for name in self._bucket_by)), buckets)

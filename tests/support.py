@@ -90,6 +90,11 @@ def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(task["Input Metrics"]["Records Read"] for task in task_metrics(spark, action))
 
 
+def written_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The rows that the jobs of an action write to tables, scratch tables included."""
+    return sum(task["Output Metrics"]["Records Written"] for task in task_metrics(spark, action))
+
+
 def task_metrics(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
     """The metrics of an action's tasks, from an event log that is kept meanwhile."""
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
