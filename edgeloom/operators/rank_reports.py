@@ -28,8 +28,8 @@ def first_ranks(ranks: DataFrame, n: int) -> DataFrame:
 
 def rank_vs_followers(edges: DataFrame, ranks: DataFrame) -> DataFrame:
     """Every account's ``follower_position`` and ``rank_position``. Ties share a position."""
-    table = _with_score(ranks).join(follower_count(edges), "id", "left").fillna(0, ["followers"])
-    placed = with_position(materialize(table, "influence"), follower_position="followers", rank_position="score")
+    table = materialize(ranks.join(follower_count(edges), "id", "left").fillna(0, ["followers"]), "influence")
+    placed = with_position(_with_score(table), follower_position="followers", rank_position="score")
     return placed.select("id", "rank", "followers", "follower_position", "rank_position")
 
 

@@ -2,8 +2,8 @@
 
 Accounts are cut into ranges of ids that hold about equally many edge ends. A *vector* has a row
 ``(block, values)`` for each, with the values in the order of the block's ``ids``. Ids are exchanged
-once, while the edges are laid out. After that a block sends another only an array of sums, one for
-each account that it links to there, and edges within a block send nothing.
+once, while the edges travel to their blocks in compressed lists. After that a block sends another only
+an array of sums, one for each account that it links to there, and edges within a block send nothing.
 
 The edges of a block that holds a very busy account are dealt over several *parts*.
 """
@@ -57,7 +57,7 @@ class IdRanges:
     def block(self, ids: np.ndarray | pa.Array) -> np.ndarray:
         return np.searchsorted(self._bounds, np.asarray(ids).astype(float)).astype(np.int32)
 
-    def part(self, ids: pa.Array, others: pa.Array) -> np.ndarray:
+    def part(self, ids: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The part that holds each edge from ``ids`` to ``others``."""
         block = self.block(ids)
         return (block + self.block(others) % self.widths[block]).astype(np.int32)
@@ -90,7 +90,8 @@ class LinkBlocks:
         worthwhile = max(work.spark.sparkContext.defaultParallelism, ranges.count // BLOCKS_PER_PARTITION)
         # Spark shuffles a single partition again for a join whose other side it takes to be large.
         self._partitions = max(2, min(ranges.count, worthwhile, shuffle_partitions(work.spark)))
-        dealt = edges.mapInArrow(partial(_deal_edges, ranges), "part int, src bigint, dst bigint, copies bigint")
+        deal = partial(_deal_edges, ranges, task_rows(work.spark))
+        dealt = edges.mapInArrow(deal, "part int, count bigint, edges binary")
         grouped = dealt.repartition(max(self._partitions, ranges.count // 2), "part").groupBy("part")
         parts = grouped.applyInArrow(lambda rows: _lay_out_part(rows, ranges, sink, repeats), PART_SCHEMA)
         parts = work.checkpoint(parts)
@@ -201,13 +202,43 @@ def _rows(batches: Batches) -> Iterator[dict[str, pa.Scalar]]:
     return (dict(zip(batch.column_names, row)) for batch in batches for row in zip(*batch.columns))
 
 
-def _deal_edges(ranges: IdRanges, batches: Batches) -> Batches:
-    """Copies are combined batch by batch, so an edge that is repeated very often does not fill a task."""
-    for batch in filter(len, batches):
-        edges = pa.table(batch).group_by(["src", "dst"], use_threads=False).aggregate([([], "count_all")])
-        src, dst = (edges[end].cast(pa.int64()) for end in ("src", "dst"))
-        dealt = pa.table({"part": ranges.part(src, dst), "src": src, "dst": dst, "copies": edges["count_all"]})
-        yield from dealt.to_batches()
+def _chunks(batches: Batches, rows: int) -> Iterator[pa.Table]:
+    """Tables of as few batches as it takes to reach ``rows``, and one of the rest."""
+    waiting, count = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        count += len(batch)
+        if count >= rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, count = [], 0
+    if count:
+        yield pa.Table.from_batches(waiting)
+
+
+def _deal_edges(ranges: IdRanges, chunk_rows: int, batches: Batches) -> Batches:
+    """Copies are combined chunk by chunk, so an edge that is repeated very often does not fill a task."""
+    for chunk in _chunks(batches, chunk_rows):
+        src, dst = (np.asarray(chunk[end].cast(pa.int64())) for end in ("src", "dst"))
+        part = ranges.part(src, dst)
+        order = np.lexsort([dst, src, part])
+        part, src, dst = part[order], src[order], dst[order]
+        distinct = np.flatnonzero(np.append(True, (src[1:] != src[:-1]) | (dst[1:] != dst[:-1])))
+        columns = src[distinct], dst[distinct], np.diff(distinct, append=len(src))
+        parts, firsts, counts = np.unique(part[distinct], return_index=True, return_counts=True)
+        lists = map(_compress_edges, *(np.split(column, firsts[1:]) for column in columns))
+        yield pa.record_batch({"part": parts, "count": counts, "edges": list(lists)})
+
+
+def _compress_edges(src: np.ndarray, dst: np.ndarray, copies: np.ndarray) -> bytes:
+    """Sorted sources become gaps, and the bytes of all numbers are grouped by place, as high ones seldom differ."""
+    numbers = np.concatenate([np.diff(src, prepend=0), dst, copies], dtype="<i8")
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _edges(row: dict[str, pa.Scalar]) -> pa.RecordBatch:
+    plain = pa.decompress(row["edges"].as_buffer(), 3 * 8 * row["count"].as_py(), "zstd")
+    gaps, dst, copies = np.frombuffer(plain, np.uint8).reshape(8, -1).T.copy().view("<i8").reshape(3, -1)
+    return pa.record_batch({"src": np.cumsum(gaps), "dst": dst, "copies": copies})
 
 
 def _deal_values(ranges: IdRanges, batches: Batches) -> Batches:
@@ -216,7 +247,8 @@ def _deal_values(ranges: IdRanges, batches: Batches) -> Batches:
 
 def _lay_out_part(rows: pa.Table, ranges: IdRanges, sink: int | None, repeats: bool) -> pa.Table:
     """A part's edges ``inside`` and ``outside`` its block, and the ids it will send sums for to each other block."""
-    edges = rows.group_by(["src", "dst"], use_threads=False).aggregate([("copies", "sum")])
+    edges = pa.Table.from_batches(map(_edges, _rows(rows.to_batches())))
+    edges = edges.group_by(["src", "dst"], use_threads=False).aggregate([("copies", "sum")])
     order = np.lexsort([np.asarray(edges["dst"]), np.asarray(edges["src"])])
     src, dst, copies = (np.asarray(edges[name])[order] for name in ("src", "dst", "copies_sum"))
     weights = copies.astype(float) if repeats else np.ones(len(src))
@@ -226,13 +258,13 @@ def _lay_out_part(rows: pa.Table, ranges: IdRanges, sink: int | None, repeats: b
 
     def links(wanted: np.ndarray) -> dict[str, np.ndarray]:
         fan_out = np.bincount(sender[wanted], minlength=len(senders)).astype(np.int32)
-        return {"out_degree": np.bincount(sender, weights), "fan_out": fan_out, "weights": weights[wanted]}
+        return {"fan_out": fan_out, "weights": weights[wanted]}
 
     targets, target = np.unique(dst[is_outside], return_inverse=True)
     to_blocks, firsts = np.unique(ranges.block(targets), return_index=True)
     cuts = np.append(firsts, len(targets)).astype(np.int32)
-    lost = np.bincount(sender, weights * is_lost)
-    inside = bundle(senders=senders, lost=lost, dst=dst[is_inside], **links(is_inside))
+    out_degree, lost = np.bincount(sender, weights), np.bincount(sender, weights * is_lost)
+    inside = bundle(senders=senders, out_degree=out_degree, lost=lost, dst=dst[is_inside], **links(is_inside))
     outside = bundle(target=target.astype(np.int32), to_blocks=to_blocks, cuts=cuts, **links(is_outside))
     mail = pa.StructArray.from_arrays([pa.array(to_blocks), pa.ListArray.from_arrays(cuts, targets)], ["block", "ids"])
     return pa.table(
@@ -257,7 +289,9 @@ def _lay_out_block(rows: pa.Table) -> pa.Table:
     facts = {"ids": ids} | {name: _sums(senders, inside[name], len(ids)) for name in ("out_degree", "lost")}
     links = {name: inside[name] for name in ("fan_out", "weights")}
     layout = bundle(senders=senders, target=places(inside["dst"]), slots=places(named), **links, **facts)
-    numbered = pa.array([bundle(places=places(part["senders"])) for part in parts], pa.binary())
+    # A part holds only some of its senders' edges, so it is told their degrees over all parts.
+    sending = (places(part["senders"]) for part in parts)
+    numbered = pa.array([bundle(places=at, out_degree=facts["out_degree"][at]) for at in sending], pa.binary())
     listed = pa.StructArray.from_arrays([own["part"].combine_chunks(), numbered], ["block", "senders"])
     lists = {name: _one_list(values) for name, values in facts.items()}
     return pa.table({"block": rows["block"][:1], **lists, "layout": [layout], "parts": _one_list(listed)})
@@ -274,9 +308,9 @@ def _carried(sent: np.ndarray, links: dict[str, np.ndarray], length: int) -> np.
 
 def _send(divide: bool, batches: Batches) -> Batches:
     for row in _rows(batches):
-        links = unbundle(row["outside"])
-        sent = np.asarray(row["values"].values)[unbundle(row["senders"])["places"]]
-        sums = _carried(sent / links["out_degree"] if divide else sent, links, links["cuts"][-1])
+        links, senders = unbundle(row["outside"]), unbundle(row["senders"])
+        sent = np.asarray(row["values"].values)[senders["places"]]
+        sums = _carried(sent / senders["out_degree"] if divide else sent, links, links["cuts"][-1])
         part = np.full(len(links["to_blocks"]), row["block"].as_py(), np.int32)
         yield pa.record_batch(
             {"block": links["to_blocks"], "part": part, "sums": pa.ListArray.from_arrays(links["cuts"], sums)}
