@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.edges import accounts, as_edges
+from edgeloom.plans.introspection import is_table_scan
 from edgeloom.plans.link_blocks import LinkBlocks, id_ranges, total, unpack
 from edgeloom.plans.partitioning import aggregate_evenly
 from edgeloom.plans.workspace import Workspace, materialize, save_measured
@@ -64,7 +65,9 @@ class RankGraph:
             raise ValueError(f"alpha is a probability, not {alpha}")
         self._work = work
         self._alpha = alpha
-        links = work.store(without_sink(as_edges(edges), sink, "src"))
+        links = without_sink(as_edges(edges), sink, "src")
+        if not is_table_scan(links):
+            links = work.store(links)
         self._links = LinkBlocks(links, id_ranges(links), work, sink)
         work.release(links)
         self.pages = unpack(self._links.blocks, leak=LEAKS)
